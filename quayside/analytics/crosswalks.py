@@ -9,7 +9,7 @@ from quayside.operators.graphs import connected_components
 from quayside.operators.joins import with_group_totals
 from quayside.operators.reshape import unpivot_codes
 from quayside.plans.classifications import hs_bridge
-from quayside.sources.tables import read_input
+from quayside.sources.tables import read_input, read_inputs
 
 # The length of the parent code at each level of the HS hierarchy.
 _PARENT_LEVELS = {2: None, 4: 2, 6: 4, 10: 6}
@@ -32,7 +32,7 @@ def list_codes(bridge: DataFrame) -> DataFrame:
 
 def hs_code_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build one dictionary of chapters, headings, subheadings and 10-digit codes for code pickers."""
-    return list_codes(hs_bridge(read_input(spark, input_dir, "concordance"), read_input(spark, input_dir, "hs6_names")))
+    return list_codes(hs_bridge(*read_inputs(spark, input_dir, "concordance", "hs6_names")))
 
 
 def group_crosswalk(concordance: DataFrame) -> DataFrame:

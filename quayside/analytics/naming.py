@@ -12,7 +12,7 @@ from quayside.operators.reshape import union_all
 from quayside.plans.classifications import headings_in_use, hs6_names
 from quayside.plans.flows import read_code_flows
 from quayside.schemas import AMOUNTS
-from quayside.sources.tables import read_input
+from quayside.sources.tables import read_input, read_inputs
 
 
 def name_as_of(by_code: DataFrame, names: DataFrame) -> DataFrame:
@@ -35,6 +35,6 @@ def name_as_of(by_code: DataFrame, names: DataFrame) -> DataFrame:
 
 def hs6_flows_named_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sum the history to 6-digit codes, each month under the name that the code had then."""
-    stored, pages, concordance = (read_input(spark, input_dir, name) for name in ("hs6_names", "hs6_pages", "concordance"))
+    stored, pages, concordance = read_inputs(spark, input_dir, "hs6_names", "hs6_pages", "concordance")
     names = union_all([stored, hs6_names(headings_in_use(concordance), pages)])
     return name_as_of(read_code_flows(spark, input_dir), names)

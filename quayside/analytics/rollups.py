@@ -14,7 +14,7 @@ from quayside.plans.classifications import home_paths, industries, industry_ksic
 from quayside.plans.flows import read_code_flows, read_leaf_flows, read_partner_flows, with_year
 from quayside.schemas import AMOUNTS, CATEGORIES, FLOW_MEASURES
 from quayside.sources.scratch import materialize
-from quayside.sources.tables import read_input
+from quayside.sources.tables import read_input, read_inputs
 
 UNMAPPED = "unmapped"
 
@@ -118,7 +118,7 @@ def sum_industries(
 
 def flows_by_industry(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give monthly exports and imports per industry at the 2-, 3- and 4-digit levels."""
-    tables = (read_input(spark, input_dir, name) for name in ("concordance", "industry_source", "industry_hs"))
+    tables = read_inputs(spark, input_dir, "concordance", "industry_source", "industry_hs")
     return sum_industries(read_code_flows(spark, input_dir), *tables)
 
 
@@ -138,5 +138,5 @@ def allocate_to_classes(by_code: DataFrame, industry_source: DataFrame, industry
 
 def flows_by_ksic(spark: SparkSession, input_dir: str) -> DataFrame:
     """Allocate yearly trade to standard industry classes so that the classes add up to the year's total."""
-    tables = (read_input(spark, input_dir, name) for name in ("industry_source", "industry_hs"))
+    tables = read_inputs(spark, input_dir, "industry_source", "industry_hs")
     return allocate_to_classes(read_code_flows(spark, input_dir), *tables)

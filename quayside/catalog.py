@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-JOB_PACKAGES = ("jobs", "quality", "analytics", "models", "streaming")
+JOB_PACKAGES = ("jobs", "quality", "analytics", "models", "streaming", "stages")
 
 
 def _is_job(member: object, module_name: str) -> bool:

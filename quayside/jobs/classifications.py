@@ -7,12 +7,12 @@ from quayside.plans import classifications as plans
 from quayside.schemas import VIEWS
 from quayside.session import concurrently
 from quayside.sources.scratch import materialize
-from quayside.sources.tables import read_input
+from quayside.sources.tables import read_input, read_inputs
 from quayside.sources.warehouse import Warehouse
 
 
 def _in_publishing_order(df: DataFrame, keys: list[str]) -> DataFrame:
-    return sort_rows(with_position(materialize(df), keys).select(*df.columns, "position"), ["position"])
+    return sort_rows(with_position(materialize(df), keys), ["position"])
 
 
 def store_category_short(warehouse: Warehouse, concordance: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def category_long(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def hs_bridge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the bridge from 10-digit codes to their HS ancestors and categories, in publishing order."""
-    concordance, names = read_input(spark, input_dir, "concordance"), read_input(spark, input_dir, "hs6_names")
+    concordance, names = read_inputs(spark, input_dir, "concordance", "hs6_names")
     return store_bridge(Warehouse(spark, output_dir), concordance, names)
 
 
@@ -80,9 +80,7 @@ def industry_ksic(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def hs_industry_map(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the mapping from every 10-digit code to its 2-, 3- and 4-digit industries."""
-    concordance, names, source, links = (
-        read_input(spark, input_dir, name) for name in ("concordance", "hs6_names", "industry_source", "industry_hs")
-    )
+    concordance, names, source, links = read_inputs(spark, input_dir, "concordance", "hs6_names", "industry_source", "industry_hs")
     warehouse = Warehouse(spark, output_dir)
     concurrently(spark, lambda: store_bridge(warehouse, concordance, names), lambda: store_industries(warehouse, source))
     return store_industry_map(warehouse, links)
@@ -90,5 +88,5 @@ def hs_industry_map(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def hs6_names_from_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the 6-digit HS names from saved lookup pages, and report the headings that yield none."""
-    concordance, pages = read_input(spark, input_dir, "concordance"), read_input(spark, input_dir, "hs6_pages")
+    concordance, pages = read_inputs(spark, input_dir, "concordance", "hs6_pages")
     return store_page_names(Warehouse(spark, output_dir), concordance, pages)

@@ -23,7 +23,7 @@ from quayside.session import concurrently
 from quayside.sources import downloads
 from quayside.sources.archive import restore_files
 from quayside.sources.scratch import materialize, scratch_folder
-from quayside.sources.tables import fingerprint, input_path, read_input
+from quayside.sources.tables import fingerprint, input_path, read_input, read_inputs
 from quayside.sources.warehouse import Warehouse
 
 WORKBOOK_FOLDER = "concordance"
@@ -129,7 +129,7 @@ def hs10_load_from_files(
 
     A run that stopped after loading goes straight on to enriching, as long as the inputs are the same.
     """
-    raw, concordance, names = (read_input(spark, input_dir, name) for name in ("raw_hs10", "concordance", "hs6_names"))
+    raw, concordance, names = read_inputs(spark, input_dir, "raw_hs10", "concordance", "hs6_names")
     warehouse = Warehouse(spark, output_dir)
     files, store = Downloads(warehouse, input_dir, downloads_dir), MonthStore(warehouse)
 

@@ -15,7 +15,7 @@ from quayside.plans.history import checked_requests, stored_rows
 from quayside.plans.reports import clean_rows
 from quayside.session import concurrently
 from quayside.sources.scratch import materialize
-from quayside.sources.tables import read_input
+from quayside.sources.tables import read_input, read_inputs
 from quayside.sources.warehouse import Warehouse
 from quayside.vocabulary import EXPORT, EXTRACT_DATASET, IMPORT
 
@@ -24,7 +24,7 @@ _UNITS = {"weight": "ton", "amount": "kusd"}
 
 def hs10_watchlist_extract(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the 10-digit history under the watched codes and months, and report unusable requests."""
-    watchlist, raw = read_input(spark, input_dir, "hs_watchlist"), read_input(spark, input_dir, "raw_hs10")
+    watchlist, raw = read_inputs(spark, input_dir, "hs_watchlist", "raw_hs10")
     warehouse, requests = Warehouse(spark, output_dir), checked_requests(watchlist)
     unusable = requests.where(F.col("problem").isNotNull()).select(*watchlist.columns, "problem")
     wanted = filter_hs_codes(stored_rows(raw), requests.where(F.col("problem").isNull()))

@@ -10,7 +10,7 @@ from quayside.plans import facts
 from quayside.schemas import VIEWS
 from quayside.session import concurrently
 from quayside.sources.serving import Target, publish, read_copy
-from quayside.sources.tables import read_input
+from quayside.sources.tables import read_input, read_inputs
 from quayside.sources.warehouse import Warehouse
 
 COMBINED_KINDS = ("category", "product", "country")
@@ -58,7 +58,7 @@ def store_all_flows(warehouse: Warehouse, reports: dict[str, DataFrame], concord
 
 def flows_by_category(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the category reports into monthly exports and imports per leaf, with hierarchy and measures."""
-    raw, concordance = read_input(spark, input_dir, "raw_category"), read_input(spark, input_dir, "concordance")
+    raw, concordance = read_inputs(spark, input_dir, "raw_category", "concordance")
     warehouse = Warehouse(spark, output_dir)
     return store_facts(warehouse, "category", raw, facts.by_category(raw, store_category_short(warehouse, concordance)))
 
@@ -77,7 +77,7 @@ def flows_by_country(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def flows_by_country_category(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the country-by-category reports into monthly exports and imports per partner and leaf."""
-    raw, concordance = read_input(spark, input_dir, "raw_country_category"), read_input(spark, input_dir, "concordance")
+    raw, concordance = read_inputs(spark, input_dir, "raw_country_category", "concordance")
     warehouse = Warehouse(spark, output_dir)
     table = facts.by_country_category(raw, store_category_short(warehouse, concordance))
     return store_facts(warehouse, "country_category", raw, table)

@@ -12,7 +12,7 @@ from quayside.plans.history import prepare_hs10, stored_rows
 from quayside.schemas import FLOW_MEASURES, MONTH_STORE_SCHEMA
 from quayside.session import concurrently
 from quayside.sources.scratch import materialize
-from quayside.sources.tables import read_input, read_months, write_months, write_partitions
+from quayside.sources.tables import read_input, read_inputs, read_months, write_months, write_partitions
 from quayside.sources.warehouse import Warehouse
 
 MONTH_STORE = "hs10_months"
@@ -111,7 +111,7 @@ def hs10_month_store_load(
 
 def flows_by_hs10(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the month store and rebuild the whole history with categories, HS names and values per ton."""
-    raw, concordance, names = (read_input(spark, input_dir, name) for name in ("raw_hs10", "concordance", "hs6_names"))
+    raw, concordance, names = read_inputs(spark, input_dir, "raw_hs10", "concordance", "hs6_names")
     warehouse = Warehouse(spark, output_dir)
     _, bridge = concurrently(
         spark, lambda: load_history(warehouse, raw), lambda: materialize(classifications.hs_bridge(concordance, names))

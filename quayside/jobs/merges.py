@@ -12,7 +12,7 @@ from quayside.plans.reports import valid_rows
 from quayside.schemas import HS6_NAME_COLUMNS
 from quayside.session import concurrently
 from quayside.sources.scratch import materialize
-from quayside.sources.tables import read_input, write_months
+from quayside.sources.tables import read_input, read_inputs, write_months
 from quayside.sources.warehouse import Warehouse
 
 CURRENT_FIGURES = "country_category_current"
@@ -90,9 +90,7 @@ def merged_names(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def hs6_names_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newest scraped 6-digit names into the stored name table and mark what changed."""
-    names, pages, concordance = (
-        read_input(spark, input_dir, name) for name in ("hs6_names", "hs6_pages", "concordance")
-    )
+    names, pages, concordance = read_inputs(spark, input_dir, "hs6_names", "hs6_pages", "concordance")
     warehouse, no_status = Warehouse(spark, output_dir), F.lit(None).cast("string")
 
     def seed() -> None:

@@ -19,7 +19,7 @@ from quayside.plans.reports import valid_rows
 from quayside.schemas import AMOUNTS, CATEGORY_NAMES
 from quayside.session import concurrently
 from quayside.sources.scratch import materialize
-from quayside.sources.tables import read_input
+from quayside.sources.tables import read_input, read_inputs
 from quayside.vocabulary import EXPORT, IMPORT
 
 
@@ -82,7 +82,7 @@ def find_conflicts(concordance: DataFrame, hs6_names: DataFrame, industry_hs: Da
 
 def classification_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the classification keys that multiply or drop rows when facts are joined to them."""
-    return find_conflicts(*(read_input(spark, input_dir, name) for name in ("concordance", "hs6_names", "industry_hs")))
+    return find_conflicts(*read_inputs(spark, input_dir, "concordance", "hs6_names", "industry_hs"))
 
 
 def find_missing_months(report: DataFrame) -> DataFrame:

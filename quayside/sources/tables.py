@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import DataType, IntegralType, LongType, StructType
 
 from quayside.errors import SchemaError
 from quayside.schemas import INPUT_SCHEMAS, require_columns
+from quayside.session import concurrently
 from quayside.sources.filesystem import Location
 
 CATALOG = "catalog:"
@@ -84,6 +86,11 @@ def read_input(spark: SparkSession, input_dir: str, name: str, keep_other_column
     return read_table(spark, path, StructType([*declared, *others]))
 
 
+def read_inputs(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
+    """``read_input`` for several tables, whose files are inspected side by side."""
+    return concurrently(spark, *(partial(read_input, spark, input_dir, name) for name in names))
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A short text that changes when a file under these paths is added, removed or rewritten.
 

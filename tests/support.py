@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing tables."""
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -76,7 +77,7 @@ def by_definition(name: str, folder: str, **replaced: pa.Table) -> pa.Table:
                 connection.register(table, replaced[table])
             else:
                 connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        return connection.execute(definition(name)).to_arrow_table()
+        return connection.sql(definition(name)).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -110,3 +111,26 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 def data_files(folder: Path) -> dict[str, int]:
     """The data files under a folder with their modification times, to tell whether it was rewritten."""
     return {str(path): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text. After an action on ``df`` it is the plan that adaptive execution settled on."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop_on_call(monkeypatch, owner: object, name: str, number: int = 1, after: bool = False) -> None:
+    """Make the so-manyth call of a function raise ``Stopped``, before it does its work or after."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != number:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    monkeypatch.setattr(owner, name, stopping)
