@@ -24,7 +24,9 @@ def list_codes(bridge: DataFrame) -> DataFrame:
     level = F.length("code")
     name = F.col("names")[level]
     listed = codes.groupBy("code").agg(
-        F.min(name).alias("name"), F.countDistinct(name).alias("name_count"), F.countDistinct("item").alias("hs10_count")
+        F.min(name).alias("name"),
+        F.countDistinct(name).alias("name_count"),
+        F.countDistinct("item").alias("hs10_count"),
     )
     parent = code_prefix("code", parents[level]).alias("parent_code")
     return listed.select(level.alias("level"), "code", "name", parent, "name_count", "hs10_count")

@@ -12,7 +12,7 @@ from quayside.operators.reshape import union_all
 from quayside.plans.classifications import headings_in_use, hs6_names
 from quayside.plans.flows import read_code_flows
 from quayside.schemas import AMOUNTS
-from quayside.sources.tables import read_input, read_inputs
+from quayside.sources.tables import read_inputs
 
 
 def name_as_of(by_code: DataFrame, names: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def name_as_of(by_code: DataFrame, names: DataFrame) -> DataFrame:
     This as-of join interleaves names and flows per code and carries each name forward. Only the last
     name to take effect before each month can matter, so a code has at most two rows per calendar month.
     """
-    versions = names.where(F.col("hs6_name") != "").select("hs6", "hs6_name", parse_date("effective_from").alias("valid_from"))
+    dated = names.select("hs6", "hs6_name", parse_date("effective_from").alias("valid_from"))
     first_month = month_index("valid_from") + (F.dayofmonth("valid_from") > 1).cast("int")
-    versions = drop_null_codes(versions, "hs6", "valid_from").withColumn("at", first_month)
+    versions = drop_null_codes(dated, "hs6", "valid_from").where(F.col("hs6_name") != "").withColumn("at", first_month)
     versions = first_per_key(versions, ["hs6", "at"], [F.desc("valid_from"), "hs6_name"])
     flows = sum_by(by_code, ["month", "hs6"], AMOUNTS).withColumn("at", month_index("month"))
 

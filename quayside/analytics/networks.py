@@ -76,8 +76,8 @@ def _scale(matrix: DataFrame, passes: int) -> DataFrame:
         factors[axis] = scaled.groupBy("year", axis).agg(factor)
     for axis in _AXES:
         matrix = lookup(matrix, factors[axis], ["year", axis])
-        matrix = matrix.withColumn("estimated_kusd", F.col("estimated_kusd") * F.col(f"{axis}_factor")).drop(f"{axis}_factor")
-    return matrix
+    estimate = F.col("estimated_kusd") * F.col("country_factor") * F.col("leaf_factor")
+    return matrix.withColumn("estimated_kusd", estimate).drop("country_factor", "leaf_factor")
 
 
 def fit_proportionally(by_partner: DataFrame, passes: int = 20) -> DataFrame:

@@ -73,7 +73,8 @@ def comparative_advantage(by_partner: DataFrame) -> DataFrame:
     cells = materialize(positive_sums(with_year(by_partner), ["year", "country", "leaf"], "import_kusd"))
     countries = cells.groupBy("year", "country").agg(F.sum("import_kusd").alias("country_kusd"))
     countries = with_group_totals(countries, ["year"], year_kusd=F.sum("country_kusd"))
-    totalled = lookup(with_group_totals(cells, ["year", "leaf"], leaf_kusd=F.sum("import_kusd")), countries, ["year", "country"])
+    totalled = with_group_totals(cells, ["year", "leaf"], leaf_kusd=F.sum("import_kusd"))
+    totalled = lookup(totalled, countries, ["year", "country"])
     shares = {"country_share": ratio("import_kusd", "country_kusd"), "overall_share": ratio("leaf_kusd", "year_kusd")}
     return as_doubles(totalled.withColumns(shares).select(*cells.columns, *shares, ratio(*shares).alias("rca")))
 

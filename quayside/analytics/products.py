@@ -58,7 +58,8 @@ def two_way_flow_index(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def unit_values(by_code: DataFrame) -> DataFrame:
     """One observation of ``kusd``, ``ton`` and ``per_ton`` per month, code and direction where both are positive."""
-    flows = unpivot_direction(as_doubles(sum_by(by_code, ["month", "hs10"], FLOW_MEASURES)), ["month", "hs10"], ["kusd", "ton"])
+    keys = ["month", "hs10"]
+    flows = unpivot_direction(as_doubles(sum_by(by_code, keys, FLOW_MEASURES)), keys, ["kusd", "ton"])
     return flows.where((F.col("kusd") > 0) & (F.col("ton") > 0)).withColumn("per_ton", ratio("kusd", "ton"))
 
 

@@ -10,14 +10,12 @@ from quayside.operators.columns import as_doubles
 from quayside.operators.filters import filter_code_level
 from quayside.operators.joins import lookup, lookup_null_safe, prefix_join, with_group_totals
 from quayside.operators.measures import add_balance, add_per_ton, add_volume
-from quayside.plans.classifications import home_paths, industries, industry_ksic
+from quayside.plans.classifications import UNMAPPED, home_paths, industries, industry_ksic
 from quayside.plans.flows import read_code_flows, read_leaf_flows, read_partner_flows, with_year
 from quayside.schemas import AMOUNTS, CATEGORIES, FLOW_MEASURES
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_input, read_inputs
 
-UNMAPPED = "unmapped"
-
 _PER_TON = ["export_per_ton", "import_per_ton"]
 
 
@@ -37,9 +35,9 @@ def roll_up_categories(by_leaf: DataFrame, concordance: DataFrame) -> DataFrame:
         "month", F.array(*CATEGORIES).alias("parent"), F.col("export_kusd").alias("parent_kusd")
     )
     above = (F.when(F.col("level") > place + 1, F.col(name)) for place, name in enumerate(CATEGORIES))
-    nodes = lookup(nodes.withColumn("parent", F.when(F.col("level") > 0, F.array(*above))), parents, ["month", "parent"], "left")
+    nodes = nodes.withColumn("parent", F.when(F.col("level") > 0, F.array(*above)))
     share = ratio("export_kusd", "parent_kusd").alias("export_share")
-    measured = add_per_ton(add_balance(nodes))
+    measured = add_per_ton(add_balance(lookup(nodes, parents, ["month", "parent"], "left")))
     return as_doubles(measured.select("month", "level", *CATEGORIES, *FLOW_MEASURES, "balance_kusd", *_PER_TON, share))
 
 
@@ -92,9 +90,8 @@ def cube_partners(by_partner: DataFrame, concordance: DataFrame) -> DataFrame:
     rolled_up = sum(F.col(key).isNull().cast("int") * bit for key, bit in zip(keys, (4, 2, 1)))
     countries = F.when(F.col("country").isNull(), F.col("partners")).otherwise(1).alias("countries")
     measured = add_balance(add_volume(lookup_null_safe(groups, partners, ["year", "cat1"])))
-    return as_doubles(
-        measured.select(rolled_up.alias("rolled_up"), *keys, *AMOUNTS, "volume_kusd", "balance_kusd", "leaves", countries)
-    )
+    amounts = [*AMOUNTS, "volume_kusd", "balance_kusd"]
+    return as_doubles(measured.select(rolled_up.alias("rolled_up"), *keys, *amounts, "leaves", countries))
 
 
 def country_category_cube(spark: SparkSession, input_dir: str) -> DataFrame:

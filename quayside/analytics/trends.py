@@ -87,12 +87,13 @@ def split_margins(by_partner: DataFrame) -> DataFrame:
         "lost_kusd": total(F.when(before & ~now, F.col("earlier"))),
         "continuing_change_kusd": total(F.when(now & before, F.col("current") - F.col("earlier"))),
     }
+    flow_counts = {"flows_now": F.count("current"), "flows_before": F.count("earlier")}
     markets = materialize(
         beside_earlier_period(yearly, ["country", "leaf"], "year", 1, "export_kusd")
         .groupBy("year", "country")
-        .agg(*(value.alias(name) for name, value in margins.items()), *(F.count(n).alias(n) for n in ("current", "earlier")))
+        .agg(*(value.alias(name) for name, value in (margins | flow_counts).items()))
     )
-    comparable = (F.sum("current") > 0) & (F.sum("earlier") > 0)
+    comparable = (F.sum("flows_now") > 0) & (F.sum("flows_before") > 0)
     active = F.col("new_leaves") + F.col("lost_leaves") + F.col("continuing_leaves") > 0
     compared = with_group_totals(markets, ["year"], comparable=comparable).where(F.col("comparable") & active)
     return as_doubles(compared.select("year", "country", *margins))
@@ -120,7 +121,8 @@ def spell_survival(by_partner: DataFrame) -> DataFrame:
     market = Window.partitionBy("country")
     at_risk = F.sum(F.col("ended") + F.col("censored")).over(market.orderBy(F.desc("months")))
     survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(market.orderBy("months"))
-    return lengths.select("country", "months", at_risk.alias("at_risk"), "ended", "censored").withColumn("survival", survival)
+    life_table = lengths.select("country", "months", at_risk.alias("at_risk"), "ended", "censored")
+    return life_table.withColumn("survival", survival)
 
 
 def export_spell_survival(spark: SparkSession, input_dir: str) -> DataFrame:

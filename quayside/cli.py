@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from quayside.catalog import Job, all_jobs
 from quayside.errors import MalformedRowsError, SchemaError, ScratchSpaceError
 from quayside.session import build_session
-from quayside.sources.tables import write_table
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--input-dir", required=True, help="folder that holds the input tables")
-    command.add_argument("--save-as", metavar="LOCATION", help="store the result there instead of printing its start")
+    command.add_argument("--save-as", metavar="PATH", help="write the result to a new folder instead of showing it")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         option, default = "--" + parameter.name.replace("_", "-"), parameter.default
         if isinstance(default, bool):
@@ -41,6 +40,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (SchemaError, MalformedRowsError, ScratchSpaceError) as error:
         raise SystemExit(f"{job.__name__}: {error}") from error
     if location:
-        write_table(result, location)
+        result.write.parquet(location)
     else:
         result.show(truncate=40)

@@ -72,7 +72,8 @@ def exact_product(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 def stable_sum(value: ColumnOrName) -> Column:
     """Aggregate: a sum of moderate doubles, taken in fixed point so that it is the same in any row order."""
-    return F.sum(F.rint(as_column(value) * _FIXED_POINT).cast("bigint").cast("decimal(20,0)")).cast("double") / _FIXED_POINT
+    fixed = F.rint(as_column(value) * _FIXED_POINT).cast("bigint")
+    return F.sum(fixed.cast("decimal(20,0)")).cast("double") / _FIXED_POINT
 
 
 def exponential_draw(*seeds: ColumnOrName) -> Column:

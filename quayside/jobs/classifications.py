@@ -80,9 +80,12 @@ def industry_ksic(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def hs_industry_map(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the mapping from every 10-digit code to its 2-, 3- and 4-digit industries."""
-    concordance, names, source, links = read_inputs(spark, input_dir, "concordance", "hs6_names", "industry_source", "industry_hs")
+    needed = ("concordance", "hs6_names", "industry_source", "industry_hs")
+    concordance, names, source, links = read_inputs(spark, input_dir, *needed)
     warehouse = Warehouse(spark, output_dir)
-    concurrently(spark, lambda: store_bridge(warehouse, concordance, names), lambda: store_industries(warehouse, source))
+    concurrently(
+        spark, lambda: store_bridge(warehouse, concordance, names), lambda: store_industries(warehouse, source)
+    )
     return store_industry_map(warehouse, links)
 
 

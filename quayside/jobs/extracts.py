@@ -12,15 +12,13 @@ from quayside.operators.filters import filter_direction, filter_months
 from quayside.operators.joins import filter_hs_codes
 from quayside.operators.reshape import union_tagged
 from quayside.plans.history import checked_requests, stored_rows
-from quayside.plans.reports import clean_rows
+from quayside.plans.reports import FIGURE_NAMES, clean_rows
 from quayside.session import concurrently
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_input, read_inputs
 from quayside.sources.warehouse import Warehouse
 from quayside.vocabulary import EXPORT, EXTRACT_DATASET, IMPORT
 
-_UNITS = {"weight": "ton", "amount": "kusd"}
-
 
 def hs10_watchlist_extract(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the 10-digit history under the watched codes and months, and report unusable requests."""
@@ -41,7 +39,7 @@ def category_report_extract(
 ) -> DataFrame:
     """File the category report from ``start`` through ``end`` as one export and one import dataset."""
     rows = filter_months(clean_rows(read_input(spark, input_dir, "raw_category"), "period"), start, end)
-    rows = as_doubles(rename_columns(rows, _UNITS).select("month", "direction", "label", "ton", "kusd"))
+    rows = as_doubles(rename_columns(rows, FIGURE_NAMES).select("month", "direction", "label", "ton", "kusd"))
     warehouse, year = Warehouse(spark, output_dir), month_of(start).year
     names = {direction: EXTRACT_DATASET.format(direction=direction, year=year) for direction in (EXPORT, IMPORT)}
     writes = (
@@ -58,12 +56,12 @@ def flows_by_any_direction(spark: SparkSession, input_dir: str, output_dir: str
     """
     keys = ["month", "country"]
     rows = clean_rows(read_input(spark, input_dir, "raw_country_category"), "period")
-    totals = materialize(as_doubles(sum_by(rows, [*keys, "direction"], list(_UNITS))))
+    totals = materialize(as_doubles(sum_by(rows, [*keys, "direction"], ["weight", "amount"])))
     directions = pivot_values(totals, "direction")
     wide = pivot_dynamic(totals, keys, "direction", directions)
     wide = Warehouse(spark, output_dir).replace("flows_by_any_direction", wide)
     if not directions:
-        return rename_columns(totals, _UNITS)
+        return rename_columns(totals, FIGURE_NAMES)
     headers = wide.columns[len(keys) :]
     pairs = (
         F.struct(F.lit(direction).alias("direction"), quoted(ton).alias("ton"), quoted(kusd).alias("kusd"))

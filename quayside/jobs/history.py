@@ -9,7 +9,7 @@ from quayside.operators.columns import as_doubles, project_view
 from quayside.operators.filters import drop_null_codes
 from quayside.plans import classifications, facts
 from quayside.plans.history import prepare_hs10, stored_rows
-from quayside.schemas import FLOW_MEASURES, MONTH_STORE_SCHEMA
+from quayside.schemas import FLOW_MEASURES
 from quayside.session import concurrently
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_input, read_inputs, read_months, write_months, write_partitions
@@ -32,7 +32,7 @@ class MonthStore:
         self._note = warehouse.note(f"{MONTH_STORE}.batch")
 
     def read(self) -> DataFrame:
-        return read_months(self.spark, self.path, MONTH_STORE_SCHEMA)
+        return read_months(self.spark, self.path)
 
     def last_batch(self) -> int | None:
         """The highest batch that has been loaded completely."""

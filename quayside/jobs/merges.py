@@ -8,7 +8,7 @@ from quayside.operators.columns import as_doubles, rename_columns
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import first_per_key
 from quayside.plans.classifications import headings_in_use, page_records
-from quayside.plans.reports import valid_rows
+from quayside.plans.reports import FIGURE_NAMES, valid_rows
 from quayside.schemas import HS6_NAME_COLUMNS
 from quayside.session import concurrently
 from quayside.sources.scratch import materialize
@@ -28,7 +28,7 @@ def newest_figures(rows: DataFrame) -> DataFrame:
 
 def figure_versions(raw: DataFrame) -> DataFrame:
     """The valid, fully keyed rows of a country-by-category report, with when each was downloaded."""
-    rows = rename_columns(valid_rows(raw, "period", "country", "direction"), {"weight": "ton", "amount": "kusd"})
+    rows = rename_columns(valid_rows(raw, "period", "country", "direction"), FIGURE_NAMES)
     return rows.select(*_FIGURE_KEY, "ton", "kusd", "src_order", "saved_at")
 
 

@@ -35,7 +35,8 @@ def _stop_on_malformed_rows(warehouse: Warehouse, inputs: dict[str, DataFrame])
 
 def _layers(warehouse: Warehouse, inputs: dict[str, DataFrame]) -> list[Builders]:
     """How to build each table. A layer reads only the inputs and the stored tables of earlier layers."""
-    concordance, industry_source, stored = inputs["concordance"], inputs["industry_source"], warehouse.read
+    concordance, pages, industry_source = inputs["concordance"], inputs["hs6_pages"], inputs["industry_source"]
+    stored = warehouse.read
 
     def fact_table(kind: str, plan: Callable[..., DataFrame], *dimensions: str) -> DataFrame:
         raw = inputs[f"raw_{kind}"]
@@ -52,7 +53,7 @@ def _layers(warehouse: Warehouse, inputs: dict[str, DataFrame]) -> list[Builders
         {
             "category_short": lambda: classifications.store_category_short(warehouse, concordance),
             "category_long": lambda: classifications.store_category_long(warehouse, concordance),
-            "hs6_names_from_pages": lambda: classifications.store_page_names(warehouse, concordance, inputs["hs6_pages"]),
+            "hs6_names_from_pages": lambda: classifications.store_page_names(warehouse, concordance, pages),
             "industry_ksic": lambda: classifications.store_industry_ksic(warehouse, industry_source),
             "flows_by_product": lambda: fact_table("product", facts.by_product),
             "flows_by_country": lambda: fact_table("country", facts.by_country),
@@ -94,7 +95,9 @@ def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
     version = fingerprint(spark, [input_path(input_dir, name) for name in INPUTS])
     layers = _layers(warehouse, inputs)
-    steps = [[partial(warehouse.once, name, version, build, [name]) for name, build in layer.items()] for layer in layers]
+    steps = [
+        [partial(warehouse.once, name, version, build, [name]) for name, build in layer.items()] for layer in layers
+    ]
     steps[0].append(partial(warehouse.once, MONTH_STORE, version, lambda: load_history(warehouse, inputs["raw_hs10"])))
     for independent in steps:
         concurrently(spark, *independent)

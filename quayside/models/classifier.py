@@ -64,10 +64,11 @@ def classify_codes(concordance: DataFrame, history: DataFrame) -> DataFrame:
     listed = drop_null_codes(concordance, "hs10")
     traded = drop_null_codes(history, "hs10").select("hs10", "product_name")
     names = materialize(listed.select("hs10", F.col("hs10_name").alias("name")).union(traded).distinct())
-    labels = first_per_key(listed.select("hs10", "src_order", F.col("cat2_name").alias("known_cat2")), ["hs10"], ["src_order"])
-    codes = materialize(names.select("hs10").distinct().join(labels.drop("src_order"), "hs10", "left"))
+    labels = first_per_key(listed, ["hs10"], ["src_order"]).select("hs10", F.col("cat2_name").alias("known_cat2"))
+    codes = materialize(names.select("hs10").distinct().join(labels, "hs10", "left"))
 
-    support = _votes(materialize(_features(codes, names))).groupBy("hs10", "cat2").agg(stable_sum("evidence").alias("evidence"))
+    votes = _votes(materialize(_features(codes, names)))
+    support = votes.groupBy("hs10", "cat2").agg(stable_sum("evidence").alias("evidence"))
     verdicts = support.groupBy("hs10").agg(
         F.max(F.struct("evidence", "cat2")).alias("best"), stable_sum("evidence").alias("all_evidence")
     )

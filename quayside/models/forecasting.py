@@ -10,14 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.analytics.rollups import UNMAPPED
 from quayside.functions.months import month_at, month_index
 from quayside.functions.numbers import or_zero, ratio, stable_sum, total
 from quayside.operators.aggregates import sum_by
 from quayside.operators.columns import as_doubles
 from quayside.operators.joins import lookup, with_group_totals
 from quayside.operators.reshape import union_all, unpivot_direction
-from quayside.plans.classifications import home_paths
+from quayside.plans.classifications import UNMAPPED, home_paths
 from quayside.plans.flows import read_leaf_flows, read_partner_flows
 from quayside.schemas import AMOUNTS, CATEGORIES
 from quayside.sources.scratch import materialize
@@ -51,9 +50,9 @@ def smooth(series: DataFrame, keys: Sequence[str], origin: int, half_lives: Sequ
     t, y = F.col("t"), F.log1p("kusd")
     whole = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     slope = or_zero(F.regr_slope(y, t).over(whole))
-    detrended = series.where((t <= origin) & (F.col("kusd") > 0)).withColumns(
-        {"slope": slope, "residual": y - F.avg(y).over(whole) - slope * (t - F.avg(t).over(whole)), "age": F.max(t).over(whole) - t}
-    )
+    residual = y - F.avg(y).over(whole) - slope * (t - F.avg(t).over(whole))
+    history = series.where((t <= origin) & (F.col("kusd") > 0))
+    detrended = history.withColumns({"slope": slope, "residual": residual, "age": F.max(t).over(whole) - t})
     in_season = [F.when(t % 12 == season, F.col("residual")) for season in range(12)]
     effects = (or_zero(F.sum(r).over(whole)) / (F.count(r).over(whole) + _SEASON_SHRINKAGE_YEARS) for r in in_season)
     effect = F.get("effects", t % 12)

@@ -19,7 +19,8 @@ def _middle_prices(flows: DataFrame) -> DataFrame:
     """Per code, how many months have a log price, and the middle one with its two neighbours."""
     prices = flows.groupBy("hs10").agg(F.sort_array(F.collect_list("price")).alias("prices"))
     centre = F.shiftright(F.size("prices"), 1)
-    around = (F.get("prices", centre + offset).alias(name) for offset, name in enumerate(("below", "middle", "above"), -1))
+    places = {"below": centre - 1, "middle": centre, "above": centre + 1}
+    around = (F.get("prices", place).alias(name) for name, place in places.items())
     return prices.select("hs10", F.size("prices").alias("priced"), *around)
 
 
@@ -52,8 +53,9 @@ def _family_prices(codes: DataFrame) -> DataFrame:
 
 def estimate_weights(by_code: DataFrame) -> DataFrame:
     """For every exporting month of a code, the reported weight and an estimate made without it."""
-    flows = as_doubles(sum_by(by_code, ["month", "hs10"], ["export_kusd", "export_ton"])).where(F.col("export_kusd") > 0)
-    flows = flows.withColumn("reported_ton", F.when(F.col("export_ton") > 0, F.col("export_ton")))
+    flows = as_doubles(sum_by(by_code, ["month", "hs10"], ["export_kusd", "export_ton"]))
+    reported = F.when(F.col("export_ton") > 0, F.col("export_ton"))
+    flows = flows.where(F.col("export_kusd") > 0).withColumn("reported_ton", reported)
     flows = materialize(flows.withColumn("price", F.log(ratio("export_kusd", "reported_ton"))))
     codes = materialize(_middle_prices(flows))
     priced = lookup(flows, codes.join(_family_prices(codes), "hs10", "left"), "hs10")

@@ -58,8 +58,8 @@ def _best_markets(baskets: DataFrame, patterns: np.ndarray, markets: int, top: i
             sold = _incidence(batch, width)
             scores = np.where(sold > 0, -np.inf, (sold @ patterns @ patterns.T).round(9))
             ranks = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-            chosen = []
-            for leaf, served, best, values in zip(batch["leaf"], batch["ranks"], ranks, np.take_along_axis(scores, ranks, 1)):
+            scores, chosen = np.take_along_axis(scores, ranks, axis=1), []
+            for leaf, served, best, values in zip(batch["leaf"], batch["ranks"], ranks, scores):
                 picks = [(rank, score) for rank, score in zip(best, values) if score > -np.inf]
                 if len(picks) < top:
                     small = np.setdiff1d(np.arange(width, min(markets, len(served) + top)), served)
@@ -76,13 +76,15 @@ def recommend_markets(by_partner: DataFrame, top: int = 5, modelled_markets: int
     Patterns cover the ``modelled_markets`` that buy the most leaves, which fixes the size of the model.
     """
     exports = with_year(positive_sums(by_partner, ["month", "country", "leaf"], "export_kusd"))
-    links = materialize(exports.groupBy("leaf", "country").agg(F.min("year").alias("since"), F.max("year").alias("until")))
+    years = [F.min("year").alias("since"), F.max("year").alias("until")]
+    links = materialize(exports.groupBy("leaf", "country").agg(*years))
     latest_year = links.agg(F.max("until")).first()[0] or 0
     training = links.where(F.col("since") < latest_year)
 
     sizes = training.groupBy("country").agg(F.count("*").alias("leaves"))
     countries = materialize(over_earlier_rows(sizes, [], [F.desc("leaves"), "country"], sums={"rank": F.lit(1)}))
-    baskets = materialize(lookup(training, countries, "country").groupBy("leaf").agg(F.collect_list("rank").alias("ranks")))
+    served = lookup(training, countries, "country")
+    baskets = materialize(served.groupBy("leaf").agg(F.collect_list("rank").alias("ranks")))
     markets = countries.count()
     best = _best_markets(baskets, _learn_patterns(baskets, min(markets, modelled_markets)), markets, top)
 

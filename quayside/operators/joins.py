@@ -37,13 +37,6 @@ def lookup_null_safe(facts: DataFrame, table: DataFrame, on: Sequence[str], how:
     return lookup(facts.withColumn("_key", key), table.withColumn("_key", key).drop(*on), "_key", how).drop("_key")
 
 
-def salted_lookup(facts: DataFrame, table: DataFrame, on: str, how: str, salts: int) -> DataFrame:
-    """Join with every key spread over ``salts`` tasks, for streams, where Spark does not split hot keys."""
-    spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return spread.join(copies.hint("merge"), [on, "_salt"], how).drop("_salt")
-
-
 def with_group_totals(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, without the one task per group that a window would need."""
     totals = df.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))

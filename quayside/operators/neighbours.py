@@ -21,12 +21,15 @@ _PROBES = 512
 _DENSE_COLUMNS = 2048
 
 
+def _entries(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, dimension and weight of every non-zero entry."""
+    rows = np.repeat(np.arange(len(vectors)), vectors["dims"].map(len))
+    return rows, np.concatenate(vectors["dims"].tolist()), np.concatenate(vectors["weights"].tolist())
+
+
 def _cosines(queries: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
     """All dot products between two bounded sets of unit vectors, made dense a slab of dimensions at a time."""
-    sides = [
-        (np.repeat(np.arange(len(side)), side["dims"].map(len)), *(np.concatenate(side[n].tolist()) for n in ("dims", "weights")))
-        for side in (queries, others)
-    ]
+    sides = [_entries(queries), _entries(others)]
     common = np.intersect1d(sides[0][1], sides[1][1])
     cosines = np.zeros((len(queries), len(others)))
     for start in range(0, len(common), _DENSE_COLUMNS):
@@ -50,6 +53,14 @@ def _best_pairs(queries: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataF
     return pd.DataFrame({"id": ids.repeat(keep), "neighbour": other_ids[best.ravel()], "cosine": values})[values >= 0]
 
 
+def _unit_vectors(df: DataFrame, item: str, dimension: str, weight: str) -> DataFrame:
+    entry = F.struct(F.xxhash64(dimension).alias("dim"), F.col(weight).cast("double").alias("x"))
+    vectors = df.groupBy(F.col(item).alias("id")).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    length = F.sqrt(F.aggregate("entries.x", F.lit(0.0), lambda so_far, x: so_far + x * x))
+    weights = F.transform("entries.x", lambda x: x / F.col("length")).alias("weights")
+    return vectors.withColumn("length", length).select("id", F.col("entries.dim").alias("dims"), weights)
+
+
 def _top(pairs: DataFrame, k: int) -> DataFrame:
     distinct = pairs.groupBy("id", "neighbour").agg(F.max("cosine").alias("cosine"))
     ranked = head_per_group(distinct, ["id"], [F.desc("cosine"), "neighbour"], k, "position")
@@ -128,21 +139,15 @@ def nearest_by_cosine(
     sample and widened until the share ``recall`` of results lies within ``tolerance`` of the best. Where
     that would cost as much as an exact search, as it does for few items, the search is exact.
     """
-    entries = F.sort_array(F.collect_list(F.struct(F.xxhash64(dimension).alias("dim"), F.col(weight).cast("double").alias("x"))))
-    length = F.sqrt(F.aggregate("entries.x", F.lit(0.0), lambda so_far, x: so_far + x * x))
-    vectors = materialize(
-        df.groupBy(F.col(item).alias("id"))
-        .agg(entries.alias("entries"))
-        .withColumn("length", length)
-        .select("id", F.col("entries.dim").alias("dims"), F.transform("entries.x", lambda x: x / F.col("length")).alias("weights"))
-    )
+    vectors = materialize(_unit_vectors(df, item, dimension, weight))
     items = vectors.count()
     found = exact = None
     orderings = range(_FIRST_ORDERINGS)
     while orderings.stop * block < items:
         pairs = _search_sorted_blocks(vectors, orderings, block, k)
         found = materialize(_top(pairs if found is None else pairs.unionByName(found.drop("position")), k))
-        exact = exact or materialize(_exact_for_sample(vectors, k))
+        if exact is None:
+            exact = materialize(_exact_for_sample(vectors, k))
         if found.count() == items * k and _recall(found, exact, tolerance) >= recall:
             return found
         orderings = range(orderings.stop, orderings.stop * 2)

@@ -25,7 +25,8 @@ def _probes(texts: DataFrame, when_longer: int, when_shorter: int) -> DataFrame:
         .when(opens_run, F.array(probe(at, rest), probe(when_longer, rest)))
         .otherwise(F.array(probe(at, rest)))
     )
-    return texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(key)))).select(*texts.columns, F.inline(probes))
+    positions = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(key))))
+    return positions.select(*texts.columns, F.inline(probes))
 
 
 def closest_names(keys: DataFrame, names: DataFrame) -> DataFrame:

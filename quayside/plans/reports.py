@@ -23,8 +23,10 @@ from quayside.vocabulary import EXPORT, GRAND_TOTAL, IMPORT, REPORT_HEADERS
 _DECIMAL_CELLS = ("weight", "amount", "balance")
 _WHOLE_CELLS = ("_count",)
 
-# The name of each figure of a two-direction report once it is a number with a unit.
+# The name of each figure once it is a number with a unit.
 FIGURE_NAMES = {
+    "weight": "ton",
+    "amount": "kusd",
     "export_weight": "export_ton",
     "import_weight": "import_ton",
     "export_amount": "export_kusd",
@@ -80,11 +82,13 @@ def unloadable_rows(report: DataFrame) -> DataFrame:
     return _detail_rows(report).where(_is_malformed(report) | F.col("period").isNull())
 
 
-def _readable_rows(report: DataFrame) -> DataFrame:
-    return _detail_rows(report).where(~_is_malformed(report))
+def readable_rows(report: DataFrame, *required: str) -> DataFrame:
+    """The valid rows that have the ``required`` cells, still as text."""
+    return drop_null_codes(_detail_rows(report), *required).where(~_is_malformed(report))
 
 
-def _typed(rows: DataFrame) -> DataFrame:
+def typed(rows: DataFrame) -> DataFrame:
+    """``readable_rows`` with numeric figures, a ``month`` for the period, and the ``leaf`` of a label."""
     rows = map_matching(rows, _DECIMAL_CELLS, cast_number)
     rows = map_matching(rows, _WHOLE_CELLS, partial(cast_number, whole=True))
     if "label" in rows.columns:
@@ -94,7 +98,7 @@ def _typed(rows: DataFrame) -> DataFrame:
 
 def valid_rows(report: DataFrame, *required: str) -> DataFrame:
     """The valid rows that have the ``required`` cells, with ``month``, ``leaf`` and numeric figures."""
-    return _typed(drop_null_codes(_readable_rows(report), *required))
+    return typed(readable_rows(report, *required))
 
 
 def clean_rows(report: DataFrame, *required: str, keep_order: bool = False) -> DataFrame:
@@ -104,8 +108,8 @@ def clean_rows(report: DataFrame, *required: str, keep_order: bool = False) -> D
     has the ``src_order`` of its first copy.
     """
     order = ["src_order"] if keep_order else []
-    rows = drop_null_codes(_readable_rows(report), *required).select(*cells_of(report), *order)
-    return _typed(dedupe(rows, *order))
+    rows = readable_rows(report, *required).select(*cells_of(report), *order)
+    return typed(dedupe(rows, *order))
 
 
 def leaf_entries(report: DataFrame, *directions: str) -> DataFrame:

@@ -52,10 +52,12 @@ def _loads(rows: DataFrame, batch: str) -> DataFrame:
 def diff_reloads(raw: DataFrame) -> DataFrame:
     """The codes that each load of a month added, removed or revised, compared with the load before it."""
     rows = prepare_hs10(raw)
-    versions = lookup(drop_null_codes(rows, "hs10").distinct(), materialize(_loads(rows, "batch_id")), ["month", "batch_id"])
+    loads = materialize(_loads(rows, "batch_id"))
+    versions = lookup(drop_null_codes(rows, "hs10").distinct(), loads, ["month", "batch_id"])
 
     def role(side: str, batch: str, previous: str) -> Column:
-        return F.struct(F.lit(side).alias("side"), F.col(batch).alias("batch_id"), F.col(previous).alias("previous_batch_id"))
+        compared = [F.col(batch).alias("batch_id"), F.col(previous).alias("previous_batch_id")]
+        return F.struct(F.lit(side).alias("side"), *compared)
 
     # A row is the new side of its own load and the old side of the next, so one grouping pairs them up.
     roles = F.inline(F.array(role("new", "batch_id", "previous"), role("old", "next", "batch_id")))
@@ -105,11 +107,13 @@ def totals_after_each_load(raw: DataFrame) -> DataFrame:
     flows = sum_by(rows.distinct(), ["month", "batch_id", "hs10"], AMOUNTS)
     flows = materialize(lookup(flows, spans, ["month", "batch_id"]))
 
-    moves = (F.struct(F.col(at).alias("position"), F.lit(sign).alias("sign")) for at, sign in (("position", 1), ("next", -1)))
+    signs = {"position": 1, "next": -1}
+    moves = (F.struct(F.col(at).alias("position"), F.lit(sign).alias("sign")) for at, sign in signs.items())
     chapter = [F.year("month").alias("year"), code_prefix("hs10", 2).alias("hs2")]
     events = drop_null_codes(flows.select(*chapter, "month", "hs10", *AMOUNTS, F.inline(F.array(*moves))), "position")
     amounts = events.select("year", "hs2", "position", *((F.col(name) * F.col("sign")).alias(name) for name in AMOUNTS))
-    changes = union_all([_presence_changes(events, "month", "months"), _presence_changes(events, "hs10", "codes"), amounts])
+    counts = [_presence_changes(events, "month", "months"), _presence_changes(events, "hs10", "codes")]
+    changes = union_all([*counts, amounts])
 
     measures, in_order = ["months", "codes", *AMOUNTS], Window.partitionBy("year", "hs2").orderBy("position")
     states = sum_by(changes, ["year", "hs2", "position"], measures).withColumns(

@@ -49,7 +49,9 @@ def dataset_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     return reconcile_months(sources, "raw_country")
 
 
-def reconcile_leaves(by_leaf: DataFrame, by_partner: DataFrame, by_code: DataFrame, concordance: DataFrame) -> DataFrame:
+def reconcile_leaves(
+    by_leaf: DataFrame, by_partner: DataFrame, by_code: DataFrame, concordance: DataFrame
+) -> DataFrame:
     """Each leaf's monthly exports by three routes, and the spread between those that have a figure."""
     classified = drop_null_codes(concordance.select("hs10", "cat5_name", "src_order"), "hs10", "cat5_name")
     leaves = first_per_key(classified, ["hs10"], ["src_order"]).select("hs10", F.col("cat5_name").alias("leaf"))

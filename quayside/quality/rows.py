@@ -11,7 +11,7 @@ from quayside.operators.columns import as_doubles
 from quayside.operators.filters import drop_null_codes
 from quayside.operators.ordering import over_earlier_rows
 from quayside.operators.reshape import union_tagged
-from quayside.plans.reports import bad_cells, cells_of, clean_rows, row_kind
+from quayside.plans.reports import bad_cells, cells_of, clean_rows, readable_rows, row_kind
 from quayside.schemas import REPORT_TABLES
 from quayside.session import concurrently
 from quayside.sources.tables import read_input
@@ -45,26 +45,26 @@ def _gap() -> Column:
 def audit_files(report: DataFrame) -> DataFrame:
     """Per download, its rows by kind, and its own grand total against the sum of its detail rows."""
     cells, figure = cells_of(report), "amount" if "amount" in report.columns else "export_amount"
-    per_file = report.groupBy("file_id", *cells).agg(F.count("*").alias("copies"), F.min("src_order").alias("src_order"))
     kind = F.col("kind")
 
     def rows_of(name: str) -> Column:
         return total(F.when(kind == name, F.col("copies"))).alias(f"{name}_rows")
 
+    first_total = F.min_by(F.when(kind == "total", parse_number(figure)), F.when(kind == "total", F.col("src_order")))
     accounts = (
-        per_file.withColumn("kind", row_kind(report))
+        report.groupBy("file_id", *cells)
+        .agg(F.count("*").alias("copies"), F.min("src_order").alias("src_order"))
+        .withColumn("kind", row_kind(report))
         .groupBy("file_id")
         .agg(
             F.sum("copies").alias("rows_read"),
             *map(rows_of, ("total", "subtotal", "malformed", "valid")),
-            F.min_by(F.when(kind == "total", parse_number(figure)), F.when(kind == "total", F.col("src_order"))).alias(
-                "reported_kusd"
-            ),
+            first_total.alias("reported_kusd"),
             total(F.when(kind == "valid", cast_number(figure))).alias("summed_kusd"),
         )
     )
     first_seen = (
-        report.where(row_kind(report) == "valid")
+        readable_rows(report)
         .groupBy(*cells)
         .agg(F.min_by("file_id", "src_order").alias("file_id"))
         .groupBy("file_id")

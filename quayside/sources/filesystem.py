@@ -27,9 +27,12 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def count(self, glob: str) -> int:
+        """How many entries of this folder have a name that matches the pattern."""
+        return len(self._fs.listStatus(self._path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(glob)))
 
     def qualified(self) -> str:
         """The location with its scheme and absolute path, as another machine needs it."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from quayside.operators.columns import rename_columns
 from quayside.session import concurrently
-from quayside.sources.tables import read_table, write_table
+from quayside.sources.tables import read_table, replacing, write_table
 from quayside.vocabulary import DISPLAY_LABELS
 
 # RFC 4180 quoting, with spaces kept as they are. Null is an empty field and empty text is "".
@@ -42,7 +42,7 @@ class Target:
 def _write_copy(df: DataFrame, target: Target) -> None:
     copy = rename_columns(df.select(*target.columns), target.labels)
     if target.format == "csv":
-        copy.write.mode("overwrite").options(**_CSV).csv(target.location)
+        replacing(copy, target.location).format("csv").options(**_CSV).save()
     else:
         write_table(copy, target.location)
 
@@ -57,7 +57,8 @@ def publish(df: DataFrame, targets: Sequence[Target]) -> None:
 
 def read_copy(spark: SparkSession, target: Target, schema: StructType) -> DataFrame:
     """Read a published copy back under the names and types that its columns have in ``schema``."""
-    declared = StructType([StructField(target.labels.get(name, name), schema[name].dataType) for name in target.columns])
+    labels = target.labels
+    declared = StructType([StructField(labels.get(name, name), schema[name].dataType) for name in target.columns])
     if target.format != "csv":
         return read_table(spark, target.location, declared).toDF(*target.columns)
     # Spark reads "" as null unless null has a marker of its own, so it gets one that no file contains.

@@ -4,12 +4,12 @@ import hashlib
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, LongType, StructType
 
 from quayside.errors import SchemaError
-from quayside.schemas import INPUT_SCHEMAS, require_columns
+from quayside.schemas import INPUT_SCHEMAS, MONTH_STORE_SCHEMA, require_columns
 from quayside.session import concurrently
 from quayside.sources.filesystem import Location
 
@@ -27,13 +27,23 @@ def read_table(
     return require_columns(table, required, location)
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that puts ``df`` in place of the table at ``path``.
+
+    Spark would overwrite whatever is there, so a path that holds anything but Spark's own output is refused.
+    """
+    target = Location(df.sparkSession, path)
+    if target.exists() and (target.is_file() or target.count("[^_.]*") > target.count("{part-*,*=*}")):
+        raise FileExistsError(f"{path} holds something other than a table, so it is not replaced")
+    return df.write.mode("overwrite").option("path", path)
+
+
 def write_table(df: DataFrame, location: str) -> None:
     """Save a table in place of its previous version."""
-    writer = df.write.mode("overwrite").format("parquet")
     if location.startswith(CATALOG):
-        writer.saveAsTable(location.removeprefix(CATALOG))
+        df.write.saveAsTable(location.removeprefix(CATALOG), "parquet", "overwrite")
     else:
-        writer.save(location)
+        replacing(df, location).format("parquet").save()
 
 
 def write_partitions(df: DataFrame, path: str, column: str) -> None:
@@ -41,15 +51,16 @@ def write_partitions(df: DataFrame, path: str, column: str) -> None:
 
     Rebalancing gives each partition few files, and still splits a very large one over many tasks.
     """
-    writer = df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+    writer = replacing(df.hint("rebalance", column), path).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).format("parquet").save()
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """All partitions as one table, which is empty until the first has been written."""
+    """The columns of ``schema`` from all partitions; an empty table until the first has been written."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not Location(spark, path).exists():
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_months(df: DataFrame, path: str) -> None:
@@ -57,9 +68,9 @@ def write_months(df: DataFrame, path: str) -> None:
     write_partitions(df, path, "month")
 
 
-def read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All stored months as one table, with the columns in the order of ``schema``."""
-    return read_partitions(spark, path, schema).select(*schema.names)
+def read_months(spark: SparkSession, path: str, schema: StructType = MONTH_STORE_SCHEMA) -> DataFrame:
+    """All stored months as one table. A filter on ``month`` reads only those partitions."""
+    return read_partitions(spark, path, schema)
 
 
 def input_path(input_dir: str, name: str) -> str:

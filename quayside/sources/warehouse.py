@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,11 @@ from quayside.sources.tables import read_partitions, read_table, write_partition
 _STAGED = "staged"
 
 
+def partitions_of(df: DataFrame, column: str) -> Column:
+    """A filter that prunes a table to the months or years for which ``df`` has rows."""
+    return F.col(column).isin([row[0] for row in df.select(column).distinct().collect()])
+
+
 class Warehouse:
     """Named tables under one root. Without a root, a scratch folder that ends with the application.
 
@@ -57,14 +62,6 @@ class Warehouse:
         action()
         note.write_text(version)
 
-    def touched_by(self, name: str, updates: DataFrame, partition_by: str | None) -> DataFrame:
-        """The stored rows in the month or year partitions for which ``updates`` has rows."""
-        stored = self.read_partitions(name, updates.schema)
-        if partition_by is None:
-            return stored
-        touched = [row[0] for row in updates.select(partition_by).distinct().collect()]
-        return stored.where(F.col(partition_by).isin(touched))
-
     def merge(
         self,
         name: str,
@@ -80,7 +77,9 @@ class Warehouse:
         can be lost.
         """
         self._apply_staged(name, updates.schema, partition_by)
-        stored = self.touched_by(name, updates, partition_by)
+        stored = self.read_partitions(name, updates.schema)
+        if partition_by:
+            stored = stored.where(partitions_of(updates, partition_by))
         self.replace(f"staging/{name}/merged", combine(stored, updates).select(*updates.columns))
         self.note(f"{name}.merge").write_text(_STAGED)
         self._apply_staged(name, updates.schema, partition_by)

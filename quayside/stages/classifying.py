@@ -93,7 +93,7 @@ def completed_hs6_names(spark: SparkSession, input_dir: str) -> DataFrame:
 def pages_in_use(spark: SparkSession, input_dir: str) -> DataFrame:
     """The saved lookup pages of the headings that the concordance uses."""
     pages, concordance = read_inputs(spark, input_dir, "hs6_pages", "concordance")
-    return joins.pages_for_headings(pages, classifications.headings_in_use(concordance)).select("page_id", "hs4", "html")
+    return joins.pages_for_headings(pages, classifications.headings_in_use(concordance)).drop("saved_at")
 
 
 def _cell_lists(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -47,4 +47,5 @@ def measured_products(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def product_serving_view(spark: SparkSession, input_dir: str) -> DataFrame:
     """``measured_products`` narrowed to the columns that are published."""
-    return project_view(measured_products(spark, input_dir).withColumnRenamed("product_name", "cat1"), "product_serving")
+    products = measured_products(spark, input_dir).withColumnRenamed("product_name", "cat1")
+    return project_view(products, "product_serving")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators.columns import as_doubles
 from quayside.plans.facts import by_country, by_product
 from quayside.plans.history import stored_rows
-from quayside.schemas import MONTH_STORE_SCHEMA, REPORT_CELLS, VIEWS
+from quayside.schemas import REPORT_CELLS, VIEWS
 from quayside.sources import downloads, serving, tables
 from quayside.sources.archive import restore_files
 from quayside.sources.scratch import scratch_folder
@@ -44,7 +44,7 @@ def months_read_back(spark: SparkSession, input_dir: str) -> DataFrame:
     """The HS10 history after being written by month and read again."""
     path = str(scratch_folder(spark) / "months")
     tables.write_months(stored_rows(read_input(spark, input_dir, "raw_hs10")), path)
-    return as_doubles(tables.read_months(spark, path, MONTH_STORE_SCHEMA))
+    return as_doubles(tables.read_months(spark, path))
 
 
 def stored_month_sizes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,32 +1,34 @@
 """Streams that keep live totals and raise alerts as report rows come in."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.analytics.rollups import UNMAPPED
-from quayside.functions.months import month_index
+from quayside.functions.months import cast_month, month_index
 from quayside.functions.numbers import total
+from quayside.operators.aggregates import spread_direction
 from quayside.operators.columns import as_doubles, rename_columns
-from quayside.operators.joins import salted_lookup
+from quayside.operators.filters import filter_direction
+from quayside.operators.joins import lookup
 from quayside.operators.ordering import first_per_key, over_earlier_rows
-from quayside.plans.classifications import home_paths
-from quayside.plans.reports import leaf_entries, valid_rows
+from quayside.plans.classifications import UNMAPPED, home_paths
+from quayside.plans.reports import FIGURE_NAMES, cells_of, readable_rows, typed, valid_rows
 from quayside.schemas import AMOUNTS
-from quayside.sources.tables import read_input
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.tables import read_input, read_inputs, write_months
+from quayside.sources.warehouse import Warehouse, partitions_of
 from quayside.streaming.running import CATCH_UP, REPLAY_STEPS, Trigger, replay, start_stream
+from quayside.vocabulary import EXPORT, IMPORT
 
 COUNTRY_TOTALS = "live_country_totals"
+COUNTED_ROWS = "live_country_rows"
 ARRIVAL_LAGS = "arrival_lags"
 REVISION_ALERTS = "revision_alerts"
 LAST_SEEN = "last_seen_figures"
 
-_COUNTRY_TOTALS_SCHEMA = "month date, country string, cat1 string, row_count bigint, export_kusd double, import_kusd double"
-_ARRIVAL_LAGS_SCHEMA = "saved_day date, lag_months int, row_count bigint, kusd double"
+_TOTALS_SCHEMA = "month date, country string, cat1 string, row_count bigint, export_kusd double, import_kusd double"
+_LAGS_SCHEMA = "saved_day date, lag_months int, row_count bigint, kusd double"
 _ALERTS_SCHEMA = (
     "src_order bigint, month date, direction string, leaf string, "
     "old_ton double, new_ton double, old_kusd double, new_kusd double"
@@ -34,65 +36,63 @@ _ALERTS_SCHEMA = (
 _FIGURE_KEY = ["month", "direction", "leaf"]
 _ARRIVAL = ["saved_at", "src_order"]
 
-# A stored table up to this size is broadcast into a stream. A larger one is joined with salted keys.
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
-_SALTS = 64
 
+def _country_totals(rows: DataFrame, top_categories: DataFrame) -> DataFrame:
+    entries = lookup(spread_direction(typed(rows)), top_categories, "leaf", "left").fillna({"cat1": UNMAPPED})
+    amounts = (total(name).alias(name) for name in AMOUNTS)
+    return as_doubles(entries.groupBy("month", "country", "cat1").agg(F.count("*").alias("row_count"), *amounts))
 
-def _serve_totals(
-    totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str], trigger: Trigger
-) -> StreamingQuery:
-    """Write each changed group over its old row, in a table divided by the year of the first key."""
-
-    def overwritten(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, list(keys), "left_anti").unionByName(changed)
-
-    def serve(changed: DataFrame, _: int) -> None:
-        warehouse.merge(name, as_doubles(changed).withColumn("year", F.year(keys[0])), overwritten, "year")
-
-    return start_stream(totals, warehouse, name, serve, trigger, "update")
 
+def start_country_totals(
+    rows: DataFrame, warehouse: Warehouse, top_categories: DataFrame, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
+    """Keep monthly totals per partner and ``cat1``, which the table ``top_categories`` gives for each ``leaf``.
 
-def _with_top_category(entries: DataFrame, warehouse: Warehouse, max_broadcast_bytes: int) -> DataFrame:
-    tops = warehouse.read("top_categories", required=["leaf", "cat1"])
-    if (warehouse.root / "top_categories").size() <= max_broadcast_bytes:
-        matched = entries.join(F.broadcast(tops), "leaf", "left")
-    else:
-        matched = salted_lookup(entries, tops, "leaf", "left", _SALTS)
-    return matched.fillna({"cat1": UNMAPPED})
+    A repeated row counts once however late it comes, so every row has to be remembered. Streaming state
+    would hold them all on the executors and send all copies of a row to one task. They are kept in a table
+    by month instead: a micro-batch appends the rows that are new and sums again the months it touches.
+    """
 
+    def count(batch: DataFrame, epoch: int) -> None:
+        touched, schema = partitions_of(batch, "month"), batch.withColumn("epoch", F.lit(epoch)).schema
+        earlier = warehouse.read_partitions(COUNTED_ROWS, schema).where(touched & (F.col("epoch") < epoch))
+        write_months(batch.distinct().subtract(earlier.drop("epoch")), warehouse.path(f"{COUNTED_ROWS}/epoch={epoch}"))
+        counted = warehouse.read_partitions(COUNTED_ROWS, schema).where(touched)
+        write_months(_country_totals(counted, top_categories), warehouse.path(COUNTRY_TOTALS))
 
-def store_top_categories(warehouse: Warehouse, concordance: DataFrame) -> None:
-    """Store the top category of each leaf, which ``start_country_totals`` classifies rows by."""
-    warehouse.replace("top_categories", home_paths(concordance).select("leaf", "cat1"))
-
-
-def start_country_totals(
-    rows: DataFrame, warehouse: Warehouse, trigger: Trigger = CATCH_UP, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> StreamingQuery:
-    """Keep monthly totals per partner and top category. A repeated row counts once, however late it comes."""
-    keys = ["month", "country", "cat1"]
-    entries = _with_top_category(leaf_entries(rows), warehouse, max_broadcast_bytes)
-    totals = entries.groupBy(*keys).agg(F.count("*").alias("row_count"), *(total(n).alias(n) for n in AMOUNTS))
-    return _serve_totals(totals, warehouse, COUNTRY_TOTALS, keys, trigger)
+    countable = readable_rows(filter_direction(rows, EXPORT, IMPORT), "period", "country")
+    cells = countable.select(*cells_of(rows), cast_month("period").alias("month"))
+    return start_stream(cells, warehouse, COUNTRY_TOTALS, count, trigger)
 
 
 def stream_country_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, steps: int = REPLAY_STEPS
 ) -> DataFrame:
     """Stream the country-by-category rows into live totals and return the serving table."""
-    raw, warehouse = read_input(spark, input_dir, "raw_country_category"), Warehouse(spark, output_dir)
-    store_top_categories(warehouse, read_input(spark, input_dir, "concordance"))
-    replay(raw, warehouse, COUNTRY_TOTALS, partial(start_country_totals, warehouse=warehouse), steps)
-    return warehouse.read_partitions(COUNTRY_TOTALS, _COUNTRY_TOTALS_SCHEMA).drop("year")
+    raw, concordance = read_inputs(spark, input_dir, "raw_country_category", "concordance")
+    warehouse = Warehouse(spark, output_dir)
+    tops = warehouse.replace("top_categories", home_paths(concordance).select("leaf", "cat1"))
+    replay(raw, warehouse, COUNTRY_TOTALS, lambda rows: start_country_totals(rows, warehouse, tops), steps)
+    return warehouse.read_partitions(COUNTRY_TOTALS, _TOTALS_SCHEMA)
 
 
 def start_arrival_lags(rows: DataFrame, warehouse: Warehouse, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-    """Keep counts and amounts per day of download and per age, in months, of the figures downloaded."""
+    """Keep counts and amounts per day of download and per age, in months, of the figures downloaded.
+
+    The sums are streaming state. It grows with the calendar and not with the rows, so it needs no watermark,
+    and no row is ever too late. Each group that changes is written over its row in the monitoring table.
+    """
     keys = {"saved_day": F.to_date("saved_at"), "lag_months": month_index("saved_at") - month_index("month")}
+
+    def overwritten(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.join(changed, list(keys), "left_anti").unionByName(changed)
+
+    def serve(changed: DataFrame, _: int) -> None:
+        warehouse.merge(ARRIVAL_LAGS, changed, overwritten)
+
     arrivals = valid_rows(rows, "period").withColumns(keys).groupBy(*keys)
-    totals = arrivals.agg(F.count("*").alias("row_count"), total("amount").alias("kusd"))
-    return _serve_totals(totals, warehouse, ARRIVAL_LAGS, list(keys), trigger)
+    totals = as_doubles(arrivals.agg(F.count("*").alias("row_count"), total("amount").alias("kusd")))
+    return start_stream(totals, warehouse, ARRIVAL_LAGS, serve, trigger, "update")
 
 
 def stream_arrival_lags(
@@ -101,12 +101,12 @@ def stream_arrival_lags(
     """Stream the country-by-category rows into a monitor of how stale downloads are, and return it."""
     raw, warehouse = read_input(spark, input_dir, "raw_country_category"), Warehouse(spark, output_dir)
     replay(raw, warehouse, ARRIVAL_LAGS, partial(start_arrival_lags, warehouse=warehouse), steps)
-    return warehouse.read_partitions(ARRIVAL_LAGS, _ARRIVAL_LAGS_SCHEMA).drop("year")
+    return warehouse.read_partitions(ARRIVAL_LAGS, _LAGS_SCHEMA)
 
 
 def _revisions(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
     """The new figures that differ from the one just before them, be that one new too or the last seen."""
-    seen = warehouse.touched_by(LAST_SEEN, figures, "year")
+    seen = warehouse.read_partitions(LAST_SEEN, figures.schema).where(partitions_of(figures, "year"))
     both = seen.withColumn("is_new", F.lit(False)).unionByName(figures.withColumn("is_new", F.lit(True)))
     compared = over_earlier_rows(
         both,
@@ -141,8 +141,8 @@ def start_revision_alerts(rows: DataFrame, warehouse: Warehouse, trigger: Trigge
         warehouse.once(REVISION_ALERTS, str(epoch), lambda: warehouse.replace(alerts, _revisions(warehouse, figures)))
         warehouse.merge(LAST_SEEN, figures, newest, "year")
 
-    typed = rename_columns(valid_rows(rows, "period", "direction"), {"weight": "ton", "amount": "kusd"})
-    figures = typed.select(*_FIGURE_KEY, *_ARRIVAL, "ton", "kusd", F.year("month").alias("year"))
+    figures = rename_columns(valid_rows(rows, "period", "direction"), FIGURE_NAMES)
+    figures = figures.select(*_FIGURE_KEY, *_ARRIVAL, "ton", "kusd", F.year("month").alias("year"))
     return start_stream(figures, warehouse, REVISION_ALERTS, compare, trigger)
 
 
@@ -152,4 +152,4 @@ def stream_revision_alerts(
     """Stream the category rows in download order and return an alert for every revised figure."""
     raw, warehouse = read_input(spark, input_dir, "raw_category"), Warehouse(spark, output_dir)
     replay(raw, warehouse, REVISION_ALERTS, partial(start_revision_alerts, warehouse=warehouse), steps)
-    return warehouse.read_partitions(REVISION_ALERTS, _ALERTS_SCHEMA).drop("epoch")
+    return warehouse.read_partitions(REVISION_ALERTS, _ALERTS_SCHEMA)

@@ -1,13 +1,13 @@
 """Starting a stream, and feeding one from a stored table to backfill it."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.sources.tables import replacing
 from quayside.sources.warehouse import Warehouse
 
 Trigger = Mapping[str, Any]
@@ -16,27 +16,6 @@ Trigger = Mapping[str, Any]
 CATCH_UP: Trigger = {"availableNow": True}
 REPLAY_STEPS = 3
 
-# No row is ever too late, so state has no watermark and has to be able to outgrow executor memory.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself, for the length of the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
 
 def start_stream(
     stream: DataFrame,
@@ -56,8 +35,7 @@ def start_stream(
         sink(warehouse.replace(f"staging/{name}/batch", batch), epoch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}")).start()
+    return writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}")).start()
 
 
 def with_replay_step(table: DataFrame, steps: int) -> DataFrame:
@@ -79,7 +57,7 @@ def replay(
     waiting, feed = warehouse.root / f"staging/{name}/replay", (warehouse.root / f"feeds/{name}").make_folder()
 
     def split() -> None:
-        with_replay_step(table, steps).write.mode("overwrite").partitionBy("step").parquet(str(waiting))
+        replacing(with_replay_step(table, steps), str(waiting)).partitionBy("step").format("parquet").save()
 
     warehouse.once(f"{name}.replay", "split", split)
     stream = warehouse.spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(str(feed))

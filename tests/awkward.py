@@ -15,8 +15,12 @@ from tests.files import PREAMBLE, csv_file, xlsx_file
 
 PERIODS = [f"{year}.{month:02}" for year in (2015, 2017, 2018, 2019, 2020) for month in range(1, 13)]
 LEAVES = ["쌀", "Rice", "rice", "ore (raw)", 'a, "b"', "", "\U00020bb7", "～", "010121"]
-CODES = ["0101210000", "0101210001", "0101290000", "0102100000", "8501100000", "8501200000", "101210000", "0101", "8", ""]
-NAMES = ["기타", "horse", "말 기타", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash", "\\N", "", None]
+CODES = [
+    "0101210000", "0101210001", "0101290000", "0102100000", "8501100000", "8501200000", "101210000", "0101", "8", ""
+]
+NAMES = [
+    "기타", "horse", "말 기타", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash", "\\N", "", None
+]
 INDUSTRIES = ["11", "112", "1123", "11234", "12", "1201", "1", ""]
 
 _COMMON = {
@@ -51,7 +55,9 @@ def _cell(rng: random.Random, name: str) -> str | None:
 
 
 def _moment(rng: random.Random) -> datetime:
-    return datetime(2019, 12, 31, 23, 30) + timedelta(days=rng.choice([-400, 0, 0, 1, 70, 500]), hours=rng.choice([0, 1]))
+    return datetime(2019, 12, 31, 23, 30) + timedelta(
+        days=rng.choice([-400, 0, 0, 1, 70, 500]), hours=rng.choice([0, 1])
+    )
 
 
 def _numbered(rng: random.Random, rows: Sequence[dict], key: str = "src_order") -> list[dict]:
@@ -63,7 +69,9 @@ def _numbered(rng: random.Random, rows: Sequence[dict], key: str = "src_order")
 def _report(rng: random.Random, kind: str, size: int) -> list[dict]:
     rows = _numbered(rng, [{name: _cell(rng, name) for name in REPORT_CELLS[kind]} for _ in range(size)])
     batches = rng.choices([-3, 2, 7, 40], [30, 60, 1, 0.5], k=len(rows))
-    return [{**row, "file_id": rng.randrange(6), "saved_at": _moment(rng), "batch_id": b} for row, b in zip(rows, batches)]
+    return [
+        {**row, "file_id": rng.randrange(6), "saved_at": _moment(rng), "batch_id": b} for row, b in zip(rows, batches)
+    ]
 
 
 def _concordance_row(rng: random.Random) -> dict:
@@ -74,7 +82,9 @@ def _concordance_row(rng: random.Random) -> dict:
 
 def _name_record(rng: random.Random) -> list[str | None]:
     dates = ["2012-01-01", "2018-03-01", "2018-03-02", "2018-03-31", "2019-02-30", "2018.1.1", "0000-01-01", "", None]
-    return [rng.choice([*CODES, None]), rng.choice(["말", "소", "", None]), rng.choice(["a", "", None]), rng.choice(dates)]
+    return [
+        rng.choice([*CODES, None]), rng.choice(["말", "소", "", None]), rng.choice(["a", "", None]), rng.choice(dates)
+    ]
 
 
 def _page(rng: random.Random) -> dict:
@@ -83,7 +93,9 @@ def _page(rng: random.Random) -> dict:
         code, *rest = _name_record(rng)
         cells += ["1", (code or "")[:6], *rest]
     wrappers = ["{}", "{}", "\n <b>{}</b>&nbsp;", "{}&#32;", "{}&amp;lt;&#xB7;"]
-    body = "".join(f'<td class="l">{rng.choice(wrappers).format(cell or "")}</td>' for cell in cells[: rng.randrange(21)])
+    body = "".join(
+        f'<td class="l">{rng.choice(wrappers).format(cell or "")}</td>' for cell in cells[: rng.randrange(21)]
+    )
     table = f'<table class="x" id="{LOOKUP_TABLE_ID}"><tbody><tr>{body}</tr></tbody><tfoot><td>n</td></tfoot></table>'
     other = "<table><tbody><tr><td>menu</td><td>item</td></tr></tbody></table>"
     page = rng.choices([other + table + other, other, None], [8, 1, 1])[0]
@@ -101,7 +113,11 @@ def _files(rng: random.Random) -> list[dict]:
             files.append((kind, f"{stem}.xlsx", xlsx_file(grid, rng.random() < 0.5)))
         good_csv, good_xlsx = files[-2][2], files[-1][2]
         broken = {"empty.csv": b"", "empty.xlsx": b"", "cut.xlsx": good_xlsx[:300], "cut.csv": good_csv + b'"open'}
-        broken |= {"bytes.csv": good_csv + b"\xec", "page.csv": b"<html>later</html>", "short.csv": csv_file(PREAMBLE + [["기간"]])}
+        broken |= {
+            "bytes.csv": good_csv + b"\xec",
+            "page.csv": b"<html>later</html>",
+            "short.csv": csv_file(PREAMBLE + [["기간"]]),
+        }
         broken |= {"a.csv.tmp": good_csv, "upper.CSV": good_csv}
         files += [(kind, name, content) for name, content in broken.items()]
     for name in ("b.xlsx", "a:b.xlsx", "a_a.xlsx", "b.xlsx"):

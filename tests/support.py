@@ -35,7 +35,12 @@ def report(kind: str, rows: Iterable[Sequence], first: int = 1, **origin: object
 def concordance(rows: Iterable[Sequence]) -> list[dict]:
     """Concordance rows from (code, product name, path). A path is five names, or a string of five letters."""
     return [
-        {"src_order": number, "hs10": code, "hs10_name": name, **{f"cat{n}_name": part for n, part in enumerate(path, 1)}}
+        {
+            "src_order": number,
+            "hs10": code,
+            "hs10_name": name,
+            **{f"cat{n}_name": part for n, part in enumerate(path, 1)},
+        }
         for number, (code, name, path) in enumerate(rows, 1)
     ]
 
@@ -61,7 +66,9 @@ def month(index: int) -> date:
     return date(2015 + index // 12, index % 12 + 1, 1)
 
 
-def flows_frame(spark: SparkSession, keys: Sequence[str], measures: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
+def flows_frame(
+    spark: SparkSession, keys: Sequence[str], measures: Sequence[str], rows: Iterable[Sequence]
+) -> DataFrame:
     """Flows from rows of a month, text keys and numbers."""
     fields = ["month date", *(f"{key} string" for key in keys), *(f"{name} decimal(18,3)" for name in measures)]
     split = 1 + len(keys)

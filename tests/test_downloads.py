@@ -27,7 +27,9 @@ def landed_rows(inputs):
 def as_raw_tables(inputs):
     """The rows of the downloads in the place of the five raw tables."""
     rows = [{**row, "src_order": number, "batch_id": 10**6} for number, row in enumerate(landed_rows(inputs), 10**15)]
-    return {f"raw_{kind}": arrow_table(f"raw_{kind}", (r for r in rows if r["folder"] == kind)) for kind in REPORT_CELLS}
+    return {
+        f"raw_{kind}": arrow_table(f"raw_{kind}", (r for r in rows if r["folder"] == kind)) for kind in REPORT_CELLS
+    }
 
 
 def assert_rows(result, expected):
@@ -63,7 +65,9 @@ def test_facts_from_files_equal_facts_from_tables(spark, inputs, job, table):
 
 def test_downloads_load_as_the_newest_batch_and_enriching_resumes(spark, inputs, tmp_path, monkeypatch):
     history = arrow_table("raw_hs10", pq.read_table(f"{inputs}/raw_hs10.parquet").to_pylist())
-    expected = by_definition("flows_by_hs10", inputs, raw_hs10=pa.concat_tables([history, as_raw_tables(inputs)["raw_hs10"]]))
+    expected = by_definition(
+        "flows_by_hs10", inputs, raw_hs10=pa.concat_tables([history, as_raw_tables(inputs)["raw_hs10"]])
+    )
     stop_on_call(monkeypatch, jobs, "store_enriched_history")
     with pytest.raises(Stopped):
         jobs.hs10_load_from_files(spark, inputs, str(tmp_path))
@@ -74,7 +78,9 @@ def test_downloads_load_as_the_newest_batch_and_enriching_resumes(spark, inputs,
 
 def test_an_edition_gives_the_same_tables_as_a_concordance(spark, inputs):
     edition = arrow_table("concordance", expected_edition(archive_of(inputs)))
-    bridge, short, long = (by_definition(name, inputs, concordance=edition) for name in ("hs_bridge", "category_short", "category_long"))
+    bridge, short, long = (
+        by_definition(name, inputs, concordance=edition) for name in ("hs_bridge", "category_short", "category_long")
+    )
     descriptions, lists = {row[:5]: row[5] for row in rows_of(short)}, {row[:5]: row[6] for row in rows_of(long)}
     expected = [
         {**row, "description": descriptions.get(path := tuple(row.values())[:5]), "hs6_list": lists.get(path)}
@@ -105,11 +111,18 @@ def test_edition_changes(spark, inputs):
 
 def test_the_file_stream_accounts_for_every_file(spark, inputs):
     reports = expected_reports(archive_of(inputs))
-    valid = [row for row in by_definition("report_rows", inputs, **as_raw_tables(inputs)).to_pylist() if row["kind"] == "valid"]
+    valid = [
+        row
+        for row in by_definition("report_rows", inputs, **as_raw_tables(inputs)).to_pylist()
+        if row["kind"] == "valid"
+    ]
     expected = []
     for file in (file for file in archive_of(inputs) if file["file_id"] in reports):
         rows, months = reports[file["file_id"]], [row["month"] for row in valid if row["file_id"] == file["file_id"]]
-        span = {"first_month": min(filter(None, months), default=None), "last_month": max(filter(None, months), default=None)}
+        span = {
+            "first_month": min(filter(None, months), default=None),
+            "last_month": max(filter(None, months), default=None),
+        }
         status = "rejected" if rows is None else "landed"
         expected.append({**file, "status": status, "rows_landed": len(rows or []), "valid_rows": len(months), **span})
     assert_rows(stream_report_files(spark, inputs), expected)
@@ -123,23 +136,30 @@ def test_a_download_folder_is_read_in_place_and_bad_files_are_set_aside(spark, e
     rows = jobs.read_report_files(spark, empty, str(tmp_path / "out"), root)
     assert rows_of(rows.select("row_no", *REPORT_CELLS["category"])) == [(6, *ROW)] * 2
     assert rows.select("file_id").distinct().count() == 2
-    reasons = dict(rows_of(spark.read.parquet(str(tmp_path / "out/quarantine/files/reports")).select("file_name", "reason")))
+    reasons = dict(
+        rows_of(spark.read.parquet(str(tmp_path / "out/quarantine/files/reports")).select("file_name", "reason"))
+    )
     assert reasons.keys() == {"empty.csv", "cut.xlsx", "narrow.csv"}
     assert "empty" in reasons["empty.csv"] and "workbook" in reasons["cut.xlsx"] and "금액" in reasons["narrow.csv"]
 
 
 def test_another_format_needs_only_a_decoder(spark, tmp_path):
     def tab_separated(content):
-        return [(number, dict(enumerate(line.split("\t")))) for number, line in enumerate(content.decode().split("|"), 1)]
+        return [
+            (number, dict(enumerate(line.split("\t")))) for number, line in enumerate(content.decode().split("|"), 1)
+        ]
 
-    root = place(tmp_path, {"category/old.xls": "|".join(map("\t".join, [["title"], headers("category"), ROW])).encode()})
+    root = place(
+        tmp_path, {"category/old.xls": "|".join(map("\t".join, [["title"], headers("category"), ROW])).encode()}
+    )
     rows = downloads.read_reports(spark, root, skip_rows=1, decoders={"xls": tab_separated})
     assert rows_of(rows.select("row_no", *REPORT_CELLS["category"])) == [(3, *ROW)]
 
 
 def test_workbook_cells_of_every_kind_are_read():
     strings = "<si><r><t>a</t></r><r><t>b_x000D_</t></r><rPh><t>guide</t></rPh></si>"
-    rows = '<row><c t="s"><v>0</v></c><c><v>12</v></c></row><row r="4"><c r="AB4" t="str"><v>x</v></c><c r="AC4"/></row>'
+    rows = '<row><c t="s"><v>0</v></c><c><v>12</v></c></row>'
+    rows += '<row r="4"><c r="AB4" t="str"><v>x</v></c><c r="AC4"/></row>'
     workbook = packed_workbook(rows, strings, sheet="worksheets/other.xml")
     assert list(sheets.decode_xlsx(workbook)) == [(1, {0: "ab\r", 1: "12"}), (4, {27: "x"})]
 

@@ -45,7 +45,9 @@ def test_strict_parsing_names_the_cell(spark):
 @given(st.lists(st.tuples(*[st.integers(0, 10**34)] * 2), min_size=20, max_size=40))
 def test_products_beyond_38_digits_are_exact(spark, pairs):
     pairs = [*pairs, (10**34 - 1, 10**34 - 1), (10**18, 10**18 - 1)]
-    df = spark.createDataFrame([[Decimal(f"{n}e-3") for n in pair] for pair in pairs], "a decimal(38,3), b decimal(38,3)")
+    df = spark.createDataFrame(
+        [[Decimal(f"{n}e-3") for n in pair] for pair in pairs], "a decimal(38,3), b decimal(38,3)"
+    )
     digits = [map(int, row[0]) for row in df.select(numbers.exact_product("a", "b")).collect()]
     assert [tuple(limbs) for limbs in digits] == [(a * b // 10**36, *divmod(a * b % 10**36, 10**18)) for a, b in pairs]
 
@@ -90,7 +92,9 @@ def test_white_space_is_unicode_white_space():
 
 
 def test_labels(spark):
-    check(spark, text.is_leaf_label, {"(a)": True, "()": True, "(1) a": False, "a(b)": False, "(a) ": False, None: False})
+    check(
+        spark, text.is_leaf_label, {"(a)": True, "()": True, "(1) a": False, "a(b)": False, "(a) ": False, None: False}
+    )
     check(spark, text.unwrap_label, {"( Rice (raw)\t)": "Rice (raw)", "(\N{IDEOGRAPHIC SPACE}쌀)": "쌀", "( )": ""})
 
 

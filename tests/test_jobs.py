@@ -33,7 +33,9 @@ def batches(*loads):
     return [
         row
         for batch, rows in enumerate(loads, 1)
-        for row in report("hs10", [(p, code, "x", "1", "1", kusd, "0", "0") for p, code, kusd in rows], batch * 100, batch_id=batch)
+        for row in report(
+            "hs10", [(p, code, "x", "1", "1", kusd, "0", "0") for p, code, kusd in rows], batch * 100, batch_id=batch
+        )
     ]
 
 
@@ -43,7 +45,9 @@ def test_the_category_job_stores_publishes_and_quarantines_once(spark, awkward,
     assert_same_table(pq.read_table(tmp_path / "flows_by_category"), by_definition("flows_by_category", awkward))
     serving = pq.read_table(tmp_path / "serving/category")
     assert (",".join(serving.column_names), serving.num_rows) == (DASHBOARD_HEADERS, table.count())
-    assert next((tmp_path / "serving/category_dashboard").glob("*.csv")).read_text("utf-8").startswith(DASHBOARD_HEADERS)
+    assert (
+        next((tmp_path / "serving/category_dashboard").glob("*.csv")).read_text("utf-8").startswith(DASHBOARD_HEADERS)
+    )
 
     malformed = {row[1] for row in rows_of(by_definition("report_rejects", awkward)) if row[0] == "raw_category"}
     unchanged = [row for row in rows_of(pq.read_table(f"{awkward}/raw_category.parquet")) if row[0] in malformed]
@@ -65,7 +69,9 @@ def test_tables_are_stored_in_publishing_order(spark, sample, tmp_path, job):
 
 
 def test_unknown_columns_of_the_industry_sheet_pass_through(spark, tmp_path):
-    entry = {"src_order": 1, "grc_code": "G", "industry_name": "x", "istans_codes": "11", "ksic_codes": "A", "rev. 10": "n"}
+    entry = {
+        "src_order": 1, "grc_code": "G", "industry_name": "x", "istans_codes": "11", "ksic_codes": "A", "rev. 10": "n"
+    }
     pq.write_table(pa.Table.from_pylist([entry]), tmp_path / "industry_source.parquet")
     assert classifications.industry_ksic(spark, str(tmp_path)).first()["rev. 10"] == "n"
 
@@ -76,7 +82,9 @@ def test_headings_without_names_and_unusable_requests_are_reported(spark, tmp_pa
         tmp_path / "in",
         concordance=[{"src_order": 1, "hs10": "0101210000"}, {"src_order": 2, "hs10": "0102210000"}],
         hs6_pages=[{"page_id": 1, "hs4": "0101", "html": "<p>no result</p>"}],
-        hs_watchlist=[dict(zip(("request_id", "hs_code", "start_period", "end_period"), (n, *r))) for n, r in enumerate(requests)],
+        hs_watchlist=[
+            dict(zip(("request_id", "hs_code", "start_period", "end_period"), (n, *r))) for n, r in enumerate(requests)
+        ],
     )
     classifications.hs6_names_from_pages(spark, inputs, str(tmp_path))
     extracts.hs10_watchlist_extract(spark, inputs, str(tmp_path))
@@ -86,11 +94,15 @@ def test_headings_without_names_and_unusable_requests_are_reported(spark, tmp_pa
 
 
 def test_an_extract_follows_its_months_and_a_rerun_replaces_both_datasets(spark, tmp_path):
-    rows = [("2017.12", "수출", "(a)", "1", "1"), ("2018.01", "수출", "(a)", "1", "2"), ("2018.02", "수입", "(a)", "1", "3")]
+    rows = [
+        ("2017.12", "수출", "(a)", "1", "1"), ("2018.01", "수출", "(a)", "1", "2"), ("2018.02", "수입", "(a)", "1", "3")
+    ]
     inputs = write_inputs(tmp_path / "in", raw_category=report("category", rows))
 
     def extract(end):
-        return rows_of(extracts.category_report_extract(spark, inputs, str(tmp_path), "2018.01", end).select("dataset", "kusd"))
+        return rows_of(
+            extracts.category_report_extract(spark, inputs, str(tmp_path), "2018.01", end).select("dataset", "kusd")
+        )
 
     assert extract(None) == [("신성질별 수입실적_2018", 3), ("신성질별 수출실적_2018", 2)]
     assert extract("2018.01") == [("신성질별 수출실적_2018", 2)]
@@ -107,13 +119,19 @@ def test_the_wide_table_has_two_columns_per_direction(spark, sample, tmp_path):
 
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_a_stopped_load_resumes_to_the_same_store(spark, tmp_path, monkeypatch, after_writing):
-    raw = batches([("2020.01", "a", "1"), ("2020.02", "a", "1")], [("2020.02", "b", "2"), (None, "b", "2")], [("2020.03", "c", "3")])
+    raw = batches(
+        [("2020.01", "a", "1"), ("2020.02", "a", "1")],
+        [("2020.02", "b", "2"), (None, "b", "2")],
+        [("2020.03", "c", "3")],
+    )
     inputs = write_inputs(tmp_path / "in", raw_hs10=raw)
     stop_on_call(monkeypatch, history, "write_months", 2, after_writing)
     with pytest.raises(Stopped):
         history.hs10_month_store_load(spark, inputs, str(tmp_path))
     january = data_files(tmp_path / "hs10_months/month=2020-01-01")
-    assert_same_table(history.hs10_month_store_load(spark, inputs, str(tmp_path)), by_definition("hs10_month_store_load", inputs))
+    assert_same_table(
+        history.hs10_month_store_load(spark, inputs, str(tmp_path)), by_definition("hs10_month_store_load", inputs)
+    )
     assert january and data_files(tmp_path / "hs10_months/month=2020-01-01") == january
     assert pq.read_table(tmp_path / "quarantine/raw_hs10")["src_order"].to_pylist() == [201]
 
@@ -132,7 +150,9 @@ def test_totals_are_rewritten_only_for_the_years_a_batch_touches(spark, tmp_path
 def test_figures_can_be_merged_again_and_in_any_order(spark, warehouse):
     def download(day, *amounts):
         rows = [("2020.01", "A", "수출", f"({leaf})", "1", amount) for leaf, amount in zip("ab", amounts)]
-        return input_frame(spark, "raw_country_category", report("country_category", rows, -day * 10, saved_at=datetime(2021, 1, day)))
+        return input_frame(
+            spark, "raw_country_category", report("country_category", rows, -day * 10, saved_at=datetime(2021, 1, day))
+        )
 
     for raw in (download(2, None), download(1, "5", "6"), download(1, "5", "6")):
         merges.merge_figures(warehouse, raw)
@@ -169,14 +189,20 @@ def test_a_stopped_refresh_keeps_finished_tables_and_rebuilds_half_written_ones(
     with pytest.raises(Stopped):
         refresh.full_refresh(spark, inputs, str(tmp_path))
     (tmp_path / "flows_by_product/_SUCCESS").unlink()
-    before = {name: data_files(tmp_path / name) for name in ("category_long", "hs10_months", "hs_bridge", "flows_by_product")}
+    before = {
+        name: data_files(tmp_path / name) for name in ("category_long", "hs10_months", "hs_bridge", "flows_by_product")
+    }
     assert_refreshed(refresh.full_refresh(spark, inputs, str(tmp_path)), inputs, tmp_path)
-    assert [name for name, files in before.items() if data_files(tmp_path / name) != files] == ["hs_bridge", "flows_by_product"]
+    assert [name for name, files in before.items() if data_files(tmp_path / name) != files] == [
+        "hs_bridge", "flows_by_product"
+    ]
 
 
 def test_a_refresh_notices_new_input(spark, tmp_path):
     for amount in ("1", "22"):
-        inputs = write_inputs(tmp_path / "in", raw_country=report("country", [("2020.01", "A", "1", "1", amount, "0", "0")]))
+        inputs = write_inputs(
+            tmp_path / "in", raw_country=report("country", [("2020.01", "A", "1", "1", amount, "0", "0")])
+        )
         summary = refresh.full_refresh(spark, inputs, str(tmp_path / "out"), strict=True)
     assert summary.where("table_name = 'all_flows'").first().export_kusd == 22
 

@@ -11,7 +11,7 @@ from quayside.models import classifier, forecasting, imputation, markets, season
 from quayside.plans.flows import read_leaf_flows, read_partner_flows
 from quayside.schemas import AMOUNTS, CATEGORIES
 from quayside.sources.tables import read_input
-from tests.support import assert_same_table, by_definition, concordance, flows_frame, input_frame, month, rows_of, sample_dir
+from tests.support import by_definition, concordance, flows_frame, input_frame, month, rows_of, sample_dir
 
 
 def exports(name, inputs):
@@ -39,8 +39,12 @@ def test_every_established_leaf_is_forecast_for_twelve_months(spark, inputs):
     flows = exports("leaf_flows", inputs)
     amounts, origin = flows.set_index(["leaf", "t"]).export_kusd, flows.t.max() - 12
     months = flows[(flows.t <= origin) & (flows.export_kusd > 0)].leaf.value_counts()
-    rows = {(r.leaf, r.month.year * 12 + r.month.month): r for r in forecasting.export_forecast(spark, inputs).collect()}
-    assert rows and rows.keys() == {(leaf, origin + step) for leaf in months[months >= 24].index for step in range(1, 13)}
+    rows = {
+        (r.leaf, r.month.year * 12 + r.month.month): r for r in forecasting.export_forecast(spark, inputs).collect()
+    }
+    assert rows and rows.keys() == {
+        (leaf, origin + step) for leaf in months[months >= 24].index for step in range(1, 13)
+    }
     for (leaf, t), row in rows.items():
         assert (row.actual_kusd, row.naive_kusd) == (amounts.get((leaf, t)), amounts.get((leaf, t - 12)))
         assert 0 <= row.forecast_kusd < np.inf
@@ -63,10 +67,14 @@ def test_the_forecast_never_sees_its_test_year(spark, sample):
 def test_forecasts_add_up_over_partners_and_categories(spark, inputs):
     rows = forecasting.coherent_category_forecast(spark, inputs).toPandas()
     assert rows.month.nunique() == 12 and not rows.duplicated(["month", "direction", "country", *CATEGORIES]).any()
-    assert ((0 <= rows.lower_kusd) & (rows.lower_kusd <= rows.forecast_kusd) & (rows.forecast_kusd <= rows.upper_kusd)).all()
+    assert (
+        (0 <= rows.lower_kusd) & (rows.lower_kusd <= rows.forecast_kusd) & (rows.forecast_kusd <= rows.upper_kusd)
+    ).all()
 
     def assert_adds_up(parts, wholes, keys):
-        left, right = (side.groupby(["month", "direction", *keys], dropna=False).forecast_kusd.sum() for side in (parts, wholes))
+        left, right = (
+            side.groupby(["month", "direction", *keys], dropna=False).forecast_kusd.sum() for side in (parts, wholes)
+        )
         pd.testing.assert_series_equal(left, right, rtol=1e-9)
 
     assert_adds_up(rows[rows.country.notna()], rows[rows.country.isna()], CATEGORIES)
@@ -76,8 +84,12 @@ def test_forecasts_add_up_over_partners_and_categories(spark, inputs):
 
 def test_partner_forecasts_cover_a_held_out_year_and_beat_repeating_the_last(spark, sample):
     flows = read_partner_flows(spark, sample)
-    forecast = forecasting.forecast_hierarchy(flows.where(F.year("month") < 2020), read_input(spark, sample, "concordance"))
-    actual = flows.groupBy("month", "country", F.col("leaf").alias("cat5")).agg(F.sum("export_kusd").cast("double").alias("kusd"))
+    forecast = forecasting.forecast_hierarchy(
+        flows.where(F.year("month") < 2020), read_input(spark, sample, "concordance")
+    )
+    actual = flows.groupBy("month", "country", F.col("leaf").alias("cat5")).agg(
+        F.sum("export_kusd").cast("double").alias("kusd")
+    )
     naive = actual.select(F.add_months("month", 12).alias("month"), "country", "cat5", F.col("kusd").alias("naive"))
     keys = ["month", "country", "cat5"]
     rows = forecast.where("direction = 'export'").join(actual, keys).join(naive, keys, "left").fillna(0).toPandas()
@@ -96,7 +108,9 @@ def test_steady_trade_is_forecast_to_go_on(spark):
 
 def test_every_code_gets_a_known_category(spark, inputs):
     rows = classifier.hs10_category_classifier(spark, inputs).toPandas().set_index("hs10", verify_integrity=True)
-    listed = pd.read_parquet(f"{inputs}/concordance.parquet").sort_values("src_order").dropna(subset="hs10").drop_duplicates("hs10")
+    listed = pd.read_parquet(
+        f"{inputs}/concordance.parquet"
+    ).sort_values("src_order").dropna(subset="hs10").drop_duplicates("hs10")
     assert set(rows.index) == set(listed.hs10) | set(by_definition("code_flows", inputs)["hs10"].to_pylist())
     assert rows.known_cat2.dropna().to_dict() == listed.set_index("hs10").cat2_name.dropna().to_dict()
     assert rows.predicted_cat2.isin(rows.known_cat2.dropna()).all() and rows.confidence.between(0, 1).all()
@@ -124,7 +138,11 @@ def test_a_code_is_predicted_without_its_own_label(spark):
 def test_every_exporting_month_gets_a_weight(spark, inputs):
     result = imputation.missing_weight_imputation(spark, inputs)
     flows = by_definition("code_flows", inputs).to_pylist()
-    expected = {(f["month"], f["hs10"]): float(f["export_ton"]) if f["export_ton"] > 0 else None for f in flows if f["export_kusd"] > 0}
+    expected = {
+        (f["month"], f["hs10"]): float(f["export_ton"]) if f["export_ton"] > 0 else None
+        for f in flows
+        if f["export_kusd"] > 0
+    }
     rows = result.collect()
     assert {row[:2]: row.reported_ton for row in rows} == expected and len(rows) == len(expected)
     assert all(0 < row.estimated_ton < np.inf for row in rows)
@@ -133,7 +151,9 @@ def test_every_exporting_month_gets_a_weight(spark, inputs):
 def test_weights_are_twice_as_good_as_one_price_for_all(spark, sample):
     rows = imputation.missing_weight_imputation(spark, sample).toPandas().dropna()
     prices = rows.export_kusd / rows.reported_ton
-    assert np.log(rows.estimated_ton / rows.reported_ton).abs().median() <= np.log(prices / prices.median()).abs().median() / 2
+    assert np.log(rows.estimated_ton / rows.reported_ton).abs().median() <= np.log(
+        prices / prices.median()
+    ).abs().median() / 2
 
 
 def test_a_weight_comes_from_the_other_months_or_else_from_related_codes(spark):
@@ -149,7 +169,9 @@ def test_a_weight_comes_from_the_other_months_or_else_from_related_codes(spark):
             assert found[month(t), code] == pytest.approx(np.exp(statistics.median(others)))
 
     family = estimates([(month(0), "0101210000", 10, 5), (month(0), "0101210001", 8, 0), (month(0), "85", 10, 1)])
-    assert {code: ton for (_, code), ton in family.items()} == pytest.approx({"0101210000": 1, "0101210001": 4, "85": 5})
+    assert {code: ton for (_, code), ton in family.items()} == pytest.approx(
+        {"0101210000": 1, "0101210001": 4, "85": 5}
+    )
     assert list(estimates([(month(0), "85", 10, 1)]).values()) == [None]
 
 
@@ -175,7 +197,9 @@ def test_leaves_lie_nearest_to_their_own_cluster(spark, inputs):
 def test_clustering_copes_with_crowds_of_equal_profiles(spark, shapes):
     distinct = np.random.default_rng(0).dirichlet(np.ones(12), shapes)
     profiles = pd.DataFrame(np.vstack([distinct, distinct[[0] * 200]])).rename(index=str)
-    df = spark.createDataFrame([(leaf, 1, row.tolist()) for leaf, row in profiles.iterrows()], ["leaf", "peak_month", "profile"])
+    df = spark.createDataFrame(
+        [(leaf, 1, row.tolist()) for leaf, row in profiles.iterrows()], ["leaf", "peak_month", "profile"]
+    )
     assert_settled(seasons.cluster_profiles(df).toPandas(), profiles)
 
 
@@ -188,7 +212,9 @@ def market_links(inputs):
 def assert_best_candidates(rows, training, latest):
     countries = {country for _, country in training}
     served = pd.Series([leaf for leaf, _ in training]).value_counts()
-    assert rows.leaf.value_counts().to_dict() == {leaf: min(5, len(countries) - n) for leaf, n in served.items() if n < len(countries)}
+    assert rows.leaf.value_counts().to_dict() == {
+        leaf: min(5, len(countries) - n) for leaf, n in served.items() if n < len(countries)
+    }
     pairs = list(zip(rows.leaf, rows.country))
     assert len(set(pairs) - training) == len(pairs) and set(rows.country) <= countries
     assert list(rows.entered) == [pair in latest for pair in pairs]

@@ -57,7 +57,9 @@ def test_too_many_pivot_values_stop_the_job(spark, configure):
 def test_a_long_list_is_whole_and_in_order(spark):
     positions = spark.range(-30_000, 30_000).repartition(7).select((F.col("id") * 3).alias("at"), F.lit("k").alias("k"))
     df = positions.withColumn("text", F.when(F.col("at") % 2 == 0, F.col("at").cast("string")))
-    assert rows_of(aggregates.concat_ordered(df, ["k"], "text", "at")) == [("k", ", ".join(map(str, range(-90_000, 90_000, 6))))]
+    assert rows_of(aggregates.concat_ordered(df, ["k"], "text", "at")) == [
+        ("k", ", ".join(map(str, range(-90_000, 90_000, 6))))
+    ]
 
 
 def test_a_code_matches_every_level_of_its_ancestors(spark):
@@ -79,12 +81,6 @@ def test_overlapping_searches_do_not_repeat_a_fact(spark):
     assert rows_of(joins.filter_hs_codes(facts, searches)) == wanted
 
 
-def test_salting_changes_no_result(spark):
-    facts = spark.range(300).select("id", F.when(F.col("id") > 0, F.least(F.col("id") % 9, F.lit(4))).alias("k"))
-    table = spark.createDataFrame([(4, "hot"), (4, "twice"), (1, "cold")], "k bigint, name string")
-    assert_same_table(joins.salted_lookup(facts, table, "k", "left", 5), facts.join(table, "k", "left"))
-
-
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_sliced_running_aggregates_equal_a_plain_window(spark, keys):
     df = spark.range(3000).select(
@@ -94,7 +90,9 @@ def test_sliced_running_aggregates_equal_a_plain_window(spark, keys):
     )
     earlier = Window.partitionBy(*keys).orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
     expected = df.withColumns({"s": F.coalesce(F.sum("v").over(earlier), F.lit(0)), "m": F.max("v").over(earlier)})
-    assert_same_table(ordering.over_earlier_rows(df, keys, [F.desc("id")], {"s": F.col("v")}, {"m": F.col("v")}), expected)
+    assert_same_table(
+        ordering.over_earlier_rows(df, keys, [F.desc("id")], {"s": F.col("v")}, {"m": F.col("v")}), expected
+    )
 
 
 def test_positions_are_ranks_with_nulls_last(spark):
@@ -109,7 +107,9 @@ def test_positions_are_ranks_with_nulls_last(spark):
 
 
 def test_cells_are_cut_into_records_of_five(spark):
-    pages = spark.createDataFrame([(n, list("abcdefghij"[:n])) for n in (0, 1, 6, 7, 10)] + [(-1, None)], "n int, c array<string>")
+    pages = spark.createDataFrame(
+        [(n, list("abcdefghij"[:n])) for n in (0, 1, 6, 7, 10)] + [(-1, None)], "n int, c array<string>"
+    )
     assert sorted(rows_of(reshape.cells_to_rows(pages, "c", list("wxyz")))) == [
         (6, 0, *"bcde"),
         (7, 0, *"bcde"),
@@ -145,7 +145,10 @@ def test_closest_names_equal_comparing_all_pairs(spark, keys, name_keys):
         distance = min(_edit_distance(key, other) for other in name_keys)
         closest = [name for name, other in names if _edit_distance(key, other) == distance]
         expected += [(key, distance, len(closest), min(closest))] if distance <= 1 else []
-    found = closest_names(spark.createDataFrame([(k,) for k in keys], "key string"), spark.createDataFrame(names, "name string, key string"))
+    found = closest_names(
+        spark.createDataFrame([(k,) for k in keys], "key string"),
+        spark.createDataFrame(names, "name string, key string"),
+    )
     assert sorted(rows_of(found)) == sorted(expected)
 
 
@@ -153,7 +156,9 @@ def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(0).sample(range(1000, 1600), 600)
     edges = [*itertools.pairwise(chain), *((500, leaf) for leaf in range(100, 400)), (7, 8), (8, 7), (9, 9)]
     expected = dict.fromkeys(chain, 1000) | dict.fromkeys([500, *range(100, 400)], 100) | {7: 7, 8: 7}
-    assert sorted(rows_of(connected_components(spark.createDataFrame(edges, "a int, b int")))) == sorted(expected.items())
+    assert (
+        sorted(rows_of(connected_components(spark.createDataFrame(edges, "a int, b int")))) == sorted(expected.items())
+    )
 
 
 @pytest.mark.parametrize("tile", [4, 100])

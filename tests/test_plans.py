@@ -29,12 +29,21 @@ def paths(spark):
 
 
 def test_a_row_is_the_first_kind_that_fits(spark):
-    rows = raw(spark, "category", ("총계", "수출", None, "-", "1"), ("x", "수출", "Food", "-", "1"), (*EXPORTS[:4], "-"), (None, None, "()", "", None))
+    rows = raw(
+        spark,
+        "category",
+        ("총계", "수출", None, "-", "1"),
+        ("x", "수출", "Food", "-", "1"),
+        (*EXPORTS[:4], "-"),
+        (None, None, "()", "", None),
+    )
     assert [row[0] for row in rows.select(row_kind(rows)).collect()] == ["total", "subtotal", "malformed", "valid"]
 
 
 def test_both_directions_meet_in_one_measured_row(spark, paths):
-    noise = [("2020.10", "수출", "Food", "9", "9"), ("총계", "수출", "( Rice )", "9", "9"), (*EXPORTS[:2], "(Tea)", "1", "1")]
+    noise = [
+        ("2020.10", "수출", "Food", "9", "9"), ("총계", "수출", "( Rice )", "9", "9"), (*EXPORTS[:2], "(Tea)", "1", "1")
+    ]
     (row,) = facts.by_category(raw(spark, "category", EXPORTS, EXPORTS, IMPORTS, *noise), paths).collect()
     assert row[:13] == (*RICE, "paddy", date(2020, 10, 1), 2, 4, 1500, 500, 2000, 1000)
     assert row[13:] == (1.5, 0.5, 2.0, 1.0, 0.015, 0.005, 0.02, 0.01, 750, 125)
@@ -51,7 +60,12 @@ def test_revisions_add_up_and_paddings_stay_apart(spark, paths):
 
 
 def test_re_exports_alone_give_a_partner_a_row_of_zeros(spark, paths):
-    rows = raw(spark, "country_category", ("2020.10", "A", "재수출", "(Rice)", "1", "9"), ("2020.10", "B", None, "(Rice)", "1", "9"))
+    rows = raw(
+        spark,
+        "country_category",
+        ("2020.10", "A", "재수출", "(Rice)", "1", "9"),
+        ("2020.10", "B", None, "(Rice)", "1", "9"),
+    )
     assert rows_of(facts.by_country_category(rows, paths).select("country", "volume_kusd")) == [("A", 0)]
 
 
@@ -68,7 +82,9 @@ def test_the_combined_table_holds_each_dataset_once(spark, paths):
     assert dict(rows_of(counts)) == {"신성질별 수출입": 1, "품목별 수출입": 2, "국가별전체": 3}
 
 
-_ENTRIES = st.tuples(st.sampled_from(["2020.01", "2020.02"]), st.sampled_from(["수출", "수입"]), st.integers(-9999, 9999))
+_ENTRIES = st.tuples(
+    st.sampled_from(["2020.01", "2020.02"]), st.sampled_from(["수출", "수입"]), st.integers(-9999, 9999)
+)
 
 
 @given(st.sets(_ENTRIES, min_size=5, max_size=30))
@@ -86,19 +102,25 @@ def test_a_leaf_is_described_by_its_first_two_products_in_sheet_order(spark):
 
 
 def test_long_lists_run_across_all_paths_of_a_leaf(spark):
-    sheet = classified(spark, ("0101210000", "a", "ABCDE"), ("0101210001", "기타", "ABCDE"), ("0101210002", "a", "XBCDE"))
+    sheet = classified(
+        spark, ("0101210000", "a", "ABCDE"), ("0101210001", "기타", "ABCDE"), ("0101210002", "a", "XBCDE")
+    )
     lists = ("a, a 등", "010121, 010121", "a(0101210000), 기타(0101210001), a(0101210002)")
     assert rows_of(classifications.category_long(sheet)) == [(*"ABCDE", *lists), (*"XBCDE", *lists)]
 
 
 def test_an_unnamed_subheading_takes_the_product_name(spark):
-    bridge = classifications.hs_bridge(classified(spark, ("0101210000", "horse", "ABCDE")), input_frame(spark, "hs6_names", []))
+    bridge = classifications.hs_bridge(
+        classified(spark, ("0101210000", "horse", "ABCDE")), input_frame(spark, "hs6_names", [])
+    )
     assert rows_of(bridge.select("hs2", "hs4", "hs6", "hs6_name")) == [("01", "0101", "010121", "horse")]
 
 
 def test_each_industry_entry_expands_on_its_own(spark):
     entries = [(1, "x", "11 12", "A B"), (2, "y", "12", "C"), (3, "z", "13", None)]
-    source = spark.createDataFrame(entries, "src_order bigint, industry_name string, istans_codes string, ksic_codes string")
+    source = spark.createDataFrame(
+        entries, "src_order bigint, industry_name string, istans_codes string, ksic_codes string"
+    )
     pairs = [("x", "11", "A"), ("x", "11", "B"), ("x", "12", "A"), ("x", "12", "B"), ("y", "12", "C")]
     assert rows_of(classifications.industry_ksic(source)) == pairs
     assert rows_of(classifications.industries(source)) == [("x", "11"), ("y", "12")]

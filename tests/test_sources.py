@@ -37,7 +37,9 @@ def test_codes_stored_as_numbers_are_refused(spark, tmp_path):
 def test_other_columns_are_read_only_on_request(spark, tmp_path):
     pq.write_table(pa.table({"note": ["n"], "isc5": ["11"], "hsc": ["01"]}), tmp_path / "industry_hs.parquet")
     assert rows_of(tables.read_input(spark, str(tmp_path), "industry_hs")) == [("01", "11")]
-    assert rows_of(tables.read_input(spark, str(tmp_path), "industry_hs", keep_other_columns=True)) == [("01", "11", "n")]
+    assert (
+        rows_of(tables.read_input(spark, str(tmp_path), "industry_hs", keep_other_columns=True)) == [("01", "11", "n")]
+    )
 
 
 @pytest.mark.parametrize("in_catalog", [False, True])
@@ -48,20 +50,32 @@ def test_writing_replaces_a_table(spark, tmp_path, in_catalog):
     assert rows_of(tables.read_table(spark, location)) == [(MARCH, "007")]
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_nothing_but_a_table_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="other than a table"):
+        tables.write_table(monthly(spark, (MARCH, "a")), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_batch_replaces_its_months_wholly_and_no_others(spark, tmp_path):
     first = monthly(spark, (JANUARY, "a"), (FEBRUARY, "a"), (FEBRUARY, "b"))
     tables.write_months(first, str(tmp_path))
     untouched = data_files(tmp_path / "month=2020-01-01")
     for _ in range(2):
         tables.write_months(monthly(spark, (FEBRUARY, "c"), (MARCH, "c")), str(tmp_path))
-    assert rows_of(tables.read_months(spark, str(tmp_path), first.schema)) == [(JANUARY, "a"), (FEBRUARY, "c"), (MARCH, "c")]
+    assert rows_of(tables.read_months(spark, str(tmp_path), first.schema)) == [
+        (JANUARY, "a"), (FEBRUARY, "c"), (MARCH, "c")
+    ]
     assert untouched and data_files(tmp_path / "month=2020-01-01") == untouched
 
 
 @given(st.lists(st.none() | st.text('a가 ,"\\\n\r\t#'), min_size=30))
 @example(["", None, " ", '"', '""', "\\N", "null", "\r", "a\r\nb", "\n", '\\"', "#x", "\N{ZERO WIDTH NO-BREAK SPACE}x"])
 def test_published_copies_lose_nothing(spark, texts):
-    df = spark.createDataFrame([(text, JANUARY, 0.1 + 0.2, text) for text in texts], "cat1 string, month date, export_kusd double, cat2 string")
+    df = spark.createDataFrame(
+        [(text, JANUARY, 0.1 + 0.2, text) for text in texts], "cat1 string, month date, export_kusd double, cat2 string"
+    )
     folder = scratch.scratch_folder(spark)
     targets = [serving.Target(str(folder / form), df.columns, form, korean_headers=True) for form in ("parquet", "csv")]
     serving.publish(df, targets)
@@ -112,4 +126,6 @@ def test_a_merge_stopped_while_swapping_partitions_loses_nothing(spark, warehous
     for path in (tmp_path / "out/table/month=2020-02-01").iterdir():
         path.unlink()
     merge((FEBRUARY, "new"))
-    assert rows_of(warehouse.read("table").select("month", "code")) == [(JANUARY, "old"), (FEBRUARY, "new"), (FEBRUARY, "old")]
+    assert rows_of(warehouse.read("table").select("month", "code")) == [
+        (JANUARY, "old"), (FEBRUARY, "new"), (FEBRUARY, "old")
+    ]

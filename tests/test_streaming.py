@@ -9,19 +9,18 @@ from pyspark.errors import StreamingQueryException
 
 from quayside.jobs.history import MonthStore
 from quayside.schemas import INPUT_SCHEMAS
-from quayside.sources.tables import read_input
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming import loads, monitors
-from quayside.streaming.running import replay
 from tests.files import PREAMBLE, csv_file, headers
 from tests.support import arrow_table, assert_same_table, by_definition, data_files, report, rows_of, stop_on_call
 
-TABLE_STREAMS = [
-    loads.stream_hs10_month_store,
-    monitors.stream_country_totals,
-    monitors.stream_arrival_lags,
-    monitors.stream_revision_alerts,
-]
+# Each stream with the last write of its second micro-batch: who makes it, by what name, at which call.
+LAST_WRITES = {
+    loads.stream_hs10_month_store: (Warehouse, "merge", 2),
+    monitors.stream_country_totals: (monitors, "write_months", 4),
+    monitors.stream_arrival_lags: (Warehouse, "merge", 2),
+    monitors.stream_revision_alerts: (Warehouse, "merge", 2),
+}
 
 
 def deliver(start, warehouse, feed, table, rows):
@@ -31,9 +30,9 @@ def deliver(start, warehouse, feed, table, rows):
     start(warehouse.spark.readStream.schema(INPUT_SCHEMAS[table]).parquet(str(feed)), warehouse).awaitTermination()
 
 
-@pytest.mark.parametrize("job", TABLE_STREAMS)
-def test_a_micro_batch_applied_but_not_committed_is_neither_lost_nor_doubled(spark, awkward, tmp_path, monkeypatch, job):
-    stop_on_call(monkeypatch, Warehouse, "merge", 2, after=True)
+@pytest.mark.parametrize("job", LAST_WRITES)
+def test_a_micro_batch_written_but_not_committed_counts_once(spark, awkward, tmp_path, monkeypatch, job):
+    stop_on_call(monkeypatch, *LAST_WRITES[job], after=True)
     with pytest.raises(StreamingQueryException):
         job(spark, awkward, str(tmp_path), steps=4)
     assert_same_table(job(spark, awkward, str(tmp_path), steps=4), by_definition(job.__name__, awkward))
@@ -42,7 +41,9 @@ def test_a_micro_batch_applied_but_not_committed_is_neither_lost_nor_doubled(spa
 def test_batches_may_arrive_split_up_and_out_of_order(warehouse, tmp_path):
     def send(batch, *rows):
         cells = [(period, code, "x", "1", "1", amount, "1", "0") for period, code, amount in rows]
-        deliver(loads.start_month_store, warehouse, tmp_path / "feed", "raw_hs10", report("hs10", cells, batch_id=batch))
+        deliver(
+            loads.start_month_store, warehouse, tmp_path / "feed", "raw_hs10", report("hs10", cells, batch_id=batch)
+        )
 
     send(1, ("2020.01", "kept", "1"), ("2020.02", "replaced", "1"))
     january = data_files(tmp_path / "out/hs10_months/month=2020-01-01")
@@ -64,12 +65,14 @@ def test_alerts_remember_the_last_figure_across_restarts(warehouse, tmp_path):
     assert rows_of(alerts) == [(21, 1200, None), (30, None, 0), (31, 0, 1200)]
 
 
-def test_totals_are_the_same_when_the_categories_are_too_large_to_broadcast(spark, awkward, warehouse):
-    monitors.store_top_categories(warehouse, read_input(spark, awkward, "concordance"))
-    start = partial(monitors.start_country_totals, warehouse=warehouse, max_broadcast_bytes=0)
-    replay(read_input(spark, awkward, "raw_country_category"), warehouse, "feed", start, steps=2)
-    totals = warehouse.read(monitors.COUNTRY_TOTALS).drop("year")
-    assert_same_table(totals, by_definition("stream_country_totals", awkward))
+def test_a_repeat_counts_once_however_late_and_a_revision_adds_up(spark, warehouse, tmp_path):
+    tops = spark.createDataFrame([("a", "Food")], "leaf string, cat1 string")
+    start = partial(monitors.start_country_totals, top_categories=tops)
+    row = ("2015.01", "A", "수출", "(a)", None, "5")
+    for cells in ([row, row], [("2020.01", "A", "수입", "(b)", "1", "7")], [row, (*row[:5], "6")]):
+        deliver(start, warehouse, tmp_path / "feed", "raw_country_category", report("country_category", cells))
+    totals = warehouse.read(monitors.COUNTRY_TOTALS).drop("month", "country")
+    assert rows_of(totals) == [("Food", 2, 11, 0), ("unmapped", 1, 0, 7)]
 
 
 def test_files_that_came_during_a_stop_are_landed_and_none_twice(spark, empty, tmp_path, monkeypatch):
@@ -87,9 +90,3 @@ def test_files_that_came_during_a_stop_are_landed_and_none_twice(spark, empty, t
     run()
     (folder / "empty.csv").write_bytes(b"")
     assert rows_of(run().select("status", "rows_landed")) == [("landed", 1)] * 2 + [("rejected", 0)] * 2
-
-
-def test_starting_a_stream_leaves_the_session_settings_alone(spark, empty):
-    before = spark.conf.getAll
-    monitors.stream_arrival_lags(spark, empty, steps=1)
-    assert spark.conf.getAll == before
