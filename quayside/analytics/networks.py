@@ -4,10 +4,12 @@ The matrix is stored once. Each pass joins it to one vector and aggregates the o
 vectors change from pass to pass.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import exact_product, or_zero, ratio
+from quayside.functions.numbers import exact_product, or_zero, ratio, total
 from quayside.operators.columns import as_doubles
 from quayside.operators.joins import lookup
 from quayside.plans.flows import positive_sums, read_partner_flows, with_year
@@ -15,9 +17,11 @@ from quayside.sources.scratch import materialize
 from quayside.vocabulary import EXPORT, IMPORT
 
 _AXES = ("country", "leaf")
+_TURNS = (("country", "leaf"), ("leaf", "country"))
+_ROW_BYTES = 48
 
 # Lineage is cut after this many passes, which keeps plans short and bounds the work to repeat after a loss.
-_PASSES_PER_CUT = 5
+_PASSES_PER_CUT = 4
 
 
 def _specialisations(by_partner: DataFrame) -> DataFrame:
@@ -30,19 +34,26 @@ def _specialisations(by_partner: DataFrame) -> DataFrame:
     return totalled.where(linked).select(*_AXES)
 
 
+def _vector_bytes(matrix: DataFrame, *keys: str) -> int:
+    """The measured size of a vector with one number per key, whose last part is text.
+
+    The planner loses track of sizes in a chain of joins, but a vector is the same size in every pass.
+    """
+    return matrix.select(*keys).distinct().agg(total(F.octet_length(keys[-1]) + _ROW_BYTES)).first()[0]
+
+
 def reflect(by_partner: DataFrame, passes: int = 10) -> DataFrame:
     """Hidalgo and Hausmann's method of reflections: the scores after the last two averaging passes."""
-    country, leaf = (F.struct(F.lit(axis).alias("kind"), F.col(axis).alias("member")) for axis in _AXES)
-    ends = (F.struct(a.alias("node"), b.alias("neighbour")) for a, b in ((country, leaf), (leaf, country)))
-    links = materialize(_specialisations(by_partner)).select(F.inline(F.array(*ends)))
-    links = links.select("neighbour.*", F.col("node.kind").alias("to_kind"), F.col("node.member").alias("to_member"))
-    node = ["kind", "member"]
+    node, neighbour = ["kind", "member"], ["neighbour_kind", "neighbour"]
+    ends = (F.struct(F.lit(one), F.col(one).alias("a"), F.lit(other), F.col(other).alias("b")) for one, other in _TURNS)
+    links = materialize(_specialisations(by_partner)).select(F.inline(F.array(*ends))).toDF(*node, *neighbour)
+    vector_bytes = _vector_bytes(links, *node)
 
     previous = scores = links.groupBy(*node).agg(F.count("*").cast("double").alias("score"))
-    for done in range(1, passes + 1):
-        averaged = lookup(links, scores.select(*node, "score"), node).groupBy("to_kind", "to_member")
-        previous, scores = scores, averaged.agg(F.count("*"), F.avg("score")).toDF(*node, "degree", "score")
-        if (passes - 1 - done) % _PASSES_PER_CUT == 0:
+    for passes_left in reversed(range(passes)):
+        heard = lookup(links, scores.select(*node, "score"), node, table_bytes=vector_bytes).groupBy(*neighbour)
+        previous, scores = scores, heard.agg(F.count("*"), F.avg("score")).toDF(*node, "degree", "score")
+        if passes_left % _PASSES_PER_CUT == 1:
             scores = materialize(scores)
     both = scores.join(previous.select(*node, F.col("score").alias(f"score_{passes - 1}")), node)
     return both.select(*node, "degree", f"score_{passes - 1}", F.col("score").alias(f"score_{passes}"))
@@ -65,26 +76,28 @@ def _seed_matrix(by_partner: DataFrame) -> DataFrame:
     return as_doubles(seed).withColumn("estimated_kusd", F.col("previous_kusd"))
 
 
-def _scale(matrix: DataFrame, passes: int) -> DataFrame:
+def _scale(matrix: DataFrame, passes: int, vector_bytes: dict[str, int]) -> DataFrame:
     """Scale the matrix to its country targets and then to its leaf targets, so many times."""
     factors: dict[str, DataFrame] = {}
-    for axis, other in (_AXES, _AXES[::-1]) * passes:
-        scaled, value = matrix, F.col("estimated_kusd")
-        if other in factors:
-            scaled, value = lookup(matrix, factors[other], ["year", other]), value * F.col(f"{other}_factor")
-        factor = ratio(F.max(f"{axis}_target"), F.sum(value)).alias(f"{axis}_factor")
-        factors[axis] = scaled.groupBy("year", axis).agg(factor)
-    for axis in _AXES:
-        matrix = lookup(matrix, factors[axis], ["year", axis])
-    estimate = F.col("estimated_kusd") * F.col("country_factor") * F.col("leaf_factor")
-    return matrix.withColumn("estimated_kusd", estimate).drop("country_factor", "leaf_factor")
+
+    def times_factor(cells: DataFrame, axis: str) -> DataFrame:
+        if axis not in factors:
+            return cells
+        cells = lookup(cells, factors[axis], ["year", axis], table_bytes=vector_bytes[axis])
+        return cells.withColumn("estimated_kusd", F.col("estimated_kusd") * F.col("factor")).drop("factor")
+
+    for axis, other in _TURNS * passes:
+        factor = ratio(F.max(f"{axis}_target"), F.sum("estimated_kusd")).alias("factor")
+        factors[axis] = times_factor(matrix, other).groupBy("year", axis).agg(factor)
+    return reduce(times_factor, _AXES, matrix)
 
 
 def fit_proportionally(by_partner: DataFrame, passes: int = 20) -> DataFrame:
     """Iterative proportional fitting of each year's matrix, starting from the year before."""
-    matrix = _seed_matrix(by_partner)
+    matrix = materialize(_seed_matrix(by_partner))
+    vector_bytes = {axis: _vector_bytes(matrix, "year", axis) for axis in _AXES}
     for done in range(0, passes, _PASSES_PER_CUT):
-        matrix = _scale(materialize(matrix), min(_PASSES_PER_CUT, passes - done))
+        matrix = materialize(_scale(matrix, min(_PASSES_PER_CUT, passes - done), vector_bytes))
     return matrix.select("year", *_AXES, "previous_kusd", "estimated_kusd", "actual_kusd")
 
 

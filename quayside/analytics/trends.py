@@ -1,5 +1,7 @@
 """Change over time. Windows here run over one series at a time, which has one row per month at most."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from quayside.operators.aggregates import sum_by
 from quayside.operators.columns import as_doubles
 from quayside.operators.joins import with_group_totals
 from quayside.operators.measures import SIDES
+from quayside.operators.ordering import first_per_key
 from quayside.operators.reshape import beside_earlier_period
 from quayside.plans.flows import positive_sums, read_code_flows, read_leaf_flows, read_partner_flows, with_year
 from quayside.schemas import AMOUNTS
 from quayside.sources.scratch import materialize
+from quayside.vocabulary import EXPORT
 
 
 def growth_rates(by_code: DataFrame) -> DataFrame:
@@ -106,14 +110,15 @@ def export_margins(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def spell_survival(by_partner: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve, per market, of unbroken runs of months in which a leaf is exported there."""
-    active = positive_sums(by_partner, ["month", "country", "leaf"], "export_kusd")
+    flows = materialize(sum_by(by_partner, ["month", "country", "leaf"], ["export_kusd"]))
     # Within an unbroken run, the month and the row number rise together, so their difference names the run.
     spell = month_index("month") - F.row_number().over(series_window("country", "leaf"))
     spells = (
-        active.withColumn("spell", spell)
+        flows.where(F.col("export_kusd") > 0)
+        .withColumn("spell", spell)
         .groupBy("country", "leaf", "spell")
         .agg(F.count("*").cast("int").alias("months"), F.max("month").alias("last_month"))
-        .withColumn("running", F.col("last_month") == by_partner.agg(F.max("month")).scalar())
+        .withColumn("running", F.col("last_month") == flows.agg(F.max("month")).scalar())
     )
     lengths = spells.groupBy("country", "months").agg(
         F.count_if(~F.col("running")).alias("ended"), F.count_if("running").alias("censored")
@@ -165,3 +170,32 @@ def adjust_for_season(by_leaf: DataFrame) -> DataFrame:
 def seasonal_adjustment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the trend, the seasonal factor and the seasonally adjusted exports of every leaf."""
     return adjust_for_season(read_leaf_flows(spark, input_dir))
+
+
+def find_level_shifts(by_leaf: DataFrame, min_months: int = 6, min_factor: float = 3.0) -> DataFrame:
+    """Per leaf, the month that best splits its log exports into two levels, if those differ by ``min_factor``.
+
+    Each side needs ``min_months`` exporting months. The levels are geometric means.
+    """
+    series = positive_sums(by_leaf, ["leaf", "month"], "export_kusd")
+    in_order, amount = series_window("leaf"), F.log("export_kusd")
+    sides = {
+        "before": in_order.rowsBetween(Window.unboundedPreceding, -1),
+        "after": in_order.rowsBetween(0, Window.unboundedFollowing),
+    }
+    splits = series.select(
+        "leaf",
+        "month",
+        *(F.count("*").over(side).alias(f"months_{name}") for name, side in sides.items()),
+        *(F.exp(F.avg(amount).over(side)).alias(f"{name}_kusd") for name, side in sides.items()),
+    )
+    splits = splits.where(F.least("months_before", "months_after") >= min_months)
+    # Within one series this is proportional to the drop in squared error that the split achieves.
+    gain = F.col("months_before") * F.col("months_after") * F.pow(F.log("factor"), 2)
+    best = first_per_key(splits.withColumn("factor", ratio("after_kusd", "before_kusd")), ["leaf"], [-gain, "month"])
+    return best.where(F.abs(F.log("factor")) >= math.log(min_factor))
+
+
+def export_level_shifts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the leaves whose exports jumped or fell for good, which often means goods were reclassified."""
+    return find_level_shifts(read_leaf_flows(spark, input_dir, EXPORT))

@@ -10,9 +10,16 @@ from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_input, read_inputs
 from quayside.sources.warehouse import Warehouse
 
+PAGE_NAMES = "hs6_names_from_pages"
+
 
 def _in_publishing_order(df: DataFrame, keys: list[str]) -> DataFrame:
-    return sort_rows(with_position(materialize(df), keys), ["position"])
+    return sort_rows(with_position(df, keys), ["position"])
+
+
+def current_names(warehouse: Warehouse, supplied: DataFrame) -> DataFrame:
+    """The 6-digit names last rebuilt from pages in this warehouse, or the supplied ones until then."""
+    return warehouse.read(PAGE_NAMES) if warehouse.is_complete(PAGE_NAMES) else supplied
 
 
 def store_category_short(warehouse: Warehouse, concordance: DataFrame) -> DataFrame:
@@ -23,13 +30,18 @@ def store_category_long(warehouse: Warehouse, concordance: DataFrame) -> DataFra
     return warehouse.replace("category_long", plans.category_long(concordance))
 
 
+def bridge_rows(warehouse: Warehouse, concordance: DataFrame, hs6_names: DataFrame) -> DataFrame:
+    """The bridge under the ``current_names``, unsorted, computed once and ready to be joined."""
+    return materialize(plans.hs_bridge(concordance, current_names(warehouse, hs6_names)))
+
+
 def store_bridge(warehouse: Warehouse, concordance: DataFrame, hs6_names: DataFrame) -> DataFrame:
-    bridge = plans.hs_bridge(concordance, hs6_names)
+    bridge = bridge_rows(warehouse, concordance, hs6_names)
     return warehouse.replace("hs_bridge", _in_publishing_order(bridge, plans.BRIDGE_ORDER))
 
 
 def store_industry_ksic(warehouse: Warehouse, industry_source: DataFrame) -> DataFrame:
-    pairs = plans.industry_ksic(industry_source)
+    pairs = materialize(plans.industry_ksic(industry_source))
     return warehouse.replace("industry_ksic", _in_publishing_order(pairs, plans.INDUSTRY_ORDER))
 
 
@@ -50,7 +62,7 @@ def store_page_names(warehouse: Warehouse, concordance: DataFrame, pages: DataFr
     unnamed = plans.headings_without_names(headings, pages, records)
     names, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.replace("hs6_names_from_pages", plans.distinct_names(records)),
+        lambda: warehouse.replace(PAGE_NAMES, plans.distinct_names(records)),
         lambda: warehouse.replace("reports/headings_without_names", unnamed),
     )
     return names

@@ -4,13 +4,13 @@
 Without it, the files are first restored to scratch space from the archive table ``report_files``.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.jobs.classifications import store_bridge, store_category_long, store_category_short
+from quayside.jobs.classifications import bridge_rows, store_bridge, store_category_long, store_category_short
 from quayside.jobs.facts import COMBINED_KINDS, store_all_flows, store_facts
 from quayside.jobs.history import MonthStore, load_history, store_enriched_history
 from quayside.jobs.quarantine import quarantine_unloadable
@@ -23,6 +23,7 @@ from quayside.session import concurrently
 from quayside.sources import downloads
 from quayside.sources.archive import restore_files
 from quayside.sources.scratch import materialize, scratch_folder
+from quayside.sources.sheets import DECODERS, Decoder
 from quayside.sources.tables import fingerprint, input_path, read_input, read_inputs
 from quayside.sources.warehouse import Warehouse
 
@@ -36,6 +37,7 @@ class Downloads:
     warehouse: Warehouse
     input_dir: str
     downloads_dir: str | None = None
+    decoders: Mapping[str, Decoder] = field(default_factory=lambda: DECODERS)
 
     @property
     def source(self) -> str:
@@ -63,7 +65,8 @@ class Downloads:
     def land_reports(self, name: str, kinds: Iterable[str]) -> DataFrame:
         """Decode these report folders once, store their rows and set the unreadable files aside."""
         layouts = downloads.report_layouts(kinds)
-        decoded = materialize(downloads.decode_folders(self.warehouse.spark, self._root(list(layouts)), layouts))
+        root = self._root(list(layouts))
+        decoded = materialize(downloads.decode_folders(self.warehouse.spark, root, layouts, self.decoders))
         return self._land(name, decoded, downloads.report_rows(decoded))
 
     def _decoded_workbooks(self) -> DataFrame:
@@ -146,7 +149,7 @@ def hs10_load_from_files(
     _, bridge = concurrently(
         spark,
         lambda: warehouse.once("hs10_files", version, load),
-        lambda: materialize(classifications.hs_bridge(concordance, names)),
+        lambda: bridge_rows(warehouse, concordance, names),
     )
     return store_enriched_history(warehouse, bridge)
 

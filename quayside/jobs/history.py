@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import total
+from quayside.jobs.classifications import bridge_rows
 from quayside.jobs.quarantine import quarantine_unloadable
 from quayside.operators.columns import as_doubles, project_view
 from quayside.operators.filters import drop_null_codes
-from quayside.plans import classifications, facts
+from quayside.plans import facts
 from quayside.plans.history import prepare_hs10, stored_rows
 from quayside.schemas import FLOW_MEASURES
 from quayside.session import concurrently
-from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_input, read_inputs, read_months, write_months, write_partitions
 from quayside.sources.warehouse import Warehouse
 
@@ -114,7 +114,7 @@ def flows_by_hs10(spark: SparkSession, input_dir: str, output_dir: str | None =
     raw, concordance, names = read_inputs(spark, input_dir, "raw_hs10", "concordance", "hs6_names")
     warehouse = Warehouse(spark, output_dir)
     _, bridge = concurrently(
-        spark, lambda: load_history(warehouse, raw), lambda: materialize(classifications.hs_bridge(concordance, names))
+        spark, lambda: load_history(warehouse, raw), lambda: bridge_rows(warehouse, concordance, names)
     )
     return store_enriched_history(warehouse, bridge)
 

@@ -7,7 +7,7 @@ rate chosen by a backtest, and it moves on with the growth that the series share
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.months import month_at, month_index
@@ -25,8 +25,10 @@ from quayside.sources.tables import read_input
 HORIZON = 12
 HALF_LIVES = (1.0, 2.0, 4.0, 8.0, 16.0)
 
+_SERIES = ["leaf", "direction"]
 _DEFAULT_HALF_LIFE = 4.0
 _SEASON_SHRINKAGE_YEARS = 1
+_MAX_MONTHLY_GROWTH = 0.1
 # Who buys a leaf, and whether it is traded at all, is judged over this half-life in months.
 _PRESENCE_HALF_LIFE = 6.0
 # A normal error stays within this many standard deviations four times out of five.
@@ -69,7 +71,8 @@ def smooth(series: DataFrame, keys: Sequence[str], origin: int, half_lives: Sequ
     )
     # The variance of a slope falls with the cube of its series' length, so that is its weight.
     precision = F.pow(F.least("observations", F.lit(120)) / 120, 3)
-    growth = fits.agg(ratio(stable_sum(F.col("slope") * precision), stable_sum(precision))).scalar()
+    plausible = F.greatest(F.least("slope", F.lit(_MAX_MONTHLY_GROWTH)), F.lit(-_MAX_MONTHLY_GROWTH))
+    growth = fits.agg(ratio(stable_sum(plausible * precision), stable_sum(precision))).scalar()
     elapsed = F.least(t - F.col("level_at"), F.lit(2 * HORIZON))
     forecast = F.greatest(F.expm1(F.col("level") + effect + growth * elapsed), F.lit(0.0))
     ahead = fits.withColumn("t", F.explode(F.sequence(F.lit(origin + 1), F.lit(origin + HORIZON))))
@@ -105,18 +108,29 @@ def export_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     return backtest_exports(read_leaf_flows(spark, input_dir))
 
 
-def _partner_forecasts(cells: DataFrame, leaves: DataFrame, origin: int, half_life: float) -> DataFrame:
+def _by_step(value: Column, origin: int, names: Sequence[str]) -> list[Column]:
+    """Aggregates that put the value of each month after ``origin`` in a column of its own."""
+    return [total(F.when(F.col("t") == origin + step, value)).alias(name) for step, name in enumerate(names, 1)]
+
+
+def _partner_forecasts(
+    cells: DataFrame, leaves: DataFrame, origin: int, half_life: float, names: Sequence[str]
+) -> DataFrame:
     """Leaf forecasts from ``origin``, scaled by how often the leaf trades and split by recent partner shares."""
-    keys, t = ["leaf", "direction"], F.col("t")
-    decay = 0.5 ** (1 / _PRESENCE_HALF_LIFE)
+    t, decay = F.col("t"), 0.5 ** (1 / _PRESENCE_HALF_LIFE)
     weight = F.pow(decay, origin - t)
     every_month = (1 - F.pow(decay, origin + 1 - F.min(t))) / (1 - decay)
-    presence = leaves.where(t <= origin).groupBy(*keys).agg((F.sum(weight) / every_month).alias("presence"))
-    recent = cells.where(t <= origin).groupBy(*keys, "country").agg(F.sum(weight * F.col("kusd")).alias("recent"))
-    shares = with_group_totals(recent, keys, all_recent=F.sum("recent"))
-    expected = F.col("forecast_kusd") * F.col("presence") * or_zero(ratio("recent", "all_recent"))
-    forecasts = smooth(leaves, keys, origin, [half_life]).join(presence, keys)
-    return lookup(shares, forecasts, keys).select(*keys, "country", (t - origin).alias("step"), expected.alias("kusd"))
+    presence = leaves.where(t <= origin).groupBy(*_SERIES).agg((F.sum(weight) / every_month).alias("presence"))
+    forecasts = (
+        smooth(leaves, _SERIES, origin, [half_life])
+        .join(presence, _SERIES)
+        .groupBy(*_SERIES)
+        .agg(*_by_step(F.col("forecast_kusd") * F.col("presence"), origin, names))
+    )
+    recent = cells.where(t <= origin).groupBy(*_SERIES, "country").agg(F.sum(weight * F.col("kusd")).alias("recent"))
+    shares = with_group_totals(recent, _SERIES, all_recent=F.sum("recent"))
+    split = ((F.col(name) * ratio("recent", "all_recent")).alias(name) for name in names)
+    return lookup(shares, forecasts, _SERIES).select(*_SERIES, "country", *split)
 
 
 def forecast_hierarchy(by_partner: DataFrame, concordance: DataFrame) -> DataFrame:
@@ -127,38 +141,34 @@ def forecast_hierarchy(by_partner: DataFrame, concordance: DataFrame) -> DataFra
     the same method made on that same node last year, so errors that cancel or pile up are accounted for.
     Leaves without a category path are placed under 'unmapped'.
     """
-    keys = ["leaf", "direction"]
     cells = unpivot_direction(_monthly(by_partner, ["country", "leaf"], AMOUNTS), ["country", "leaf", "t"], ["kusd"])
     cells = materialize(cells.where(F.col("kusd") > 0))
-    leaves = materialize(sum_by(cells, [*keys, "t"], ["kusd"]))
+    leaves = materialize(sum_by(cells, [*_SERIES, "t"], ["kusd"]))
     origin = _latest(leaves)
-    half_life = choose_half_life(leaves, keys, origin)
-
-    last_year = cells.withColumn("step", F.col("t") - (origin - HORIZON)).where(F.col("step") > 0).drop("t")
-    parts = {
-        "forecast_kusd": _partner_forecasts(cells, leaves, origin, half_life),
-        "trial_kusd": _partner_forecasts(cells, leaves, origin - HORIZON, half_life),
-        "actual_kusd": last_year,
-    }
-    stacked = union_all(part.withColumnRenamed("kusd", name) for name, part in parts.items())
-    bottom = sum_by(stacked, [*keys, "country", "step"], list(parts))
+    half_life = choose_half_life(leaves, _SERIES, origin)
+
+    # The twelve months travel as columns, so the sums over both hierarchies move a twelfth of the rows.
+    ahead, errors = ([f"{kind}_{step}" for step in range(HORIZON)] for kind in ("ahead", "error"))
+    forecast = _partner_forecasts(cells, leaves, origin, half_life, ahead)
+    trial = _partner_forecasts(cells, leaves, origin - HORIZON, half_life, errors)
+    less_actual = cells.groupBy(*_SERIES, "country").agg(*_by_step(-F.col("kusd"), origin - HORIZON, errors))
+    bottom = sum_by(union_all([forecast, trial, less_actual]), [*_SERIES, "country"], [*ahead, *errors])
     placed = lookup(bottom, home_paths(concordance), "leaf", "left").withColumn("cat5", F.col("leaf"))
 
-    fixed = ["direction", "step"]
-    sets = [[*fixed, *partner, *CATEGORIES[:depth]] for partner in (["country"], []) for depth in range(6)]
-    nodes = placed.fillna(UNMAPPED, CATEGORIES).groupingSets(sets, *fixed, "country", *CATEGORIES)
-    nodes = nodes.agg(*(total(name).alias(name) for name in parts))
-    node = Window.partitionBy("direction", "country", *CATEGORIES)
-    reach = _Z_80 * F.sqrt(F.avg(F.pow(F.col("actual_kusd") - F.col("trial_kusd"), 2)).over(node))
-    return nodes.select(
-        month_at(F.col("step") + origin).alias("month"),
-        "direction",
-        "country",
+    node = ["direction", "country", *CATEGORIES]
+    sets = [[*top, *CATEGORIES[:depth]] for top in (node[:2], node[:1]) for depth in range(len(CATEGORIES) + 1)]
+    nodes = placed.fillna(UNMAPPED, CATEGORIES).groupingSets(sets, *node).agg(
+        F.array(*map(F.sum, ahead)).alias("ahead"),
+        (_Z_80 * F.sqrt(sum(F.pow(F.sum(name), 2) for name in errors) / HORIZON)).alias("reach"),
+    )
+    return nodes.select("*", F.posexplode("ahead").alias("step", "forecast_kusd")).select(
+        month_at(F.col("step") + origin + 1).alias("month"),
+        *node[:2],
         F.size(F.array_compact(F.array(*CATEGORIES))).alias("level"),
         *CATEGORIES,
         "forecast_kusd",
-        F.greatest(F.col("forecast_kusd") - reach, F.lit(0.0)).alias("lower_kusd"),
-        (F.col("forecast_kusd") + reach).alias("upper_kusd"),
+        F.greatest(F.col("forecast_kusd") - F.col("reach"), F.lit(0.0)).alias("lower_kusd"),
+        (F.col("forecast_kusd") + F.col("reach")).alias("upper_kusd"),
     )
 
 

@@ -13,6 +13,7 @@ Centre = list[float]
 _SEASONS = 12
 # Iteration ends when at most this share of the leaves would still change cluster.
 _SETTLED_SHARE = 0.005
+_MAX_PASSES = 200
 
 
 def season_profiles(by_leaf: DataFrame, min_months: int = 24) -> DataFrame:
@@ -62,7 +63,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     assigning = centres = _with_new_centres(profiles, [], clusters) or [[0.0] * _SEASONS]
     mean = F.array(*(stable_sum(F.get("profile", season)) / F.count("*") for season in range(_SEASONS)))
     are_means = False
-    while True:
+    for _ in range(_MAX_PASSES):
         moves = profiles.withColumns({"cluster": _nearest(centres), "before": _nearest(assigning)}).groupBy("cluster")
         moved = F.count_if(F.col("cluster") != F.col("before")).alias("moved")
         groups = sorted(moves.agg(F.count("*").alias("leaves"), moved, mean.alias("mean")).collect())

@@ -20,15 +20,30 @@ SEARCH_LEVELS = (4, 6)
 INDUSTRY_LEVELS = (2, 3, 4)
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join facts, whose keys may be very unevenly used, to a table of unknown size.
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
-    Spark broadcasts ``table`` if its size is under ``spark.sql.autoBroadcastJoinThreshold``. Beyond
-    that both sides are shuffled and adaptive execution splits the partitions of hot keys. It can only
-    do so when each side has a shuffle of its own right under the join, which a table just grouped by
-    the same key has not; rebalancing that table gives it one.
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's estimate of a table's size. For a stored table it comes from the size of its files."""
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+def lookup(
+    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", table_bytes: int | None = None
+) -> DataFrame:
+    """Equi-join facts, whose keys may be very unevenly used, to a table of any size.
+
+    The table is broadcast only if its size is under ``spark.sql.autoBroadcastJoinThreshold``: the size
+    that the caller measured, ``table_bytes``, or else the planner's estimate.
+
+    Beyond that, both sides are shuffled and adaptive execution splits the partitions of hot keys. It can
+    only do so when each side has a shuffle of its own right under the join, which a table just grouped by
+    the same key has not; rebalancing the table gives it one.
     """
-    return facts.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    size = estimated_bytes(table) if table_bytes is None else table_bytes
+    side = F.broadcast(table) if size <= _broadcast_limit(table) else table.hint("rebalance")
+    return facts.join(side, on if isinstance(on, str) else list(on), how)
 
 
 def lookup_null_safe(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.schemas import CONCORDANCE_CELLS, REPORT_CELLS
 from quayside.session import ship_with_tasks
 from quayside.sources.filesystem import Location
-from quayside.sources.sheets import DECODERS, Decoder, Layout, aligned_rows, column_number, decode_xlsx
+from quayside.sources.sheets import DECODERS, Decoder, Layout, aligned_rows, column_number, decode_xlsx, refuse_xls
 from quayside.vocabulary import CONCORDANCE_HEADERS, REPORT_HEADERS
 
 ship_with_tasks(__name__)
@@ -105,6 +105,7 @@ def decode_folders(
     spark: SparkSession, root: str, layouts: Mapping[str, Layout], decoders: Mapping[str, Decoder] = DECODERS
 ) -> DataFrame:
     """Decode every file with a known extension in the folders of ``root`` that have a layout."""
+    decoders = {"xls": refuse_xls, **decoders}
     scan = _scan(spark, [f"{root}/{folder}" for folder in layouts], extension_glob(decoders))
     decoded = decode_files(identified(scan), layouts, decoders)
     return decoded.unionByName(_empty_among(scan), allowMissingColumns=True)
@@ -137,12 +138,18 @@ def read_reports(
     kinds: Iterable[str] = REPORT_CELLS,
     skip_rows: int = 4,
     decoders: Mapping[str, Decoder] = DECODERS,
+    strict: bool = False,
 ) -> DataFrame:
     """Read the report folders under ``root``, skipping preambles and aligning columns by header.
 
     ``decoders`` maps extensions to decoders; add one to read another format, such as ``xls``.
+    A file that cannot be read gives no rows or, if ``strict``, fails the query with its name and the reason.
     """
-    return report_rows(decode_folders(spark, root, report_layouts(kinds, skip_rows), decoders))
+    decoded = decode_folders(spark, root, report_layouts(kinds, skip_rows), decoders)
+    if strict:
+        failure = F.raise_error(F.concat("folder", F.lit("/"), "file_name", F.lit(": "), "reason"))
+        decoded = decoded.withColumn("row_no", F.when(F.col("reason").isNull(), F.col("row_no")).otherwise(failure))
+    return report_rows(decoded)
 
 
 def decode_sheet_range(spark: SparkSession, folder: str, skip_rows: int = 1, cols: str = "B:O") -> DataFrame:

@@ -106,6 +106,11 @@ def decode_xlsx(content: bytes) -> Iterator[SheetRow]:
         raise ValueError(f"not a readable workbook: {error}") from error
 
 
+def refuse_xls(_: bytes) -> Iterator[SheetRow]:
+    """Stands in for the missing ``.xls`` decoder, so that such downloads are reported and not overlooked."""
+    raise ValueError("no decoder for .xls was given")
+
+
 DECODERS: Mapping[str, Decoder] = {"csv": decode_csv, "xlsx": decode_xlsx}
 
 

@@ -35,7 +35,7 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     target = Location(df.sparkSession, path)
     if target.exists() and (target.is_file() or target.count("[^_.]*") > target.count("{part-*,*=*}")):
         raise FileExistsError(f"{path} holds something other than a table, so it is not replaced")
-    return df.write.mode("overwrite").option("path", path)
+    return df.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
 
 
 def write_table(df: DataFrame, location: str) -> None:

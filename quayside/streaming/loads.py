@@ -124,5 +124,5 @@ def stream_hs10_month_store(
     """Stream the 10-digit statistics into the month store and return the store."""
     warehouse = Warehouse(spark, output_dir)
     start = partial(start_month_store, warehouse=warehouse)
-    replay(read_input(spark, input_dir, "raw_hs10"), warehouse, MONTH_STORE, start, steps)
+    replay(warehouse, input_dir, "raw_hs10", MONTH_STORE, start, steps)
     return as_doubles(MonthStore(warehouse).read())

@@ -16,7 +16,7 @@ from quayside.operators.ordering import first_per_key, over_earlier_rows
 from quayside.plans.classifications import UNMAPPED, home_paths
 from quayside.plans.reports import FIGURE_NAMES, cells_of, readable_rows, typed, valid_rows
 from quayside.schemas import AMOUNTS
-from quayside.sources.tables import read_input, read_inputs, write_months
+from quayside.sources.tables import read_input, write_months
 from quayside.sources.warehouse import Warehouse, partitions_of
 from quayside.streaming.running import CATCH_UP, REPLAY_STEPS, Trigger, replay, start_stream
 from quayside.vocabulary import EXPORT, IMPORT
@@ -69,10 +69,10 @@ def stream_country_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, steps: int = REPLAY_STEPS
 ) -> DataFrame:
     """Stream the country-by-category rows into live totals and return the serving table."""
-    raw, concordance = read_inputs(spark, input_dir, "raw_country_category", "concordance")
-    warehouse = Warehouse(spark, output_dir)
+    concordance, warehouse = read_input(spark, input_dir, "concordance"), Warehouse(spark, output_dir)
     tops = warehouse.replace("top_categories", home_paths(concordance).select("leaf", "cat1"))
-    replay(raw, warehouse, COUNTRY_TOTALS, lambda rows: start_country_totals(rows, warehouse, tops), steps)
+    start = partial(start_country_totals, warehouse=warehouse, top_categories=tops)
+    replay(warehouse, input_dir, "raw_country_category", COUNTRY_TOTALS, start, steps)
     return warehouse.read_partitions(COUNTRY_TOTALS, _TOTALS_SCHEMA)
 
 
@@ -99,8 +99,9 @@ def stream_arrival_lags(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, steps: int = REPLAY_STEPS
 ) -> DataFrame:
     """Stream the country-by-category rows into a monitor of how stale downloads are, and return it."""
-    raw, warehouse = read_input(spark, input_dir, "raw_country_category"), Warehouse(spark, output_dir)
-    replay(raw, warehouse, ARRIVAL_LAGS, partial(start_arrival_lags, warehouse=warehouse), steps)
+    warehouse = Warehouse(spark, output_dir)
+    start = partial(start_arrival_lags, warehouse=warehouse)
+    replay(warehouse, input_dir, "raw_country_category", ARRIVAL_LAGS, start, steps)
     return warehouse.read_partitions(ARRIVAL_LAGS, _LAGS_SCHEMA)
 
 
@@ -150,6 +151,7 @@ def stream_revision_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, steps: int = REPLAY_STEPS
 ) -> DataFrame:
     """Stream the category rows in download order and return an alert for every revised figure."""
-    raw, warehouse = read_input(spark, input_dir, "raw_category"), Warehouse(spark, output_dir)
-    replay(raw, warehouse, REVISION_ALERTS, partial(start_revision_alerts, warehouse=warehouse), steps)
+    warehouse = Warehouse(spark, output_dir)
+    start = partial(start_revision_alerts, warehouse=warehouse)
+    replay(warehouse, input_dir, "raw_category", REVISION_ALERTS, start, steps)
     return warehouse.read_partitions(REVISION_ALERTS, _ALERTS_SCHEMA)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.sources.tables import replacing
+from quayside.operators.joins import lookup
+from quayside.sources.tables import fingerprint, input_path, read_input, replacing
 from quayside.sources.warehouse import Warehouse
 
 Trigger = Mapping[str, Any]
@@ -40,29 +41,35 @@ def start_stream(
 
 def with_replay_step(table: DataFrame, steps: int) -> DataFrame:
     """Add ``step``, which cuts a table by download time into so many parts of about equal size."""
-    saved = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "saved_at")
+    seconds = (F.col("saved_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
     points = [(step + 1) / steps for step in range(steps)]
-    cuts = table.agg(F.percentile_approx(saved, points, 1000)).first()[0] or []
-    return table.withColumn("step", sum(((saved > cut).cast("int") for cut in cuts[:-1]), F.lit(0)))
+    cuts = table.agg(F.percentile_approx(seconds, points, 1000)).first()[0] or []
+    return table.withColumn("step", sum(((seconds > cut).cast("int") for cut in cuts[:-1]), F.lit(0)))
 
 
 def replay(
-    table: DataFrame, warehouse: Warehouse, name: str, start: Callable[[DataFrame], StreamingQuery], steps: int
+    warehouse: Warehouse, input_dir: str, table: str, name: str, start: Callable[
+        [DataFrame], StreamingQuery
+    ], steps: int
 ) -> None:
     """Deliver a report table to the folder ``feeds/<name>`` step by step, letting a stream catch up each time.
 
-    A step is delivered by renaming its folder, so the stream sees it whole, and a replay that was stopped
-    goes on with the first step not yet delivered. A warehouse is backfilled once; later rows go to the feed.
+    A step is delivered by renaming its folder, so the stream sees it whole. Rows that are already in the
+    feed are never delivered again, whether the replay was stopped or the table has grown since.
     """
+    spark, rows = warehouse.spark, read_input(warehouse.spark, input_dir, table)
     waiting, feed = warehouse.root / f"staging/{name}/replay", (warehouse.root / f"feeds/{name}").make_folder()
+    version = f"{fingerprint(spark, [input_path(input_dir, table)])}-{steps}"
 
     def split() -> None:
-        replacing(with_replay_step(table, steps), str(waiting)).partitionBy("step").format("parquet").save()
+        delivered = spark.read.schema(rows.schema).parquet(str(feed), recursiveFileLookup=True)
+        due = with_replay_step(lookup(rows, delivered.select("src_order"), "src_order", "left_anti"), steps)
+        replacing(due, str(waiting)).partitionBy("step").format("parquet").save()
 
-    warehouse.once(f"{name}.replay", "split", split)
-    stream = warehouse.spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(str(feed))
+    warehouse.once(f"{name}.replay", version, split)
+    stream = spark.readStream.schema(rows.schema).parquet(str(feed), recursiveFileLookup=True)
     for step in range(steps):
         part = waiting / f"step={step}"
         if part.exists():
-            part.move_to(feed / f"replay-{step:04d}")
+            part.move_to(feed / f"{version}-{step:04d}")
         start(stream).awaitTermination()

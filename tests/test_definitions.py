@@ -1,5 +1,8 @@
 """Every job against its SQL definition, and the properties that all plans must have."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from quayside.catalog import all_jobs
@@ -8,16 +11,39 @@ from tests.support import assert_same_table, by_definition, physical_plan
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if is_defined(name)]
+WHOLE_JOBS = [name for name, job in JOBS.items() if ".stages." not in job.__module__]
+
+
+@pytest.fixture(scope="module")
+def outcome(request, spark, sample, awkward, empty) -> Iterator[Callable]:
+    """The result and final plan of a job on a data set. The selected jobs run ahead, several at a time."""
+    spread_out = spark.newSession()
+    spread_out.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    runs = {"sample": (spark, sample), "awkward": (spread_out, awkward), "empty": (spark, empty)}
+
+    def run(name, data):
+        result = JOBS[name](*runs[data])
+        return result.toArrow(), physical_plan(result)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    futures: dict[tuple, Future] = {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    yield lambda name, data: futures.pop((name, data)).result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, inputs, name):
-    result = JOBS[name](spark, inputs)
-    assert_same_table(result, by_definition(name, inputs))
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_job_matches_its_definition(request, outcome, name, data):
+    expected = by_definition(name, request.getfixturevalue(data))
+    table, plan = outcome(name, data)
+    assert_same_table(table, expected)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(result)
+        assert operator not in plan
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if ".stages." not in job.__module__])
-def test_job_accepts_empty_inputs(spark, empty, name):
-    assert JOBS[name](spark, empty).count() == (12 if name == "full_refresh" else 0)
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+@pytest.mark.parametrize("data", ["empty"])
+def test_job_accepts_empty_inputs(outcome, name, data):
+    table, _ = outcome(name, data)
+    assert table.num_rows == (12 if name == "full_refresh" else 0)

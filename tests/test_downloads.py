@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from quayside.jobs import downloads as jobs
 from quayside.quality.changes import concordance_edition_changes
@@ -156,6 +157,13 @@ def test_another_format_needs_only_a_decoder(spark, tmp_path):
     assert rows_of(rows.select("row_no", *REPORT_CELLS["category"])) == [(3, *ROW)]
 
 
+def test_a_strict_read_names_the_file_it_has_no_decoder_for(spark, tmp_path):
+    root = place(tmp_path, {"category/old.xls": b"binary"})
+    assert downloads.read_reports(spark, root).isEmpty()
+    with pytest.raises(SparkRuntimeException, match="category/old.xls: no decoder"):
+        downloads.read_reports(spark, root, strict=True).collect()
+
+
 def test_workbook_cells_of_every_kind_are_read():
     strings = "<si><r><t>a</t></r><r><t>b_x000D_</t></r><rPh><t>guide</t></rPh></si>"
     rows = '<row><c t="s"><v>0</v></c><c><v>12</v></c></row>'

@@ -68,6 +68,12 @@ def test_tables_are_stored_in_publishing_order(spark, sample, tmp_path, job):
     assert len(files) > 1 and positions == sorted(positions)
 
 
+def test_the_bridge_reads_the_names_once_they_are_rebuilt(spark, awkward, tmp_path):
+    names = classifications.hs6_names_from_pages(spark, awkward, str(tmp_path)).toArrow()
+    bridge = classifications.hs_bridge(spark, awkward, str(tmp_path))
+    assert_same_table(bridge, by_definition("hs_bridge", awkward, hs6_names=names))
+
+
 def test_unknown_columns_of_the_industry_sheet_pass_through(spark, tmp_path):
     entry = {
         "src_order": 1, "grc_code": "G", "industry_name": "x", "istans_codes": "11", "ksic_codes": "A", "rev. 10": "n"

@@ -12,7 +12,16 @@ from quayside.schemas import INPUT_SCHEMAS
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming import loads, monitors
 from tests.files import PREAMBLE, csv_file, headers
-from tests.support import arrow_table, assert_same_table, by_definition, data_files, report, rows_of, stop_on_call
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    by_definition,
+    data_files,
+    report,
+    rows_of,
+    stop_on_call,
+    write_inputs,
+)
 
 # Each stream with the last write of its second micro-batch: who makes it, by what name, at which call.
 LAST_WRITES = {
@@ -38,6 +47,14 @@ def test_a_micro_batch_written_but_not_committed_counts_once(spark, awkward, tmp
     assert_same_table(job(spark, awkward, str(tmp_path), steps=4), by_definition(job.__name__, awkward))
 
 
+def test_replaying_a_table_that_has_grown_delivers_only_its_new_rows(spark, tmp_path):
+    for copies in (2, 5):
+        rows = report("country_category", [("2020.10", "A", "수출", "(a)", "1", "10")] * copies)
+        inputs = write_inputs(tmp_path / "in", raw_country_category=rows)
+        lags = monitors.stream_arrival_lags(spark, inputs, str(tmp_path / "out"), steps=1)
+        assert rows_of(lags.drop("saved_day")) == [(3, copies, 10 * copies)]
+
+
 def test_batches_may_arrive_split_up_and_out_of_order(warehouse, tmp_path):
     def send(batch, *rows):
         cells = [(period, code, "x", "1", "1", amount, "1", "0") for period, code, amount in rows]
