@@ -9,5 +9,9 @@ class MalformedRowsError(ValueError):
     """A strict run met report rows with an unreadable period or figure."""
 
 
+class UnreadableFileError(ValueError):
+    """A strict read met a download that cannot be decoded or lacks a header."""
+
+
 class ScratchSpaceError(RuntimeError):
     """The session runs on a cluster but names no shared folder for intermediate tables."""

@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import UnreadableFileError
 from quayside.schemas import CONCORDANCE_CELLS, REPORT_CELLS
 from quayside.session import ship_with_tasks
 from quayside.sources.filesystem import Location
+from quayside.sources.scratch import materialize
 from quayside.sources.sheets import DECODERS, Decoder, Layout, aligned_rows, column_number, decode_xlsx, refuse_xls
 from quayside.vocabulary import CONCORDANCE_HEADERS, REPORT_HEADERS
 
@@ -143,12 +145,13 @@ def read_reports(
     """Read the report folders under ``root``, skipping preambles and aligning columns by header.
 
     ``decoders`` maps extensions to decoders; add one to read another format, such as ``xls``.
-    A file that cannot be read gives no rows or, if ``strict``, fails the query with its name and the reason.
+    A file that cannot be read gives no rows or, if ``strict``, raises an error with its name and the reason.
     """
     decoded = decode_folders(spark, root, report_layouts(kinds, skip_rows), decoders)
     if strict:
-        failure = F.raise_error(F.concat("folder", F.lit("/"), "file_name", F.lit(": "), "reason"))
-        decoded = decoded.withColumn("row_no", F.when(F.col("reason").isNull(), F.col("row_no")).otherwise(failure))
+        decoded = materialize(decoded)
+        if rejected := rejected_files(decoded).first():
+            raise UnreadableFileError(f"{rejected.folder}/{rejected.file_name}: {rejected.reason}")
     return report_rows(decoded)
 
 

@@ -3,8 +3,8 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
 
+from quayside.errors import UnreadableFileError
 from quayside.jobs import downloads as jobs
 from quayside.quality.changes import concordance_edition_changes
 from quayside.schemas import CATEGORY_NAMES, REPORT_CELLS
@@ -158,10 +158,12 @@ def test_another_format_needs_only_a_decoder(spark, tmp_path):
 
 
 def test_a_strict_read_names_the_file_it_has_no_decoder_for(spark, tmp_path):
-    root = place(tmp_path, {"category/old.xls": b"binary"})
-    assert downloads.read_reports(spark, root).isEmpty()
-    with pytest.raises(SparkRuntimeException, match="category/old.xls: no decoder"):
-        downloads.read_reports(spark, root, strict=True).collect()
+    root = place(tmp_path, {"category/good.csv": csv_file([*PREAMBLE, headers("category"), ROW])})
+    assert downloads.read_reports(spark, root, strict=True).count() == 1
+    place(tmp_path, {"category/old.xls": b"binary"})
+    assert downloads.read_reports(spark, root).count() == 1
+    with pytest.raises(UnreadableFileError, match="category/old.xls: no decoder"):
+        downloads.read_reports(spark, root, strict=True)
 
 
 def test_workbook_cells_of_every_kind_are_read():
