@@ -74,7 +74,7 @@ def test_similar_leaves_are_the_nearest_by_cosine(spark, inputs):
     unit = profiles.div(np.linalg.norm(profiles, axis=1), axis=0)
     cosines = unit @ unit.T
     rows = partners.approx_similar_leaves(spark, inputs).collect()
-    assert len(rows) == len({row[:2] for row in rows}) == 5 * len(profiles)
+    assert len(rows) == len({row[:2] for row in rows}) == min(5, len(profiles) - 1) * len(profiles)
     for row in rows:
         assert row.cosine == pytest.approx(cosines[row.leaf].drop(row.leaf)[row.neighbour])
         assert row.cosine == pytest.approx(cosines[row.leaf].drop(row.leaf).nlargest(5).iloc[row.position - 1])
