@@ -135,7 +135,10 @@ def sketch_links(report: DataFrame) -> DataFrame:
 
 
 def count_links(sketches: DataFrame) -> DataFrame:
-    """Distinct links in each month, its trailing twelve months and all months so far, from sketches alone."""
+    """Distinct links in each month, its trailing twelve months and all months so far, from sketches alone.
+
+    The window needs no partitions: it runs over one sketch of bounded size per calendar month.
+    """
     in_order = Window.orderBy(month_index("month"))
     ranges = {"links_12m": in_order.rangeBetween(-11, 0), "links_to_date": in_order}
     return sketches.select(

@@ -130,4 +130,4 @@ def hs6_totals_incremental(spark: SparkSession, input_dir: str, output_dir: str
         catch_up_totals(warehouse, raw, newest - 1)
         catch_up_totals(warehouse, raw, newest)
     schema = yearly_totals(prepare_hs10(raw)).schema
-    return as_doubles(drop_null_codes(warehouse.read_partitions(YEARLY_TOTALS, schema), "hs6").select(*schema.names))
+    return as_doubles(drop_null_codes(warehouse.read_partitions(YEARLY_TOTALS, schema), "hs6"))

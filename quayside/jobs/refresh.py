@@ -57,6 +57,7 @@ def _layers(warehouse: Warehouse, inputs: dict[str, DataFrame]) -> list[Builders
             "industry_ksic": lambda: classifications.store_industry_ksic(warehouse, industry_source),
             "flows_by_product": lambda: fact_table("product", facts.by_product),
             "flows_by_country": lambda: fact_table("country", facts.by_country),
+            MONTH_STORE: lambda: load_history(warehouse, inputs["raw_hs10"]),
         },
         {
             "hs_bridge": lambda: classifications.store_bridge(warehouse, concordance, stored("hs6_names_from_pages")),
@@ -95,13 +96,13 @@ def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
     version = fingerprint(spark, [input_path(input_dir, name) for name in INPUTS])
     layers = _layers(warehouse, inputs)
-    steps = [
-        [partial(warehouse.once, name, version, build, [name]) for name, build in layer.items()] for layer in layers
-    ]
-    steps[0].append(partial(warehouse.once, MONTH_STORE, version, lambda: load_history(warehouse, inputs["raw_hs10"])))
-    for independent in steps:
-        concurrently(spark, *independent)
 
-    names = [name for layer in layers for name in layer]
+    def build(name: str, builder: Callable[[], object]) -> None:
+        warehouse.once(name, version, builder, [] if name == MONTH_STORE else [name])
+
+    for layer in layers:
+        concurrently(spark, *(partial(build, name, builder) for name, builder in layer.items()))
+
+    names = [name for layer in layers for name in layer if name != MONTH_STORE]
     tables = concurrently(spark, *(partial(warehouse.read, name) for name in names))
     return union_tagged({name: _measured(table) for name, table in zip(names, tables)}, "table_name")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
-from quayside.operators.ordering import over_earlier_rows
+from quayside.operators.ordering import head_per_group, over_earlier_rows
 from quayside.plans.flows import positive_sums, read_partner_flows, with_year
 from quayside.session import ship_with_tasks
 from quayside.sources.scratch import materialize
@@ -25,9 +25,9 @@ _PATTERNS = 8
 
 def _incidence(leaves: pd.DataFrame, width: int) -> np.ndarray:
     """A 0/1 matrix of which of the ``width`` most served markets each leaf is sold to."""
-    rows, ranks = np.repeat(np.arange(len(leaves)), leaves["ranks"].map(len)), np.concatenate(leaves["ranks"].tolist())
+    rows = np.repeat(np.arange(len(leaves)), leaves["ranks"].map(len))
     matrix = np.zeros((len(leaves), width))
-    matrix[rows[ranks < width], ranks[ranks < width]] = 1.0
+    matrix[rows, np.concatenate(leaves["ranks"].tolist())] = 1.0
     return matrix
 
 
@@ -49,25 +49,28 @@ def _learn_patterns(baskets: DataFrame, width: int) -> np.ndarray:
     return leading * np.sqrt(1 - np.arange(leading.shape[1]) / _PATTERNS)
 
 
-def _best_markets(baskets: DataFrame, patterns: np.ndarray, markets: int, top: int) -> DataFrame:
-    """Each leaf's ``top`` unserved markets. Those too small to be modelled follow the others, by size."""
-    width = len(patterns)
+def _modelled_candidates(baskets: DataFrame, patterns: np.ndarray, top: int) -> DataFrame:
+    """Each leaf's ``top`` unserved markets among the modelled ones."""
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sold = _incidence(batch, width)
+            sold = _incidence(batch, len(patterns))
             scores = np.where(sold > 0, -np.inf, (sold @ patterns @ patterns.T).round(9))
             ranks = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-            scores, chosen = np.take_along_axis(scores, ranks, axis=1), []
-            for leaf, served, best, values in zip(batch["leaf"], batch["ranks"], ranks, scores):
-                picks = [(rank, score) for rank, score in zip(best, values) if score > -np.inf]
-                if len(picks) < top:
-                    small = np.setdiff1d(np.arange(width, min(markets, len(served) + top)), served)
-                    picks += [(rank, -float(rank)) for rank in small[: top - len(picks)]]
-                chosen += [(leaf, rank, position, score) for position, (rank, score) in enumerate(picks, 1)]
-            yield pd.DataFrame(chosen, columns=["leaf", "rank", "position", "score"])
+            leaves, best = batch["leaf"].to_numpy().repeat(ranks.shape[1]), np.take_along_axis(scores, ranks, 1).ravel()
+            yield pd.DataFrame({"leaf": leaves, "rank": ranks.ravel(), "score": best})[np.isfinite(best)]
+
+    return baskets.mapInPandas(choose, "leaf string, rank bigint, score double")
+
 
-    return baskets.mapInPandas(choose, "leaf string, rank bigint, position int, score double")
+def _small_candidates(baskets: DataFrame, served: DataFrame, width: int, markets: int, top: int) -> DataFrame:
+    """For the leaves that may run out of modelled markets, the next largest that they do not serve.
+
+    A leaf with ``degree`` markets is sure to find ``top`` others among the ``degree + top`` largest.
+    """
+    last = F.least(F.col("degree") + top, F.lit(markets)) - 1
+    ranks = baskets.where(last >= width).select("leaf", F.explode(F.sequence(F.lit(width), last)).alias("rank"))
+    return ranks.join(served, ["leaf", "rank"], "left_anti").withColumn("score", -F.col("rank").cast("double"))
 
 
 def recommend_markets(by_partner: DataFrame, top: int = 5, modelled_markets: int = 1024) -> DataFrame:
@@ -84,9 +87,15 @@ def recommend_markets(by_partner: DataFrame, top: int = 5, modelled_markets: int
     sizes = training.groupBy("country").agg(F.count("*").alias("leaves"))
     countries = materialize(over_earlier_rows(sizes, [], [F.desc("leaves"), "country"], sums={"rank": F.lit(1)}))
     served = lookup(training, countries, "country")
-    baskets = materialize(served.groupBy("leaf").agg(F.collect_list("rank").alias("ranks")))
     markets = countries.count()
-    best = _best_markets(baskets, _learn_patterns(baskets, min(markets, modelled_markets)), markets, top)
+    width = min(markets, modelled_markets)
+    modelled = F.collect_list(F.when(F.col("rank") < width, F.col("rank")))
+    baskets = materialize(served.groupBy("leaf").agg(modelled.alias("ranks"), F.count("*").alias("degree")))
+
+    candidates = _modelled_candidates(baskets, _learn_patterns(baskets, width), top)
+    if markets > width:
+        candidates = candidates.unionByName(_small_candidates(baskets, served, width, markets, top))
+    best = head_per_group(candidates, ["leaf"], [F.desc("score"), "rank"], top, "position")
 
     # A recommended pair has no training flow, so any link it has is from the latest year.
     checked = lookup(best, countries, "rank").join(links, ["leaf", "country"], "left")

@@ -14,7 +14,7 @@ from quayside.operators.joins import lookup
 from quayside.operators.ordering import first_per_key, with_position
 from quayside.operators.reshape import union_all
 from quayside.plans.flows import read_code_flows
-from quayside.plans.history import latest_batches, prepare_hs10
+from quayside.plans.history import prepare_hs10
 from quayside.schemas import AMOUNTS, CATEGORY_NAMES, FLOW_MEASURES
 from quayside.session import concurrently
 from quayside.sources.scratch import materialize
@@ -25,9 +25,11 @@ from quayside.sources.warehouse import Warehouse
 def catalog_months(raw: DataFrame) -> DataFrame:
     """One row per stored month: its labels, the batch that supplies it, how often it was loaded, its size."""
     rows = prepare_hs10(raw)
-    loads = rows.groupBy("month").agg(F.max("batch_id").alias("batch_id"), F.countDistinct("batch_id").alias("loads"))
+    batches = [F.max("batch_id").alias("batch_id"), F.countDistinct("batch_id").alias("loads")]
+    loads = materialize(rows.groupBy("month").agg(*batches))
     sizes = (
-        latest_batches(rows)
+        lookup(rows, loads, ["month", "batch_id"], "left_semi")
+        .distinct()
         .groupBy("month", code_prefix("hs10", 4).alias("hs4"))
         .agg(F.count("*").alias("row_count"), F.countDistinct("hs10").alias("codes"))
         .groupBy("month")

@@ -19,6 +19,7 @@ ship_with_tasks(__name__)
 SheetRow = tuple[int, dict[int, str]]
 Decoder = Callable[[bytes], Iterable[SheetRow]]
 
+_CHUNK_BYTES = 64 * 1024
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _BROKEN_WORKBOOK = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError)
 
@@ -58,19 +59,44 @@ def decode_csv(content: bytes) -> Iterator[SheetRow]:
         raise ValueError(f"not a readable CSV file: {error}") from error
 
 
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[tuple[ElementTree.Element, str]]:
-    """Stream one kind of element, with its namespace, without keeping the whole XML tree."""
+def _children(book: zipfile.ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of one element of an XML part. Those that are finished leave the tree at once."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag or element.tag.endswith("}" + tag):
-                yield element, element.tag[: -len(tag)]
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for element in document.findall(parent):
+                yield from element[:-1]
+                del element[:-1]
+    parser.close()
+    yield from document.findall(f"{parent}/*")
 
 
-def _string(item: ElementTree.Element, ns: str) -> str:
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
+def _string(item: ElementTree.Element) -> str:
     """The text of a string item, plain or in formatted runs, without its phonetic guide."""
-    text = item.findtext(f"{ns}t", "") + "".join(run.findtext(f"{ns}t", "") for run in item.findall(f"{ns}r"))
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    ns = _namespace(item)
+    text = item.findtext(f"{ns}t") or "".join(run.findtext(f"{ns}t", "") for run in item.findall(f"{ns}r"))
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+
+
+def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
+    ns = _namespace(row)
+    inline_tag, value_tag, place, cells = f"{ns}is", f"{ns}v", -1, {}
+    for cell in row.findall(f"{ns}c"):
+        address, inline, text = cell.get("r"), cell.find(inline_tag), cell.findtext(value_tag)
+        place = column_number(address.rstrip("0123456789")) if address else place + 1
+        if inline is not None:
+            text = _string(inline)
+        elif text and cell.get("t") == "s":
+            text = shared[int(text)]
+        if text:
+            cells[place] = text
+    return cells
 
 
 def _parts(book: zipfile.ZipFile) -> tuple[str, list[str]]:
@@ -88,20 +114,11 @@ def decode_xlsx(content: bytes) -> Iterator[SheetRow]:
     try:
         book = zipfile.ZipFile(io.BytesIO(content))
         sheet, string_parts = _parts(book)
-        shared = [_string(item, ns) for part in string_parts for item, ns in _elements(book, part, "si")]
+        shared = [_string(item) for part in string_parts for item in _children(book, part, "{*}sst")]
         row_no = 0
-        for row, ns in _elements(book, sheet, "row"):
-            row_no, place, cells = int(row.get("r", row_no + 1)), -1, {}
-            for cell in row.findall(f"{ns}c"):
-                address, inline, text = cell.get("r"), cell.find(f"{ns}is"), cell.findtext(f"{ns}v")
-                place = column_number(address.rstrip("0123456789")) if address else place + 1
-                if inline is not None:
-                    text = _string(inline, ns)
-                elif text and cell.get("t") == "s":
-                    text = shared[int(text)]
-                if text:
-                    cells[place] = text
-            yield row_no, cells
+        for row in _children(book, sheet, "{*}worksheet/{*}sheetData"):
+            row_no = int(row.get("r", row_no + 1))
+            yield row_no, _cells(row, shared)
     except _BROKEN_WORKBOOK as error:
         raise ValueError(f"not a readable workbook: {error}") from error
 
@@ -122,7 +139,7 @@ def aligned_rows(rows: Iterable[SheetRow], layout: Layout) -> list[tuple[int, li
     rows = list(rows)
     header = next((cells for row_no, cells in rows if row_no == layout.header_row), {})
     inside = (place for place in sorted(header, reverse=True) if layout.span is None or place in layout.span)
-    found = {header[place]: place for place in inside}
+    found = {header[place]: place for place in inside if place not in layout.fixed.values()}
     missing = [text for text in layout.headers.values() if text not in found]
     if missing:
         raise ValueError(f"row {layout.header_row} lacks the headers {', '.join(missing)}")

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, LongType, StructType
+from pyspark.sql.types import DataType, IntegralType, LongType, StructType, TimestampNTZType, TimestampType
 
 from quayside.errors import SchemaError
 from quayside.schemas import INPUT_SCHEMAS, MONTH_STORE_SCHEMA, require_columns
@@ -79,7 +79,9 @@ def input_path(input_dir: str, name: str) -> str:
 
 
 def _readable_as(found: DataType, declared: DataType) -> bool:
-    return found == declared or (isinstance(found, IntegralType) and declared == LongType())
+    """Whether Parquet's reader can deliver a stored type as the declared one without loss."""
+    alike = {LongType(): IntegralType, TimestampNTZType(): TimestampType}
+    return found == declared or isinstance(found, alike.get(declared, ()))
 
 
 def read_input(spark: SparkSession, input_dir: str, name: str, keep_other_columns: bool = False) -> DataFrame:

@@ -48,9 +48,12 @@ def with_replay_step(table: DataFrame, steps: int) -> DataFrame:
 
 
 def replay(
-    warehouse: Warehouse, input_dir: str, table: str, name: str, start: Callable[
-        [DataFrame], StreamingQuery
-    ], steps: int
+    warehouse: Warehouse,
+    input_dir: str,
+    table: str,
+    name: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    steps: int,
 ) -> None:
     """Deliver a report table to the folder ``feeds/<name>`` step by step, letting a stream catch up each time.
 

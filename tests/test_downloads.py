@@ -174,6 +174,12 @@ def test_workbook_cells_of_every_kind_are_read():
     assert list(sheets.decode_xlsx(workbook)) == [(1, {0: "ab\r", 1: "12"}), (4, {27: "x"})]
 
 
+def test_a_workbook_larger_than_a_read_chunk_is_read_whole():
+    grid = [[f"행 {number}", None, "x" * (number % 90 + 1)] for number in range(5000)]
+    expected = [(number, {0: row[0], 2: row[2]}) for number, row in enumerate(grid, 1)]
+    assert list(sheets.decode_xlsx(xlsx_file(grid))) == list(sheets.decode_xlsx(xlsx_file(grid, True))) == expected
+
+
 def test_a_workbook_damaged_anywhere_is_refused_or_read_whole():
     workbook = xlsx_file([ROW] * 3)
     whole = list(sheets.decode_xlsx(workbook))

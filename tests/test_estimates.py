@@ -17,9 +17,8 @@ def _within(estimate, truth):
 
 def test_active_links_are_within_five_percent(spark, inputs):
     active = defaultdict(set)
-    for row in by_definition("clean_rows", inputs).select(
-        ["source", "month", "country", "direction", "leaf", "kusd"]
-    ).to_pylist():
+    needed = ["source", "month", "country", "direction", "leaf", "kusd"]
+    for row in by_definition("clean_rows", inputs).select(needed).to_pylist():
         is_export = (row["source"], row["direction"]) == ("raw_country_category", "수출")
         if is_export and None not in row.values() and row["kusd"] > 0:
             active[row["month"].year * 12 + row["month"].month].add((row["country"], row["leaf"]))

@@ -67,9 +67,7 @@ def test_the_forecast_never_sees_its_test_year(spark, sample):
 def test_forecasts_add_up_over_partners_and_categories(spark, inputs):
     rows = forecasting.coherent_category_forecast(spark, inputs).toPandas()
     assert rows.month.nunique() == 12 and not rows.duplicated(["month", "direction", "country", *CATEGORIES]).any()
-    assert (
-        (0 <= rows.lower_kusd) & (rows.lower_kusd <= rows.forecast_kusd) & (rows.forecast_kusd <= rows.upper_kusd)
-    ).all()
+    assert rows.eval("0 <= lower_kusd <= forecast_kusd <= upper_kusd").all()
 
     def assert_adds_up(parts, wholes, keys):
         left, right = (
@@ -108,9 +106,8 @@ def test_steady_trade_is_forecast_to_go_on(spark):
 
 def test_every_code_gets_a_known_category(spark, inputs):
     rows = classifier.hs10_category_classifier(spark, inputs).toPandas().set_index("hs10", verify_integrity=True)
-    listed = pd.read_parquet(
-        f"{inputs}/concordance.parquet"
-    ).sort_values("src_order").dropna(subset="hs10").drop_duplicates("hs10")
+    listed = pd.read_parquet(f"{inputs}/concordance.parquet").sort_values("src_order")
+    listed = listed.dropna(subset="hs10").drop_duplicates("hs10")
     assert set(rows.index) == set(listed.hs10) | set(by_definition("code_flows", inputs)["hs10"].to_pylist())
     assert rows.known_cat2.dropna().to_dict() == listed.set_index("hs10").cat2_name.dropna().to_dict()
     assert rows.predicted_cat2.isin(rows.known_cat2.dropna()).all() and rows.confidence.between(0, 1).all()
@@ -151,9 +148,8 @@ def test_every_exporting_month_gets_a_weight(spark, inputs):
 def test_weights_are_twice_as_good_as_one_price_for_all(spark, sample):
     rows = imputation.missing_weight_imputation(spark, sample).toPandas().dropna()
     prices = rows.export_kusd / rows.reported_ton
-    assert np.log(rows.estimated_ton / rows.reported_ton).abs().median() <= np.log(
-        prices / prices.median()
-    ).abs().median() / 2
+    one_price_error = np.log(prices / prices.median()).abs().median()
+    assert np.log(rows.estimated_ton / rows.reported_ton).abs().median() <= one_price_error / 2
 
 
 def test_a_weight_comes_from_the_other_months_or_else_from_related_codes(spark):

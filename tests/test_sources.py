@@ -1,6 +1,6 @@
 """Stored tables, published copies and scratch space."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -34,6 +34,15 @@ def test_codes_stored_as_numbers_are_refused(spark, tmp_path):
         tables.read_input(spark, str(tmp_path), "industry_hs")
 
 
+def test_narrow_integers_and_zoned_times_are_accepted(spark, tmp_path):
+    saved = datetime(2021, 1, 1, 0, 30)
+    page = {
+        "page_id": pa.array([7], pa.int32()), "hs4": ["0101"], "saved_at": [saved.replace(tzinfo=UTC)], "html": [""]
+    }
+    pq.write_table(pa.table(page), tmp_path / "hs6_pages.parquet")
+    assert rows_of(tables.read_input(spark, str(tmp_path), "hs6_pages")) == [(7, "0101", saved, "")]
+
+
 def test_other_columns_are_read_only_on_request(spark, tmp_path):
     pq.write_table(pa.table({"note": ["n"], "isc5": ["11"], "hsc": ["01"]}), tmp_path / "industry_hs.parquet")
     assert rows_of(tables.read_input(spark, str(tmp_path), "industry_hs")) == [("01", "11")]
