@@ -5,4 +5,5 @@ WITH leaves AS (
     WHERE export_kusd > 0
     GROUP BY country, leaf
 )
-SELECT country, leaf, kusd::DOUBLE AS estimated_kusd, whole::DOUBLE AS country_kusd FROM leaves WHERE 100 * kusd >= whole
+SELECT country, leaf, kusd::DOUBLE AS estimated_kusd, whole::DOUBLE AS country_kusd FROM leaves
+WHERE 100 * kusd >= whole

@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT DISTINCT cat5_name AS leaf, left(hs10, 6) AS hs6 FROM concordance WHERE hs10 IS NOT NULL AND cat5_name IS NOT NULL
+    SELECT DISTINCT cat5_name AS leaf, left(hs10, 6) AS hs6 FROM concordance WHERE hs10 IS NOT NULL
+        AND cat5_name IS NOT NULL
 ), reached (hs6, other) AS (
     SELECT hs6, hs6 FROM links
     UNION

@@ -4,7 +4,8 @@ WITH series AS (
 ), splits AS (
     SELECT leaf, cut.month,
         count(*) FILTER (s.month < cut.month) AS months_before, count(*) FILTER (s.month >= cut.month) AS months_after,
-        exp(avg(s.y) FILTER (s.month < cut.month)) AS before_kusd, exp(avg(s.y) FILTER (s.month >= cut.month)) AS after_kusd,
+        exp(avg(s.y) FILTER (s.month < cut.month)) AS before_kusd,
+            exp(avg(s.y) FILTER (s.month >= cut.month)) AS after_kusd,
         var_pop(s.y) FILTER (s.month < cut.month) * months_before
             + var_pop(s.y) FILTER (s.month >= cut.month) * months_after AS squared_error
     FROM series AS cut JOIN series AS s USING (leaf)

@@ -1,6 +1,7 @@
 -- uses: unit_values
 WITH centred AS (
-    SELECT hs10, ln(per_ton) - avg(ln(per_ton)) OVER (PARTITION BY hs10) AS x, ln(ton) - avg(ln(ton)) OVER (PARTITION BY hs10) AS y
+    SELECT hs10, ln(per_ton) - avg(ln(per_ton)) OVER (PARTITION BY hs10) AS x,
+        ln(ton) - avg(ln(ton)) OVER (PARTITION BY hs10) AS y
     FROM unit_values
     WHERE direction = 'import'
 )

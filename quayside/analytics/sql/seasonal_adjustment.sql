@@ -7,7 +7,8 @@ WITH series AS (
     ) LEFT JOIN leaf_flows USING (leaf, month)
 ), trended AS (
     SELECT *, CASE WHEN count(*) OVER around = 13
-        THEN (2 * sum(kusd) OVER around - first_value(kusd) OVER around - last_value(kusd) OVER around) / 24 END AS trend_kusd
+        THEN (2 * sum(kusd) OVER around - first_value(kusd) OVER around - last_value(kusd) OVER around) / 24
+            END AS trend_kusd
     FROM series
     WINDOW around AS (PARTITION BY leaf ORDER BY month ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING)
 ), factors AS (

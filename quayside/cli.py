@@ -22,6 +22,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="quayside", description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
@@ -33,11 +34,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, then save or show its result."""
     options = vars(build_parser().parse_args(argv))
     job, location = options.pop("job"), options.pop("save_as")
     try:
         result = job(build_session(), **options)
-    except (SchemaError, MalformedRowsError, ScratchSpaceError) as error:
+    except (SchemaError, MalformedRowsError, ScratchSpaceError, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"{job.__name__}: {error}") from error
     if location:
         result.write.parquet(location)

@@ -17,6 +17,7 @@ def _files() -> dict[str, Path]:
 
 
 def is_defined(name: str) -> bool:
+    """Whether the named result has a SQL definition."""
     return name in _files()
 
 

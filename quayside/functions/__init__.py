@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def null_only_with(source: ColumnOrName, derived: Column, any_value: object) -> Column:
+    """``derived``, marked as being null exactly where ``source`` is. ``any_value`` only gives its type.
+
+    Joins and groupings make Spark push a not-null test on their keys down to the scan. Marked this way,
+    the test is made on the source, instead of computing the key a second time for every row.
+    """
+    return F.when(as_column(source).isNotNull(), F.coalesce(derived, F.lit(any_value)))

@@ -16,7 +16,7 @@ ship_with_tasks(__name__)
 # The rest of a tag after its name. A quoted attribute value may contain ">".
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _ANY_TAG = rf"</?[A-Za-z]{_TAG_REST}"
-_NOT_SHOWN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
+_NOT_SHOWN = r"<(?is:!--.*?-->|(script|style)\b.*?</\1\s*>)"
 _HEADER_OR_FOOTER = r"(?is)<(thead|tfoot)\b.*?(?:</\1\s*>|(?=<tbody\b)|\z)"
 _CELL = rf"(?is)<td\b{_TAG_REST}(.*?)(?=</?(?:td|th|tr|tbody)\b|\z)"
 

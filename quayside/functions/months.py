@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.functions import ColumnOrName, as_column
+from quayside.functions import ColumnOrName, as_column, null_only_with
 
 # Four-digit years allow 120,000 months. That bounds any table or group with one row per month.
 _PERIOD = r"[0-9]{4}\.(?:0[1-9]|1[0-2])"
@@ -27,7 +27,7 @@ def is_bad_period(period: ColumnOrName) -> Column:
 
 def cast_month(period: ColumnOrName) -> Column:
     """The month of a period that has already passed ``is_bad_period``."""
-    return F.replace(period, F.lit("."), F.lit("-")).try_cast("date")
+    return null_only_with(period, F.replace(period, F.lit("."), F.lit("-")).try_cast("date"), date.max)
 
 
 def parse_month(period: ColumnOrName) -> Column:

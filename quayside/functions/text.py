@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quayside.functions import ColumnOrName, as_column
+from quayside.functions import ColumnOrName, as_column, null_only_with
 from quayside.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,7 +32,7 @@ def is_leaf_label(label: ColumnOrName) -> Column:
 
 def unwrap_label(label: ColumnOrName) -> Column:
     """The leaf that a label names: ``( Rice (raw) )`` gives ``Rice (raw)``."""
-    return F.btrim(F.substring(label, 2, F.length(label) - 2), F.lit(WHITE_SPACE))
+    return null_only_with(label, F.btrim(F.substring(label, 2, F.length(label) - 2), F.lit(WHITE_SPACE)), "")
 
 
 def name_with_code(name: ColumnOrName, code: ColumnOrName) -> Column:

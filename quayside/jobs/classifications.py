@@ -23,10 +23,12 @@ def current_names(warehouse: Warehouse, supplied: DataFrame) -> DataFrame:
 
 
 def store_category_short(warehouse: Warehouse, concordance: DataFrame) -> DataFrame:
+    """Replace the stored ``category_short`` and return it."""
     return warehouse.replace("category_short", plans.category_short(concordance))
 
 
 def store_category_long(warehouse: Warehouse, concordance: DataFrame) -> DataFrame:
+    """Replace the stored ``category_long`` and return it."""
     return warehouse.replace("category_long", plans.category_long(concordance))
 
 
@@ -36,16 +38,19 @@ def bridge_rows(warehouse: Warehouse, concordance: DataFrame, hs6_names: DataFra
 
 
 def store_bridge(warehouse: Warehouse, concordance: DataFrame, hs6_names: DataFrame) -> DataFrame:
+    """Replace the stored ``hs_bridge``, sorted and with each row's ``position``, and return it."""
     bridge = bridge_rows(warehouse, concordance, hs6_names)
     return warehouse.replace("hs_bridge", _in_publishing_order(bridge, plans.BRIDGE_ORDER))
 
 
 def store_industry_ksic(warehouse: Warehouse, industry_source: DataFrame) -> DataFrame:
+    """Replace the stored ``industry_ksic``, sorted and with each row's ``position``, and return it."""
     pairs = materialize(plans.industry_ksic(industry_source))
     return warehouse.replace("industry_ksic", _in_publishing_order(pairs, plans.INDUSTRY_ORDER))
 
 
 def store_industries(warehouse: Warehouse, industry_source: DataFrame) -> DataFrame:
+    """Replace the stored table of named ``industries`` and return it."""
     return warehouse.replace("industries", plans.industries(industry_source))
 
 
@@ -57,6 +62,7 @@ def store_industry_map(warehouse: Warehouse, industry_hs: DataFrame) -> DataFram
 
 
 def store_page_names(warehouse: Warehouse, concordance: DataFrame, pages: DataFrame) -> DataFrame:
+    """Parse the pages once, replace the stored names, and report the headings that gave none."""
     headings = materialize(plans.headings_in_use(concordance))
     records = materialize(plans.page_records(headings, pages))
     unnamed = plans.headings_without_names(headings, pages, records)

@@ -32,6 +32,7 @@ class MonthStore:
         self._note = warehouse.note(f"{MONTH_STORE}.batch")
 
     def read(self) -> DataFrame:
+        """The whole history as one table."""
         return read_months(self.spark, self.path)
 
     def last_batch(self) -> int | None:
@@ -71,6 +72,7 @@ def load_history(warehouse: Warehouse, raw: DataFrame, commits: int = 1) -> Mont
 
 
 def store_enriched_history(warehouse: Warehouse, bridge: DataFrame) -> DataFrame:
+    """Replace ``flows_by_hs10`` by the whole month store joined to the bridge, and return it."""
     return warehouse.replace("flows_by_hs10", facts.by_hs10(MonthStore(warehouse).read(), bridge))
 
 

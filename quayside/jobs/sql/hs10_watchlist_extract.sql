@@ -8,5 +8,6 @@ WITH usable AS (
 )
 SELECT * FROM hs10_month_store_load
 WHERE EXISTS (
-    SELECT 1 FROM usable WHERE starts_with(hs10, hs_code) AND strftime(month, '%Y.%m') BETWEEN start_period AND last_period
+    SELECT 1 FROM usable WHERE starts_with(hs10, hs_code)
+        AND strftime(month, '%Y.%m') BETWEEN start_period AND last_period
 )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import first_per_key
+from quayside.sources.scratch import materialize
 
 # What the two sides of a match have in common. A substitution has its position, from 1, in this place.
 _EQUAL, _NAME_IS_LONGER, _NAME_IS_SHORTER = 0, -1, -2
@@ -37,9 +38,9 @@ def closest_names(keys: DataFrame, names: DataFrame) -> DataFrame:
     per probe however many names are alike.
     """
     summary = [F.sum("candidates").alias("candidates"), F.min("name").alias("name")]
-    index = _probes(names, _NAME_IS_LONGER, _NAME_IS_SHORTER).withColumn("candidates", F.lit(1))
-    hits = lookup(
-        _probes(keys, _NAME_IS_SHORTER, _NAME_IS_LONGER), index.groupBy("edit", "rest").agg(*summary), ["edit", "rest"]
-    )
+    offers = _probes(names, _NAME_IS_LONGER, _NAME_IS_SHORTER).withColumn("candidates", F.lit(1))
+    # The index is many times the size of the names. Storing it keeps the join from underestimating it.
+    index = materialize(offers.groupBy("edit", "rest").agg(*summary))
+    hits = lookup(_probes(keys, _NAME_IS_SHORTER, _NAME_IS_LONGER), index, ["edit", "rest"])
     by_distance = hits.groupBy("key", (F.col("edit") != _EQUAL).cast("int").alias("distance")).agg(*summary)
     return first_per_key(by_distance, ["key"], ["distance"])

@@ -8,12 +8,9 @@ The readers here return additive entries; each analysis sums them to its own gra
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import or_zero
 from quayside.operators.aggregates import sum_by
-from quayside.operators.filters import drop_null_codes
-from quayside.plans.history import stored_rows
+from quayside.plans.history import code_entries, stored_rows
 from quayside.plans.reports import leaf_entries
-from quayside.schemas import FLOW_MEASURES
 from quayside.sources.tables import read_input
 
 
@@ -29,12 +26,11 @@ def read_partner_flows(spark: SparkSession, input_dir: str, *directions: str) ->
 
 def read_code_flows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Entries by ``month``, ``hs10`` and ``hs6`` from the latest batch of each month."""
-    history = stored_rows(read_input(spark, input_dir, "raw_hs10"))
-    measures = (or_zero(name).alias(name) for name in FLOW_MEASURES)
-    return drop_null_codes(history, "hs10").select("month", "hs10", "hs6", *measures)
+    return code_entries(stored_rows(read_input(spark, input_dir, "raw_hs10")))
 
 
 def with_year(flows: DataFrame) -> DataFrame:
+    """Add the calendar ``year`` of each month."""
     return flows.withColumn("year", F.year("month"))
 
 

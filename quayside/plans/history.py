@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.codes import code_level, code_prefix
 from quayside.functions.months import parse_month
+from quayside.functions.numbers import or_zero
 from quayside.operators.aggregates import dedupe
 from quayside.operators.columns import rename_columns
-from quayside.operators.filters import OPEN_END
+from quayside.operators.filters import OPEN_END, drop_null_codes
 from quayside.operators.joins import SEARCH_LEVELS
 from quayside.plans.reports import FIGURE_NAMES, valid_rows
-from quayside.schemas import MONTH_STORE_SCHEMA
+from quayside.schemas import FLOW_MEASURES, MONTH_STORE_SCHEMA
 
 
 def prepare_hs10(raw: DataFrame) -> DataFrame:
@@ -31,6 +32,12 @@ def stored_rows(raw: DataFrame) -> DataFrame:
     return latest_batches(prepare_hs10(raw))
 
 
+def code_entries(history: DataFrame) -> DataFrame:
+    """The stored rows that have a code, as additive entries of the four flow measures."""
+    measures = (or_zero(name).alias(name) for name in FLOW_MEASURES)
+    return drop_null_codes(history, "hs10").select("month", "hs10", "hs6", *measures)
+
+
 def checked_requests(watchlist: DataFrame) -> DataFrame:
     """Search requests with ``start_month``, ``end_month`` and, for an unusable one, its ``problem``."""
     open_ended = F.col("end_period").isNull() | (F.col("end_period") == OPEN_END)

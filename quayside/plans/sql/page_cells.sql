@@ -10,7 +10,8 @@ WITH bodies AS (
             lambda cell: regexp_extract_all(regexp_replace(cell, '<[^>]*>', '', 'g'), '&#?\w+;|[^&]+|&')) AS cells
     FROM bodies
 ), decoded AS (
-    SELECT * REPLACE (list_transform(cells, lambda tokens: coalesce(array_to_string(list_transform(tokens, lambda token: CASE
+    SELECT * REPLACE (list_transform(cells,
+        lambda tokens: coalesce(array_to_string(list_transform(tokens, lambda token: CASE
         WHEN regexp_full_match(token, '&#x[0-9A-Fa-f]+;') THEN chr(TRY_CAST('0' || token[3:-2] AS INT))
         WHEN regexp_full_match(token, '&#[0-9]+;') THEN chr(TRY_CAST(token[3:-2] AS INT))
         ELSE CASE token WHEN '&amp;' THEN '&' WHEN '&lt;' THEN '<' WHEN '&gt;' THEN '>' WHEN '&quot;' THEN '"'
@@ -18,5 +19,6 @@ WITH bodies AS (
         END), ''), '')) AS cells)
     FROM tokenised
 )
-SELECT * REPLACE (list_transform(cells, lambda cell: trim(regexp_replace(cell, '[\t-\r\x{85}\pZ]+', ' ', 'g'))) AS cells)
+SELECT * REPLACE (list_transform(cells, lambda cell: trim(regexp_replace(cell, '[\t-\r\x{85}\pZ]+', ' ',
+    'g'))) AS cells)
 FROM decoded

@@ -7,7 +7,8 @@ WITH stacked AS (
     UNION ALL BY NAME SELECT 'raw_hs10' AS source, * FROM raw_hs10
 ), bared AS (
     SELECT *, list_transform(
-        [weight, amount, export_weight, import_weight, export_amount, import_amount, balance, export_count, import_count],
+        [weight, amount, export_weight, import_weight, export_amount, import_amount, balance, export_count,
+            import_count],
         lambda cell: nullif(trim(replace(cell, ',', ''), ' '), '')) AS texts
     FROM stacked
 ), parsed AS (

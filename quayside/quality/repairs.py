@@ -74,7 +74,7 @@ def watchlist_download_plan(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def find_duplicate_files(report: DataFrame) -> DataFrame:
-    """The files that hold the same rows as an earlier one, in any order, each with that original.
+    """Each file with ``duplicate_of``: the first earlier file that holds the same rows in any order, if any.
 
     A file is summarised by its row count and the sums of two 64-bit row hashes, so rows are never shuffled.
     """
@@ -84,13 +84,12 @@ def find_duplicate_files(report: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), F.array(*digests).alias("digest"), F.min("src_order").alias("src_order")
     )
     matched = with_group_totals(files, ["row_count", "digest"], original_file_id=F.min_by("file_id", "src_order"))
-    return matched.where(F.col("file_id") != F.col("original_file_id")).select(
-        "file_id", "original_file_id", "row_count"
-    )
+    repeats = F.nullif("original_file_id", "file_id").alias("duplicate_of")
+    return matched.select("file_id", "row_count", repeats)
 
 
 def duplicate_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the downloads that merely repeat an earlier one and can be dropped from the archive."""
+    """Mark the downloads that merely repeat an earlier one and can be dropped from the archive."""
     reports = read_inputs(spark, input_dir, *REPORT_TABLES)
     return union_tagged({name: find_duplicate_files(rows) for name, rows in zip(REPORT_TABLES, reports)}, "source")
 

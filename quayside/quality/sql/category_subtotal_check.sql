@@ -1,6 +1,7 @@
 -- uses: report_rows
 WITH headings AS (
-    SELECT src_order, file_id, period, label, kusd, lead(src_order) OVER (PARTITION BY file_id ORDER BY src_order) AS until
+    SELECT src_order, file_id, period, label, kusd,
+        lead(src_order) OVER (PARTITION BY file_id ORDER BY src_order) AS until
     FROM report_rows
     WHERE source = 'raw_category' AND kind = 'subtotal' AND label IS NOT NULL
 ), beneath AS (

@@ -4,7 +4,8 @@ WITH in_use AS (
 SELECT 'leaf_paths' AS kind, cat5_name AS subject, count(DISTINCT [cat1_name, cat2_name, cat3_name, cat4_name]) AS n
 FROM concordance WHERE cat5_name IS NOT NULL GROUP BY cat5_name HAVING n > 1
 UNION ALL
-SELECT 'code_leaves', hs10, count(DISTINCT cat5_name) AS n FROM concordance WHERE hs10 IS NOT NULL GROUP BY hs10 HAVING n > 1
+SELECT 'code_leaves', hs10, count(DISTINCT cat5_name) AS n FROM concordance WHERE hs10 IS NOT NULL
+GROUP BY hs10 HAVING n > 1
 UNION ALL
 SELECT DISTINCT 'code_length', hs10, length(hs10) FROM concordance WHERE length(hs10) <> 10
 UNION ALL

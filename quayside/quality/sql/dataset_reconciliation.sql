@@ -10,11 +10,13 @@ WITH totals AS (
     WHERE month IS NOT NULL
     GROUP BY ALL
 ), grid AS (
-    SELECT DISTINCT unnest(['raw_category', 'raw_country_category', 'raw_product', 'raw_country', 'raw_hs10']) AS source, month
+    SELECT DISTINCT unnest(['raw_category', 'raw_country_category', 'raw_product', 'raw_country',
+        'raw_hs10']) AS source, month
     FROM totals
 )
 SELECT grid.source, grid.month, own.exports::DOUBLE AS export_kusd, own.imports::DOUBLE AS import_kusd,
-    (own.exports - yardstick.exports)::DOUBLE AS export_gap_kusd, (own.imports - yardstick.imports)::DOUBLE AS import_gap_kusd
+    (own.exports - yardstick.exports)::DOUBLE AS export_gap_kusd,
+        (own.imports - yardstick.imports)::DOUBLE AS import_gap_kusd
 FROM grid
 LEFT JOIN totals AS own ON own.source = grid.source AND own.month = grid.month
 LEFT JOIN totals AS yardstick ON yardstick.source = 'raw_country' AND yardstick.month = grid.month

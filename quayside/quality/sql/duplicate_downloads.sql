@@ -4,6 +4,6 @@ WITH files AS (
     FROM report_rows
     GROUP BY source, file_id
 )
-SELECT source, file_id, first_value(file_id) OVER (PARTITION BY source, content ORDER BY src_order) AS original_file_id, row_count
+SELECT source, file_id, row_count,
+    nullif(first_value(file_id) OVER (PARTITION BY source, content ORDER BY src_order), file_id) AS duplicate_of
 FROM files
-QUALIFY file_id <> original_file_id

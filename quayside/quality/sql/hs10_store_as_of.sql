@@ -1,6 +1,7 @@
 -- uses: loadable_rows
 WITH shown AS (
-    SELECT * FROM (SELECT DISTINCT batch_id AS as_of_batch_id FROM raw_hs10) JOIN loadable_rows ON batch_id <= as_of_batch_id
+    SELECT * FROM (SELECT DISTINCT batch_id AS as_of_batch_id FROM raw_hs10)
+    JOIN loadable_rows ON batch_id <= as_of_batch_id
     QUALIFY batch_id = max(batch_id) OVER (PARTITION BY as_of_batch_id, month)
 )
 SELECT as_of_batch_id, year(month)::INT AS year, left(hs10, 2) AS hs2,

@@ -11,7 +11,8 @@ WITH names AS (
     SELECT leaf, name, (a <> b)::INT AS distance
     FROM unknown_leaves JOIN names ON abs(length(a) - length(b)) <= 1
     WHERE list_bool_or(list_transform(generate_series(0, length(a)), lambda kept: left(a, kept) = left(b, kept) AND (
-        substr(a, kept + 2) IN (substr(b, kept + 1), substr(b, kept + 2)) OR substr(a, kept + 1) = substr(b, kept + 2))))
+        substr(a, kept + 2) IN (substr(b, kept + 1), substr(b, kept + 2))
+            OR substr(a, kept + 1) = substr(b, kept + 2))))
     QUALIFY distance = min(distance) OVER (PARTITION BY leaf)
 )
 SELECT leaf, min(name) AS suggestion, min(distance) AS distance, count(name) AS candidates

@@ -4,7 +4,8 @@ WITH present AS (
     FROM report_rows
     WHERE source = 'raw_category' AND kind = 'valid' AND month IS NOT NULL AND direction IN ('수출', '수입')
 ), expected AS (
-    SELECT leaf, direction, unnest(generate_series(min(month), (SELECT max(month) FROM present), INTERVAL 1 MONTH))::DATE AS month
+    SELECT leaf, direction, unnest(generate_series(min(month), (SELECT max(month) FROM present),
+        INTERVAL 1 MONTH))::DATE AS month
     FROM present
     GROUP BY leaf, direction
 ), missing AS (

@@ -16,5 +16,6 @@ WITH usable AS (
         AND NOT EXISTS (SELECT 1 FROM code_flows AS f WHERE f.month = wanted.month AND starts_with(hs10, hs_code))
 )
 SELECT hs_code, min(month) AS first_month, max(month) AS last_month, count(*)::INT AS months
-FROM (SELECT *, year(month) * 12 + month(month) - row_number() OVER (PARTITION BY hs_code ORDER BY month) AS run FROM lacking)
+FROM (SELECT *, year(month) * 12 + month(month) - row_number() OVER (PARTITION BY hs_code ORDER BY month) AS run
+    FROM lacking)
 GROUP BY hs_code, run

@@ -60,11 +60,15 @@ def identified(files: DataFrame) -> DataFrame:
 
 
 def extension_glob(decoders: Mapping[str, Decoder]) -> str:
+    """The pattern of the file names that these decoders can read."""
     return "*.{" + ",".join(decoders) + "}"
 
 
 def _scan(spark: SparkSession, folders: Sequence[str], glob: str) -> DataFrame:
     present = [folder for folder in folders if Location(spark, folder).exists()]
+    if not present:
+        # A mistyped path must not pass for "no downloads", or the tables built from them would be emptied.
+        raise FileNotFoundError(f"none of these download folders exists: {', '.join(folders)}")
     return spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob).load(present)
 
 

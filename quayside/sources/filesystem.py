@@ -39,6 +39,7 @@ class Location:
         return self._fs.makeQualified(self._path).toString()
 
     def make_folder(self) -> "Location":
+        """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
         return self
 
@@ -61,6 +62,7 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Make this a small text file with that content."""
         stream = self._fs.create(self._path, True)
         try:
             stream.write(text.encode())
@@ -68,5 +70,6 @@ class Location:
             stream.close()
 
     def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. The target must not exist yet."""
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")

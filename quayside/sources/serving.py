@@ -36,6 +36,7 @@ class Target:
 
     @property
     def labels(self) -> dict[str, str]:
+        """The header of each column that is not published under its own name."""
         return DISPLAY_LABELS if self.korean_headers else {}
 
 

@@ -37,6 +37,7 @@ class Layout(NamedTuple):
 
     @property
     def columns(self) -> list[str]:
+        """The names of the kept columns, in the order in which their cells are returned."""
         return [*self.fixed, *self.headers]
 
 
@@ -136,7 +137,7 @@ def aligned_rows(rows: Iterable[SheetRow], layout: Layout) -> list[tuple[int, li
 
     Of equal headers the leftmost counts. Raises ValueError if one is missing.
     """
-    rows = list(rows)
+    rows = iter(rows)
     header = next((cells for row_no, cells in rows if row_no == layout.header_row), {})
     inside = (place for place in sorted(header, reverse=True) if layout.span is None or place in layout.span)
     found = {header[place]: place for place in inside if place not in layout.fixed.values()}
@@ -144,5 +145,5 @@ def aligned_rows(rows: Iterable[SheetRow], layout: Layout) -> list[tuple[int, li
     if missing:
         raise ValueError(f"row {layout.header_row} lacks the headers {', '.join(missing)}")
     places = [*layout.fixed.values(), *(found[text] for text in layout.headers.values())]
-    body = ((row_no, [cells.get(place) for place in places]) for row_no, cells in rows if row_no > layout.header_row)
+    body = ((row_no, [cells.get(place) for place in places]) for row_no, cells in rows)
     return [(row_no, cells) for row_no, cells in body if any(cells)]

@@ -29,12 +29,15 @@ class Warehouse:
         self.root = scratch_folder(spark) if root is None else Location(spark, root)
 
     def path(self, name: str) -> str:
+        """Where the table of this name lies."""
         return str(self.root / name)
 
     def read(self, name: str, required: Iterable[str] = ()) -> DataFrame:
+        """A stored table, checked for the ``required`` columns."""
         return read_table(self.spark, self.path(name), required=required)
 
     def read_partitions(self, name: str, schema: StructType | str) -> DataFrame:
+        """A table that is built up bit by bit, and is empty until its first part has been written."""
         return read_partitions(self.spark, self.path(name), schema)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:

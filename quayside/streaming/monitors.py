@@ -18,7 +18,7 @@ from quayside.plans.reports import FIGURE_NAMES, cells_of, readable_rows, typed,
 from quayside.schemas import AMOUNTS
 from quayside.sources.tables import read_input, write_months
 from quayside.sources.warehouse import Warehouse, partitions_of
-from quayside.streaming.running import CATCH_UP, REPLAY_STEPS, Trigger, replay, start_stream
+from quayside.streaming.running import CATCH_UP, REPLAY_STEPS, Trigger, replay, start_stream, state_partitions
 from quayside.vocabulary import EXPORT, IMPORT
 
 COUNTRY_TOTALS = "live_country_totals"
@@ -36,6 +36,9 @@ _ALERTS_SCHEMA = (
 _FIGURE_KEY = ["month", "direction", "leaf"]
 _ARRIVAL = ["saved_at", "src_order"]
 
+# Every state store writes a file per micro-batch, and the few sums per day do not need many of them.
+_LAG_STATE_STORES = 8
+
 
 def _country_totals(rows: DataFrame, top_categories: DataFrame) -> DataFrame:
     entries = lookup(spread_direction(typed(rows)), top_categories, "leaf", "left").fillna({"cat1": UNMAPPED})
@@ -92,7 +95,8 @@ def start_arrival_lags(rows: DataFrame, warehouse: Warehouse, trigger: Trigger =
 
     arrivals = valid_rows(rows, "period").withColumns(keys).groupBy(*keys)
     totals = as_doubles(arrivals.agg(F.count("*").alias("row_count"), total("amount").alias("kusd")))
-    return start_stream(totals, warehouse, ARRIVAL_LAGS, serve, trigger, "update")
+    with state_partitions(rows.sparkSession, _LAG_STATE_STORES):
+        return start_stream(totals, warehouse, ARRIVAL_LAGS, serve, trigger, "update")
 
 
 def stream_arrival_lags(

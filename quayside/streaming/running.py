@@ -1,9 +1,10 @@
 """Starting a stream, and feeding one from a stored table to backfill it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +19,18 @@ CATCH_UP: Trigger = {"availableNow": True}
 REPLAY_STEPS = 3
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams started in this block so many state stores. A stream copies its settings as it starts."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(count, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -163,7 +163,8 @@ def test_only_a_file_with_the_very_same_rows_is_a_duplicate(spark):
         for n, (file_id, cells) in enumerate(files.items())
         for row in report("category", cells, n * 10, file_id=file_id)
     ]
-    assert rows_of(repairs.find_duplicate_files(input_frame(spark, "raw_category", raw))) == [(3, 7, 2)]
+    marked = repairs.find_duplicate_files(input_frame(spark, "raw_category", raw))
+    assert rows_of(marked) == [(3, 2, 7), (4, 2, None), (5, 3, None), (7, 2, None)]
 
 
 def test_a_lost_zero_is_found_on_either_side(spark):

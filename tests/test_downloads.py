@@ -144,6 +144,12 @@ def test_a_download_folder_is_read_in_place_and_bad_files_are_set_aside(spark, e
     assert "empty" in reasons["empty.csv"] and "workbook" in reasons["cut.xlsx"] and "금액" in reasons["narrow.csv"]
 
 
+def test_a_mistyped_download_folder_replaces_nothing(spark, empty, tmp_path):
+    with pytest.raises(FileNotFoundError, match="download folders"):
+        jobs.all_flows_from_files(spark, empty, str(tmp_path / "out"), str(tmp_path / "absent"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_another_format_needs_only_a_decoder(spark, tmp_path):
     def tab_separated(content):
         return [

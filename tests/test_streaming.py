@@ -55,6 +55,13 @@ def test_replaying_a_table_that_has_grown_delivers_only_its_new_rows(spark, tmp_
         assert rows_of(lags.drop("saved_day")) == [(3, copies, 10 * copies)]
 
 
+def test_the_lag_monitor_keeps_few_state_stores_and_restores_the_session(spark, awkward, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    monitors.stream_arrival_lags(spark, awkward, str(tmp_path), steps=1)
+    assert len(list(tmp_path.glob("checkpoints/arrival_lags/state/0/[0-9]*"))) == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_batches_may_arrive_split_up_and_out_of_order(warehouse, tmp_path):
     def send(batch, *rows):
         cells = [(period, code, "x", "1", "1", amount, "1", "0") for period, code, amount in rows]
