@@ -1,5 +1,6 @@
 """Column expressions, on hand-worked values. The corrupted cells and pages are made up for the tests."""
 
+import itertools
 import sys
 from datetime import date
 from decimal import Decimal
@@ -33,6 +34,16 @@ def test_only_unreadable_figures_are_bad(spark):
     check(spark, numbers.parse_number, dict.fromkeys(bad))
 
 
+def test_every_short_text_is_read_as_the_rule_for_figures_says(spark):
+    def by_rule(cell):
+        bare = cell.replace(",", "").strip(" ")
+        whole, point, fraction = bare.removeprefix("-").partition(".")
+        return Decimal(bare) if whole.isdigit() and (not point or fraction.isdigit() and len(fraction) <= 3) else None
+
+    cells = ["".join(letters) for length in range(7) for letters in itertools.product("7,. -", repeat=length)]
+    check(spark, numbers.parse_number, {cell: by_rule(cell) for cell in cells})
+
+
 def test_counts_may_not_have_a_fraction(spark):
     check(spark, lambda v: numbers.parse_number(v, whole=True), {"1,200": 1200, "3.0": None})
 

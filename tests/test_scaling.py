@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide whether they hold up on large, skewed data."""
 
 import re
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.jobs.history import MonthStore
+from quayside.analytics.products import hs10_pareto
+from quayside.jobs.classifications import hs_bridge
+from quayside.jobs.history import MonthStore, flows_by_hs10
 from quayside.operators import joins, ordering
 from quayside.operators.filters import filter_months
 from quayside.plans import facts
@@ -13,7 +16,7 @@ from quayside.plans.classifications import category_short
 from quayside.plans.flows import read_partner_flows
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_input, read_inputs
-from tests.support import physical_plan
+from tests.support import assert_same_table, by_definition, physical_plan
 
 # Settings under which a few thousand rows count as too large to broadcast and as skewed.
 AS_IF_HUGE = {
@@ -77,3 +80,26 @@ def test_a_month_range_prunes_the_store(spark, sample, warehouse):
     store.load(read_input(spark, sample, "raw_hs10"))
     selected = filter_months(store.read(), "2019.01", "2019.03")
     assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ >= 2019-01-01", physical_plan(selected))
+
+
+@pytest.fixture
+def executors_keep_dying(spark):
+    """Forget all shuffle output twice a second, as happens when the executor that holds it is lost."""
+    environment, finished = spark._jsc.sc().env(), threading.Event()
+
+    def lose_outputs():
+        while not finished.wait(0.5):
+            environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
+
+    thread = threading.Thread(target=lose_outputs)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
+@pytest.mark.usefixtures("many_partitions", "executors_keep_dying")
+@pytest.mark.parametrize("job", [hs_bridge, flows_by_hs10, hs10_pareto])
+def test_results_survive_lost_executors(spark, awkward, configure, job):
+    configure(AS_IF_HUGE)
+    assert_same_table(job(spark, awkward), by_definition(job.__name__, awkward))
