@@ -1,4 +1,5 @@
 -- uses: partner_flows
+-- The products here have 128 bits. The job itself also handles totals too large for that.
 WITH RECURSIVE cells AS (
     SELECT country, leaf, (sum(import_kusd) * 1000)::HUGEINT AS x FROM partner_flows GROUP BY ALL HAVING x > 0
 ), links AS (

@@ -15,7 +15,9 @@ _STAGED = "staged"
 
 def partitions_of(df: DataFrame, column: str) -> Column:
     """A filter that prunes a table to the months or years for which ``df`` has rows."""
-    return F.col(column).isin([row[0] for row in df.select(column).distinct().collect()])
+    # The values travel as text, since a date with a mistyped year such as 0202 does not survive Python.
+    values = [row[0] for row in df.select(column).distinct().select(F.col(column).cast("string")).collect()]
+    return F.col(column).cast("string").isin(values)
 
 
 class Warehouse:

@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quayside.errors import SchemaError, ScratchSpaceError
 from quayside.sources import scratch, serving, tables
 from quayside.sources import warehouse as warehouse_module
 from quayside.sources.filesystem import Location
-from tests.support import Stopped, assert_same_table, data_files, rows_of, stop_on_call
+from quayside.sources.warehouse import partitions_of
+from tests.support import Stopped, assert_same_table, data_files, physical_plan, rows_of, stop_on_call
 
 JANUARY, FEBRUARY, MARCH = (date(2020, number, 1) for number in (1, 2, 3))
 
@@ -138,3 +140,16 @@ def test_a_merge_stopped_while_swapping_partitions_loses_nothing(spark, warehous
     assert rows_of(warehouse.read("table").select("month", "code")) == [
         (JANUARY, "old"), (FEBRUARY, "new"), (FEBRUARY, "old")
     ]
+
+
+def test_a_merge_reads_only_its_own_months_however_odd_they_are(spark, warehouse):
+    def rows(*months):
+        as_text = spark.createDataFrame([("a", month) for month in months], "code string, month string")
+        return as_text.withColumn("month", F.to_date("month"))
+
+    odd = ("0000-01-01", "0202-01-01", "9999-12-01")
+    for months in ((*odd, "2020-01-01"), odd):
+        warehouse.merge("table", rows(*months), lambda stored, new: stored.unionByName(new).distinct(), "month")
+    touched = warehouse.read_partitions("table", rows().schema).where(partitions_of(rows(*odd), "month"))
+    assert (warehouse.read("table").count(), touched.count()) == (4, 3)
+    assert "PartitionFilters: [cast(month" in physical_plan(touched)
