@@ -18,12 +18,17 @@ def _is_job(member: object, module_name: str) -> bool:
     return list(inspect.signature(member).parameters)[:2] == ["spark", "input_dir"]
 
 
+def jobs_of(module_name: str) -> dict[str, Job]:
+    """The jobs that one module defines, by name."""
+    members = vars(importlib.import_module(module_name))
+    return {name: member for name, member in members.items() if _is_job(member, module_name)}
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job by its name, grouped by package and module."""
     jobs: dict[str, Job] = {}
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"quayside.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name))
-            jobs |= {job: member for job, member in members.items() if _is_job(member, found.name)}
+            jobs |= jobs_of(found.name)
     return jobs

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup, with_group_totals
-from quayside.sources.scratch import materialize
+from quayside.operators.joins import shuffled_lookup, with_group_totals
+from quayside.sources.scratch import materialize, release
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node it can see."""
     smallest = _both_ways(edges).groupBy(F.col("node").alias("low")).agg(F.min("other").alias("smallest"))
-    return lookup(edges, smallest, "low").select("high", F.least("low", "smallest").alias("low")).distinct()
+    return shuffled_lookup(edges, smallest, "low").select("high", F.least("low", "smallest").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -41,6 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     stars = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(stars):
-        stars = materialize(_small_star(materialize(_large_star(stars))))
+        previous, halfway = stars, materialize(_large_star(stars))
+        stars = materialize(_small_star(halfway))
+        release(previous, halfway)
     centres = stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return stars.toDF("node", "component").unionByName(centres)

@@ -8,25 +8,66 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from quayside.functions.codes import code_level, code_prefix
+from quayside.functions.numbers import or_zero, total
 from quayside.functions.text import unwrap_label
-from quayside.operators.columns import drop_columns, strip_name_suffix
+from quayside.operators.columns import drop_columns, quoted, strip_name_suffix
 from quayside.operators.filters import filter_code_level
+from quayside.session import shuffle_partitions
 
 SEARCH_LEVELS = (4, 6)
 INDUSTRY_LEVELS = (2, 3, 4)
 
+# What a row and each of its fields take in memory, besides the content of texts and nested values.
+_SLOT_BYTES = 16
+# A nested value takes at most about this many bytes for each byte of its printed form.
+_NESTED_FACTOR = 4
+
 
 def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The planner's estimate of a table's size. For a stored table it comes from the size of its files."""
-    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def _looks_small(table: DataFrame) -> bool:
+    """Whether the planner, which goes by the size of compressed files, would broadcast the table."""
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= _broadcast_limit(table)
+
+
+def decoded_bytes(table: DataFrame) -> int:
+    """The size of a table's rows in memory, measured by computing them."""
+    size = F.lit(_SLOT_BYTES * (1 + len(table.columns))).cast("bigint")
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += or_zero(F.octet_length(quoted(field.name)))
+        elif not isinstance(field.dataType, AtomicType):
+            size += or_zero(F.octet_length(quoted(field.name).cast("string"))).cast("bigint") * _NESTED_FACTOR
+    return table.agg(total(size)).collect()[0][0]
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's measured size is under ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Only a table whose files are that small is measured, so the answer is cheap.
+    """
+    return _looks_small(table) and decoded_bytes(table) <= _broadcast_limit(table)
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def shuffled_lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join by shuffling both sides, in the shape in which adaptive execution can split hot keys.
+
+    That needs a shuffle of its own right under each side, which a table just grouped by the same key has
+    not; rebalancing gives it one.
+    """
+    side = table.hint("rebalance")
+    return facts.join(side.hint("merge") if _looks_small(table) else side, _names(on), how)
 
 
 def lookup(
@@ -34,16 +75,30 @@ def lookup(
 ) -> DataFrame:
     """Equi-join facts, whose keys may be very unevenly used, to a table of any size.
 
-    The table is broadcast only if its size is under ``spark.sql.autoBroadcastJoinThreshold``: the size
-    that the caller measured, ``table_bytes``, or else the planner's estimate.
+    The table is broadcast if its size in memory allows, and shuffled otherwise. A caller who has measured
+    that size already passes it as ``table_bytes``.
+    """
+    if fits_broadcast(table) if table_bytes is None else table_bytes <= _broadcast_limit(table):
+        return facts.join(F.broadcast(table), _names(on), how)
+    return shuffled_lookup(facts, table, on, how)
+
+
+def salted_lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup`` that splits hot keys itself, whatever the session's settings. It reads the facts twice.
 
-    Beyond that, both sides are shuffled and adaptive execution splits the partitions of hot keys. It can
-    only do so when each side has a shuffle of its own right under the join, which a table just grouped by
-    the same key has not; rebalancing the table gives it one.
+    With n shuffle partitions, only the n most used keys can exceed a partition's share. Each of them gets
+    salts in proportion to its rows, at most 2n in all, and the table's rows are repeated for every salt.
     """
-    size = estimated_bytes(table) if table_bytes is None else table_bytes
-    side = F.broadcast(table) if size <= _broadcast_limit(table) else table.hint("rebalance")
-    return facts.join(side, on if isinstance(on, str) else list(on), how)
+    keys, partitions = _names(on), shuffle_partitions(facts.sparkSession)
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), keys, how)
+    busiest = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), *keys).limit(partitions)
+    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
+    salts = F.broadcast(busiest.select(*keys, F.ceil(share * partitions).alias("_salts")))
+    count = F.coalesce("_salts", F.lit(1))
+    salted = facts.join(salts, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, facts.columns)), count))
+    repeated = table.join(salts, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_null_safe(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,7 +110,7 @@ def lookup_null_safe(facts: DataFrame, table: DataFrame, on: Sequence[str], how:
 def with_group_totals(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, without the one task per group that a window would need."""
     totals = df.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return lookup(df, totals, keys)
+    return shuffled_lookup(df, totals, keys)
 
 
 def attach_category(facts: DataFrame, category_short: DataFrame) -> DataFrame:

@@ -3,14 +3,13 @@
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from quayside.session import ship_with_tasks
-from quayside.sources.filesystem import Location
+from quayside.sources.filesystem import Location, arrow_uri
 
 ship_with_tasks(__name__)
 
@@ -34,7 +33,7 @@ def restore_files(archive: DataFrame, root: Location, folders: list[str]) -> Non
     """
     for folder in folders:
         (root / folder).make_folder()
-    uri = re.sub(r"\As3[an]:", "s3:", quote(root.qualified(), safe=":/@"))
+    uri = arrow_uri(root.qualified())
     ascii_only = not root.spells_unicode()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

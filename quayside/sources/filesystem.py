@@ -1,9 +1,19 @@
 """Small file operations through Hadoop's client, so they work wherever Spark can read and write."""
 
+import re
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from quayside.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def arrow_uri(qualified: str) -> str:
+    """A path as Hadoop prints it, spelt for Arrow's file systems, through which executors reach files."""
+    return re.sub(r"\As3[an]:", "s3:", quote(qualified, safe=":/@"))
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
@@ -51,6 +61,11 @@ class Location:
         self._fs.deleteOnExit(self._path)
         return self
 
+    def remove_temporary_folder(self) -> None:
+        """Remove this folder now, if ``make_temporary_folder`` created it. Any other is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     def read_text(self) -> str:
         """The content of a small text file; empty if there is none."""
         if not self.exists():

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import ScratchSpaceError
 from quayside.sources.filesystem import Location
 
+_FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without."""
@@ -29,6 +32,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts lineage, computes a shared result once, and tells the planner the table's true size.
     """
-    path = str(scratch_folder(df.sparkSession) / "table")
+    folder = scratch_folder(df.sparkSession)
+    path = str(folder / "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the scratch space of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _FOLDERS.pop(table).remove_temporary_folder()
