@@ -1,4 +1,4 @@
-"""Who the goods are traded with: rankings, dependence, specialisation and likeness of markets."""
+"""Who buys and supplies the goods: rankings, dependence, specialisation and likeness of markets."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

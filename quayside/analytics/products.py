@@ -35,7 +35,7 @@ def hs10_pareto(spark: SparkSession, input_dir: str) -> DataFrame:
     return rank_codes(read_code_flows(spark, input_dir))
 
 
-def two_way_trade(by_code: DataFrame) -> DataFrame:
+def two_way_flows(by_code: DataFrame) -> DataFrame:
     """The Grubel-Lloyd index per year and heading, with the overlap measured code by code."""
     exports, imports = (F.greatest(amount, F.lit(0)) for amount in AMOUNTS)
     headings = (
@@ -53,7 +53,7 @@ def two_way_trade(by_code: DataFrame) -> DataFrame:
 
 def two_way_flow_index(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how far the same goods are both exported and imported."""
-    return two_way_trade(read_code_flows(spark, input_dir))
+    return two_way_flows(read_code_flows(spark, input_dir))
 
 
 def unit_values(by_code: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def unit_values(by_code: DataFrame) -> DataFrame:
 
 
 def price_indices(by_code: DataFrame) -> DataFrame:
-    """Laspeyres, Paasche and Fisher indices per chapter, over the codes traded both now and a year earlier."""
+    """Laspeyres, Paasche and Fisher indices per chapter, over the codes shipped both now and a year earlier."""
     a_year_ago = months_earlier(F.struct("kusd", "ton", "per_ton"), 12, "hs10", "direction")
     matched = unit_values(by_code).withColumn("base", a_year_ago).where(F.col("base").isNotNull())
     indices = matched.groupBy("month", code_prefix("hs10", 2).alias("hs2"), "direction").agg(

@@ -134,6 +134,6 @@ def allocate_to_classes(by_code: DataFrame, industry_source: DataFrame, industry
 
 
 def flows_by_ksic(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Allocate yearly trade to standard industry classes so that the classes add up to the year's total."""
+    """Allocate yearly flows to standard industry classes so that the classes add up to the year's total."""
     tables = read_inputs(spark, input_dir, "industry_source", "industry_hs")
     return allocate_to_classes(read_code_flows(spark, input_dir), *tables)

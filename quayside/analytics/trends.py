@@ -49,7 +49,7 @@ def accumulate(by_partner: DataFrame) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give year-to-date and trailing twelve-month trade for every partner and leaf."""
+    """Give year-to-date and trailing twelve-month totals for every partner and leaf."""
     return accumulate(read_partner_flows(spark, input_dir))
 
 

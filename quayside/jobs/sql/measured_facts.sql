@@ -4,7 +4,7 @@ WITH facts AS (
     SELECT source, cat1_name AS cat1, cat2_name AS cat2, cat3_name AS cat3, cat4_name AS cat4, cat5_name AS cat5,
         description, month, country, export_ton, import_ton, export_kusd AS exports, import_kusd AS imports
     FROM label_flows JOIN category_short ON cat5_name = leaf
-    WHERE traded OR source = 'raw_country_category'
+    WHERE directed OR source = 'raw_country_category'
     UNION ALL BY NAME
     SELECT source, month, product_name AS cat1, country, export_ton, import_ton, export_kusd AS exports,
         import_kusd AS imports, export_cases AS export_count, import_cases AS import_count

@@ -62,8 +62,8 @@ def _votes(features: DataFrame) -> DataFrame:
 def classify_codes(concordance: DataFrame, history: DataFrame) -> DataFrame:
     """A predicted category and a confidence for every code of the concordance and of the stored history."""
     listed = drop_null_codes(concordance, "hs10")
-    traded = drop_null_codes(history, "hs10").select("hs10", "product_name")
-    names = materialize(listed.select("hs10", F.col("hs10_name").alias("name")).union(traded).distinct())
+    reported = drop_null_codes(history, "hs10").select("hs10", "product_name")
+    names = materialize(listed.select("hs10", F.col("hs10_name").alias("name")).union(reported).distinct())
     labels = first_per_key(listed, ["hs10"], ["src_order"]).select("hs10", F.col("cat2_name").alias("known_cat2"))
     codes = materialize(names.select("hs10").distinct().join(labels, "hs10", "left"))
 
@@ -79,6 +79,6 @@ def classify_codes(concordance: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def hs10_category_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Propose a category for the traded codes that the concordance lacks, and cross-check those it has."""
+    """Propose a category for the reported codes that the concordance lacks, and cross-check those it has."""
     history = stored_rows(read_input(spark, input_dir, "raw_hs10"))
     return classify_codes(read_input(spark, input_dir, "concordance"), history)

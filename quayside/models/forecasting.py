@@ -29,7 +29,7 @@ _SERIES = ["leaf", "direction"]
 _DEFAULT_HALF_LIFE = 4.0
 _SEASON_SHRINKAGE_YEARS = 1
 _MAX_MONTHLY_GROWTH = 0.1
-# Who buys a leaf, and whether it is traded at all, is judged over this half-life in months.
+# Who buys a leaf, and whether it moves at all, is judged over this half-life in months.
 _PRESENCE_HALF_LIFE = 6.0
 # A normal error stays within this many standard deviations four times out of five.
 _Z_80 = 1.2816
@@ -116,7 +116,7 @@ def _by_step(value: Column, origin: int, names: Sequence[str]) -> list[Column]:
 def _partner_forecasts(
     cells: DataFrame, leaves: DataFrame, origin: int, half_life: float, names: Sequence[str]
 ) -> DataFrame:
-    """Leaf forecasts from ``origin``, scaled by how often the leaf trades and split by recent partner shares."""
+    """Leaf forecasts from ``origin``, scaled by how often the leaf moves and split by recent partner shares."""
     t, decay = F.col("t"), 0.5 ** (1 / _PRESENCE_HALF_LIFE)
     weight = F.pow(decay, origin - t)
     every_month = (1 - F.pow(decay, origin + 1 - F.min(t))) / (1 - decay)
@@ -134,7 +134,7 @@ def _partner_forecasts(
 
 
 def forecast_hierarchy(by_partner: DataFrame, concordance: DataFrame) -> DataFrame:
-    """Next year's monthly trade for every category node, per partner and over all (null ``country``).
+    """Next year's monthly flows for every category node, per partner and over all (null ``country``).
 
     Leaves are forecast, split among partners and summed upwards, so ``forecast_kusd`` adds up along both
     hierarchies. ``lower_kusd`` and ``upper_kusd`` bound an 80 percent range. It comes from the errors that

@@ -26,7 +26,7 @@ from quayside.operators.reshape import cells_to_rows, explode_codes
 from quayside.schemas import CATEGORIES, CATEGORY_NAMES, CONCORDANCE_CELLS, HS6_NAME_COLUMNS, VIEWS
 from quayside.vocabulary import LOOKUP_TABLE_ID
 
-# Where trade goes that has no class, in results that have to keep their totals.
+# Where flows go that have no class, in results that have to keep their totals.
 UNMAPPED = "unmapped"
 
 BRIDGE_ORDER = ["hs2", *CATEGORIES, "hs4", "hs6", "hs10"]

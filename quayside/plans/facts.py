@@ -38,7 +38,7 @@ def by_country(raw: DataFrame) -> DataFrame:
 
 
 def all_flows(category: DataFrame, product: DataFrame, country: DataFrame) -> DataFrame:
-    """The three fact tables stacked and tagged. They describe the same trade, so never sum across tags."""
+    """The three fact tables stacked and tagged. They describe the same flows, so never sum across tags."""
     tables = {CATEGORY_DATASET: category, PRODUCT_DATASET: product, COUNTRY_DATASET: country}
     return project_view(union_tagged(tables), "combined")
 

@@ -1,4 +1,4 @@
-"""The trade flows that audits, analyses and models start from, read from the input tables.
+"""The flows that audits, analyses and models start from, read from the input tables.
 
 A flow has ``export_ton``, ``import_ton``, ``export_kusd`` and ``import_kusd`` as exact decimals in which
 a missing figure counts as 0. No classification is joined, so unknown leaves and codes are included.

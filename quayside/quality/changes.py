@@ -133,7 +133,7 @@ def hs10_store_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def diff_editions(current: DataFrame, upcoming: DataFrame, by_code: DataFrame) -> DataFrame:
-    """The codes that a new edition adds, retires, moves or renames, with the trade that each carries."""
+    """The codes that a new edition adds, retires, moves or renames, with the amount that each carries."""
 
     def entries(concordance: DataFrame, side: str) -> DataFrame:
         entry = F.struct(F.struct(*CATEGORY_NAMES).alias("path"), F.col("hs10_name").alias("product")).alias(side)

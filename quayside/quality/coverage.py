@@ -50,7 +50,7 @@ def find_unmapped(by_leaf: DataFrame, by_partner: DataFrame, by_code: DataFrame,
 
 
 def unmapped_flows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report the trade that the fact jobs drop because its leaf or code is not classified."""
+    """Report the flows that the fact jobs drop because their leaf or code is not classified."""
     flows = (read(spark, input_dir) for read in (read_leaf_flows, read_partner_flows, read_code_flows))
     return find_unmapped(*flows, read_input(spark, input_dir, "concordance"))
 
@@ -123,6 +123,6 @@ def suggest_leaves(reports: list[DataFrame], concordance: DataFrame) -> DataFram
 
 
 def leaf_match_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Suggest the intended category for each misspelt leaf, so that its trade can be recovered."""
+    """Suggest the intended category for each misspelt leaf, so that its flows can be recovered."""
     reports = [read_input(spark, input_dir, name) for name in ("raw_category", "raw_country_category")]
     return suggest_leaves(reports, read_input(spark, input_dir, "concordance"))

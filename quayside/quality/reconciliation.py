@@ -1,4 +1,4 @@
-"""Comparing the five reports, which describe the same trade in different ways."""
+"""Comparing the five reports, which describe the same flows in different ways."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -95,10 +95,10 @@ def duplicate_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def restore_zeros(by_code: DataFrame, concordance: DataFrame) -> DataFrame:
-    """The traded codes that miss the concordance only because one side lost a leading zero."""
+    """The reported codes that miss the concordance only because one side lost a leading zero."""
     listed = distinct_values(concordance, "hs10")
-    traded = filter_code_level(by_code, "hs10", 9, 10).groupBy("hs10")
-    unmatched = traded.agg(F.countDistinct("month").alias("months"), _volume()).join(listed, "hs10", "left_anti")
+    reported = filter_code_level(by_code, "hs10", 9, 10).groupBy("hs10")
+    unmatched = reported.agg(F.countDistinct("month").alias("months"), _volume()).join(listed, "hs10", "left_anti")
     lost_in_report = F.length("hs10") == 9
     counterpart = F.when(lost_in_report, F.concat(F.lit("0"), "hs10")).when(
         F.col("hs10").startswith("0"), F.substring("hs10", 2, 9)
@@ -109,12 +109,12 @@ def restore_zeros(by_code: DataFrame, concordance: DataFrame) -> DataFrame:
 
 
 def lost_zero_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the unclassified trade that restoring a code's leading zero would recover."""
+    """Find the unclassified flows that restoring a code's leading zero would recover."""
     return restore_zeros(read_code_flows(spark, input_dir), read_input(spark, input_dir, "concordance"))
 
 
 def unify_countries(by_partner: DataFrame) -> DataFrame:
-    """The country names that differ from a more traded one only in white space, case or Unicode form."""
+    """The country names that differ from a more used one only in white space, case or Unicode form."""
     names = materialize(by_partner.groupBy("country").agg(_volume()).withColumn("key", spelling_key("country")))
     usual = F.min(F.struct(-F.col("volume_kusd"), "country")).country
     variants = with_group_totals(names, ["key"], usual_name=usual).where(F.col("country") != F.col("usual_name"))
@@ -122,5 +122,5 @@ def unify_countries(by_partner: DataFrame) -> DataFrame:
 
 
 def country_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the stray spellings that split one partner into several, with the trade booked under each."""
+    """Find the stray spellings that split one partner into several, with the amount booked under each."""
     return unify_countries(read_partner_flows(spark, input_dir))

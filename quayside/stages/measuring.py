@@ -19,12 +19,12 @@ def scaled_amounts(spark: SparkSession, input_dir: str) -> DataFrame:
     return as_doubles(measures.scale_amounts(_products(spark, input_dir)))
 
 
-def trade_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
+def product_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exports plus imports of each product row."""
     return as_doubles(measures.add_volume(_products(spark, input_dir)))
 
 
-def trade_balances(spark: SparkSession, input_dir: str) -> DataFrame:
+def product_balances(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exports minus imports of each product row."""
     return as_doubles(measures.add_balance(_products(spark, input_dir)))
 

@@ -171,12 +171,12 @@ def test_a_lost_zero_is_found_on_either_side(spark):
     listed = input_frame(
         spark, "concordance", concordance((code, "x", "ABCDE") for code in ("0101210000", "201100000"))
     )
-    traded = code_flows(spark, *((0, code, 1, 1) for code in ("101210000", "0101210000", "0201100000", "999999999")))
-    assert [row[:3] for row in rows_of(repairs.restore_zeros(traded, listed))] == [
+    reported = code_flows(spark, *((0, code, 1, 1) for code in ("101210000", "0101210000", "0201100000", "999999999")))
+    assert [row[:3] for row in rows_of(repairs.restore_zeros(reported, listed))] == [
         ("0201100000", "201100000", "concordance"), ("101210000", "0101210000", "report")
     ]
 
 
-def test_a_stray_spelling_points_to_the_most_traded_one(spark):
+def test_a_stray_spelling_points_to_the_most_used_one(spark):
     flows = partner_flows(spark, (0, "Peru", "x", 9), (0, "PERU ", "x", 1), (0, "Perú", "x", 1))
     assert rows_of(repairs.unify_countries(flows)) == [("PERU ", "Peru", 2)]

@@ -95,7 +95,7 @@ def test_partner_forecasts_cover_a_held_out_year_and_beat_repeating_the_last(spa
     assert (rows.forecast_kusd - rows.kusd).abs().sum() < (rows.naive - rows.kusd).abs().sum()
 
 
-def test_steady_trade_is_forecast_to_go_on(spark):
+def test_a_steady_flow_is_forecast_to_go_on(spark):
     rows = [(month(t), country, "E", kusd, 0) for t in range(48) for country, kusd in (("A", 30), ("B", 10))]
     paths = input_frame(spark, "concordance", concordance([("1", "x", "ABCDE")]))
     result = forecasting.forecast_hierarchy(flows_frame(spark, ["country", "leaf"], AMOUNTS, rows), paths).collect()
