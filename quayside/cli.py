@@ -2,19 +2,28 @@
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Mapping, Sequence
 
 from quayside.catalog import Job, all_jobs
-from quayside.errors import MalformedRowsError, SchemaError, ScratchSpaceError
+from quayside.errors import RefusedLoadError, SchemaError, ScratchSpaceError
 from quayside.session import build_session
 
 
+class _AddDecoder(argparse.Action):
+    def __call__(self, parser, namespace, value, option_string=None) -> None:
+        ending, _, function = value.partition("=")
+        namespace.decoders = {**(namespace.decoders or {}), ending: pkgutil.resolve_name(function)}
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--input-dir", required=True, help="folder that holds the input tables")
     command.add_argument("--save-as", metavar="PATH", help="write the result to a new folder instead of showing it")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         option, default = "--" + parameter.name.replace("_", "-"), parameter.default
-        if isinstance(default, bool):
+        if parameter.name == "decoders":
+            command.add_argument(option, action=_AddDecoder, metavar="ENDING=MODULE:FUNCTION", help="may be repeated")
+        elif isinstance(default, bool):
             command.add_argument(option, action="store_true")
         else:
             kind = str if default is None else type(default)
@@ -39,7 +48,7 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = Non
     job, location = options.pop("job"), options.pop("save_as")
     try:
         result = job(build_session(), **options)
-    except (SchemaError, MalformedRowsError, ScratchSpaceError, FileExistsError, FileNotFoundError) as error:
+    except (SchemaError, RefusedLoadError, ScratchSpaceError, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"{job.__name__}: {error}") from error
     if location:
         result.write.parquet(location)

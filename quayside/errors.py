@@ -5,12 +5,20 @@ class SchemaError(ValueError):
     """A table lacks a required column or holds it in a type that would lose information."""
 
 
-class MalformedRowsError(ValueError):
+class RefusedLoadError(ValueError):
+    """A job declined to load its input, and left its tables as they were."""
+
+
+class MalformedRowsError(RefusedLoadError):
     """A strict run met report rows with an unreadable period or figure."""
 
 
-class UnreadableFileError(ValueError):
-    """A strict read met a download that cannot be decoded or lacks a header."""
+class UnreadableFileError(RefusedLoadError):
+    """A download folder has no readable file, or a strict run met one that is not."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iteration did not reach the required quality within its number of passes."""
 
 
 class ScratchSpaceError(RuntimeError):

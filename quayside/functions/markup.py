@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from quayside.functions import ColumnOrName
+from quayside.functions import ColumnOrName, as_column
 from quayside.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -42,16 +42,26 @@ def _own_markup(rest: Column) -> Column:
 
 @F.pandas_udf(ArrayType(StringType()))
 def _decode_entities(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda cells: [html.unescape(cell) for cell in cells])
+    return pages.map(lambda cells: [html.unescape(cell) for cell in cells], na_action="ignore")
+
+
+def cell_markup(page: ColumnOrName, table_id: str) -> Column:
+    """The content of each body cell of one table without its tags, in reading order."""
+    table = _own_markup(_after_opening_tag(F.regexp_replace(page, _NOT_SHOWN, ""), table_id))
+    body = F.regexp_replace(F.coalesce(table, F.lit("")), _HEADER_OR_FOOTER, "</tr>")
+    return F.transform(F.regexp_extract_all(body, F.lit(_CELL)), lambda cell: F.regexp_replace(cell, _ANY_TAG, ""))
+
+
+def cell_texts(cells: ColumnOrName) -> Column:
+    """``cell_markup`` with entities decoded and white space squeezed. Only lists with an entity go to Python."""
+    escaped = F.when(F.exists(cells, lambda cell: cell.contains("&")), as_column(cells))
+    decoded = F.coalesce(_decode_entities(escaped), cells)
+    return F.transform(decoded, lambda cell: F.trim(F.regexp_replace(cell, r"(?U)\s+", " ")))
 
 
 def table_cells(page: ColumnOrName, table_id: str) -> Column:
     """The text of each body cell of one table, in reading order; empty if there is no such table.
 
     Tags are removed, entities decoded and white space squeezed. An empty cell keeps its place.
-    Spark finds the cells; only their text goes to Python, which knows the HTML entities.
     """
-    table = _own_markup(_after_opening_tag(F.regexp_replace(page, _NOT_SHOWN, ""), table_id))
-    body = F.regexp_replace(F.coalesce(table, F.lit("")), _HEADER_OR_FOOTER, "</tr>")
-    cells = F.transform(F.regexp_extract_all(body, F.lit(_CELL)), lambda cell: F.regexp_replace(cell, _ANY_TAG, ""))
-    return F.transform(_decode_entities(cells), lambda cell: F.trim(F.regexp_replace(cell, r"(?U)\s+", " ")))
+    return cell_texts(cell_markup(page, table_id))

@@ -1,25 +1,47 @@
 """Jobs that rebuild the category, HS and industry tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.operators.columns import strip_name_suffix
 from quayside.operators.ordering import sort_rows, with_position
+from quayside.operators.reshape import union_tagged
 from quayside.plans import classifications as plans
-from quayside.schemas import VIEWS
+from quayside.schemas import HS6_NAME_COLUMNS, VIEWS
 from quayside.session import concurrently
 from quayside.sources.scratch import materialize
+from quayside.sources.serving import Target, publish, read_copy
 from quayside.sources.tables import read_input, read_inputs
 from quayside.sources.warehouse import Warehouse
+from quayside.vocabulary import CLASSIFICATION_SHEETS
 
 PAGE_NAMES = "hs6_names_from_pages"
 
+# The one table of 6-digit names that bridges are built on. Rebuilding and merging names both write it.
+CURRENT_NAMES = "hs6_names_current"
+
 
 def _in_publishing_order(df: DataFrame, keys: list[str]) -> DataFrame:
     return sort_rows(with_position(df, keys), ["position"])
 
 
+def without_status(names: DataFrame) -> DataFrame:
+    """Name records in the columns of the name table, before a merge has given them a ``status``."""
+    return names.select(*HS6_NAME_COLUMNS, F.lit(None).cast("string").alias("status"))
+
+
 def current_names(warehouse: Warehouse, supplied: DataFrame) -> DataFrame:
-    """The 6-digit names last rebuilt from pages in this warehouse, or the supplied ones until then."""
-    return warehouse.read(PAGE_NAMES) if warehouse.is_complete(PAGE_NAMES) else supplied
+    """The warehouse's name table, or the supplied names until it has one."""
+    warehouse.finish_merge(CURRENT_NAMES)
+    return warehouse.read(CURRENT_NAMES) if warehouse.is_complete(CURRENT_NAMES) else supplied
+
+
+def seed_names(warehouse: Warehouse, supplied: DataFrame) -> DataFrame:
+    """The warehouse's name table, which starts as the supplied names."""
+    names = current_names(warehouse, supplied)
+    return warehouse.replace(CURRENT_NAMES, without_status(supplied)) if names is supplied else names
 
 
 def store_category_short(warehouse: Warehouse, concordance: DataFrame) -> DataFrame:
@@ -32,14 +54,14 @@ def store_category_long(warehouse: Warehouse, concordance: DataFrame) -> DataFra
     return warehouse.replace("category_long", plans.category_long(concordance))
 
 
-def bridge_rows(warehouse: Warehouse, concordance: DataFrame, hs6_names: DataFrame) -> DataFrame:
-    """The bridge under the ``current_names``, unsorted, computed once and ready to be joined."""
-    return materialize(plans.hs_bridge(concordance, current_names(warehouse, hs6_names)))
+def bridge_rows(concordance: DataFrame, hs6_names: DataFrame) -> DataFrame:
+    """The bridge, unsorted, computed once and ready to be joined."""
+    return materialize(plans.hs_bridge(concordance, hs6_names))
 
 
 def store_bridge(warehouse: Warehouse, concordance: DataFrame, hs6_names: DataFrame) -> DataFrame:
     """Replace the stored ``hs_bridge``, sorted and with each row's ``position``, and return it."""
-    bridge = bridge_rows(warehouse, concordance, hs6_names)
+    bridge = bridge_rows(concordance, hs6_names)
     return warehouse.replace("hs_bridge", _in_publishing_order(bridge, plans.BRIDGE_ORDER))
 
 
@@ -66,9 +88,11 @@ def store_page_names(warehouse: Warehouse, concordance: DataFrame, pages: DataFr
     headings = materialize(plans.headings_in_use(concordance))
     records = materialize(plans.page_records(headings, pages))
     unnamed = plans.headings_without_names(headings, pages, records)
-    names, _ = concurrently(
+    warehouse.finish_merge(CURRENT_NAMES)
+    names, _, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.replace(PAGE_NAMES, plans.distinct_names(records)),
+        lambda: warehouse.replace(CURRENT_NAMES, without_status(plans.distinct_names(records))),
         lambda: warehouse.replace("reports/headings_without_names", unnamed),
     )
     return names
@@ -87,7 +111,8 @@ def category_long(spark: SparkSession, input_dir: str, output_dir: str | None =
 def hs_bridge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the bridge from 10-digit codes to their HS ancestors and categories, in publishing order."""
     concordance, names = read_inputs(spark, input_dir, "concordance", "hs6_names")
-    return store_bridge(Warehouse(spark, output_dir), concordance, names)
+    warehouse = Warehouse(spark, output_dir)
+    return store_bridge(warehouse, concordance, current_names(warehouse, names))
 
 
 def industry_ksic(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,7 +127,9 @@ def hs_industry_map(spark: SparkSession, input_dir: str, output_dir: str | None
     concordance, names, source, links = read_inputs(spark, input_dir, *needed)
     warehouse = Warehouse(spark, output_dir)
     concurrently(
-        spark, lambda: store_bridge(warehouse, concordance, names), lambda: store_industries(warehouse, source)
+        spark,
+        lambda: store_bridge(warehouse, concordance, current_names(warehouse, names)),
+        lambda: store_industries(warehouse, source),
     )
     return store_industry_map(warehouse, links)
 
@@ -111,3 +138,35 @@ def hs6_names_from_pages(spark: SparkSession, input_dir: str, output_dir: str |
     """Rebuild the 6-digit HS names from saved lookup pages, and report the headings that yield none."""
     concordance, pages = read_inputs(spark, input_dir, "concordance", "hs6_pages")
     return store_page_names(Warehouse(spark, output_dir), concordance, pages)
+
+
+def publish_sheet(warehouse: Warehouse, table: str) -> DataFrame:
+    """Replace the CSV copy of a stored classification table, and read it back with its ``headers``."""
+    stored = warehouse.read(table)
+    location = warehouse.path(f"serving/sheets/{CLASSIFICATION_SHEETS[table]}")
+    target = Target(location, stored.drop("position").columns, "csv", korean_headers=True)
+    publish(sort_rows(stored, ["position"]) if "position" in stored.columns else stored, [target])
+    headers = "|".join(target.labels.get(name, name) for name in target.columns)
+    return read_copy(warehouse.spark, target, stored.schema).withColumn("headers", F.lit(headers))
+
+
+def publish_classification_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the six classification tables and publish them as CSV under Korean sheet names and headers.
+
+    Returns the rows of all six copies as they read back, each with its ``sheet``.
+    """
+    needed = ("concordance", "hs6_pages", "industry_source", "industry_hs")
+    concordance, pages, source, links = read_inputs(spark, input_dir, *needed)
+    warehouse = Warehouse(spark, output_dir)
+    concurrently(
+        spark,
+        lambda: store_bridge(warehouse, concordance, store_page_names(warehouse, concordance, pages)),
+        lambda: store_category_short(warehouse, concordance),
+        lambda: store_category_long(warehouse, concordance),
+        lambda: store_industry_ksic(warehouse, source),
+        lambda: store_industries(warehouse, source),
+    )
+    store_industry_map(warehouse, links)
+    copies = concurrently(spark, *(partial(publish_sheet, warehouse, table) for table in CLASSIFICATION_SHEETS))
+    sheets = dict(zip(CLASSIFICATION_SHEETS.values(), map(strip_name_suffix, copies)))
+    return union_tagged(sheets, "sheet").select("sheet", "headers", *VIEWS["sheets"])

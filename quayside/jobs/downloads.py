@@ -2,29 +2,40 @@
 
 ``downloads_dir`` holds one folder per kind of report, and ``concordance`` for classification workbooks.
 Without it, the files are first restored to scratch space from the archive table ``report_files``.
+
+``decoders`` adds formats to ``.csv`` and ``.xlsx``, by file ending. The jobs that load fact tables refuse to
+run if a folder has no readable file and its table has rows, or with ``require_files`` even if it has none. A
+``strict`` run is also refused for any unreadable file or malformed row. The reasons are stored either way.
 """
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.jobs.classifications import bridge_rows, store_bridge, store_category_long, store_category_short
+from quayside.errors import MalformedRowsError, UnreadableFileError
+from quayside.jobs.classifications import (
+    bridge_rows,
+    current_names,
+    store_bridge,
+    store_category_long,
+    store_category_short,
+)
 from quayside.jobs.facts import COMBINED_KINDS, store_all_flows, store_facts
-from quayside.jobs.history import MonthStore, load_history, store_enriched_history
-from quayside.jobs.quarantine import quarantine_unloadable
+from quayside.jobs.history import load_history, store_enriched_history
 from quayside.operators.columns import strip_name_suffix
 from quayside.operators.joins import lookup_null_safe
+from quayside.operators.reshape import union_tagged
 from quayside.plans import classifications, facts
-from quayside.plans.reports import report_of
+from quayside.plans.reports import malformed_rows, rejection_reason, report_of
 from quayside.schemas import CATEGORIES, REPORT_CELLS
 from quayside.session import concurrently
 from quayside.sources import downloads
 from quayside.sources.archive import restore_files
 from quayside.sources.scratch import materialize, scratch_folder
 from quayside.sources.sheets import DECODERS, Decoder
-from quayside.sources.tables import fingerprint, input_path, read_input, read_inputs
+from quayside.sources.tables import read_input, read_inputs
 from quayside.sources.warehouse import Warehouse
 
 WORKBOOK_FOLDER = "concordance"
@@ -37,12 +48,7 @@ class Downloads:
     warehouse: Warehouse
     input_dir: str
     downloads_dir: str | None = None
-    decoders: Mapping[str, Decoder] = field(default_factory=lambda: DECODERS)
-
-    @property
-    def source(self) -> str:
-        """The path whose content decides what is landed."""
-        return self.downloads_dir or input_path(self.input_dir, "report_files")
+    decoders: Mapping[str, Decoder] | None = None
 
     def _archive(self) -> DataFrame:
         return read_input(self.warehouse.spark, self.input_dir, "report_files")
@@ -62,13 +68,47 @@ class Downloads:
         )
         return landed
 
+    def _decoded_reports(self, kinds: Iterable[str]) -> DataFrame:
+        layouts, decoders = downloads.report_layouts(kinds), {**DECODERS, **(self.decoders or {})}
+        return materialize(downloads.decode_folders(self.warehouse.spark, self._root(list(layouts)), layouts, decoders))
+
     def land_reports(self, name: str, kinds: Iterable[str]) -> DataFrame:
         """Decode these report folders once, store their rows and set the unreadable files aside."""
-        layouts = downloads.report_layouts(kinds)
-        root = self._root(list(layouts))
-        decoded = materialize(downloads.decode_folders(self.warehouse.spark, root, layouts, self.decoders))
+        decoded = self._decoded_reports(kinds)
         return self._land(name, decoded, downloads.report_rows(decoded))
 
+    def _inspect(self, name: str, decoded: DataFrame, kinds: Sequence[str]) -> dict:
+        """Set unreadable files and malformed rows aside with their reasons, and note how many there are."""
+        reports = {kind: report_of(downloads.report_rows(decoded), kind) for kind in kinds}
+        bad = {kind: malformed_rows(raw).withColumn("reason", rejection_reason(raw)) for kind, raw in reports.items()}
+        folders, malformed, _ = concurrently(
+            self.warehouse.spark,
+            downloads.file_log(decoded).groupBy("folder").agg(F.count("*"), F.count("reason")).collect,
+            lambda: self.warehouse.replace(f"quarantine/rows/{name}", union_tagged(bad, "folder")).count(),
+            lambda: self.warehouse.replace(f"quarantine/files/{name}", downloads.rejected_files(decoded)),
+        )
+        findings = {
+            "files": sum(files for _, files, _ in folders),
+            "unreadable_files": sum(unreadable for _, _, unreadable in folders),
+            "malformed_rows": malformed,
+            "readable_folders": [folder for folder, files, unreadable in folders if files > unreadable],
+        }
+        self.warehouse.remember(f"{name}.inspection", findings)
+        return findings
+
+    def land_checked(self, name: str, kinds: Sequence[str], strict: bool, require_files: bool) -> DataFrame:
+        """``land_reports``, unless loading these folders has to be refused."""
+        decoded, warehouse = self._decoded_reports(kinds), self.warehouse
+        found, where = self._inspect(name, decoded, kinds), f"; see {warehouse.path('quarantine')}"
+        for kind in (kind for kind in kinds if kind not in found["readable_folders"]):
+            if require_files or warehouse.has_rows(f"flows_by_{kind}"):
+                raise UnreadableFileError(f"the folder {kind} has no readable file{where}")
+        if strict and found["unreadable_files"]:
+            raise UnreadableFileError(f"unreadable files: {found['unreadable_files']}{where}")
+        if strict and found["malformed_rows"]:
+            raise MalformedRowsError(f"malformed rows: {found['malformed_rows']}{where}")
+        return warehouse.replace(f"landing/{name}", downloads.report_rows(decoded))
+
     def _decoded_workbooks(self) -> DataFrame:
         folder = f"{self._root([WORKBOOK_FOLDER])}/{WORKBOOK_FOLDER}"
         return materialize(downloads.decode_sheet_range(self.warehouse.spark, folder))
@@ -88,10 +128,18 @@ class Downloads:
 
 
 def read_report_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, downloads_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    downloads_dir: str | None = None,
+    decoders: Mapping[str, Decoder] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Land all downloaded CSV and workbook reports as one all-text table, aligned by header."""
-    return Downloads(Warehouse(spark, output_dir), input_dir, downloads_dir).land_reports("reports", REPORT_CELLS)
+    files = Downloads(Warehouse(spark, output_dir), input_dir, downloads_dir, decoders)
+    if strict:
+        return files.land_checked("reports", list(REPORT_CELLS), strict, require_files=False)
+    return files.land_reports("reports", REPORT_CELLS)
 
 
 def read_concordance_workbooks(
@@ -102,55 +150,61 @@ def read_concordance_workbooks(
 
 
 def all_flows_from_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, downloads_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    downloads_dir: str | None = None,
+    decoders: Mapping[str, Decoder] | None = None,
+    strict: bool = False,
+    require_files: bool = False,
 ) -> DataFrame:
     """Take the category, product and country downloads all the way to the combined fact table."""
     concordance, warehouse = read_input(spark, input_dir, "concordance"), Warehouse(spark, output_dir)
-    landed = Downloads(warehouse, input_dir, downloads_dir).land_reports("all_flows", COMBINED_KINDS)
+    files = Downloads(warehouse, input_dir, downloads_dir, decoders)
+    landed = files.land_checked("all_flows", COMBINED_KINDS, strict, require_files)
     return store_all_flows(warehouse, {kind: report_of(landed, kind) for kind in COMBINED_KINDS}, concordance)
 
 
 def country_category_from_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, downloads_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    downloads_dir: str | None = None,
+    decoders: Mapping[str, Decoder] | None = None,
+    strict: bool = False,
+    require_files: bool = False,
 ) -> DataFrame:
     """Take the country-by-category downloads all the way to their fact table."""
-    kind = "country_category"
     concordance, warehouse = read_input(spark, input_dir, "concordance"), Warehouse(spark, output_dir)
-    landed, paths = concurrently(
-        spark,
-        lambda: Downloads(warehouse, input_dir, downloads_dir).land_reports(kind, [kind]),
-        lambda: store_category_short(warehouse, concordance),
-    )
-    raw = report_of(landed, kind)
+    files, kind = Downloads(warehouse, input_dir, downloads_dir, decoders), "country_category"
+    raw = report_of(files.land_checked(kind, [kind], strict, require_files), kind)
+    paths = store_category_short(warehouse, concordance)
     return store_facts(warehouse, kind, raw, facts.by_country_category(raw, paths))
 
 
 def hs10_load_from_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, downloads_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    downloads_dir: str | None = None,
+    decoders: Mapping[str, Decoder] | None = None,
+    strict: bool = False,
+    require_files: bool = False,
 ) -> DataFrame:
     """Load the per-code downloads over the month store as its newest batch and rebuild the enriched history.
 
-    A run that stopped after loading goes straight on to enriching, as long as the inputs are the same.
+    Months that are already stored as the files have them are not written again.
     """
     raw, concordance, names = read_inputs(spark, input_dir, "raw_hs10", "concordance", "hs6_names")
     warehouse = Warehouse(spark, output_dir)
-    files, store = Downloads(warehouse, input_dir, downloads_dir), MonthStore(warehouse)
-
-    def load() -> None:
-        staged, _ = concurrently(
-            spark, lambda: report_of(files.land_reports("hs10", ["hs10"]), "hs10"), lambda: load_history(warehouse, raw)
-        )
-        batch = staged.withColumn("batch_id", F.lit((store.last_batch() or 0) + 1).cast("bigint"))
-        concurrently(
-            spark, lambda: store.replace_months(batch), lambda: quarantine_unloadable(warehouse, "hs10_files", staged)
-        )
-
-    version = fingerprint(spark, [input_path(input_dir, "raw_hs10"), files.source])
-    _, bridge = concurrently(
+    files = Downloads(warehouse, input_dir, downloads_dir, decoders)
+    landed, bridge = concurrently(
         spark,
-        lambda: warehouse.once("hs10_files", version, load),
-        lambda: bridge_rows(warehouse, concordance, names),
+        lambda: files.land_checked("hs10", ["hs10"], strict, require_files),
+        lambda: bridge_rows(concordance, current_names(warehouse, names)),
     )
+    follows = F.lit(load_history(warehouse, raw).last_batch()).cast("bigint")
+    load_history(warehouse, report_of(landed, "hs10").withColumn("batch_id", follows), from_files=True)
     return store_enriched_history(warehouse, bridge)
 
 
@@ -163,9 +217,11 @@ def classifications_from_workbooks(
     """
     names, warehouse = read_input(spark, input_dir, "hs6_names"), Warehouse(spark, output_dir)
     edition = Downloads(warehouse, input_dir, downloads_dir).land_edition()
+    if warehouse.has_rows("hs_bridge") and edition.isEmpty():
+        raise UnreadableFileError(f"no workbook has any rows; see {warehouse.path('quarantine')}")
     bridge, short, long = concurrently(
         spark,
-        lambda: store_bridge(warehouse, edition, names),
+        lambda: store_bridge(warehouse, edition, current_names(warehouse, names)),
         lambda: store_category_short(warehouse, edition),
         lambda: store_category_long(warehouse, edition),
     )

@@ -4,109 +4,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import total
-from quayside.jobs.classifications import bridge_rows
-from quayside.jobs.quarantine import quarantine_unloadable
+from quayside.jobs.classifications import bridge_rows, current_names
+from quayside.jobs.quarantine import quarantine_rejected
 from quayside.operators.columns import as_doubles, project_view
 from quayside.operators.filters import drop_null_codes
+from quayside.operators.reshape import union_tagged
 from quayside.plans import facts
-from quayside.plans.history import prepare_hs10, stored_rows
-from quayside.schemas import FLOW_MEASURES
+from quayside.plans.history import screen_hs10
+from quayside.schemas import FLOW_MEASURES, VIEWS
 from quayside.session import concurrently
-from quayside.sources.tables import read_input, read_inputs, read_months, write_months, write_partitions
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.month_store import MonthStore
+from quayside.sources.scratch import materialize, release
+from quayside.sources.tables import empty_partitions, read_input, read_inputs, write_partitions
+from quayside.sources.warehouse import Warehouse, in_partitions, partition_values
 
-MONTH_STORE = "hs10_months"
 YEARLY_TOTALS = "hs6_yearly_totals"
 
 
-class MonthStore:
-    """The HS10 history, one partition per month. A batch wholly replaces each month that it brings.
-
-    Batches are taken never to change once delivered. The highest one loaded is noted only after its
-    months are written, so a load that stops anywhere repeats its unfinished batches when run again.
-    """
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.spark = warehouse.spark
-        self.path = warehouse.path(MONTH_STORE)
-        self._note = warehouse.note(f"{MONTH_STORE}.batch")
-
-    def read(self) -> DataFrame:
-        """The whole history as one table."""
-        return read_months(self.spark, self.path)
-
-    def last_batch(self) -> int | None:
-        """The highest batch that has been loaded completely."""
-        noted = self._note.read_text()
-        return int(noted) if noted else None
-
-    def replace_months(self, raw: DataFrame) -> None:
-        """Write each month of these raw batches as the highest of them delivers it."""
-        write_months(stored_rows(raw), self.path)
-
-    def load(self, raw: DataFrame, commits: int = 1) -> None:
-        """Load the batches that are newer than the store, oldest first, in at most ``commits`` writes.
-
-        Batches within one write are resolved against each other beforehand, so a month that several of
-        them bring is written once. More commits mean less to repeat after a stop.
-        """
-        batch, loaded = F.col("batch_id"), self.last_batch()
-        pending = raw if loaded is None else raw.where(batch > loaded)
-        first, last = pending.agg(F.min(batch), F.max(batch)).first()
-        if first is None:
-            return
-        stride = (last - first) // commits + 1
-        for start in range(first, last + 1, stride):
-            end = min(start + stride - 1, last)
-            self.replace_months(raw.where(batch.between(start, end)))
-            self._note.write_text(str(end))
-
-
-def load_history(warehouse: Warehouse, raw: DataFrame, commits: int = 1) -> MonthStore:
-    """Bring the warehouse's month store up to date and quarantine the rows that cannot be loaded."""
-    store = MonthStore(warehouse)
+def load_history(warehouse: Warehouse, raw: DataFrame, commits: int = 1, from_files: bool = False) -> MonthStore:
+    """Check the rows once, bring the month store up to date with them, and quarantine those it cannot take."""
+    store, screened = MonthStore(warehouse), materialize(screen_hs10(raw))
     concurrently(
-        warehouse.spark, lambda: store.load(raw, commits), lambda: quarantine_unloadable(warehouse, "raw_hs10", raw)
+        warehouse.spark,
+        lambda: store.load(screened, commits, from_files),
+        lambda: quarantine_rejected(warehouse, "hs10_files" if from_files else "raw_hs10", screened),
     )
+    release(screened)
     return store
 
 
+def reload_history(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """``load_history``, returning each row stored before or after with its ``status``: kept, removed or added."""
+    before = materialize(MonthStore(warehouse).read())
+    states = union_tagged({"removed": before, "added": load_history(warehouse, raw).read()}, "status")
+    status = F.when(F.count("*") > 1, "kept").otherwise(F.min("status")).alias("status")
+    return as_doubles(states.groupBy(*VIEWS["hs10_history"]).agg(status))
+
+
 def store_enriched_history(warehouse: Warehouse, bridge: DataFrame) -> DataFrame:
     """Replace ``flows_by_hs10`` by the whole month store joined to the bridge, and return it."""
     return warehouse.replace("flows_by_hs10", facts.by_hs10(MonthStore(warehouse).read(), bridge))
 
 
 def yearly_totals(history: DataFrame) -> DataFrame:
-    """Sums per year and HS6. Rows without a code are kept under a null, so no stored year is ever empty."""
+    """Sums per year and HS6 of the rows that have a code."""
     sums = (total(measure).alias(measure) for measure in FLOW_MEASURES)
-    return history.groupBy(F.year("month").alias("year"), "hs6").agg(F.countDistinct("month").alias("months"), *sums)
-
-
-def apply_to_totals(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Load these batches, then recompute the totals of the years they touch from those years' months alone."""
-    store = MonthStore(warehouse)
-    touched = prepare_hs10(raw).select(F.year("month")).distinct()
-    _, years = concurrently(warehouse.spark, lambda: store.load(raw), lambda: [row[0] for row in touched.collect()])
-    if years:
-        totals = yearly_totals(store.read().where(F.year("month").isin(years)))
-        write_partitions(totals, warehouse.path(YEARLY_TOTALS), "year")
+    years = drop_null_codes(history, "hs6").groupBy(F.year("month").alias("year"), "hs6")
+    return years.agg(F.countDistinct("month").alias("months"), *sums)
 
 
-def catch_up_totals(warehouse: Warehouse, raw: DataFrame, through_batch: int) -> None:
-    """Apply the batches up to ``through_batch`` that the totals have not seen, and note that they have."""
-    note = warehouse.note(f"{YEARLY_TOTALS}.batch")
-    seen = note.read_text()
-    if seen and int(seen) >= through_batch:
-        return
-    due = raw.where(F.col("batch_id") <= through_batch)
-    apply_to_totals(warehouse, due.where(F.col("batch_id") > int(seen)) if seen else due)
-    note.write_text(str(through_batch))
+def catch_up_totals(warehouse: Warehouse) -> None:
+    """Recompute the totals of the years in which the month store has changed, whichever job changed it."""
+    store, path = MonthStore(warehouse), warehouse.path(YEARLY_TOTALS)
+    current, summed = store.year_fingerprints(), warehouse.recall(YEARLY_TOTALS)
+    if years := {year for year in current if current[year] != summed.get(year)}:
+        totals = materialize(yearly_totals(store.read()).where(in_partitions("year", years)))
+        write_partitions(totals, path, "year")
+        empty_partitions(totals, path, "year", years - set(partition_values(totals, "year")))
+        warehouse.remember(YEARLY_TOTALS, current)
+        release(totals)
 
 
 def hs10_month_store_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, commits: int = 3
 ) -> DataFrame:
-    """Load new batches of 10-digit statistics into the month store and return all that it holds."""
+    """Load new and corrected batches of 10-digit statistics into the month store and return all it holds."""
     store = load_history(Warehouse(spark, output_dir), read_input(spark, input_dir, "raw_hs10"), commits)
     return project_view(store.read(), "hs10_history")
 
@@ -116,7 +78,7 @@ def flows_by_hs10(spark: SparkSession, input_dir: str, output_dir: str | None =
     raw, concordance, names = read_inputs(spark, input_dir, "raw_hs10", "concordance", "hs6_names")
     warehouse = Warehouse(spark, output_dir)
     _, bridge = concurrently(
-        spark, lambda: load_history(warehouse, raw), lambda: bridge_rows(warehouse, concordance, names)
+        spark, lambda: load_history(warehouse, raw), lambda: bridge_rows(concordance, current_names(warehouse, names))
     )
     return store_enriched_history(warehouse, bridge)
 
@@ -127,9 +89,10 @@ def hs6_totals_incremental(spark: SparkSession, input_dir: str, output_dir: str
     Any backlog is applied first and the newest batch after it, as a step of its own.
     """
     raw, warehouse = read_input(spark, input_dir, "raw_hs10"), Warehouse(spark, output_dir)
-    newest = raw.agg(F.max("batch_id")).first()[0]
-    if newest is not None:
-        catch_up_totals(warehouse, raw, newest - 1)
-        catch_up_totals(warehouse, raw, newest)
-    schema = yearly_totals(prepare_hs10(raw)).schema
-    return as_doubles(drop_null_codes(warehouse.read_partitions(YEARLY_TOTALS, schema), "hs6"))
+    store, screened, batch = MonthStore(warehouse), materialize(screen_hs10(raw)), F.col("batch_id")
+    newest = screened.agg(F.max(batch)).first()[0]
+    for delivery in (screened.where(batch < F.lit(newest)), screened):
+        store.load(delivery)
+        catch_up_totals(warehouse)
+    release(screened)
+    return as_doubles(warehouse.read_partitions(YEARLY_TOTALS, yearly_totals(store.read()).schema))

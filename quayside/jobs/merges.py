@@ -3,21 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.numbers import total
+from quayside.jobs import classifications
+from quayside.jobs.classifications import CURRENT_NAMES
+from quayside.jobs.history import load_history, store_enriched_history
 from quayside.jobs.quarantine import quarantine
+from quayside.operators.aggregates import content_digest
 from quayside.operators.columns import as_doubles, rename_columns
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import first_per_key
+from quayside.operators.reshape import union_tagged
 from quayside.plans.classifications import headings_in_use, page_records
 from quayside.plans.reports import FIGURE_NAMES, valid_rows
-from quayside.schemas import HS6_NAME_COLUMNS
+from quayside.schemas import AMOUNTS, HS6_NAME_COLUMNS
 from quayside.session import concurrently
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import materialize, release
 from quayside.sources.tables import read_input, read_inputs, write_months
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.warehouse import Warehouse, in_partitions
 
 CURRENT_FIGURES = "country_category_current"
-CURRENT_NAMES = "hs6_names_current"
 
+_ORIGIN = ["saved_at", "src_order"]
 _FIGURE_KEY = ["month", "country", "direction", "leaf"]
 
 
@@ -32,37 +38,48 @@ def figure_versions(raw: DataFrame) -> DataFrame:
     return rows.select(*_FIGURE_KEY, "ton", "kusd", "src_order", "saved_at")
 
 
+def _newest_of_both(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return newest_figures(stored.unionByName(new))
+
+
+def _create_figures(warehouse: Warehouse, versions: DataFrame) -> None:
+    """Write the downloads of earlier years in bulk, and merge those of the latest year into them."""
+    earlier = F.year("saved_at") < versions.agg(F.max(F.year("saved_at"))).first()[0]
+    write_months(newest_figures(versions.where(earlier)), warehouse.path(CURRENT_FIGURES))
+    warehouse.merge(CURRENT_FIGURES, versions.where(~earlier), _newest_of_both, "month")
+
+
 def merge_figures(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Merge report rows into the current figures, rewriting only their months.
+    """Merge report rows into the current figures, rewriting the months whose rows differ from the last merge's.
 
-    Each stored row remembers when it was downloaded, so rows may be merged again or out of order.
+    Each stored row remembers its download time and position. So rows may be merged again, late or out of
+    order, and a row that comes again corrected takes the place of what it said before, even under another key.
     """
-    warehouse.merge(
-        CURRENT_FIGURES, figure_versions(raw), lambda stored, new: newest_figures(stored.unionByName(new)), "month"
-    )
+    warehouse.finish_merge(CURRENT_FIGURES)
+    versions, merged = materialize(figure_versions(raw)), warehouse.recall(CURRENT_FIGURES)
+    delivered = dict(versions.groupBy(F.col("month").cast("string")).agg(content_digest(versions.columns)).collect())
 
+    def corrected(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _newest_of_both(stored.join(raw.hint("merge"), _ORIGIN, "left_anti"), new)
 
-def country_category_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep one current figure per month, partner, direction and leaf, so a revision replaces the old value.
+    if changed := {month for month in merged | delivered if merged.get(month) != delivered.get(month)}:
+        warehouse.remember(CURRENT_FIGURES, merged | dict.fromkeys(changed, "unfinished"))
+        if (warehouse.root / CURRENT_FIGURES).exists():
+            due = versions.where(in_partitions("month", changed))
+            warehouse.merge(CURRENT_FIGURES, due, corrected, "month", changed)
+        elif delivered:
+            _create_figures(warehouse, versions)
+        warehouse.remember(CURRENT_FIGURES, delivered)
+    release(versions)
 
-    The downloads of earlier years are loaded in bulk, once; the latest year's are merged on every run.
-    """
+
+def country_category_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep one current figure per month, partner, direction and leaf, so a revision replaces the old value."""
     raw, warehouse = read_input(spark, input_dir, "raw_country_category"), Warehouse(spark, output_dir)
-    versions, saved_in = figure_versions(raw), F.year("saved_at")
-    settled = warehouse.note(f"{CURRENT_FIGURES}.year")
-
-    def update() -> None:
-        latest_year = versions.agg(F.max(saved_in)).first()[0]
-        if latest_year is None:
-            return
-        if not settled.read_text():
-            write_months(newest_figures(versions.where(saved_in < latest_year)), warehouse.path(CURRENT_FIGURES))
-            settled.write_text(str(latest_year))
-        merge_figures(warehouse, raw.where(saved_in >= int(settled.read_text())))
-        settled.write_text(str(latest_year))
-
-    concurrently(spark, update, lambda: quarantine(warehouse, "raw_country_category", raw))
-    current = warehouse.read_partitions(CURRENT_FIGURES, versions.schema)
+    concurrently(
+        spark, lambda: merge_figures(warehouse, raw), lambda: quarantine(warehouse, "raw_country_category", raw)
+    )
+    current = warehouse.read_partitions(CURRENT_FIGURES, figure_versions(raw).schema)
     return as_doubles(current.select(*_FIGURE_KEY, "ton", "kusd", "src_order"))
 
 
@@ -88,18 +105,47 @@ def merged_names(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return replaced.unionByName(kept)
 
 
+def merge_page_names(warehouse: Warehouse, concordance: DataFrame, pages: DataFrame) -> DataFrame:
+    """Merge the newest names on the pages into the warehouse's name table, and return that."""
+    incoming = materialize(newest_names(page_records(headings_in_use(concordance), pages)))
+    warehouse.merge(CURRENT_NAMES, classifications.without_status(incoming), merged_names)
+    return warehouse.read(CURRENT_NAMES)
+
+
 def hs6_names_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newest scraped 6-digit names into the stored name table and mark what changed."""
     names, pages, concordance = read_inputs(spark, input_dir, "hs6_names", "hs6_pages", "concordance")
-    warehouse, no_status = Warehouse(spark, output_dir), F.lit(None).cast("string")
+    warehouse = Warehouse(spark, output_dir)
+    classifications.seed_names(warehouse, names)
+    return merge_page_names(warehouse, concordance, pages)
+
+
+def bridge_name_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry newly scraped 6-digit names into the bridge, the industry map and the enriched history.
 
-    def seed() -> None:
-        warehouse.replace(CURRENT_NAMES, names.withColumn("status", no_status))
+    Returns, for each code and name, its rows in the bridge before and in the three tables after.
+    """
+    needed = ("hs6_names", "hs6_pages", "concordance", "raw_hs10", "industry_source", "industry_hs")
+    names, pages, concordance, raw, industry_source, links = read_inputs(spark, input_dir, *needed)
+    warehouse, key = Warehouse(spark, output_dir), ["hs6", "hs6_name"]
+
+    def renew_bridge() -> tuple[DataFrame, DataFrame]:
+        stored = classifications.store_bridge(warehouse, concordance, classifications.seed_names(warehouse, names))
+        before, merged = materialize(stored.select(*key)), merge_page_names(warehouse, concordance, pages)
+        return before, classifications.store_bridge(warehouse, concordance, merged)
 
-    incoming, _ = concurrently(
+    (old_bridge, bridge), _, _ = concurrently(
         spark,
-        lambda: materialize(newest_names(page_records(headings_in_use(concordance), pages))),
-        lambda: warehouse.once(CURRENT_NAMES, "seeded", seed),
+        renew_bridge,
+        lambda: load_history(warehouse, raw),
+        lambda: classifications.store_industries(warehouse, industry_source),
     )
-    warehouse.merge(CURRENT_NAMES, incoming.withColumn("status", no_status), merged_names)
-    return warehouse.read(CURRENT_NAMES)
+    mapping, history = concurrently(
+        spark,
+        lambda: classifications.store_industry_map(warehouse, links),
+        lambda: store_enriched_history(warehouse, bridge),
+    )
+    tables = {"old_bridge_rows": old_bridge, "bridge_rows": bridge, "mapping_rows": mapping, "history_rows": history}
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
+    sums = (total(F.col(name).cast("decimal(28,3)")).alias(name) for name in AMOUNTS)
+    return as_doubles(union_tagged(tables, "table").groupBy(*key).agg(*counts, *sums))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from quayside.plans.reports import malformed_rows, unloadable_rows
+from quayside.plans.reports import malformed_rows
 from quayside.sources.warehouse import Warehouse
 
 
@@ -11,6 +11,6 @@ def quarantine(warehouse: Warehouse, source: str, report: DataFrame) -> DataFram
     return warehouse.replace(f"quarantine/{source}", malformed_rows(report))
 
 
-def quarantine_unloadable(warehouse: Warehouse, source: str, report: DataFrame) -> DataFrame:
-    """Like ``quarantine``, for a store divided by month, which has no place for undated rows either."""
-    return warehouse.replace(f"quarantine/{source}", unloadable_rows(report))
+def quarantine_rejected(warehouse: Warehouse, source: str, screened: DataFrame) -> DataFrame:
+    """Like ``quarantine``, for screened HS10 rows. The month store has no place for undated rows either."""
+    return warehouse.replace(f"quarantine/{source}", screened.dropna(subset="rejected").select("rejected.*"))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from quayside.errors import MalformedRowsError
 from quayside.jobs import classifications
 from quayside.jobs.facts import COMBINED_KINDS, store_facts
-from quayside.jobs.history import MONTH_STORE, load_history, store_enriched_history
+from quayside.jobs.history import load_history, store_enriched_history
 from quayside.jobs.quarantine import quarantine
 from quayside.operators.reshape import union_tagged
 from quayside.plans import facts
 from quayside.schemas import AMOUNTS, REPORT_TABLES
 from quayside.session import concurrently
+from quayside.sources.month_store import MONTH_STORE
 from quayside.sources.tables import fingerprint, input_path, read_input
 from quayside.sources.warehouse import Warehouse
 

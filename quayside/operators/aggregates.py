@@ -125,3 +125,11 @@ def concat_distinct(
     """Like ``concat_ordered``, but a text is listed only where it first appears within ``distinct_on``."""
     scope = dict.fromkeys([*keys, *distinct_on, column, order])
     return concat_ordered(dedupe(df.select(*scope), order), keys, column, order)
+
+
+def content_digest(columns: Sequence[str]) -> Column:
+    """Aggregate: a short text that is the same for the same rows in any order, and otherwise all but never."""
+    # The hash skips nulls, so it is also told where they stand.
+    values = [*columns, *map(F.isnull, columns)]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in (1, 2))
+    return F.concat_ws(":", F.count("*").cast("string"), *(value.cast("string") for value in sums))

@@ -121,12 +121,12 @@ def attach_category(facts: DataFrame, category_short: DataFrame) -> DataFrame:
 
 def attach_hs(facts: DataFrame, hs_bridge: DataFrame) -> DataFrame:
     """Add the category path and HS names of each fact's 10-digit code. Unknown codes are dropped."""
-    return lookup(facts, drop_columns(hs_bridge, ["hs2", "hs4", "hs6", "position"]), "hs10")
+    return salted_lookup(facts, drop_columns(hs_bridge, ["hs2", "hs4", "hs6", "position"]), "hs10")
 
 
 def join_summaries(paths: DataFrame, summaries: Sequence[DataFrame]) -> DataFrame:
     """Add tables that have one row per leaf to the category paths that end in that leaf."""
-    return lookup(paths, reduce(lambda left, right: left.join(right, "cat5_name"), summaries), "cat5_name")
+    return shuffled_lookup(paths, reduce(lambda left, right: left.join(right, "cat5_name"), summaries), "cat5_name")
 
 
 def attach_hs6_names(df: DataFrame, hs6_names: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.codes import code_prefix
-from quayside.functions.markup import table_cells
+from quayside.functions.markup import cell_markup, cell_texts
 from quayside.functions.text import fill_from, name_with_code, tidy_examples
-from quayside.operators.aggregates import concat_distinct, concat_ordered, dedupe, distinct_values
+from quayside.operators.aggregates import concat_ordered, dedupe, distinct_values
 from quayside.operators.columns import drop_matching, project_view, strip_name_suffix
 from quayside.operators.filters import drop_null_codes, filter_code_level
 from quayside.operators.joins import (
@@ -44,26 +44,29 @@ def category_short(concordance: DataFrame) -> DataFrame:
     return concat_ordered(named, CATEGORY_NAMES, "description", "src_order")
 
 
-def leaf_lists(concordance: DataFrame) -> list[DataFrame]:
-    """Three tables with one list per leaf: ``examples``, ``hs6_list`` and ``examples_full``."""
-    rows = drop_null_codes(_distinct_rows(concordance), "cat5_name").withColumns(
-        {
-            "examples": F.col("hs10_name"),
-            "hs6_list": code_prefix("hs10", 6),
-            "examples_full": name_with_code("hs10_name", "hs10"),
-        }
-    )
-    return [
-        concat_distinct(rows, ["cat5_name"], "examples", CATEGORY_NAMES, "src_order"),
-        concat_distinct(rows, ["cat5_name"], "hs6_list", CATEGORY_NAMES, "src_order"),
-        concat_ordered(rows, ["cat5_name"], "examples_full", "src_order"),
-    ]
+def leaf_lists(concordance: DataFrame) -> DataFrame:
+    """Each leaf's three lists, ``examples``, ``hs6_list`` and ``examples_full``, built in one pass.
+
+    The first two name an entry once per category path, the third once per distinct row.
+    """
+    no_cells, all_cells = F.lit(None), F.struct(*CONCORDANCE_CELLS)
+    lists = {
+        "examples": (F.col("hs10_name"), no_cells),
+        "hs6_list": (code_prefix("hs10", 6), no_cells),
+        "examples_full": (name_with_code("hs10_name", "hs10"), all_cells),
+    }
+    stacked = F.stack(F.lit(len(lists)), *(part for name, entry in lists.items() for part in (F.lit(name), *entry)))
+    entries = concordance.select(*CATEGORY_NAMES, "src_order", stacked.alias("list", "entry", "distinct_by"))
+    entries = dedupe(drop_null_codes(entries, "cat5_name"), "src_order")
+    joined = concat_ordered(entries, ["cat5_name", "list"], "entry", "src_order")
+    columns = (F.max(F.when(F.col("list") == name, F.col("entry"))).alias(name) for name in lists)
+    return joined.groupBy("cat5_name").agg(*columns)
 
 
 def category_long(concordance: DataFrame) -> DataFrame:
     """Every category path with its leaf's full lists of product names, HS6 codes and ``name(code)`` entries."""
     paths = dedupe(concordance.select(*CATEGORY_NAMES))
-    listed = join_summaries(paths, leaf_lists(concordance))
+    listed = join_summaries(paths, [leaf_lists(concordance)])
     return listed.select(*CATEGORY_NAMES, tidy_examples("examples").alias("examples"), "hs6_list", "examples_full")
 
 
@@ -74,6 +77,12 @@ def home_paths(concordance: DataFrame) -> DataFrame:
     return first.select(F.col("cat5").alias("leaf"), *CATEGORIES)
 
 
+def home_leaves(concordance: DataFrame) -> DataFrame:
+    """One ``leaf`` per code, the first under which it is listed."""
+    classified = drop_null_codes(concordance.select("hs10", "cat5_name", "src_order"), "hs10", "cat5_name")
+    return first_per_key(classified, ["hs10"], ["src_order"]).select("hs10", F.col("cat5_name").alias("leaf"))
+
+
 def hs_bridge(concordance: DataFrame, hs6_names: DataFrame) -> DataFrame:
     """Each 10-digit code with its HS ancestors and category path. An unnamed HS6 takes the code's own name."""
     codes = dedupe(strip_name_suffix(drop_matching(concordance.select(*CONCORDANCE_CELLS), "_code")))
@@ -95,6 +104,12 @@ def industries(industry_source: DataFrame) -> DataFrame:
     return first_per_key(tokens, ["istans_code"], ["place", "src_order"]).select("industry_name", "istans_code")
 
 
+def industry_links(industry_source: DataFrame, industry_hs: DataFrame) -> DataFrame:
+    """Each ``hs6`` once with every industry, ``istans_code``, that it belongs to."""
+    links = prefix_join(industry_hs, industries(industry_source))
+    return links.select(F.col("hsc").alias("hs6"), "istans_code").distinct()
+
+
 def hs_industry_map(bridge: DataFrame, industry_hs: DataFrame, industry_names: DataFrame) -> DataFrame:
     """Each bridge row once per link and industry above that link, at every level.
 
@@ -111,8 +126,8 @@ def headings_in_use(concordance: DataFrame) -> DataFrame:
 
 def page_records(headings: DataFrame, pages: DataFrame) -> DataFrame:
     """Every name record on the saved pages of these headings, with its page and its place on it."""
-    cells = pages_for_headings(pages, headings).withColumn("cells", table_cells("html", LOOKUP_TABLE_ID))
-    return cells_to_rows(cells.drop("html"), "cells", HS6_NAME_COLUMNS)
+    cells = pages_for_headings(pages, headings).withColumn("cells", cell_markup("html", LOOKUP_TABLE_ID))
+    return cells_to_rows(cells.drop("html").withColumn("cells", cell_texts("cells")), "cells", HS6_NAME_COLUMNS)
 
 
 def distinct_names(records: DataFrame) -> DataFrame:

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from quayside.operators.aggregates import sum_by
 from quayside.plans.history import code_entries, stored_rows
 from quayside.plans.reports import leaf_entries
-from quayside.sources.tables import read_input
+from quayside.sources.filesystem import Location
+from quayside.sources.month_store import MonthStore
+from quayside.sources.tables import input_path, read_input
+from quayside.sources.warehouse import Warehouse
 
 
 def read_leaf_flows(spark: SparkSession, input_dir: str, *directions: str) -> DataFrame:
@@ -25,7 +28,13 @@ def read_partner_flows(spark: SparkSession, input_dir: str, *directions: str) ->
 
 
 def read_code_flows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Entries by ``month``, ``hs10`` and ``hs6`` from the latest batch of each month."""
+    """Entries by ``month``, ``hs10`` and ``hs6`` from the latest batch of each month.
+
+    A folder that holds a month store in place of ``raw_hs10``, as a warehouse does, spares the cleaning.
+    """
+    store = MonthStore(Warehouse(spark, input_dir))
+    if store.exists() and not Location(spark, input_path(input_dir, "raw_hs10")).exists():
+        return code_entries(store.read())
     return code_entries(stored_rows(read_input(spark, input_dir, "raw_hs10")))
 
 

@@ -8,16 +8,31 @@ from quayside.functions.months import parse_month
 from quayside.functions.numbers import or_zero
 from quayside.operators.aggregates import dedupe
 from quayside.operators.columns import rename_columns
-from quayside.operators.filters import OPEN_END, drop_null_codes
+from quayside.operators.filters import OPEN_END, drop_null_codes, drop_totals
 from quayside.operators.joins import SEARCH_LEVELS
-from quayside.plans.reports import FIGURE_NAMES, valid_rows
+from quayside.plans.reports import FIGURE_NAMES, is_unloadable, typed, valid_rows
 from quayside.schemas import FLOW_MEASURES, MONTH_STORE_SCHEMA
 
 
+def _in_store_columns(rows: DataFrame, *others: str) -> DataFrame:
+    rows = rename_columns(rows, {**FIGURE_NAMES, "product_code": "hs10"})
+    return rows.withColumn("hs6", code_prefix("hs10", 6)).select(*MONTH_STORE_SCHEMA.names, *others)
+
+
 def prepare_hs10(raw: DataFrame) -> DataFrame:
     """The valid, dated rows of one or more batches in the columns of the month store."""
-    rows = rename_columns(valid_rows(raw, "period"), {**FIGURE_NAMES, "product_code": "hs10"})
-    return rows.withColumn("hs6", code_prefix("hs10", 6)).select(*MONTH_STORE_SCHEMA.names)
+    return _in_store_columns(valid_rows(raw, "period"))
+
+
+def screen_hs10(raw: DataFrame) -> DataFrame:
+    """``prepare_hs10`` and its rejects in one pass: a row that cannot be loaded has itself in ``rejected``."""
+    screened = drop_totals(raw).withColumn("rejected", F.when(is_unloadable(raw), F.struct("*")))
+    return _in_store_columns(typed(screened), "rejected")
+
+
+def accepted_rows(screened: DataFrame) -> DataFrame:
+    """The prepared rows among the result of ``screen_hs10``."""
+    return screened.where(F.col("rejected").isNull()).drop("rejected")
 
 
 def latest_batches(rows: DataFrame) -> DataFrame:

@@ -77,9 +77,15 @@ def malformed_rows(report: DataFrame) -> DataFrame:
     return _detail_rows(report).where(_is_malformed(report))
 
 
-def unloadable_rows(report: DataFrame) -> DataFrame:
-    """The detail rows that are malformed or have no period, unchanged."""
-    return _detail_rows(report).where(_is_malformed(report) | F.col("period").isNull())
+def is_unloadable(report: DataFrame) -> Column:
+    """Whether a detail row is malformed or has no period."""
+    return _is_malformed(report) | F.col("period").isNull()
+
+
+def rejection_reason(report: DataFrame) -> Column:
+    """Which cells of a malformed row cannot be read."""
+    names = (F.when(is_bad, name) for name, is_bad in bad_cells(report).items())
+    return F.concat(F.lit("unreadable "), F.concat_ws(", ", *names))
 
 
 def readable_rows(report: DataFrame, *required: str) -> DataFrame:

@@ -119,6 +119,12 @@ VIEWS = {
         *_PER_TON,
     ],
     "bridge": [*CATEGORIES, "hs2_name", "hs2", "hs4_name", "hs4", "hs6_name", "hs6", "hs10_name", "hs10"],
+    "sheets": [
+        *_LEAF,
+        *("examples", "hs6_list", "examples_full"),
+        *("hs2_name", "hs2", "hs4_name", "hs4", "hs6_name", "hs6", "hs10_name", "hs10"),
+        *("hs6_name_en", "effective_from", "grc_code", "industry_name", "istans_code", "ksic_code"),
+    ],
 }
 
 

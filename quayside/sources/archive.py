@@ -17,6 +17,7 @@ ship_with_tasks(__name__)
 _UNSAFE = re.compile(r"[\x00-\x1f/\\:%*?\[\]{}]")
 _NOT_ASCII = re.compile(r"[^\x00-\x7f]")
 _MAX_NAME_BYTES = 200
+_MARKER = "_restored"
 
 
 def _safe_name(name: str, ascii_only: bool) -> str:
@@ -25,6 +26,11 @@ def _safe_name(name: str, ascii_only: bool) -> str:
     return name.encode()[-_MAX_NAME_BYTES:].decode(errors="ignore")
 
 
+def is_restored(root: Location) -> bool:
+    """Whether ``restore_files`` wrote the folders under ``root``, so that file names start with their id."""
+    return (root / _MARKER).exists()
+
+
 def restore_files(archive: DataFrame, root: Location, folders: list[str]) -> None:
     """Write the archived files of these folders to ``<root>/<folder>/<file_id>__<file_name>``.
 
@@ -33,6 +39,7 @@ def restore_files(archive: DataFrame, root: Location, folders: list[str]) -> Non
     """
     for folder in folders:
         (root / folder).make_folder()
+    (root / _MARKER).write_text("")
     uri = arrow_uri(root.qualified())
     ascii_only = not root.spells_unicode()
 

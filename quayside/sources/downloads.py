@@ -1,17 +1,22 @@
-"""Distributed scans of download folders. Files are spread over tasks, and each task decodes its own."""
+"""Distributed scans of download folders. Executors list the files, share them out and decode them.
+
+Spark's own file source would pass over files that are empty or whose name starts with ``_`` or a dot.
+"""
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import islice
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import UnreadableFileError
 from quayside.schemas import CONCORDANCE_CELLS, REPORT_CELLS
 from quayside.session import ship_with_tasks
-from quayside.sources.filesystem import Location
+from quayside.sources.archive import is_restored
+from quayside.sources.filesystem import Location, arrow_uri
 from quayside.sources.scratch import materialize
 from quayside.sources.sheets import DECODERS, Decoder, Layout, aligned_rows, column_number, decode_xlsx, refuse_xls
 from quayside.vocabulary import CONCORDANCE_HEADERS, REPORT_HEADERS
@@ -34,8 +39,9 @@ _DECODED = pa.schema(
 )
 DECODED_SCHEMA = "file_id bigint, folder string, file_name string, reason string, row_no bigint, cells array<string>"
 _ROWS_PER_BATCH = 20_000
+_BYTES_PER_TASK = 16 << 20
 
-# A file named "<number>__<name>" has that number as its file_id; any other gets a hash of its path.
+# What restoring an archived file puts before its name.
 _ID_PREFIX = r"\A(-?[0-9]{1,19})__"
 
 
@@ -46,56 +52,79 @@ def report_layouts(kinds: Iterable[str] = REPORT_CELLS, skip_rows: int = 4) -> d
     }
 
 
-def _identity(uri: Column) -> list[Column]:
-    """``file_id``, ``folder`` and ``file_name`` of the file at a URI."""
-    parts = F.split(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/")
-    folder, name = F.element_at(parts, -2), F.element_at(parts, -1)
-    file_id = F.coalesce(F.regexp_extract(name, _ID_PREFIX, 1).try_cast("bigint"), F.xxhash64(folder, name))
-    return [file_id.alias("file_id"), folder.alias("folder"), F.regexp_replace(name, _ID_PREFIX, "").alias("file_name")]
+def identified(files: DataFrame, root: Location) -> DataFrame:
+    """Add ``file_id`` and ``file_name`` to files under ``root`` that have a ``folder`` and a stored ``name``.
 
+    Files that were restored from the archive carry their id in their name. Any other's id is a hash of its path.
+    """
+    if not is_restored(root):
+        return files.withColumns({"file_id": F.xxhash64("folder", "name"), "file_name": F.col("name")})
+    file_id = F.coalesce(F.regexp_extract("name", _ID_PREFIX, 1).try_cast("bigint"), F.xxhash64("folder", "name"))
+    return files.withColumns({"file_id": file_id, "file_name": F.regexp_replace("name", _ID_PREFIX, "")})
 
-def identified(files: DataFrame) -> DataFrame:
-    """The identity and content of each file in a ``binaryFile`` scan or stream."""
-    return files.select(*_identity(F.col("_metadata.file_path")), "content")
 
+def list_downloads(root: Location, folders: Iterable[str], endings: Iterable[str]) -> DataFrame:
+    """The ``identified`` files with one of these endings in these folders, each with its ``size``."""
+    folders, suffixes, uri = list(folders), tuple(f".{ending}" for ending in endings), arrow_uri(root.qualified())
+    if not any((root / folder).exists() for folder in folders):
+        # A mistyped path must not pass for "no downloads", or the tables built from them would be emptied.
+        raise FileNotFoundError(f"{root} has none of the download folders {', '.join(folders)}")
 
-def extension_glob(decoders: Mapping[str, Decoder]) -> str:
-    """The pattern of the file names that these decoders can read."""
-    return "*.{" + ",".join(decoders) + "}"
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = FileSystem.from_uri(uri)
+        for folder in (folders[number] for batch in batches for number in batch["id"].to_pylist()):
+            entries = storage.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True))
+            files = (entry for entry in entries if entry.is_file and entry.base_name.endswith(suffixes))
+            if rows := [{"folder": folder, "name": file.base_name, "size": file.size} for file in files]:
+                yield pa.RecordBatch.from_pylist(rows)
 
+    tasks = root.spark.range(len(folders), numPartitions=len(folders))
+    return identified(tasks.mapInArrow(look, "folder string, name string, size bigint"), root)
 
-def _scan(spark: SparkSession, folders: Sequence[str], glob: str) -> DataFrame:
-    present = [folder for folder in folders if Location(spark, folder).exists()]
-    if not present:
-        # A mistyped path must not pass for "no downloads", or the tables built from them would be emptied.
-        raise FileNotFoundError(f"none of these download folders exists: {', '.join(folders)}")
-    return spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob).load(present)
 
+def with_content(listed: DataFrame, root: Location) -> DataFrame:
+    """Share listed files out over as many tasks as their bytes call for, and add the ``content`` of each."""
+    listed, uri = materialize(listed), arrow_uri(root.qualified())
+    size = listed.agg(F.sum("size")).first()[0] or 0
+    tasks = max(root.spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
 
-def _empty_among(scan: DataFrame) -> DataFrame:
-    """Spark lists files of no bytes but never reads them, so they are the listed files without a row."""
-    listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    read = scan.select(*_identity(F.col("_metadata.file_path")))
-    empty = listed.select(*_identity(F.col("uri"))).join(read, ["file_id", "folder", "file_name"], "left_anti")
-    return empty.withColumn("reason", F.lit("the file is empty"))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = FileSystem.from_uri(uri)
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            with storage.open_input_file(f"{base}/{file['folder'][0]}/{file['name'][0]}") as stream:
+                yield file.append_column("content", pa.array([stream.read()], pa.binary()))
 
+    return listed.repartition(tasks, "file_id").mapInArrow(read, f"{listed.schema.toDDL()}, content binary")
 
-def empty_files(spark: SparkSession, folders: Sequence[str], decoders: Mapping[str, Decoder] = DECODERS) -> DataFrame:
-    """The downloads of no bytes in these folders, in the form of ``rejected_files``."""
-    return _empty_among(_scan(spark, folders, extension_glob(decoders)))
+
+def watch_downloads(root: Location, folders: Iterable[str], endings: Iterable[str], files_per_batch: int) -> DataFrame:
+    """A stream of the ``identified`` files that Spark's file source sees in these folders, with their content."""
+    files = (
+        root.spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .options(pathGlobFilter=f"*.{{{','.join(endings)}}}", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .load(f"{root}/{{{','.join(folders)}}}")
+    )
+    parts = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
+    folder, name = F.element_at(parts, -2).alias("folder"), F.element_at(parts, -1).alias("name")
+    return identified(files.select(folder, name, "content"), root)
 
 
 def decode_files(files: DataFrame, layouts: Mapping[str, Layout], decoders: Mapping[str, Decoder]) -> DataFrame:
-    """Decode ``identified`` files by the layout of their folder. A file gives all its rows or none."""
+    """Decode ``identified`` files by their longest known ending and the layout of their folder.
+
+    A file gives all its rows or none.
+    """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for values in zip(*batch.columns):
                 file_id, folder, name, content = (value.as_py() for value in values)
+                decoder = decoders[max((ending for ending in decoders if name.endswith(f".{ending}")), key=len)]
                 try:
-                    rows, reason = aligned_rows(decoders[name.rpartition(".")[2]](content), layouts[folder]), None
+                    rows, reason = aligned_rows(decoder(content) if content else [], layouts[folder]), None
                 except ValueError as error:
-                    rows, reason = [], str(error)
+                    rows, reason = [], str(error) if content else "the file is empty"
                 yield file_id, folder, name, reason, None, None
                 yield from ((file_id, folder, None, None, row_no, cells) for row_no, cells in rows)
 
@@ -110,11 +139,9 @@ def decode_files(files: DataFrame, layouts: Mapping[str, Layout], decoders: Mapp
 def decode_folders(
     spark: SparkSession, root: str, layouts: Mapping[str, Layout], decoders: Mapping[str, Decoder] = DECODERS
 ) -> DataFrame:
-    """Decode every file with a known extension in the folders of ``root`` that have a layout."""
-    decoders = {"xls": refuse_xls, **decoders}
-    scan = _scan(spark, [f"{root}/{folder}" for folder in layouts], extension_glob(decoders))
-    decoded = decode_files(identified(scan), layouts, decoders)
-    return decoded.unionByName(_empty_among(scan), allowMissingColumns=True)
+    """Decode every file with a known ending in the folders of ``root`` that have a layout."""
+    decoders, location = {"xls": refuse_xls, **decoders}, Location(spark, root)
+    return decode_files(with_content(list_downloads(location, layouts, decoders), location), layouts, decoders)
 
 
 def file_log(decoded: DataFrame) -> DataFrame:

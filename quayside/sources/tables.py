@@ -55,6 +55,12 @@ def write_partitions(df: DataFrame, path: str, column: str) -> None:
     writer.partitionBy(column).format("parquet").save()
 
 
+def empty_partitions(like: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
+    """Replace these partitions of a table with the columns of ``like`` by ones without rows."""
+    for value in values:
+        write_table(like.drop(column).limit(0), f"{path}/{column}={value}")
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The columns of ``schema`` from all partitions; an empty table until the first has been written."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -104,11 +110,12 @@ def read_inputs(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
     return concurrently(spark, *(partial(read_input, spark, input_dir, name) for name in names))
 
 
-def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A short text that changes when a file under these paths is added, removed or rewritten.
+def list_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files under these paths. None is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
 
-    It is made from the file listing alone; no content is read.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short text that changes when a file under these paths is added, removed or rewritten."""
+    summary = list_files(spark, paths).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
     return hashlib.sha256(repr(tuple(summary)).encode()).hexdigest()[:16]

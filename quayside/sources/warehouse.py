@@ -1,5 +1,6 @@
 """The folder of Parquet tables that jobs write to, with the notes that let a stopped job resume."""
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,16 +9,18 @@ from pyspark.sql.types import StructType
 
 from quayside.sources.filesystem import Location
 from quayside.sources.scratch import scratch_folder
-from quayside.sources.tables import read_partitions, read_table, write_partitions, write_table
+from quayside.sources.tables import empty_partitions, read_partitions, read_table, write_partitions, write_table
 
-_STAGED = "staged"
 
-
-def partitions_of(df: DataFrame, column: str) -> Column:
-    """A filter that prunes a table to the months or years for which ``df`` has rows."""
+def partition_values(df: DataFrame, column: str) -> list[str]:
+    """The months or years for which ``df`` has rows."""
     # The values travel as text, since a date with a mistyped year such as 0202 does not survive Python.
-    values = [row[0] for row in df.select(column).distinct().select(F.col(column).cast("string")).collect()]
-    return F.col(column).cast("string").isin(values)
+    return [row[0] for row in df.select(column).distinct().select(F.col(column).cast("string")).collect()]
+
+
+def in_partitions(column: str, values: Iterable[str]) -> Column:
+    """A filter that prunes a table to these ``partition_values``."""
+    return F.col(column).cast("string").isin(list(values))
 
 
 class Warehouse:
@@ -51,10 +54,25 @@ class Warehouse:
         """Whether the last ``replace`` of this table ran to its end."""
         return (self.root / name / "_SUCCESS").exists()
 
+    def has_rows(self, name: str) -> bool:
+        """Whether this table is stored and not empty."""
+        return self.is_complete(name) and not self.read(name).isEmpty()
+
     def note(self, step: str) -> Location:
         """The small text file in which a step records how far it has come."""
         return self.root / f"progress/{step}"
 
+    def recall(self, step: str) -> dict:
+        """What a step last chose to ``remember``. A note that is missing or was cut short says nothing."""
+        try:
+            return json.loads(self.note(step).read_text())
+        except json.JSONDecodeError:
+            return {}
+
+    def remember(self, step: str, facts: dict) -> None:
+        """Replace a step's note by a few facts, such as one for each calendar month."""
+        self.note(step).write_text(json.dumps(facts))
+
     def once(self, step: str, version: str, action: Callable[[], object], tables: Iterable[str] = ()) -> None:
         """Run ``action`` unless it has finished for this ``version`` of its inputs and its tables are complete.
 
@@ -73,29 +91,34 @@ class Warehouse:
         updates: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         partition_by: str | None = None,
+        partitions: Iterable[str] | None = None,
     ) -> None:
         """Replace a table by ``combine(stored rows, updates)``, which must be safe to apply twice.
 
-        With ``partition_by``, a month or year column, only the partitions in ``updates`` are read and
-        rewritten; ``updates`` is then scanned twice. The outcome is staged in full before the table is
-        touched, and a merge that was stopped while copying it over is completed first, so no stored row
-        can be lost.
+        With ``partition_by``, a month or year column, only some ``partitions`` are read and rewritten: by
+        default those in ``updates``, which is then scanned twice. The outcome is staged in full before the
+        table is touched, and a merge that was stopped while copying it over is completed first, so no
+        stored row can be lost.
         """
-        self._apply_staged(name, updates.schema, partition_by)
-        stored = self.read_partitions(name, updates.schema)
+        self.finish_merge(name)
+        stored, emptied = self.read_partitions(name, updates.schema), set(partitions or ())
         if partition_by:
-            stored = stored.where(partitions_of(updates, partition_by))
-        self.replace(f"staging/{name}/merged", combine(stored, updates).select(*updates.columns))
-        self.note(f"{name}.merge").write_text(_STAGED)
-        self._apply_staged(name, updates.schema, partition_by)
-
-    def _apply_staged(self, name: str, schema: StructType, partition_by: str | None) -> None:
-        note = self.note(f"{name}.merge")
-        if note.read_text() != _STAGED:
+            stored = stored.where(in_partitions(partition_by, emptied or partition_values(updates, partition_by)))
+        merged = self.replace(f"staging/{name}/merged", combine(stored, updates).select(*updates.columns))
+        if emptied:
+            emptied -= set(partition_values(merged, partition_by))
+        staged = {"schema": merged.schema.jsonValue(), "partition_by": partition_by, "emptied": sorted(emptied)}
+        self.remember(f"{name}.merge", staged)
+        self.finish_merge(name)
+
+    def finish_merge(self, name: str) -> None:
+        """Copy the staged outcome of a merge over its table, if that is still to be done."""
+        if not (staged := self.recall(f"{name}.merge")):
             return
-        merged = read_table(self.spark, self.path(f"staging/{name}/merged"), schema)
-        if partition_by:
-            write_partitions(merged, self.path(name), partition_by)
+        merged = read_table(self.spark, self.path(f"staging/{name}/merged"), StructType.fromJson(staged["schema"]))
+        if column := staged["partition_by"]:
+            write_partitions(merged, self.path(name), column)
+            empty_partitions(merged, self.path(name), column, staged["emptied"])
         else:
             write_table(merged, self.path(name))
-        note.write_text("")
+        self.remember(f"{name}.merge", {})

@@ -76,7 +76,8 @@ def example_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 def paths_with_lists(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each category path with its leaf's three lists, before the names are tidied."""
     concordance = read_input(spark, input_dir, "concordance")
-    return joins.join_summaries(concordance.select(*CATEGORY_NAMES).distinct(), classifications.leaf_lists(concordance))
+    paths = concordance.select(*CATEGORY_NAMES).distinct()
+    return joins.join_summaries(paths, [classifications.leaf_lists(concordance)])
 
 
 def stored_hs6_names(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,22 +1,25 @@
 """Streams that land downloads and keep the month store current."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.jobs.history import MONTH_STORE, MonthStore
-from quayside.jobs.quarantine import quarantine_unloadable
+from quayside.jobs.quarantine import quarantine_rejected
 from quayside.operators.columns import as_doubles
 from quayside.operators.reshape import union_all
-from quayside.plans.history import latest_batches, prepare_hs10
+from quayside.plans.history import accepted_rows, screen_hs10
 from quayside.plans.reports import report_of, valid_rows
 from quayside.schemas import REPORT_CELLS
 from quayside.session import concurrently
 from quayside.sources import downloads
 from quayside.sources.archive import restore_files
-from quayside.sources.sheets import DECODERS
+from quayside.sources.filesystem import Location
+from quayside.sources.month_store import MONTH_STORE, MonthStore
+from quayside.sources.scratch import materialize
+from quayside.sources.sheets import DECODERS, Decoder
 from quayside.sources.tables import read_input
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.running import CATCH_UP, REPLAY_STEPS, Trigger, replay, start_stream, with_replay_step
@@ -24,47 +27,59 @@ from quayside.vocabulary import REPORT_HEADERS
 
 LANDED_ROWS = "landing/watched_rows"
 LANDED_FILES = "landing/watched_files"
-EMPTY_FILES = "landing/watched_empty_files"
 
 _ROWS_SCHEMA = "file_id bigint, row_no bigint, folder string, " + ", ".join(f"{c} string" for c in REPORT_HEADERS)
 _FILES_SCHEMA = "file_id bigint, folder string, file_name string, reason string"
 
 
+def _land(warehouse: Warehouse, decoded: DataFrame, epoch: int) -> None:
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.replace(f"{LANDED_ROWS}/epoch={epoch}", downloads.report_rows(decoded)),
+        lambda: warehouse.replace(f"{LANDED_FILES}/epoch={epoch}", downloads.file_log(decoded)),
+    )
+
+
 def start_landing(
-    warehouse: Warehouse, downloads_dir: str, trigger: Trigger = CATCH_UP, files_per_batch: int = 100_000
+    warehouse: Warehouse,
+    downloads_dir: str,
+    trigger: Trigger = CATCH_UP,
+    files_per_batch: int = 100_000,
+    decoders: Mapping[str, Decoder] = DECODERS,
 ) -> StreamingQuery:
     """Watch the five report folders, append each new file's rows to the landing table, and log every file.
 
     A micro-batch owns one partition of each table, so landing it again replaces it and doubles nothing.
-    Files must appear complete, for example by being renamed from ``.tmp``.
+    Files must appear complete, for example by being renamed from ``.tmp``. Run ``land_overlooked`` from
+    time to time beside a stream that keeps running.
     """
-    spark, layouts = warehouse.spark, downloads.report_layouts()
-    folders = [f"{downloads_dir}/{kind}" for kind in layouts]
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(downloads.BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", downloads.extension_glob(DECODERS))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "36500d")
-        .load(f"{downloads_dir}/{{{','.join(layouts)}}}")
-    )
+    layouts = downloads.report_layouts()
+    files = downloads.watch_downloads(Location(warehouse.spark, downloads_dir), layouts, decoders, files_per_batch)
+    decoded = downloads.decode_files(files, layouts, decoders)
+    return start_stream(decoded, warehouse, "watched_files", partial(_land, warehouse), trigger)
 
-    def land(decoded: DataFrame, epoch: int) -> None:
-        concurrently(
-            spark,
-            lambda: warehouse.replace(f"{LANDED_ROWS}/epoch={epoch}", downloads.report_rows(decoded)),
-            lambda: warehouse.replace(f"{LANDED_FILES}/epoch={epoch}", downloads.file_log(decoded)),
-            lambda: warehouse.replace(EMPTY_FILES, downloads.empty_files(spark, folders)),
-        )
 
-    decoded = downloads.decode_files(downloads.identified(files), layouts, DECODERS)
-    return start_stream(decoded, warehouse, "watched_files", land, trigger)
+def land_overlooked(warehouse: Warehouse, downloads_dir: str, decoders: Mapping[str, Decoder] = DECODERS) -> None:
+    """Land the new files that a file stream never delivers: empty ones, and those named like hidden ones.
+
+    Each sweep owns a partition of its own, as a micro-batch does, under a negative number.
+    """
+    root, layouts = Location(warehouse.spark, downloads_dir), downloads.report_layouts()
+    epoch = warehouse.recall("watched_files").get("swept", 0) - 1
+    landed = warehouse.read_partitions(LANDED_FILES, "file_id bigint, epoch bigint").where(F.col("epoch") != epoch)
+    hidden = F.col("name").rlike(r"\A(\.|_[^=]*\z)")
+    overlooked = downloads.list_downloads(root, layouts, decoders).where(hidden | (F.col("size") == 0))
+    due = downloads.with_content(overlooked.join(landed, "file_id", "left_anti"), root)
+    decoded = materialize(downloads.decode_files(due, layouts, decoders))
+    if not decoded.isEmpty():
+        _land(warehouse, decoded, epoch)
+        warehouse.remember("watched_files", {"swept": epoch})
 
 
 def landing_summary(warehouse: Warehouse) -> DataFrame:
     """One row per file that the landing stream has seen: its fate, its row counts and the months it covers."""
     rows = warehouse.read_partitions(LANDED_ROWS, _ROWS_SCHEMA)
-    files = union_all(warehouse.read_partitions(name, _FILES_SCHEMA) for name in (LANDED_FILES, EMPTY_FILES))
+    files = warehouse.read_partitions(LANDED_FILES, _FILES_SCHEMA)
     sizes = rows.groupBy("file_id").agg(F.count("*").alias("rows_landed"))
     contents = (
         union_all(valid_rows(report_of(rows, kind)).select("file_id", "month") for kind in REPORT_CELLS)
@@ -82,20 +97,22 @@ def stream_report_files(
     output_dir: str | None = None,
     downloads_dir: str | None = None,
     steps: int = REPLAY_STEPS,
+    decoders: Mapping[str, Decoder] | None = None,
 ) -> DataFrame:
     """Land each report file exactly once and summarise what was landed.
 
     Catches up with ``downloads_dir``. Without one, the archived downloads arrive in ``steps`` deliveries.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, decoders = Warehouse(spark, output_dir), {**DECODERS, **(decoders or {})}
+    watched = downloads_dir or warehouse.path("feeds/downloads")
     if downloads_dir:
-        start_landing(warehouse, downloads_dir).awaitTermination()
-        return landing_summary(warehouse)
-    archive = with_replay_step(read_input(spark, input_dir, "report_files"), steps)
-    watched = warehouse.root / "feeds/downloads"
-    for step in range(steps):
-        restore_files(archive.where(F.col("step") == step), watched, list(REPORT_CELLS))
-        start_landing(warehouse, str(watched)).awaitTermination()
+        start_landing(warehouse, watched, decoders=decoders).awaitTermination()
+    else:
+        archive = with_replay_step(read_input(spark, input_dir, "report_files"), steps)
+        for step in range(steps):
+            restore_files(archive.where(F.col("step") == step), Location(spark, watched), list(REPORT_CELLS))
+            start_landing(warehouse, watched, decoders=decoders).awaitTermination()
+    land_overlooked(warehouse, watched, decoders)
     return landing_summary(warehouse)
 
 
@@ -105,17 +122,14 @@ def start_month_store(rows: DataFrame, warehouse: Warehouse, trigger: Trigger =
     Each month that a micro-batch touches becomes the highest batch among its stored and its new rows.
     """
 
-    def load(batch: DataFrame, epoch: int) -> None:
-        def highest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return latest_batches(stored.unionByName(new))
-
+    def load(screened: DataFrame, epoch: int) -> None:
         concurrently(
             warehouse.spark,
-            lambda: warehouse.merge(MONTH_STORE, prepare_hs10(batch), highest, "month"),
-            lambda: quarantine_unloadable(warehouse, f"hs10_stream/epoch={epoch}", batch),
+            lambda: MonthStore(warehouse).extend(accepted_rows(screened)),
+            lambda: quarantine_rejected(warehouse, f"hs10_stream/epoch={epoch}", screened),
         )
 
-    return start_stream(rows, warehouse, MONTH_STORE, load, trigger)
+    return start_stream(screen_hs10(rows), warehouse, MONTH_STORE, load, trigger)
 
 
 def stream_hs10_month_store(

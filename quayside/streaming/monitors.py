@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.months import cast_month, month_index
 from quayside.functions.numbers import total
-from quayside.operators.aggregates import spread_direction
+from quayside.operators.aggregates import dedupe, spread_direction
 from quayside.operators.columns import as_doubles, rename_columns
 from quayside.operators.filters import filter_direction
 from quayside.operators.joins import lookup
@@ -17,8 +17,9 @@ from quayside.plans.classifications import UNMAPPED, home_paths
 from quayside.plans.reports import FIGURE_NAMES, cells_of, readable_rows, typed, valid_rows
 from quayside.schemas import AMOUNTS
 from quayside.sources.tables import read_input, write_months
-from quayside.sources.warehouse import Warehouse, partitions_of
-from quayside.streaming.running import CATCH_UP, REPLAY_STEPS, Trigger, replay, start_stream, state_partitions
+from quayside.sources.warehouse import Warehouse, in_partitions, partition_values
+from quayside.streaming.journal import Journal
+from quayside.streaming.running import CATCH_UP, REPLAY_STEPS, Trigger, replay, start_stream, with_state_stores
 from quayside.vocabulary import EXPORT, IMPORT
 
 COUNTRY_TOTALS = "live_country_totals"
@@ -27,7 +28,9 @@ ARRIVAL_LAGS = "arrival_lags"
 REVISION_ALERTS = "revision_alerts"
 LAST_SEEN = "last_seen_figures"
 
-_TOTALS_SCHEMA = "month date, country string, cat1 string, row_count bigint, export_kusd double, import_kusd double"
+_SUM = "decimal(38,3)"
+_TOTALS_KEY = ["month", "country", "cat1"]
+_TOTALS_SCHEMA = f"month date, country string, cat1 string, row_count bigint, export_kusd {_SUM}, import_kusd {_SUM}"
 _LAGS_SCHEMA = "saved_day date, lag_months int, row_count bigint, kusd double"
 _ALERTS_SCHEMA = (
     "src_order bigint, month date, direction string, leaf string, "
@@ -40,10 +43,11 @@ _ARRIVAL = ["saved_at", "src_order"]
 _LAG_STATE_STORES = 8
 
 
-def _country_totals(rows: DataFrame, top_categories: DataFrame) -> DataFrame:
+def _added_to_totals(totals: DataFrame, rows: DataFrame, top_categories: DataFrame) -> DataFrame:
     entries = lookup(spread_direction(typed(rows)), top_categories, "leaf", "left").fillna({"cat1": UNMAPPED})
-    amounts = (total(name).alias(name) for name in AMOUNTS)
-    return as_doubles(entries.groupBy("month", "country", "cat1").agg(F.count("*").alias("row_count"), *amounts))
+    both = entries.select(*_TOTALS_KEY, F.lit(1).alias("row_count"), *AMOUNTS).unionByName(totals)
+    amounts = (total(name).cast(_SUM).alias(name) for name in AMOUNTS)
+    return both.groupBy(*_TOTALS_KEY).agg(F.sum("row_count").alias("row_count"), *amounts)
 
 
 def start_country_totals(
@@ -52,16 +56,23 @@ def start_country_totals(
     """Keep monthly totals per partner and ``cat1``, which the table ``top_categories`` gives for each ``leaf``.
 
     A repeated row counts once however late it comes, so every row has to be remembered. Streaming state
-    would hold them all on the executors and send all copies of a row to one task. They are kept in a table
-    by month instead: a micro-batch appends the rows that are new and sums again the months it touches.
+    would hold them all on the executors and send all copies of a row to one task. They are kept in a journal
+    instead, and a micro-batch adds only its new rows to the stored totals. The new totals are staged once
+    per micro-batch, so repeating it after a stop adds nothing twice.
     """
+    counted = Journal(warehouse, COUNTED_ROWS, dedupe)
+    staged_rows, staged_totals = (f"staging/{COUNTRY_TOTALS}/{name}" for name in ("rows", "totals"))
+
+    def stage(batch: DataFrame, months: list[str]) -> None:
+        new = warehouse.replace(staged_rows, batch.distinct().subtract(counted.matching(batch, batch.columns, months)))
+        totals = warehouse.read_partitions(COUNTRY_TOTALS, _TOTALS_SCHEMA).where(in_partitions("month", months))
+        warehouse.replace(staged_totals, _added_to_totals(totals, new, top_categories))
 
     def count(batch: DataFrame, epoch: int) -> None:
-        touched, schema = partitions_of(batch, "month"), batch.withColumn("epoch", F.lit(epoch)).schema
-        earlier = warehouse.read_partitions(COUNTED_ROWS, schema).where(touched & (F.col("epoch") < epoch))
-        write_months(batch.distinct().subtract(earlier.drop("epoch")), warehouse.path(f"{COUNTED_ROWS}/epoch={epoch}"))
-        counted = warehouse.read_partitions(COUNTED_ROWS, schema).where(touched)
-        write_months(_country_totals(counted, top_categories), warehouse.path(COUNTRY_TOTALS))
+        months = partition_values(batch, "month")
+        warehouse.once(COUNTRY_TOTALS, str(epoch), lambda: stage(batch, months))
+        write_months(warehouse.read_partitions(staged_totals, _TOTALS_SCHEMA), warehouse.path(COUNTRY_TOTALS))
+        counted.append(warehouse.read_partitions(staged_rows, batch.schema), months)
 
     countable = readable_rows(filter_direction(rows, EXPORT, IMPORT), "period", "country")
     cells = countable.select(*cells_of(rows), cast_month("period").alias("month"))
@@ -76,7 +87,7 @@ def stream_country_totals(
     tops = warehouse.replace("top_categories", home_paths(concordance).select("leaf", "cat1"))
     start = partial(start_country_totals, warehouse=warehouse, top_categories=tops)
     replay(warehouse, input_dir, "raw_country_category", COUNTRY_TOTALS, start, steps)
-    return warehouse.read_partitions(COUNTRY_TOTALS, _TOTALS_SCHEMA)
+    return as_doubles(warehouse.read_partitions(COUNTRY_TOTALS, _TOTALS_SCHEMA))
 
 
 def start_arrival_lags(rows: DataFrame, warehouse: Warehouse, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -95,8 +106,8 @@ def start_arrival_lags(rows: DataFrame, warehouse: Warehouse, trigger: Trigger =
 
     arrivals = valid_rows(rows, "period").withColumns(keys).groupBy(*keys)
     totals = as_doubles(arrivals.agg(F.count("*").alias("row_count"), total("amount").alias("kusd")))
-    with state_partitions(rows.sparkSession, _LAG_STATE_STORES):
-        return start_stream(totals, warehouse, ARRIVAL_LAGS, serve, trigger, "update")
+    totals = with_state_stores(totals, _LAG_STATE_STORES)
+    return start_stream(totals, warehouse, ARRIVAL_LAGS, serve, trigger, "update")
 
 
 def stream_arrival_lags(
@@ -109,9 +120,8 @@ def stream_arrival_lags(
     return warehouse.read_partitions(ARRIVAL_LAGS, _LAGS_SCHEMA)
 
 
-def _revisions(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
+def _revisions(warehouse: Warehouse, seen: DataFrame, figures: DataFrame) -> DataFrame:
     """The new figures that differ from the one just before them, be that one new too or the last seen."""
-    seen = warehouse.read_partitions(LAST_SEEN, figures.schema).where(partitions_of(figures, "year"))
     both = seen.withColumn("is_new", F.lit(False)).unionByName(figures.withColumn("is_new", F.lit(True)))
     compared = over_earlier_rows(
         both,
@@ -133,21 +143,24 @@ def _revisions(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
 def start_revision_alerts(rows: DataFrame, warehouse: Warehouse, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Append an alert whenever a category figure differs from the last one seen. Rows come in download order.
 
-    The last figures live in a table rather than in per-key Python state, so the comparison stays in the
-    JVM and a key with very many rows is spread over tasks. A micro-batch that is repeated after that table
+    The last figures live in a journal rather than in per-key Python state, so the comparison stays in the
+    JVM and a key with very many rows is spread over tasks. A micro-batch that is repeated after the journal
     has moved on finds its alerts noted as written and leaves them alone.
     """
-
-    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return first_per_key(stored.unionByName(new), _FIGURE_KEY, [F.desc(name) for name in _ARRIVAL])
+    newest = partial(first_per_key, keys=_FIGURE_KEY, order=[F.desc(name) for name in _ARRIVAL])
+    last_seen = Journal(warehouse, LAST_SEEN, newest)
 
     def compare(figures: DataFrame, epoch: int) -> None:
-        alerts = f"{REVISION_ALERTS}/epoch={epoch}"
-        warehouse.once(REVISION_ALERTS, str(epoch), lambda: warehouse.replace(alerts, _revisions(warehouse, figures)))
-        warehouse.merge(LAST_SEEN, figures, newest, "year")
+        def alert() -> None:
+            seen = last_seen.matching(figures, _FIGURE_KEY, months)
+            warehouse.replace(f"{REVISION_ALERTS}/epoch={epoch}", _revisions(warehouse, seen, figures))
+
+        months = partition_values(figures, "month")
+        warehouse.once(REVISION_ALERTS, str(epoch), alert)
+        last_seen.append(newest(figures), months)
 
     figures = rename_columns(valid_rows(rows, "period", "direction"), FIGURE_NAMES)
-    figures = figures.select(*_FIGURE_KEY, *_ARRIVAL, "ton", "kusd", F.year("month").alias("year"))
+    figures = figures.select(*_FIGURE_KEY, *_ARRIVAL, "ton", "kusd")
     return start_stream(figures, warehouse, REVISION_ALERTS, compare, trigger)
 
 

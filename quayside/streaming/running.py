@@ -1,14 +1,15 @@
 """Starting a stream, and feeding one from a stored table to backfill it."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.joins import lookup
+from quayside.session import shuffle_partitions
 from quayside.sources.tables import fingerprint, input_path, read_input, replacing
 from quayside.sources.warehouse import Warehouse
 
@@ -19,16 +20,16 @@ CATCH_UP: Trigger = {"availableNow": True}
 REPLAY_STEPS = 3
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the streams started in this block so many state stores. A stream copies its settings as it starts."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(count, int(before)))
+def with_state_stores(stream: DataFrame, count: int) -> DataFrame:
+    """The stream in a session of its own with at most so many state stores. Other jobs keep their settings."""
+    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", min(count, shuffle_partitions(shared)))
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(setting, before)
+        shared.catalog.dropGlobalTempView(view)
 
 
 def start_stream(

@@ -41,7 +41,7 @@ CONCORDANCE_HEADERS = {
     "cat5_name": "세세분류명",
 }
 
-# Label of each fact column in copies published for Korean readers.
+# Label of each fact and classification column in copies published for Korean readers.
 DISPLAY_LABELS = {
     "month": "날짜",
     "country": "국가",
@@ -71,6 +71,27 @@ DISPLAY_LABELS = {
     "import_per_ton": "수입ton당 (천$/ton)",
     "export_per_case": "수출 건당 (천$/건)",
     "import_per_case": "수입 건당 (천$/건)",
+    **{f"cat{level}_name": CONCORDANCE_HEADERS[f"cat{level}_name"] for level in range(1, 6)},
+    **{f"hs{digits}": f"HS코드_{digits}자리" for digits in (2, 4, 6, 10)},
+    **{f"hs{digits}_name": f"세번{digits}단위품명" for digits in (2, 4, 6, 10)},
+    "examples": "예시",
+    "hs6_list": "HS코드_6자리",
+    "examples_full": "예시_전체",
+    "hs6_name_en": "세번6단위품명(영문)",
+    "effective_from": "적용개시일자",
+    "grc_code": "GRC Code",
+    "istans_code": "ISTANS Code",
+    "ksic_code": "10차 KSIC",
+}
+
+# Name of the sheet under which each classification table is published.
+CLASSIFICATION_SHEETS = {
+    "category_short": "신성질별_short",
+    "category_long": "신성질별_long",
+    "hs_bridge": "신성질_HS코드품목연계",
+    "industry_ksic": "istans_ksic",
+    "hs_industry_map": "mapping",
+    "hs6_names_from_pages": "HS코드품목_6자리",
 }
 
 # What follows a direction's name in the headers of a table spread by direction.

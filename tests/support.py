@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -20,6 +21,8 @@ from quayside.schemas import INPUT_SCHEMAS, REPORT_CELLS
 
 def sample_dir(name: str) -> str:
     """One of the sample data sets, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data sets")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from quayside.catalog import all_jobs
 from quayside.definitions import is_defined
-from tests.support import assert_same_table, by_definition, physical_plan
+from tests.support import assert_same_table, by_definition, physical_plan, sample_dir
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if is_defined(name)]
@@ -15,14 +15,14 @@ WHOLE_JOBS = [name for name, job in JOBS.items() if ".stages." not in job.__modu
 
 
 @pytest.fixture(scope="module")
-def outcome(request, spark, sample, awkward, empty) -> Iterator[Callable]:
+def outcome(request, spark, awkward, empty) -> Iterator[Callable]:
     """The result and final plan of a job on a data set. The selected jobs run ahead, several at a time."""
     spread_out = spark.newSession()
     spread_out.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    runs = {"sample": (spark, sample), "awkward": (spread_out, awkward), "empty": (spark, empty)}
+    runs = {"awkward": (spread_out, awkward), "empty": (spark, empty)}
 
     def run(name, data):
-        result = JOBS[name](*runs[data])
+        result = JOBS[name](*(runs.get(data) or (spark, sample_dir("sf0.01"))))
         return result.toArrow(), physical_plan(result)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

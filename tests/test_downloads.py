@@ -4,7 +4,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quayside.errors import UnreadableFileError
+from quayside.cli import build_parser
+from quayside.errors import MalformedRowsError, UnreadableFileError
 from quayside.jobs import downloads as jobs
 from quayside.quality.changes import concordance_edition_changes
 from quayside.schemas import CATEGORY_NAMES, REPORT_CELLS
@@ -12,7 +13,17 @@ from quayside.sources import downloads, sheets
 from quayside.stages.storing import downloaded_rows, workbook_sheet_rows
 from quayside.streaming.loads import stream_report_files
 from tests.files import PREAMBLE, csv_file, expected_edition, expected_reports, headers, packed_workbook, xlsx_file
-from tests.support import Stopped, arrow_table, assert_same_table, by_definition, data_files, rows_of, stop_on_call
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_table,
+    by_definition,
+    concordance,
+    data_files,
+    rows_of,
+    stop_on_call,
+    write_inputs,
+)
 
 ROW = ["2020.10", "수출", '(a, "b"\nc)', " 007 ", "1,200"]
 
@@ -197,3 +208,36 @@ def test_a_workbook_damaged_anywhere_is_refused_or_read_whole():
             except ValueError:
                 continue
             assert rows == whole
+
+
+def test_no_file_name_hides_a_download_or_decides_its_id(spark, tmp_path):
+    content = csv_file([*PREAMBLE, headers("category"), ROW])
+    names = ("_late.csv", ".dot.csv", "2020__export.csv", "2020__import.csv", "50% [a]+{b}.csv")
+    rows = downloads.read_reports(spark, place(tmp_path, {f"category/{name}": content for name in names})).collect()
+    assert len(rows) == len({row.file_id for row in rows}) == len(names)
+
+
+def test_a_refused_load_leaves_the_tables_and_says_why(spark, tmp_path):
+    def load(name, *amounts, **options):
+        rows = [["2020.10", "0101210000", "x", "1", "1", amount, "0", "0"] for amount in amounts]
+        root = place(tmp_path / name, {f"hs10/{name}": csv_file([*PREAMBLE, headers("hs10"), *rows])})
+        return jobs.hs10_load_from_files(spark, inputs, str(tmp_path / "out"), root, **options)
+
+    def tables():
+        return data_files(tmp_path / "out/hs10_months") | data_files(tmp_path / "out/flows_by_hs10")
+
+    inputs = write_inputs(tmp_path / "in", concordance=concordance([("0101210000", "x", "ABCDE")]))
+    assert load("good.xls", "5", decoders={"xls": sheets.decode_csv}, strict=True).first().export_kusd == 5
+    before = tables()
+    with pytest.raises(UnreadableFileError, match="hs10 has no readable file"):
+        load("other.xls", "6")
+    assert "no decoder" in pq.read_table(tmp_path / "out/quarantine/files/hs10")["reason"][0].as_py()
+    with pytest.raises(MalformedRowsError):
+        load("starred.csv", "6", "12*", strict=True)
+    assert pq.read_table(tmp_path / "out/quarantine/rows/hs10")["reason"].to_pylist() == ["unreadable export_amount"]
+    assert tables() == before
+
+
+def test_the_command_line_takes_decoders_by_name():
+    arguments = ["read_report_files", "--input-dir", "in", "--decoders", "txt=quayside.sources.sheets:decode_csv"]
+    assert build_parser().parse_args(arguments).decoders == {"txt": sheets.decode_csv}

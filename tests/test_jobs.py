@@ -1,8 +1,12 @@
 """What the jobs store, what a second run does, and how they resume after a stop."""
 
+import csv
+import re
+from collections import Counter
 from datetime import datetime
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +15,9 @@ from quayside.errors import MalformedRowsError, SchemaError
 from quayside.jobs import classifications, extracts, facts, history, merges, refresh
 from quayside.quality.rows import report_rejects
 from quayside.schemas import HS6_NAME_COLUMNS
+from quayside.sources import month_store
 from quayside.stages.cleaning import direction_columns
+from quayside.vocabulary import CLASSIFICATION_SHEETS
 from tests.support import (
     Stopped,
     assert_same_table,
@@ -131,7 +137,7 @@ def test_a_stopped_load_resumes_to_the_same_store(spark, tmp_path, monkeypatch,
         [("2020.03", "c", "3")],
     )
     inputs = write_inputs(tmp_path / "in", raw_hs10=raw)
-    stop_on_call(monkeypatch, history, "write_months", 2, after_writing)
+    stop_on_call(monkeypatch, month_store, "write_months", 2, after_writing)
     with pytest.raises(Stopped):
         history.hs10_month_store_load(spark, inputs, str(tmp_path))
     january = data_files(tmp_path / "hs10_months/month=2020-01-01")
@@ -235,3 +241,31 @@ def test_the_command_line_passes_options_to_the_job(spark, sample, tmp_path):
 def test_the_command_line_explains_a_refused_run(spark, awkward):
     with pytest.raises(SystemExit, match="full_refresh: malformed rows"):
         cli.main(["full_refresh", "--input-dir", awkward, "--strict"])
+
+
+def test_merged_names_reach_the_bridge_the_map_and_the_history(spark, awkward, tmp_path):
+    summary = merges.bridge_name_refresh(spark, awkward, str(tmp_path)).toArrow()
+    names = by_definition("hs6_names_upsert", awkward).select(HS6_NAME_COLUMNS)
+    expected = {"old_bridge_rows": by_definition("hs_bridge", awkward)}
+    for kind, table in {"bridge": "hs_bridge", "mapping": "hs_industry_map", "history": "flows_by_hs10"}.items():
+        expected[f"{kind}_rows"] = by_definition(table, awkward, hs6_names=names)
+        assert_same_table(pq.read_table(tmp_path / table), expected[f"{kind}_rows"])
+    for column, table in expected.items():
+        counted = {row[:2]: row[2] for row in rows_of(summary.select(["hs6", "hs6_name", column])) if row[2]}
+        assert counted == Counter(rows_of(table.select(["hs6", "hs6_name"])))
+    assert summary["old_bridge_rows"] != summary["bridge_rows"]
+    assert_same_table(classifications.hs_bridge(spark, awkward, str(tmp_path)), expected["bridge_rows"])
+
+
+def test_classification_copies_survive_a_round_trip_under_korean_headers(spark, inputs, tmp_path):
+    copies = classifications.publish_classification_tables(spark, inputs, str(tmp_path)).toArrow()
+    names = by_definition("hs6_names_from_pages", inputs)
+    for table, sheet in CLASSIFICATION_SHEETS.items():
+        expected = by_definition(table, inputs, hs6_names=names)
+        columns = [name for name in expected.column_names if name != "position"]
+        copy = copies.filter(pc.field("sheet") == sheet).select([re.sub(r"(cat\d)_name", r"\1", c) for c in columns])
+        assert rows_of(copy) == rows_of(expected.select(columns))
+    assert "GRC Code|industry_name|ISTANS Code|10차 KSIC" in copies["headers"].to_pylist()
+    parts = sorted((tmp_path / "serving/sheets/istans_ksic").glob("*.csv"))
+    groups = [row["GRC Code"] for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines(True))]
+    assert list(filter(None, groups)) == sorted(filter(None, groups))

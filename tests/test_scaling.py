@@ -103,3 +103,20 @@ def executors_keep_dying(spark):
 def test_results_survive_lost_executors(spark, awkward, configure, job):
     configure(AS_IF_HUGE)
     assert_same_table(job(spark, awkward), by_definition(job.__name__, awkward))
+
+
+def test_a_table_that_is_small_on_disk_but_large_in_memory_is_not_broadcast(spark, skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    table = materialize(spark.range(1000).select(F.col("id").alias("k"), F.repeat(F.lit("same "), 4000).alias("text")))
+    assert "Broadcast" in physical_plan(skewed.join(table, "k", "left"))
+    assert "Broadcast" not in physical_plan(joins.lookup(skewed, table, "k", "left"))
+    assert "Broadcast" in physical_plan(joins.lookup(skewed, table.drop("text"), "k", "left"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_splits_a_hot_key_without_adaptive_execution(spark, skewed, configure, how):
+    configure({**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    table = spark.range(900).select(F.col("id").alias("k"), (F.col("id") * 2).alias("double"))
+    joined = joins.salted_lookup(skewed, table, "k", how)
+    assert_same_table(joined, skewed.join(table, "k", how))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 60_000 * 0.15

@@ -14,7 +14,7 @@ from quayside.errors import SchemaError, ScratchSpaceError
 from quayside.sources import scratch, serving, tables
 from quayside.sources import warehouse as warehouse_module
 from quayside.sources.filesystem import Location
-from quayside.sources.warehouse import partitions_of
+from quayside.sources.warehouse import in_partitions, partition_values
 from tests.support import Stopped, assert_same_table, data_files, physical_plan, rows_of, stop_on_call
 
 JANUARY, FEBRUARY, MARCH = (date(2020, number, 1) for number in (1, 2, 3))
@@ -150,6 +150,7 @@ def test_a_merge_reads_only_its_own_months_however_odd_they_are(spark, warehouse
     odd = ("0000-01-01", "0202-01-01", "9999-12-01")
     for months in ((*odd, "2020-01-01"), odd):
         warehouse.merge("table", rows(*months), lambda stored, new: stored.unionByName(new).distinct(), "month")
-    touched = warehouse.read_partitions("table", rows().schema).where(partitions_of(rows(*odd), "month"))
+    months = partition_values(rows(*odd), "month")
+    touched = warehouse.read_partitions("table", rows().schema).where(in_partitions("month", months))
     assert (warehouse.read("table").count(), touched.count()) == (4, 3)
     assert "PartitionFilters: [cast(month" in physical_plan(touched)

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quayside.jobs.history import MonthStore
 from quayside.schemas import INPUT_SCHEMAS
+from quayside.sources.month_store import MonthStore
 from quayside.sources.warehouse import Warehouse
-from quayside.streaming import loads, monitors
+from quayside.streaming import journal, loads, monitors
 from tests.files import PREAMBLE, csv_file, headers
 from tests.support import (
     arrow_table,
@@ -26,9 +26,9 @@ from tests.support import (
 # Each stream with the last write of its second micro-batch: who makes it, by what name, at which call.
 LAST_WRITES = {
     loads.stream_hs10_month_store: (Warehouse, "merge", 2),
-    monitors.stream_country_totals: (monitors, "write_months", 4),
+    monitors.stream_country_totals: (journal.Journal, "append", 2),
     monitors.stream_arrival_lags: (Warehouse, "merge", 2),
-    monitors.stream_revision_alerts: (Warehouse, "merge", 2),
+    monitors.stream_revision_alerts: (journal.Journal, "append", 2),
 }
 
 
@@ -114,3 +114,24 @@ def test_files_that_came_during_a_stop_are_landed_and_none_twice(spark, empty, t
     run()
     (folder / "empty.csv").write_bytes(b"")
     assert rows_of(run().select("status", "rows_landed")) == [("landed", 1)] * 2 + [("rejected", 0)] * 2
+
+
+def test_hidden_names_are_landed_once_and_numbered_names_stay_apart(spark, empty, tmp_path):
+    folder = tmp_path / "downloads/category"
+    folder.mkdir(parents=True)
+    for name in ("_late.csv", ".dot.csv", "_a=b.csv", "_metadata.csv", "2020__export.csv", "2020__import.csv"):
+        (folder / name).write_bytes(csv_file([*PREAMBLE, headers("category"), ["2020.10", "수출", "(a)", "1", "2"]]))
+    for _ in range(2):
+        summary = loads.stream_report_files(spark, empty, str(tmp_path / "out"), str(folder.parent))
+        assert rows_of(summary.select("status", "rows_landed")) == [("landed", 1)] * 6
+
+
+def test_a_micro_batch_only_appends_to_its_memory_until_that_is_compacted(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "APPENDS_PER_COMPACTION", 2)
+    files = []
+    for day, period in enumerate(["2020.01", "2020.02", "2020.02", "2020.02"], 1):
+        rows = report("category", [(period, "수출", "(a)", "1", str(day))], day, saved_at=datetime(2021, 1, day))
+        deliver(monitors.start_revision_alerts, warehouse, tmp_path / "feed", "raw_category", rows)
+        files.append(data_files(tmp_path / "out" / monitors.LAST_SEEN).items())
+    assert list(map(len, files)) == [1, 2, 2, 3] and files[0] <= files[2] <= files[3]
+    assert rows_of(warehouse.read(monitors.REVISION_ALERTS).select("old_kusd", "new_kusd")) == [(2, 3), (3, 4)]
