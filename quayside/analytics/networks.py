@@ -76,9 +76,15 @@ def _seed_matrix(by_partner: DataFrame) -> DataFrame:
     return as_doubles(seed).withColumn("estimated_kusd", F.col("previous_kusd"))
 
 
-def _scale(matrix: DataFrame, passes: int, vector_bytes: dict[str, int]) -> DataFrame:
-    """Scale the matrix to its country targets and then to its leaf targets, so many times."""
+def fit_proportionally(by_partner: DataFrame, passes: int = 20) -> DataFrame:
+    """Iterative proportional fitting of each year's matrix, starting from the year before.
+
+    A pass finds the country factors that meet the country targets, and then the leaf factors.
+    """
+    matrix = materialize(_seed_matrix(by_partner))
+    vector_bytes = {axis: _vector_bytes(matrix, "year", axis) for axis in _AXES}
     factors: dict[str, DataFrame] = {}
+    stored: list[DataFrame] = []
 
     def times_factor(cells: DataFrame, axis: str) -> DataFrame:
         if axis not in factors:
@@ -86,19 +92,15 @@ def _scale(matrix: DataFrame, passes: int, vector_bytes: dict[str, int]) -> Data
         cells = lookup(cells, factors[axis], ["year", axis], table_bytes=vector_bytes[axis])
         return cells.withColumn("estimated_kusd", F.col("estimated_kusd") * F.col("factor")).drop("factor")
 
-    for axis, other in _TURNS * passes:
-        factor = ratio(F.max(f"{axis}_target"), F.sum("estimated_kusd")).alias("factor")
-        factors[axis] = times_factor(matrix, other).groupBy("year", axis).agg(factor)
-    return reduce(times_factor, _AXES, matrix)
-
-
-def fit_proportionally(by_partner: DataFrame, passes: int = 20) -> DataFrame:
-    """Iterative proportional fitting of each year's matrix, starting from the year before."""
-    matrix = materialize(_seed_matrix(by_partner))
-    vector_bytes = {axis: _vector_bytes(matrix, "year", axis) for axis in _AXES}
-    for done in range(0, passes, _PASSES_PER_CUT):
-        matrix = materialize(_scale(matrix, min(_PASSES_PER_CUT, passes - done), vector_bytes))
-    return matrix.select("year", *_AXES, "previous_kusd", "estimated_kusd", "actual_kusd")
+    for passes_left in reversed(range(passes)):
+        for axis, other in _TURNS:
+            factor = ratio(F.max(f"{axis}_target"), F.sum("estimated_kusd")).alias("factor")
+            factors[axis] = times_factor(matrix, other).groupBy("year", axis).agg(factor)
+        if passes_left % _PASSES_PER_CUT == 1:
+            factors["leaf"] = materialize(factors["leaf"])
+            release(*stored)
+            stored = [factors["leaf"]]
+    return reduce(times_factor, _AXES, matrix).select("year", *_AXES, "previous_kusd", "estimated_kusd", "actual_kusd")
 
 
 def balance_export_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

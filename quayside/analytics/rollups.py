@@ -10,7 +10,7 @@ from quayside.operators.columns import as_doubles
 from quayside.operators.filters import filter_code_level
 from quayside.operators.joins import lookup, lookup_null_safe, prefix_join, with_group_totals
 from quayside.operators.measures import add_balance, add_per_ton, add_volume
-from quayside.plans.classifications import UNMAPPED, home_paths, industries, industry_ksic
+from quayside.plans.classifications import UNMAPPED, home_paths, industry_ksic, industry_links
 from quayside.plans.flows import read_code_flows, read_leaf_flows, read_partner_flows, with_year
 from quayside.schemas import AMOUNTS, CATEGORIES, FLOW_MEASURES
 from quayside.sources.scratch import materialize
@@ -104,9 +104,9 @@ def sum_industries(
 ) -> DataFrame:
     """Monthly sums per industry. A classified code counts in full, once, in each industry it belongs to."""
     classified = lookup(by_code, distinct_values(concordance, "hs10"), "hs10", "left_semi")
-    links = prefix_join(industry_hs, industries(industry_source)).select(F.col("hsc").alias("hs6"), "istans_code")
+    links = industry_links(industry_source, industry_hs)
     totals = (
-        lookup(_per_subheading(classified, "month", FLOW_MEASURES), links.distinct(), "hs6")
+        lookup(_per_subheading(classified, "month", FLOW_MEASURES), links, "hs6")
         .groupBy("month", "istans_code", code_level("istans_code").alias("level"))
         .agg(*_sums("codes", *FLOW_MEASURES))
     )

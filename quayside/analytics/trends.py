@@ -172,28 +172,45 @@ def seasonal_adjustment(spark: SparkSession, input_dir: str) -> DataFrame:
     return adjust_for_season(read_leaf_flows(spark, input_dir))
 
 
+def _with_zero_months(by_leaf: DataFrame) -> DataFrame:
+    """Each leaf's exports in every month in which any leaf has some, so a month never downloaded is no zero."""
+    exports = materialize(positive_sums(by_leaf, ["leaf", "month"], "export_kusd"))
+    calendar = exports.select("leaf").distinct().withColumn("months", exports.agg(F.collect_set("month")).scalar())
+    filled = calendar.select("leaf", F.explode("months").alias("month")).unionByName(exports, allowMissingColumns=True)
+    return sum_by(filled, ["leaf", "month"], ["export_kusd"])
+
+
 def find_level_shifts(by_leaf: DataFrame, min_months: int = 6, min_factor: float = 3.0) -> DataFrame:
-    """Per leaf, the month that best splits its log exports into two levels, if those differ by ``min_factor``.
+    """Per leaf, the month that best splits its exports into two levels, if that is a lasting shift.
 
-    Each side needs ``min_months`` exporting months. The levels are geometric means.
+    Levels are geometric means of one plus the amount, so months without exports count. Each side needs
+    ``min_months``. The levels must differ by ``min_factor``, the step must fit better than steady growth
+    does, and the last ``min_months`` must still be nearer to the new level than to the old.
     """
-    series = positive_sums(by_leaf, ["leaf", "month"], "export_kusd")
-    in_order, amount = series_window("leaf"), F.log("export_kusd")
+    in_order, amount = series_window("leaf"), F.log1p("export_kusd")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sides = {
         "before": in_order.rowsBetween(Window.unboundedPreceding, -1),
         "after": in_order.rowsBetween(0, Window.unboundedFollowing),
     }
-    splits = series.select(
+    time = month_index("month")
+    splits = _with_zero_months(by_leaf).select(
         "leaf",
         "month",
         *(F.count("*").over(side).alias(f"months_{name}") for name, side in sides.items()),
-        *(F.exp(F.avg(amount).over(side)).alias(f"{name}_kusd") for name, side in sides.items()),
+        *(F.avg(amount).over(side).alias(name) for name, side in sides.items()),
+        (F.regr_slope(amount, time).over(whole) * F.regr_sxy(amount, time).over(whole)).alias("trend_gain"),
     )
-    splits = splits.where(F.least("months_before", "months_after") >= min_months)
-    # Within one series this is proportional to the drop in squared error that the split achieves.
-    gain = F.col("months_before") * F.col("months_after") * F.pow(F.log("factor"), 2)
-    best = first_per_key(splits.withColumn("factor", ratio("after_kusd", "before_kusd")), ["leaf"], [-gain, "month"])
-    return best.where(F.abs(F.log("factor")) >= math.log(min_factor))
+    early, late, before, after = map(F.col, ("months_before", "months_after", "before", "after"))
+    splits = splits.withColumn("recent", F.max(F.when(late == min_months, after)).over(whole))
+
+    # A gain is the drop in squared error that a model achieves against one level throughout.
+    gain = early * late / (early + late) * F.pow(after - before, 2)
+    best = first_per_key(splits.where(F.least(early, late) >= min_months), ["leaf"], [-F.round(gain, 6), "month"])
+    lasts = F.abs(F.col("recent") - after) < F.abs(F.col("recent") - before)
+    shifts = best.where((F.abs(after - before) >= math.log(min_factor)) & (gain > F.col("trend_gain")) & lasts)
+    levels = shifts.select("leaf", "month", early, late, *(F.expm1(name).alias(f"{name}_kusd") for name in sides))
+    return levels.withColumn("factor", ratio("after_kusd", "before_kusd"))
 
 
 def export_level_shifts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,104 +1,115 @@
 """Recommending export markets from the patterns in which goods and countries occur together.
 
-The main patterns are the leading eigenvectors of the country-by-country co-occurrence matrix, which is
-summed on the executors. A leaf's markets, projected onto them, score the markets that it lacks.
+The main patterns are the leading singular vectors of the leaf-by-country matrix. They are found by subspace
+iteration, in which each pass is two joins and two sums over the links, so the model covers any number of
+countries. A leaf's markets, projected onto the patterns, score the markets that it lacks.
 """
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.numbers import exponential_draw, stable_sum
 from quayside.operators.joins import lookup
-from quayside.operators.ordering import head_per_group, over_earlier_rows
+from quayside.operators.ordering import head_per_group
 from quayside.plans.flows import positive_sums, read_partner_flows, with_year
 from quayside.session import ship_with_tasks
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import materialize, release
 from quayside.vocabulary import EXPORT
 
 ship_with_tasks(__name__)
 
 _PATTERNS = 8
-
-
-def _incidence(leaves: pd.DataFrame, width: int) -> np.ndarray:
-    """A 0/1 matrix of which of the ``width`` most served markets each leaf is sold to."""
-    rows = np.repeat(np.arange(len(leaves)), leaves["ranks"].map(len))
-    matrix = np.zeros((len(leaves), width))
-    matrix[rows, np.concatenate(leaves["ranks"].tolist())] = 1.0
-    return matrix
-
-
-def _learn_patterns(baskets: DataFrame, width: int) -> np.ndarray:
-    """A market-by-pattern matrix. Later patterns count for less, so no sharp cut-off has to be tuned."""
-
-    def co_occurrence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((width, width))
-        for batch in batches:
-            sold = _incidence(batch, width)
-            counts += sold.T @ sold
-        cells = np.flatnonzero(np.tril(counts))
-        yield pd.DataFrame({"cell": cells, "leaves": counts.flat[cells]})
-
-    summed = baskets.mapInPandas(co_occurrence, "cell bigint, leaves double").groupBy("cell").sum("leaves").toArrow()
-    counts = np.zeros((width, width))
-    counts.flat[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
-    leading = np.linalg.eigh(counts).eigenvectors[:, ::-1][:, :_PATTERNS]
-    return leading * np.sqrt(1 - np.arange(leading.shape[1]) / _PATTERNS)
-
-
-def _modelled_candidates(baskets: DataFrame, patterns: np.ndarray, top: int) -> DataFrame:
-    """Each leaf's ``top`` unserved markets among the modelled ones."""
-
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sold = _incidence(batch, len(patterns))
-            scores = np.where(sold > 0, -np.inf, (sold @ patterns @ patterns.T).round(9))
-            ranks = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-            leaves, best = batch["leaf"].to_numpy().repeat(ranks.shape[1]), np.take_along_axis(scores, ranks, 1).ravel()
-            yield pd.DataFrame({"leaf": leaves, "rank": ranks.ravel(), "score": best})[np.isfinite(best)]
-
-    return baskets.mapInPandas(choose, "leaf string, rank bigint, score double")
-
-
-def _small_candidates(baskets: DataFrame, served: DataFrame, width: int, markets: int, top: int) -> DataFrame:
-    """For the leaves that may run out of modelled markets, the next largest that they do not serve.
-
-    A leaf with ``degree`` markets is sure to find ``top`` others among the ``degree + top`` largest.
-    """
-    last = F.least(F.col("degree") + top, F.lit(markets)) - 1
-    ranks = baskets.where(last >= width).select("leaf", F.explode(F.sequence(F.lit(width), last)).alias("rank"))
-    return ranks.join(served, ["leaf", "rank"], "left_anti").withColumn("score", -F.col("rank").cast("double"))
-
-
-def recommend_markets(by_partner: DataFrame, top: int = 5, modelled_markets: int = 1024) -> DataFrame:
-    """Recommend from the years before the latest, and mark as ``entered`` what came true in the latest.
-
-    Patterns cover the ``modelled_markets`` that buy the most leaves, which fixes the size of the model.
-    """
+# Iterating on more vectors than there are patterns makes those settle within a few passes.
+_VECTORS = 16
+_PASSES = 5
+_VECTOR_ROW_BYTES = 8 * _VECTORS + 64
+_TILE_SIDE = 1024
+
+
+def _vector_sum() -> Column:
+    return F.array(*(stable_sum(F.get("vector", place)) for place in range(_VECTORS))).alias("vector")
+
+
+def _orthonormal(vectors: DataFrame) -> DataFrame:
+    """Rotate and scale the countries' vectors so that their columns are orthonormal, the strongest first."""
+    products = F.flatten(F.transform("vector", lambda one: F.transform("vector", lambda other: one * other)))
+    cells = vectors.select(F.posexplode(products)).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(38,12)")))
+    gram = np.zeros((_VECTORS, _VECTORS))
+    for place, value in cells.collect():
+        gram.flat[place] = value
+    axes, strengths, _ = np.linalg.svd(gram, hermitian=True)
+    rotation = axes / np.sqrt(np.where(strengths > 1e-10 * strengths[0], strengths, np.inf))
+
+    def projected(column: Column) -> Column:
+        axis = F.slice(F.lit(rotation.T.ravel()), column * _VECTORS + 1, _VECTORS)
+        return F.aggregate(F.zip_with("vector", axis, lambda x, y: x * y), F.lit(0.0), lambda so_far, x: so_far + x)
+
+    return vectors.withColumn("vector", F.transform(F.sequence(F.lit(0), F.lit(_VECTORS - 1)), projected))
+
+
+def _learn_patterns(links: DataFrame, vector_bytes: dict[str, int]) -> DataFrame:
+    """Each country's ``vector``: its weight in every pattern."""
+    noise = F.array(*(exponential_draw("country", F.lit(place)) - 1 for place in range(_VECTORS)))
+    countries = summed = materialize(links.select("country").distinct().withColumn("vector", noise))
+    for _ in range(_PASSES):
+        leaves = lookup(links, countries, "country", table_bytes=vector_bytes["country"]).groupBy("leaf")
+        reached = lookup(links, leaves.agg(_vector_sum()), "leaf", table_bytes=vector_bytes["leaf"])
+        earlier, summed = summed, materialize(reached.groupBy("country").agg(_vector_sum()))
+        release(earlier)
+        countries = _orthonormal(summed)
+    return materialize(countries)
+
+
+def _candidates(links: DataFrame, top: int) -> DataFrame:
+    """Score every unserved market of every leaf in tiles of bounded size, keeping each tile's best per leaf."""
+    blocks, vector_bytes = {}, {}
+    for axis in ("leaf", "country"):
+        members, text = links.select(axis).distinct().agg(F.count("*"), F.sum(F.octet_length(axis))).first()
+        blocks[axis] = math.ceil(max(members, 1) / _TILE_SIDE)
+        vector_bytes[axis] = members * _VECTOR_ROW_BYTES + (text or 0)
+
+    def own_block(axis: str) -> dict[str, Column]:
+        return {f"{axis}_block": F.pmod(F.hash(axis), F.lit(blocks[axis]))}
+
+    def in_every_tile(vectors: DataFrame, axis: str, other: str) -> DataFrame:
+        facing = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        return vectors.withColumns(own_block(axis)).withColumn(f"{other}_block", facing)
+
+    def choose(vectors: pd.DataFrame, served: pd.DataFrame) -> pd.DataFrame:
+        rows, columns = (vectors.dropna(subset=axis).set_index(axis).sort_index()["vector"] for axis in blocks)
+        # Later patterns count for less, so no sharp cut-off has to be tuned.
+        taper = np.maximum(1 - np.arange(_VECTORS) / _PATTERNS, 0)
+        scores = ((np.stack(rows.tolist()) * taper) @ np.stack(columns.tolist()).T).round(9)
+        scores[rows.index.get_indexer(served["leaf"]), columns.index.get_indexer(served["country"])] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
+        pairs = {"leaf": rows.index.repeat(best.shape[1]), "country": columns.index[best.ravel()]}
+        chosen = pd.DataFrame({**pairs, "score": np.take_along_axis(scores, best, 1).ravel()})
+        return chosen[np.isfinite(chosen["score"])]
+
+    countries = _learn_patterns(links, vector_bytes)
+    leaves = lookup(links, countries, "country", table_bytes=vector_bytes["country"]).groupBy("leaf").agg(_vector_sum())
+    rows, columns = in_every_tile(leaves, "leaf", "country"), in_every_tile(countries, "country", "leaf")
+    tiles = rows.unionByName(columns, allowMissingColumns=True).groupBy("leaf_block", "country_block")
+    served = materialize(links.withColumns(own_block("leaf") | own_block("country")))
+    both = tiles.cogroup(served.groupBy("leaf_block", "country_block"))
+    return both.applyInPandas(choose, "leaf string, country string, score double")
+
+
+def recommend_markets(by_partner: DataFrame, top: int = 5) -> DataFrame:
+    """Recommend from the years before the latest, and mark as ``entered`` what came true in the latest."""
     exports = with_year(positive_sums(by_partner, ["month", "country", "leaf"], "export_kusd"))
     years = [F.min("year").alias("since"), F.max("year").alias("until")]
     links = materialize(exports.groupBy("leaf", "country").agg(*years))
     latest_year = links.agg(F.max("until")).first()[0] or 0
-    training = links.where(F.col("since") < latest_year)
-
-    sizes = training.groupBy("country").agg(F.count("*").alias("leaves"))
-    countries = materialize(over_earlier_rows(sizes, [], [F.desc("leaves"), "country"], sums={"rank": F.lit(1)}))
-    served = lookup(training, countries, "country")
-    markets = countries.count()
-    width = min(markets, modelled_markets)
-    modelled = F.collect_list(F.when(F.col("rank") < width, F.col("rank")))
-    baskets = materialize(served.groupBy("leaf").agg(modelled.alias("ranks"), F.count("*").alias("degree")))
-
-    candidates = _modelled_candidates(baskets, _learn_patterns(baskets, width), top)
-    if markets > width:
-        candidates = candidates.unionByName(_small_candidates(baskets, served, width, markets, top))
-    best = head_per_group(candidates, ["leaf"], [F.desc("score"), "rank"], top, "position")
+    training = links.where(F.col("since") < latest_year).select("leaf", "country")
+    best = head_per_group(_candidates(training, top), ["leaf"], [F.desc("score"), "country"], top, "position")
 
     # A recommended pair has no training flow, so any link it has is from the latest year.
-    checked = lookup(best, countries, "rank").join(links, ["leaf", "country"], "left")
+    checked = best.join(links, ["leaf", "country"], "left")
     return checked.select("leaf", "country", "position", "score", F.col("since").isNotNull().alias("entered"))
 
 

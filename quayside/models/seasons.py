@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import ConvergenceError
 from quayside.functions.numbers import exponential_draw, ratio, stable_sum, total
 from quayside.plans.flows import positive_sums, read_leaf_flows
 from quayside.sources.scratch import materialize
@@ -13,7 +14,6 @@ Centre = list[float]
 _SEASONS = 12
 # Iteration ends when at most this share of the leaves would still change cluster.
 _SETTLED_SHARE = 0.005
-_MAX_PASSES = 200
 
 
 def season_profiles(by_leaf: DataFrame, min_months: int = 24) -> DataFrame:
@@ -54,16 +54,17 @@ def _with_new_centres(profiles: DataFrame, centres: list[Centre], clusters: int)
     return centres
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, max_passes: int = 1000) -> DataFrame:
     """Lloyd's k-means. Each pass is one aggregation, and only the centres leave the executors.
 
-    ``distance`` is to the exact mean of the leaf's final cluster.
+    ``distance`` is to the exact mean of the leaf's final cluster. Raises ``ConvergenceError`` rather than
+    return clusters that have not settled.
     """
     profiles = materialize(profiles)
     assigning = centres = _with_new_centres(profiles, [], clusters) or [[0.0] * _SEASONS]
     mean = F.array(*(stable_sum(F.get("profile", season)) / F.count("*") for season in range(_SEASONS)))
     are_means = False
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         moves = profiles.withColumns({"cluster": _nearest(centres), "before": _nearest(assigning)}).groupBy("cluster")
         moved = F.count_if(F.col("cluster") != F.col("before")).alias("moved")
         groups = sorted(moves.agg(F.count("*").alias("leaves"), moved, mean.alias("mean")).collect())
@@ -72,6 +73,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
             break
         are_means = len(groups) == len(centres)
         assigning, centres = centres, _with_new_centres(profiles, [group.mean for group in groups], len(centres))
+    else:
+        raise ConvergenceError(f"the clusters have not settled after {max_passes} passes")
     distance = F.sqrt(F.get(_squared_distances(centres), "cluster")).alias("distance")
     return profiles.withColumn("cluster", _nearest(assigning)).select("leaf", "peak_month", "cluster", distance)
 

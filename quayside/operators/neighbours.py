@@ -8,10 +8,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.errors import ConvergenceError
 from quayside.functions.numbers import exponential_draw
-from quayside.operators.ordering import head_per_group
+from quayside.operators.ordering import head_per_group, over_earlier_rows
 from quayside.session import ship_with_tasks
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -67,43 +68,26 @@ def _top(pairs: DataFrame, k: int) -> DataFrame:
     return ranked.select("id", "neighbour", "position", "cosine")
 
 
-def _search_all_tiles(vectors: DataFrame, bands: int, k: int) -> DataFrame:
-    """Exact: every two bands of vectors meet in one task."""
-
-    def search(tile: pd.DataFrame) -> pd.DataFrame:
-        return _best_pairs(tile, tile, k)
-
-    band = F.pmod(F.xxhash64("id"), F.lit(bands))
-    copies = vectors.withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-    copies = copies.withColumns({"low": F.least(band, "facing"), "high": F.greatest(band, "facing")})
-    return copies.groupBy("low", "high").applyInPandas(search, _PAIRS)
-
-
-def _search_sorted_blocks(vectors: DataFrame, orderings: range, block: int, k: int) -> DataFrame:
-    """Approximate: sort the vectors by their heaviest dimensions and search within runs of ``block``.
+def _search_sorted_blocks(vectors: DataFrame, items: int, orderings: range, block: int, k: int) -> DataFrame:
+    """Sort the vectors by their heaviest dimensions and search within even runs of at most ``block``.
 
     Each ordering rescales the dimensions at random, so vectors that one keeps apart meet in another.
-    Runs have a fixed length, so a crowd of equal vectors makes no task larger.
+    Runs are cut by rank, so a crowd of equal vectors makes no task larger.
     """
 
     def rescaled(dim: Column, weight: Column) -> Column:
-        return F.struct((-F.pow(weight, 3) / exponential_draw(dim, "ordering")).alias("rank"), dim.alias("dim"))
+        rank = -F.pow(weight, 3) / exponential_draw(dim, "ordering")
+        return F.struct(rank.alias("rank"), F.hash(dim, "ordering").alias("dim"))
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = None
-        for batch in batches:
-            pending = pd.concat([pending, batch])
-            while len(pending) >= block + block // 2:
-                run, pending = pending.iloc[:block].drop_duplicates("id"), pending.iloc[block:]
-                yield _best_pairs(run, run, k)
-        if pending is not None:
-            run = pending.drop_duplicates("id")
-            yield _best_pairs(run, run, k)
+    def search(run: pd.DataFrame) -> pd.DataFrame:
+        run = run.sort_values("id")
+        return _best_pairs(run, run, k)
 
     heaviest = F.slice(F.sort_array(F.zip_with("dims", "weights", rescaled)), 1, 3).dim
     keyed = vectors.withColumn("ordering", F.explode(F.lit(list(orderings)))).withColumn("key", heaviest)
-    order = ["ordering", "key", F.xxhash64("id", "ordering")]
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(search, _PAIRS)
+    ranked = over_earlier_rows(keyed, ["ordering"], ["key", F.xxhash64("id", "ordering"), "id"], {"rank": F.lit(1)})
+    runs = ranked.withColumn("run", F.floor(F.col("rank") * math.ceil(items / block) / max(items, 1)))
+    return runs.groupBy("ordering", "run").applyInPandas(search, _PAIRS)
 
 
 def _exact_for_sample(vectors: DataFrame, k: int) -> DataFrame:
@@ -130,25 +114,26 @@ def nearest_by_cosine(
     k: int,
     recall: float = 0.97,
     tolerance: float = 0.02,
-    block: int = 2048,
+    block: int = 256,
+    max_orderings: int = 256,
 ) -> DataFrame:
     """Each item's ``k`` nearest others, as ``id``, ``neighbour``, ``position`` and their true ``cosine``.
 
     ``df`` has one row per text item and dimension. The search sorts the items in several ways and compares
     them within blocks, which is linear in their number. It is checked against the exact answer for a
-    sample and widened until the share ``recall`` of results lies within ``tolerance`` of the best. Where
-    that would cost as much as an exact search, as it does for few items, the search is exact.
+    sample, and the orderings are doubled until the share ``recall`` of results lies within ``tolerance`` of
+    the best. Raises ``ConvergenceError`` if ``max_orderings`` do not get there.
     """
+    if block < 2 * (k + 1):
+        raise ValueError(f"blocks need room for {2 * (k + 1)} items, so that even the shortest has {k} neighbours")
     vectors = materialize(_unit_vectors(df, item, dimension, weight))
-    items = vectors.count()
-    found = exact = None
-    orderings = range(_FIRST_ORDERINGS)
-    while orderings.stop * block < items:
-        pairs = _search_sorted_blocks(vectors, orderings, block, k)
-        found = materialize(_top(pairs if found is None else pairs.unionByName(found.drop("position")), k))
-        if exact is None:
-            exact = materialize(_exact_for_sample(vectors, k))
-        if found.count() == items * k and _recall(found, exact, tolerance) >= recall:
+    items, exact = vectors.count(), materialize(_exact_for_sample(vectors, k))
+    found, orderings = materialize(exact.limit(0)), range(_FIRST_ORDERINGS)
+    while orderings.stop <= max_orderings:
+        pairs = _search_sorted_blocks(vectors, items, orderings, block, k)
+        earlier, found = found, materialize(_top(pairs.unionByName(found.drop("position")), k))
+        release(earlier)
+        if items < 2 or _recall(found, exact, tolerance) >= recall:
             return found
         orderings = range(orderings.stop, orderings.stop * 2)
-    return _top(_search_all_tiles(vectors, math.ceil(max(items, 1) * 2 / block), k), k)
+    raise ConvergenceError(f"{max_orderings} orderings did not reach a recall of {recall}; try larger blocks")

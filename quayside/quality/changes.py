@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from quayside.functions.codes import code_prefix
 from quayside.functions.months import month_label, month_label_ko
-from quayside.functions.numbers import or_zero
+from quayside.functions.numbers import or_zero, total
 from quayside.jobs.downloads import Downloads
 from quayside.operators.aggregates import distinct_values, sum_by
 from quayside.operators.columns import as_doubles
 from quayside.operators.filters import drop_null_codes
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import first_per_key, with_position
-from quayside.operators.reshape import union_all
+from quayside.operators.reshape import union_all, unpivot_direction
 from quayside.plans.flows import read_code_flows
 from quayside.plans.history import prepare_hs10
-from quayside.schemas import AMOUNTS, CATEGORY_NAMES, FLOW_MEASURES
+from quayside.schemas import AMOUNTS, CATEGORIES, CATEGORY_NAMES, FLOW_MEASURES
 from quayside.session import concurrently
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_input
@@ -132,14 +132,19 @@ def hs10_store_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
     return totals_after_each_load(read_input(spark, input_dir, "raw_hs10"))
 
 
-def diff_editions(current: DataFrame, upcoming: DataFrame, by_code: DataFrame) -> DataFrame:
-    """The codes that a new edition adds, retires, moves or renames, with the amount that each carries."""
+def _both_editions(current: DataFrame, upcoming: DataFrame) -> DataFrame:
+    """Each code with the ``path`` and ``product`` of its first row in the ``old`` and in the ``new`` edition."""
 
     def entries(concordance: DataFrame, side: str) -> DataFrame:
         entry = F.struct(F.struct(*CATEGORY_NAMES).alias("path"), F.col("hs10_name").alias("product")).alias(side)
         coded = drop_null_codes(concordance, "hs10").select("hs10", "src_order", entry)
         return first_per_key(coded, ["hs10"], ["src_order"]).drop("src_order")
 
+    return entries(current, "old").join(entries(upcoming, "new"), "hs10", "full")
+
+
+def diff_editions(current: DataFrame, upcoming: DataFrame, by_code: DataFrame) -> DataFrame:
+    """The codes that a new edition adds, retires, moves or renames, with the amount that each carries."""
     old, new = F.col("old"), F.col("new")
     change = (
         F.when(old.isNull(), "added")
@@ -147,7 +152,7 @@ def diff_editions(current: DataFrame, upcoming: DataFrame, by_code: DataFrame) -
         .when(old.path != new.path, "moved")
         .when(~old.product.eqNullSafe(new.product), "renamed")
     )
-    changed = entries(current, "old").join(entries(upcoming, "new"), "hs10", "full").where(change.isNotNull())
+    changed = _both_editions(current, upcoming).where(change.isNotNull())
     volumes = by_code.groupBy("hs10").agg(F.sum(F.col("export_kusd") + F.col("import_kusd")).alias("volume_kusd"))
     return changed.join(volumes, "hs10", "left").select(
         "hs10",
@@ -166,3 +171,38 @@ def concordance_edition_changes(
     """Show what adopting the downloaded edition of the classification would change, before adopting it."""
     upcoming = Downloads(Warehouse(spark, output_dir), input_dir, downloads_dir).land_edition()
     return diff_editions(read_input(spark, input_dir, "concordance"), upcoming, read_code_flows(spark, input_dir))
+
+
+def restate_history(current: DataFrame, upcoming: DataFrame, by_code: DataFrame) -> DataFrame:
+    """Per month, direction and category node: its total in either edition, and what moves in and out.
+
+    A code without a complete path in an edition lies nowhere in it. Flows are summed per pair of old and new
+    path before they are handed up to the nodes above.
+    """
+
+    def path(side: str) -> Column:
+        names = F.array_compact(F.array(*(F.col(side).path[name] for name in CATEGORY_NAMES)))
+        return F.when(F.size(names) == len(CATEGORY_NAMES), names).alias(side)
+
+    def nodes(side: str) -> Column:
+        return F.array_compact(F.array(*(F.slice(side, 1, level) for level in range(len(CATEGORIES) + 1))))
+
+    paths = materialize(_both_editions(current, upcoming).select("hs10", path("old"), path("new")))
+    moves = lookup(by_code, paths, "hs10").groupBy("month", "old", "new")
+    moves = moves.agg(*(F.sum(name).alias(name) for name in AMOUNTS))
+    beneath = moves.withColumn("node", F.explode(F.array_union(nodes("old"), nodes("new"))))
+    was, stays = (F.slice(side, 1, F.size("node")).eqNullSafe(F.col("node")) for side in ("old", "new"))
+    parts = {"old_kusd": was, "moved_in_kusd": ~was, "moved_out_kusd": ~stays, "new_kusd": stays}
+    sums = (total(F.when(counts, F.col("kusd"))).alias(name) for name, counts in parts.items())
+    directed = unpivot_direction(beneath, ["month", "node", "old", "new"], ["kusd"])
+    names = (F.get("node", place).alias(name) for place, name in enumerate(CATEGORIES))
+    restated = directed.groupBy("month", "direction", "node").agg(*sums)
+    return as_doubles(restated.select("month", "direction", F.size("node").alias("level"), *names, *parts))
+
+
+def category_history_restated(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, downloads_dir: str | None = None
+) -> DataFrame:
+    """Restate the monthly history under the downloaded edition, bridging each category's old total to its new."""
+    upcoming = Downloads(Warehouse(spark, output_dir), input_dir, downloads_dir).land_edition()
+    return restate_history(read_input(spark, input_dir, "concordance"), upcoming, read_code_flows(spark, input_dir))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators.aggregates import sum_by
 from quayside.operators.columns import as_doubles, rename_columns
-from quayside.operators.filters import drop_null_codes
 from quayside.operators.joins import lookup
-from quayside.operators.ordering import first_per_key
 from quayside.operators.reshape import union_all, union_tagged
+from quayside.plans.classifications import home_leaves
 from quayside.plans.flows import read_code_flows, read_leaf_flows, read_partner_flows
 from quayside.plans.reports import FIGURE_NAMES, clean_rows
 from quayside.schemas import AMOUNTS
@@ -53,8 +52,7 @@ def reconcile_leaves(
     by_leaf: DataFrame, by_partner: DataFrame, by_code: DataFrame, concordance: DataFrame
 ) -> DataFrame:
     """Each leaf's monthly exports by three routes, and the spread between those that have a figure."""
-    classified = drop_null_codes(concordance.select("hs10", "cat5_name", "src_order"), "hs10", "cat5_name")
-    leaves = first_per_key(classified, ["hs10"], ["src_order"]).select("hs10", F.col("cat5_name").alias("leaf"))
+    leaves = home_leaves(concordance)
     routes = {"category_kusd": by_leaf, "country_kusd": by_partner, "hs10_kusd": lookup(by_code, leaves, "hs10")}
     entries = union_all(rows.select("month", "leaf", F.col("export_kusd").alias(name)) for name, rows in routes.items())
     sums = entries.groupBy("month", "leaf").agg(*(F.sum(name).alias(name) for name in routes))

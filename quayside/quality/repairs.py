@@ -1,20 +1,25 @@
 """Worklists for whoever runs the downloads: what to fetch, what to stop fetching, and what to correct."""
 
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.months import month_at, month_index
+from quayside.functions.months import month_at, month_index, month_of
 from quayside.functions.numbers import or_zero
 from quayside.functions.text import spelling_key
-from quayside.operators.aggregates import distinct_values
+from quayside.operators.aggregates import content_digest, distinct_values
 from quayside.operators.columns import as_doubles
-from quayside.operators.filters import filter_code_level
-from quayside.operators.joins import SEARCH_LEVELS, prefix_join, with_group_totals
+from quayside.operators.filters import drop_null_codes, filter_code_level
+from quayside.operators.joins import SEARCH_LEVELS, lookup, prefix_join, with_group_totals
+from quayside.operators.ordering import over_earlier_rows
 from quayside.operators.reshape import union_all, union_tagged
-from quayside.plans.flows import read_code_flows, read_partner_flows
+from quayside.plans.flows import read_code_flows
 from quayside.plans.history import checked_requests
-from quayside.plans.reports import cells_of
+from quayside.plans.reports import bad_cells, cells_of, clean_rows, valid_rows
 from quayside.schemas import REPORT_TABLES
+from quayside.session import concurrently
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_input, read_inputs
 
@@ -23,19 +28,18 @@ def _volume() -> Column:
     return F.sum(F.col("export_kusd") + F.col("import_kusd")).alias("volume_kusd")
 
 
-def plan_downloads(watchlist: DataFrame, by_code: DataFrame) -> DataFrame:
+def plan_downloads(watchlist: DataFrame, by_code: DataFrame, as_of: date) -> DataFrame:
     """Per watched code, the runs of requested months that have no stored row under it.
 
-    Requests end at the latest stored month. Each request and each stored month is an interval that opens
+    Open requests end in the month ``as_of``. Each request and each stored month is an interval that opens
     and closes; one sweep over those events per code finds where something is wanted and nothing is held.
     """
     stored = materialize(by_code.select("hs6", month_index("month").alias("opens")).distinct())
-    latest = stored.agg(F.max("opens")).scalar()
     requests = checked_requests(watchlist).where(F.col("problem").isNull())
     wanted = requests.select(
         "hs_code",
         month_index("start_month").alias("opens"),
-        F.when(month_index("end_month") < latest, month_index("end_month")).otherwise(latest).alias("through"),
+        month_index(F.coalesce("end_month", F.lit(as_of))).alias("through"),
     )
     held = prefix_join(stored, distinct_values(requests, "hs_code"), SEARCH_LEVELS, "hs6", "hs_code")
 
@@ -68,30 +72,46 @@ def plan_downloads(watchlist: DataFrame, by_code: DataFrame) -> DataFrame:
     )
 
 
-def watchlist_download_plan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Turn the watchlist into the fewest month ranges per code that still have to be downloaded."""
-    return plan_downloads(read_input(spark, input_dir, "hs_watchlist"), read_code_flows(spark, input_dir))
+def watchlist_download_plan(spark: SparkSession, input_dir: str, as_of: str | None = None) -> DataFrame:
+    """Turn the watchlist into the fewest month ranges per code that still have to be downloaded.
+
+    Open requests run through the period ``as_of``, by default the calendar month before this one.
+    """
+    latest = month_of(as_of) if as_of else date.today().replace(day=1) - timedelta(days=1)
+    return plan_downloads(read_input(spark, input_dir, "hs_watchlist"), read_code_flows(spark, input_dir), latest)
+
+
+def _revising_files(report: DataFrame, files: DataFrame) -> DataFrame:
+    """The files that state some figure otherwise than the last file before them that had it."""
+    rows, figures = valid_rows(report), [name for name in bad_cells(report) if name != "period"]
+    subject = rows.drop("src_order", "file_id", "saved_at", "label", *figures).columns
+    stated = rows.groupBy("file_id", *subject).agg(content_digest(figures).alias("figures"))
+    stated = lookup(stated, files.select("file_id", "arrival"), "file_id")
+    compared = over_earlier_rows(stated, subject, ["arrival"], maxima={"last": F.struct("arrival", "figures")})
+    return distinct_values(compared.where(F.col("last.figures") != F.col("figures")), "file_id")
 
 
 def find_duplicate_files(report: DataFrame) -> DataFrame:
-    """Each file with ``duplicate_of``: the first earlier file that holds the same rows in any order, if any.
+    """Each file with ``duplicate_of``: the first file with the same rows in any order, if this one adds nothing.
 
-    A file is summarised by its row count and the sums of two 64-bit row hashes, so rows are never shuffled.
+    A file of another batch is no duplicate, since a batch replaces whole months. Nor is one that restores a
+    figure which a download in between had revised.
     """
-    row = F.to_json(F.array(*cells_of(report)))
-    digests = [F.sum(F.xxhash64(F.lit(seed), row).cast("decimal(20,0)")) for seed in (1, 2)]
-    files = report.groupBy("file_id").agg(
-        F.count("*").alias("row_count"), F.array(*digests).alias("digest"), F.min("src_order").alias("src_order")
-    )
-    matched = with_group_totals(files, ["row_count", "digest"], original_file_id=F.min_by("file_id", "src_order"))
-    repeats = F.nullif("original_file_id", "file_id").alias("duplicate_of")
-    return matched.select("file_id", "row_count", repeats)
+    content = content_digest([name for name in report.columns if name in (*cells_of(report), "batch_id")])
+    arrival = F.min(F.struct("saved_at", "src_order")).alias("arrival")
+    files = report.groupBy("file_id").agg(F.count("*").alias("row_count"), content.alias("content"), arrival)
+    files = materialize(files)
+    matched = with_group_totals(files, ["content"], original_file_id=F.min_by("file_id", "arrival"))
+    needed = _revising_files(report, files).withColumn("revises", F.lit(True))
+    repeats = F.when(F.col("revises").isNull(), F.nullif("original_file_id", "file_id")).alias("duplicate_of")
+    return matched.join(needed, "file_id", "left").select("file_id", "row_count", repeats)
 
 
 def duplicate_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mark the downloads that merely repeat an earlier one and can be dropped from the archive."""
     reports = read_inputs(spark, input_dir, *REPORT_TABLES)
-    return union_tagged({name: find_duplicate_files(rows) for name, rows in zip(REPORT_TABLES, reports)}, "source")
+    marked = concurrently(spark, *(partial(find_duplicate_files, rows) for rows in reports))
+    return union_tagged(dict(zip(REPORT_TABLES, marked)), "source")
 
 
 def restore_zeros(by_code: DataFrame, concordance: DataFrame) -> DataFrame:
@@ -113,9 +133,21 @@ def lost_zero_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
     return restore_zeros(read_code_flows(spark, input_dir), read_input(spark, input_dir, "concordance"))
 
 
-def unify_countries(by_partner: DataFrame) -> DataFrame:
-    """The country names that differ from a more used one only in white space, case or Unicode form."""
-    names = materialize(by_partner.groupBy("country").agg(_volume()).withColumn("key", spelling_key("country")))
+def _amounts_by_name(report: DataFrame) -> DataFrame:
+    """Every partner name that a report has in any row, and the amount of its clean rows in all directions."""
+    amount = sum(or_zero(name) for name in cells_of(report) if name.endswith("amount"))
+    booked = clean_rows(report).groupBy("country").agg(F.sum(amount).alias("kusd"))
+    return drop_null_codes(union_all([booked, distinct_values(report, "country")]), "country")
+
+
+def unify_countries(*reports: DataFrame) -> DataFrame:
+    """The country names that differ from a more used one only in white space, case or Unicode form.
+
+    The reports describe the same flows, so a name's volume is the largest that any one of them gives it.
+    """
+    amounts = union_all(map(_amounts_by_name, reports))
+    names = amounts.groupBy("country").agg(or_zero(F.max("kusd")).alias("volume_kusd"))
+    names = materialize(names.withColumn("key", spelling_key("country")))
     usual = F.min(F.struct(-F.col("volume_kusd"), "country")).country
     variants = with_group_totals(names, ["key"], usual_name=usual).where(F.col("country") != F.col("usual_name"))
     return as_doubles(variants.select("country", "usual_name", "volume_kusd"))
@@ -123,4 +155,4 @@ def unify_countries(by_partner: DataFrame) -> DataFrame:
 
 def country_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the stray spellings that split one partner into several, with the amount booked under each."""
-    return unify_countries(read_partner_flows(spark, input_dir))
+    return unify_countries(*read_inputs(spark, input_dir, "raw_country_category", "raw_country"))

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from quayside.analytics import naming, networks, partners, products, rollups, trends
+from quayside.analytics import exposure, naming, networks, partners, products, rollups, trends
 from quayside.quality import changes, coverage, repairs, rows
 from quayside.schemas import AMOUNTS, FLOW_MEASURES
 from tests.support import concordance, flows_frame, input_frame, month, report, rows_of
@@ -147,7 +147,7 @@ def test_missing_months_run_to_the_latest_of_any_series(spark):
 def test_the_download_plan_joins_requests_and_skips_what_is_stored(spark):
     requests = [("0101", "2015.01", "2015.02"), ("0101", "2015.03", "2015.06"), ("010129", "2015.07", "0")]
     watchlist = spark.createDataFrame(requests, "hs_code string, start_period string, end_period string")
-    plan = repairs.plan_downloads(watchlist, code_flows(spark, (3, "0101210000", 1, 1), (8, "8501", 1, 1)))
+    plan = repairs.plan_downloads(watchlist, code_flows(spark, (3, "0101210000", 1, 1), (8, "8501", 1, 1)), month(8))
     assert rows_of(plan) == [
         ("0101", month(0), month(2), 3), ("0101", month(4), month(5), 2), ("010129", month(6), month(8), 3)
     ]
@@ -177,6 +177,70 @@ def test_a_lost_zero_is_found_on_either_side(spark):
     ]
 
 
-def test_a_stray_spelling_points_to_the_most_used_one(spark):
-    flows = partner_flows(spark, (0, "Peru", "x", 9), (0, "PERU ", "x", 1), (0, "Perú", "x", 1))
-    assert rows_of(repairs.unify_countries(flows)) == [("PERU ", "Peru", 2)]
+def test_a_stray_spelling_in_any_row_points_to_the_most_used_one(spark):
+    cells = [("Peru", "수출", "9"), ("PERU ", "수입", "2"), ("Perú", "수출", "1"), ("peru", "재수출", "3"), ("Pe ru", "수출", "-")]
+    by_leaf = report("country_category", [("2015.01", name, way, "(x)", "1", kusd) for name, way, kusd in cells])
+    countries = report("country", [("2015.01", name, "1", "1", "1", None, "1") for name in ("PeRu", "PERU ")])
+    reports = input_frame(spark, "raw_country_category", by_leaf), input_frame(spark, "raw_country", countries)
+    assert rows_of(repairs.unify_countries(*reports)) == [
+        ("PERU ", "Peru", 2), ("Pe ru", "Peru", 0), ("PeRu", "Peru", 1), ("peru", "Peru", 3)
+    ]
+
+
+@pytest.mark.parametrize("stored, first", [([(70, "0101210000", 1, 1), (71, "0101210000", 1, 1)], 72), ([], 70)])
+def test_the_download_plan_reaches_beyond_the_store(spark, stored, first):
+    requests = [("0101", "2020.11", "2021.03"), ("8501", "2021.01", "0")]
+    watchlist = spark.createDataFrame(requests, "hs_code string, start_period string, end_period string")
+    plan = repairs.plan_downloads(watchlist, code_flows(spark, *stored), as_of=month(73))
+    assert rows_of(plan) == [("0101", month(first), month(74), 75 - first), ("8501", month(72), month(73), 2)]
+
+
+def test_a_file_that_restores_a_figure_is_no_duplicate(spark):
+    files = enumerate([("(a)", "1"), ("(a)", "2"), ("(a)", "1"), ("(b)", "9"), ("(a)", "1")], 1)
+    raw = [report("category", [("2015.01", "수출", leaf, "1", kusd)], n, file_id=n)[0] for n, (leaf, kusd) in files]
+    marked = repairs.find_duplicate_files(input_frame(spark, "raw_category", raw))
+    assert [row[2] for row in rows_of(marked)] == [None, None, None, None, 1]
+
+
+def test_an_unchanged_file_of_a_reload_is_no_duplicate(spark):
+    cells = [("2015.01", "0101210000", "x", "1", "1", "1", "1", "0")]
+    raw = [report("hs10", cells, n, file_id=n, batch_id=batch)[0] for n, batch in enumerate([1, 2, 2], 1)]
+    marked = repairs.find_duplicate_files(input_frame(spark, "raw_hs10", raw))
+    assert [row[2] for row in rows_of(marked)] == [None, None, 2]
+
+
+def test_a_stop_or_start_is_a_level_shift_and_growth_or_a_past_surge_is_not(spark):
+    flows = leaf_series(
+        spark,
+        stop=[100] * 36,
+        start=[0] * 36 + [100] * 36,
+        growth=[100 * 1.035**t for t in range(72)],
+        surge=[100] * 36 + [2500] * 24 + [100] * 12,
+    )
+    start, stop = rows_of(trends.find_level_shifts(flows))
+    assert start == ("start", month(36), 36, 36, 0, pytest.approx(100), None)
+    assert stop == ("stop", month(36), 36, 36, pytest.approx(100), 0, 0)
+
+
+def test_an_edition_moves_amounts_between_nodes_and_out_of_the_tree(spark):
+    old = concordance([("1", "x", "ABCDE"), ("2", "x", "ABCDE"), ("3", "x", "ABCDE"), ("1", "x", "ZZZZZ")])
+    new = concordance([("1", "x", "ABCDE"), ("2", "x", "ABCXY"), ("3", "x", [*"ABCD", None]), ("4", "x", "ABCXY")])
+    flows = code_flows(spark, *((0, code, 1, kusd) for code, kusd in zip("12345", (1, 10, 100, 1000, 10_000))))
+    restated = changes.restate_history(*(input_frame(spark, "concordance", rows) for rows in (old, new)), flows)
+    found = {"".join(row[3 : 3 + row[2]]): row[8:] for row in rows_of(restated.where("direction = 'import'"))}
+    assert found == {
+        **dict.fromkeys(["", "A", "AB", "ABC"], (111, 1000, 100, 1011)),
+        **dict.fromkeys(["ABCD", "ABCDE"], (111, 0, 110, 1)),
+        **dict.fromkeys(["ABCX", "ABCXY"], (0, 1010, 0, 1010)),
+    }
+
+
+def test_an_industry_is_exposed_to_the_partners_of_its_leaves(spark):
+    listed = concordance([("0101210000", "x", "ABCDx"), ("0101219000", "x", "ABCDy")])
+    by_code = code_flows(spark, (0, "0101210000", 1, 80), (1, "0101219000", 1, 20), (0, "0101215555", 1, 999))
+    by_partner = partner_flows(spark, (0, "A", "x", 3), (5, "B", "x", 1), (0, "C", "x", -2), (12, "D", "x", 9))
+    links = spark.createDataFrame([("010121", "11")], "hs6 string, istans_code string")
+    found = exposure.estimate_exposure(by_code, by_partner, input_frame(spark, "concordance", listed), links)
+    assert [row[2:] for row in rows_of(found.where("direction = 'export'"))] == [
+        ("11", 2, "A", 60, 0.6), ("11", 2, "B", 20, 0.2), ("11", 2, None, 20, 0.2)
+    ]

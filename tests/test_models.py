@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.errors import ConvergenceError
 from quayside.models import classifier, forecasting, imputation, markets, seasons
 from quayside.plans.flows import read_leaf_flows, read_partner_flows
 from quayside.schemas import AMOUNTS, CATEGORIES
@@ -223,9 +224,18 @@ def test_only_unserved_markets_are_recommended(spark, inputs):
     assert_best_candidates(markets.market_recommendations(spark, inputs).toPandas(), *market_links(inputs))
 
 
-def test_markets_beyond_the_model_are_still_candidates(spark, awkward):
-    rows = markets.recommend_markets(read_partner_flows(spark, awkward), modelled_markets=2).toPandas()
-    assert_best_candidates(rows, *market_links(awkward))
+def test_a_small_but_fitting_market_is_found_among_very_many(spark):
+    links = [(f"staple {n}", f"large {c}") for n in range(6) for c in range(1100) if (c + n) % 50]
+    links += [(f"niche {n}", f"small {c}") for n in range(3) for c in range(4) if (n, c) != (0, 3)]
+    rows = [(month(0), country, leaf, 1) for leaf, country in links] + [(month(12), "small 3", "niche 0", 1)]
+    found = markets.recommend_markets(flows_frame(spark, ["country", "leaf"], ["export_kusd"], rows)).toPandas()
+    assert_best_candidates(found, set(links), {("niche 0", "small 3")})
+    assert found.query("leaf == 'niche 0' and position == 1").country.item() == "small 3"
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark, sample):
+    with pytest.raises(ConvergenceError):
+        seasons.cluster_profiles(seasons.season_profiles(read_leaf_flows(spark, sample)), max_passes=1)
 
 
 def test_recommendations_come_true_three_times_as_often_as_chance(spark):

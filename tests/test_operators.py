@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quayside.errors import ConvergenceError
 from quayside.errors import SchemaError
 from quayside.operators import aggregates, columns, filters, joins, measures, neighbours, ordering, reshape
 from quayside.operators.graphs import connected_components
@@ -197,13 +198,12 @@ def _sparse_weights(items, dims):
 
 
 @pytest.mark.parametrize("items", [1, 3, 120])
-def test_few_items_are_searched_exactly(spark, items):
-    found, best = _search(spark, _sparse_weights(items, 40), block=32)
+def test_items_that_fit_in_a_block_are_searched_exactly(spark, items):
+    found, best = _search(spark, _sparse_weights(items, 40))
     assert found == pytest.approx(best)
 
 
-def test_many_items_are_searched_in_blocks_even_if_a_third_are_equal(spark, monkeypatch):
-    monkeypatch.delattr(neighbours, "_search_all_tiles")
+def test_many_items_are_searched_in_blocks_even_if_a_third_are_equal(spark):
     weights = _sparse_weights(3000, 60)
     weights[::3] = weights[0]
     found, best = _search(spark, weights, block=64)
@@ -213,3 +213,8 @@ def test_many_items_are_searched_in_blocks_even_if_a_third_are_equal(spark, monk
 def test_the_search_widens_until_it_is_good_enough(spark):
     found, best = _search(spark, np.random.default_rng(0).random((400, 30)) ** 4, block=16, tolerance=1e-9)
     assert np.mean(found >= best - 1e-9) >= 0.97
+
+
+def test_a_search_that_cannot_reach_its_recall_says_so(spark):
+    with pytest.raises(ConvergenceError):
+        _search(spark, np.random.default_rng(0).random((400, 30)), block=12, tolerance=0, max_orderings=4)
