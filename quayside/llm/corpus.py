@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.columns import quoted
-from quayside.operators.joins import lookup, shuffled_lookup
+from quayside.operators.joins import lookup
 from quayside.sources.tables import input_path, read_table
 
 REQUIRED_COLUMNS = {
@@ -58,9 +58,12 @@ def drop_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def keep_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is listed in ``wanted``, one row for each key."""
+    """The documents whose ``row_key`` is listed in ``wanted``, one row for each key.
+
+    Repeated rows are reduced in each task before the one shuffle, which the join then reuses.
+    """
     key, number = unused_name(docs, "row_key"), unused_name(docs, "number")
-    listed = shuffled_lookup(docs.withColumn(key, row_key()), wanted.select("row_key").toDF(key), key, "left_semi")
     others = F.struct(*map(quoted, docs.drop("text").columns)).cast("string")
-    numbered = listed.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(others)))
-    return numbered.where(F.col(number) == 1).drop(key, number)
+    place = F.row_number().over(Window.partitionBy(key).orderBy(others))
+    single = docs.withColumn(key, row_key()).withColumn(number, place).where(F.col(number) == 1)
+    return single.join(wanted.select("row_key").toDF(key).hint("merge"), key, "left_semi").drop(key, number)

@@ -48,6 +48,10 @@ class DigestIndex:
             f" USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
 
+    def close(self) -> None:
+        """Take the index out of the session's catalog. Its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+
     def entries(self) -> DataFrame:
         """Each stored ``digest`` with the row key of its ``keeper``."""
         self.spark.catalog.refreshTable(self._name)

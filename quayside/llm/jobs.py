@@ -1,5 +1,7 @@
 """The corpus operators applied to whole tables, with the settings used in production."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,8 +132,8 @@ def source_mix(
 
 def exact_duplicates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the documents to the digest index, and name the document that stays for each."""
-    index = DigestIndex(spark, Warehouse(spark, output_dir).path("digest_index"))
-    added = index.add(read_corpus(spark, input_dir, "documents"))
+    with closing(DigestIndex(spark, Warehouse(spark, output_dir).path("digest_index"))) as index:
+        added = index.add(read_corpus(spark, input_dir, "documents"))
     return added.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

@@ -66,7 +66,8 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
 
     A pattern may match anywhere in host, path and query, whatever the case of A to Z. ``*`` stands for any
     text, and ``^`` for one character that is no ASCII letter or digit, or for the start or the end. A null or
-    empty pattern is no rule.
+    empty pattern is no rule. One without a token between two separators, such as ``ad*s``, cannot be indexed
+    and is tried on every URL.
     """
     pattern = F.col("pattern")
     regex = F.replace(_literal(pattern), F.lit(r"\*"), F.lit(".*"))

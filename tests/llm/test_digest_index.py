@@ -1,4 +1,5 @@
 from collections import Counter
+from contextlib import closing
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ def test_which_row_stays(spark, tmp_path, no_broadcasts):
 
 def test_later_batches_are_merged_against_the_stored_buckets(spark, tmp_path):
     path = tmp_path / "it's an index"
-    DigestIndex(spark, str(path), buckets=4).add(documents(spark, [(5, "old"), (6, "older")]))
+    with closing(DigestIndex(spark, str(path), buckets=4)) as index:
+        index.add(documents(spark, [(5, "old"), (6, "older")]))
     before = data_files(path)
 
     index = DigestIndex(spark.newSession(), str(path))
