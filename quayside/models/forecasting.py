@@ -6,6 +6,8 @@ rate chosen by a backtest, and it moves on with the growth that the series share
 """
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from quayside.operators.reshape import union_all, unpivot_direction
 from quayside.plans.classifications import UNMAPPED, home_paths
 from quayside.plans.flows import read_leaf_flows, read_partner_flows
 from quayside.schemas import AMOUNTS, CATEGORIES
+from quayside.session import concurrently
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_input
 
@@ -26,6 +29,7 @@ HORIZON = 12
 HALF_LIVES = (1.0, 2.0, 4.0, 8.0, 16.0)
 
 _SERIES = ["leaf", "direction"]
+_LEVELS = len(CATEGORIES) + 1
 _DEFAULT_HALF_LIFE = 4.0
 _SEASON_SHRINKAGE_YEARS = 1
 _MAX_MONTHLY_GROWTH = 0.1
@@ -133,38 +137,66 @@ def _partner_forecasts(
     return lookup(shares, forecasts, _SERIES).select(*_SERIES, "country", *split)
 
 
+def _typical(errors: str) -> Column:
+    return F.sqrt(F.aggregate(errors, F.lit(0.0), lambda so_far, error: so_far + error * error) / HORIZON)
+
+
+def _reach(nodes: DataFrame) -> Column:
+    """Half the width of a node's range at a ``step``: its typical error of last year, times two factors.
+
+    They say by how much last year's errors exceeded the typical error of the year before, four times out of
+    five: one by how far ahead the month lies, the other by the ``tier`` of the node. One good year may be luck,
+    so no node counts as more predictable, for its size, than the median node of its tier.
+    """
+    excess = nodes.select("tier", _typical("earlier").alias("typical"), F.posexplode("recent").alias("step", "error"))
+    times, tiers = ratio(F.abs("error"), "typical"), 2 * _LEVELS
+
+    def quantiles(rows: DataFrame, value: Column, share: float, key: str, keys: int, least: float) -> list[float]:
+        # Rounding bounds the number of different values that the exact percentile has to hold.
+        rounded = F.round(F.when(value > 100, 100.0).otherwise(value), 2)
+        found = dict(rows.groupBy(key).agg(F.percentile(rounded, share)).collect())
+        return [max(found.get(number) or 0.0, least) for number in range(keys)]
+
+    ahead = F.get(F.lit(list(accumulate(quantiles(excess, times, 0.8, "step", HORIZON, _Z_80), max))), "step")
+    by_tier = F.get(F.lit(quantiles(excess, times / ahead, 0.8, "tier", tiers, 1.0)), "tier")
+    relative = quantiles(nodes, ratio(_typical("recent"), _typical("ahead")), 0.5, "tier", tiers, 0.0)
+    return F.greatest(_typical("recent"), F.get(F.lit(relative), "tier") * _typical("ahead")) * ahead * by_tier
+
+
 def forecast_hierarchy(by_partner: DataFrame, concordance: DataFrame) -> DataFrame:
     """Next year's monthly flows for every category node, per partner and over all (null ``country``).
 
     Leaves are forecast, split among partners and summed upwards, so ``forecast_kusd`` adds up along both
-    hierarchies. ``lower_kusd`` and ``upper_kusd`` bound an 80 percent range. It comes from the errors that
-    the same method made on that same node last year, so errors that cancel or pile up are accounted for.
-    Leaves without a category path are placed under 'unmapped'.
+    hierarchies. ``lower_kusd`` and ``upper_kusd`` bound a range that aims at 80 percent or more. It comes
+    from the errors that the same method, tuned on earlier years only, made on that same node last year, so
+    errors that cancel or pile up are accounted for. Leaves without a category path go under 'unmapped'.
     """
     cells = unpivot_direction(_monthly(by_partner, ["country", "leaf"], AMOUNTS), ["country", "leaf", "t"], ["kusd"])
     cells = materialize(cells.where(F.col("kusd") > 0))
     leaves = materialize(sum_by(cells, [*_SERIES, "t"], ["kusd"]))
     origin = _latest(leaves)
-    half_life = choose_half_life(leaves, _SERIES, origin)
+    choices = (partial(choose_half_life, leaves, _SERIES, until) for until in (origin, origin - HORIZON))
+    half_life, former_half_life = concurrently(cells.sparkSession, *choices)
 
     # The twelve months travel as columns, so the sums over both hierarchies move a twelfth of the rows.
-    ahead, errors = ([f"{kind}_{step}" for step in range(HORIZON)] for kind in ("ahead", "error"))
-    forecast = _partner_forecasts(cells, leaves, origin, half_life, ahead)
-    trial = _partner_forecasts(cells, leaves, origin - HORIZON, half_life, errors)
-    less_actual = cells.groupBy(*_SERIES, "country").agg(*_by_step(-F.col("kusd"), origin - HORIZON, errors))
-    bottom = sum_by(union_all([forecast, trial, less_actual]), [*_SERIES, "country"], [*ahead, *errors])
+    years = {year: [f"{year}_{step}" for step in range(HORIZON)] for year in ("ahead", "recent", "earlier")}
+    parts = [_partner_forecasts(cells, leaves, origin, half_life, years["ahead"])]
+    for year, start in (("recent", origin - HORIZON), ("earlier", origin - 2 * HORIZON)):
+        parts.append(_partner_forecasts(cells, leaves, start, former_half_life, years[year]))
+        parts.append(cells.groupBy(*_SERIES, "country").agg(*_by_step(-F.col("kusd"), start, years[year])))
+    bottom = sum_by(union_all(parts), [*_SERIES, "country"], list(chain(*years.values())))
     placed = lookup(bottom, home_paths(concordance), "leaf", "left").withColumn("cat5", F.col("leaf"))
 
-    node = ["direction", "country", *CATEGORIES]
-    sets = [[*top, *CATEGORIES[:depth]] for top in (node[:2], node[:1]) for depth in range(len(CATEGORIES) + 1)]
-    nodes = placed.fillna(UNMAPPED, CATEGORIES).groupingSets(sets, *node).agg(
-        F.array(*map(F.sum, ahead)).alias("ahead"),
-        (_Z_80 * F.sqrt(sum(F.pow(F.sum(name), 2) for name in errors) / HORIZON)).alias("reach"),
-    )
-    return nodes.select("*", F.posexplode("ahead").alias("step", "forecast_kusd")).select(
+    node, level = ["direction", "country", *CATEGORIES], F.size(F.array_compact(F.array(*CATEGORIES)))
+    sets = [[*top, *CATEGORIES[:depth]] for top in (node[:2], node[:1]) for depth in range(_LEVELS)]
+    sums = (F.array(*map(F.sum, names)).alias(year) for year, names in years.items())
+    nodes = materialize(placed.fillna(UNMAPPED, CATEGORIES).groupingSets(sets, *node).agg(*sums))
+    nodes = nodes.withColumn("tier", level + F.when(F.col("country").isNull(), 0).otherwise(_LEVELS))
+    months = nodes.select("*", F.posexplode("ahead").alias("step", "forecast_kusd")).withColumn("reach", _reach(nodes))
+    return months.select(
         month_at(F.col("step") + origin + 1).alias("month"),
         *node[:2],
-        F.size(F.array_compact(F.array(*CATEGORIES))).alias("level"),
+        level.alias("level"),
         *CATEGORIES,
         "forecast_kusd",
         F.greatest(F.col("forecast_kusd") - F.col("reach"), F.lit(0.0)).alias("lower_kusd"),

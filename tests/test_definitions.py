@@ -12,6 +12,7 @@ from tests.support import assert_same_table, by_definition, physical_plan, sampl
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if is_defined(name)]
 WHOLE_JOBS = [name for name, job in JOBS.items() if ".stages." not in job.__module__]
+SAMPLES = {"sample": "sf0.01", "odd": "odd"}
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +23,7 @@ def outcome(request, spark, awkward, empty) -> Iterator[Callable]:
     runs = {"awkward": (spread_out, awkward), "empty": (spark, empty)}
 
     def run(name, data):
-        result = JOBS[name](*(runs.get(data) or (spark, sample_dir("sf0.01"))))
+        result = JOBS[name](*(runs.get(data) or (spark, sample_dir(SAMPLES[data]))))
         return result.toArrow(), physical_plan(result)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
@@ -42,6 +43,12 @@ def test_job_matches_its_definition(request, outcome, name, data):
         assert operator not in plan
 
 
+@pytest.mark.parametrize("name", [name for name in DEFINED if name in WHOLE_JOBS])
+@pytest.mark.parametrize("data", ["odd"])
+def test_job_matches_its_definition_on_nulls_and_repeats(outcome, name, data):
+    assert_same_table(outcome(name, data)[0], by_definition(name, sample_dir(SAMPLES[data])))
+
+
 @pytest.mark.parametrize("name", WHOLE_JOBS)
 @pytest.mark.parametrize("data", ["empty"])
 def test_job_accepts_empty_inputs(outcome, name, data):

@@ -81,11 +81,30 @@ def test_forecasts_add_up_over_partners_and_categories(spark, inputs):
         assert_adds_up(rows[rows.level == level + 1], rows[rows.level == level], ["country", *CATEGORIES[:level]])
 
 
-def test_partner_forecasts_cover_a_held_out_year_and_beat_repeating_the_last(spark, sample):
+@pytest.fixture(scope="module")
+def forecast(spark, sample):
+    """The forecast for 2020, made without it."""
+    known = read_partner_flows(spark, sample).where(F.year("month") < 2020)
+    return forecasting.forecast_hierarchy(known, read_input(spark, sample, "concordance"))
+
+
+def test_ranges_cover_a_held_out_year_at_every_level_zero_months_included(forecast, sample):
+    rows = forecast.toPandas().fillna("all").astype({"month": "datetime64[ns]"})
+    flows = exports("partner_flows", sample).rename(columns=lambda name: name.removesuffix("_kusd"))
+    flows = flows.melt(["month", "country", "leaf"], ["export", "import"], "direction", "kusd").astype({"kusd": float})
+    flows = flows.merge(rows[rows.level == 5][CATEGORIES].drop_duplicates(), left_on="leaf", right_on="cat5")
+    flows, keys = pd.concat([flows, flows.assign(country="all")]), ["month", "direction", "country", *CATEGORIES]
+    nodes = pd.concat(flows.assign(**dict.fromkeys(CATEGORIES[level:], "all")) for level in range(6))
+    rows = rows.merge(nodes.groupby(keys).kusd.sum().reset_index(), how="left").fillna({"kusd": 0})
+    covered = rows.kusd.between(rows.lower_kusd, rows.upper_kusd)
+    assert covered.groupby([rows.direction, rows.level]).mean().between(0.75, 0.95).all()
+    assert covered.groupby([rows.direction, rows.level, rows.country == "all"]).mean().min() >= 0.65
+    reach = (rows.upper_kusd - rows.forecast_kusd).groupby(rows.month).sum()
+    assert reach.is_monotonic_increasing and reach.iloc[0] < reach.iloc[-1]
+
+
+def test_partner_forecasts_cover_a_held_out_year_and_beat_repeating_the_last(spark, sample, forecast):
     flows = read_partner_flows(spark, sample)
-    forecast = forecasting.forecast_hierarchy(
-        flows.where(F.year("month") < 2020), read_input(spark, sample, "concordance")
-    )
     actual = flows.groupBy("month", "country", F.col("leaf").alias("cat5")).agg(
         F.sum("export_kusd").cast("double").alias("kusd")
     )
