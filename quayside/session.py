@@ -15,6 +15,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Downloads are small files. At the default of 4 MB, a task would be started for every 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
+    # The library adds no JARs, and without isolation each piece of generated code compiles much faster.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

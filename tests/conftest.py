@@ -1,3 +1,4 @@
+import threading
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -22,7 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "6g",
             # The plans are tiny and many, so compiling them well would cost more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.ui.explainMode": "simple",
             "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -57,6 +59,22 @@ def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def executors_keep_dying(spark):
+    """Forget all shuffle output twice a second, as happens when the executor that holds it is lost."""
+    environment, finished = spark._jsc.sc().env(), threading.Event()
+
+    def lose_outputs():
+        while not finished.wait(0.5):
+            environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
+
+    thread = threading.Thread(target=lose_outputs)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "out"))

@@ -21,9 +21,10 @@ from quayside.schemas import INPUT_SCHEMAS, REPORT_CELLS
 
 def sample_dir(name: str) -> str:
     """One of the sample data sets, such as ``sf0.01``."""
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data sets")
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root or not (Path(root) / name).is_dir():
+        pytest.skip(f"TEST_DATA_DIR does not name a folder with the sample {name}")
+    return str(Path(root) / name)
 
 
 def report(kind: str, rows: Iterable[Sequence], first: int = 1, **origin: object) -> list[dict]:

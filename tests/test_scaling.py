@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether they hold up on large, skewed data."""
 
 import re
-import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,22 +81,6 @@ def test_a_month_range_prunes_the_store(spark, sample, warehouse):
     assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ >= 2019-01-01", physical_plan(selected))
 
 
-@pytest.fixture
-def executors_keep_dying(spark):
-    """Forget all shuffle output twice a second, as happens when the executor that holds it is lost."""
-    environment, finished = spark._jsc.sc().env(), threading.Event()
-
-    def lose_outputs():
-        while not finished.wait(0.5):
-            environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
-
-    thread = threading.Thread(target=lose_outputs)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("many_partitions", "executors_keep_dying")
 @pytest.mark.parametrize("job", [hs_bridge, flows_by_hs10, hs10_pareto])
 def test_results_survive_lost_executors(spark, awkward, configure, job):
