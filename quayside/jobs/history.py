@@ -26,7 +26,7 @@ def load_history(warehouse: Warehouse, raw: DataFrame, commits: int = 1, from_fi
     store, screened = MonthStore(warehouse), materialize(screen_hs10(raw))
     concurrently(
         warehouse.spark,
-        lambda: store.load(screened, commits, from_files),
+        lambda: store.load_screened(screened, commits, from_files),
         lambda: quarantine_rejected(warehouse, "hs10_files" if from_files else "raw_hs10", screened),
     )
     release(screened)
@@ -92,7 +92,7 @@ def hs6_totals_incremental(spark: SparkSession, input_dir: str, output_dir: str
     store, screened, batch = MonthStore(warehouse), materialize(screen_hs10(raw)), F.col("batch_id")
     newest = screened.agg(F.max(batch)).first()[0]
     for delivery in (screened.where(batch < F.lit(newest)), screened):
-        store.load(delivery)
+        store.load_screened(delivery)
         catch_up_totals(warehouse)
     release(screened)
     return as_doubles(warehouse.read_partitions(YEARLY_TOTALS, yearly_totals(store.read()).schema))

@@ -169,7 +169,8 @@ def forecast_hierarchy(by_partner: DataFrame, concordance: DataFrame) -> DataFra
     Leaves are forecast, split among partners and summed upwards, so ``forecast_kusd`` adds up along both
     hierarchies. ``lower_kusd`` and ``upper_kusd`` bound a range that aims at 80 percent or more. It comes
     from the errors that the same method, tuned on earlier years only, made on that same node last year, so
-    errors that cancel or pile up are accounted for. Leaves without a category path go under 'unmapped'.
+    errors that cancel or pile up are accounted for. A break with the past is not: when large leaves change
+    level, the narrow ranges of the top totals miss. Leaves without a category path go under 'unmapped'.
     """
     cells = unpivot_direction(_monthly(by_partner, ["country", "leaf"], AMOUNTS), ["country", "leaf", "t"], ["kusd"])
     cells = materialize(cells.where(F.col("kusd") > 0))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.aggregates import content_digest, dedupe
-from quayside.plans.history import accepted_rows, latest_batches
+from quayside.plans.history import accepted_rows, latest_batches, screen_hs10
+from quayside.sources.scratch import materialize, release
 from quayside.sources.tables import empty_partitions, list_files, read_months, write_months
 from quayside.sources.warehouse import Warehouse, in_partitions
 
@@ -91,7 +92,13 @@ class MonthStore:
         origin = F.concat_ws(" ", F.col("month").cast("string"), F.col("batch_id").cast("string"))
         write_months(dedupe(rows.where(origin.isin(wanted))), self.path)
 
-    def load(self, screened: DataFrame, commits: int = 1, from_files: bool = False) -> None:
+    def load(self, raw: DataFrame, commits: int = 1) -> None:
+        """``load_screened`` for raw rows. Those that cannot be loaded are passed over."""
+        screened = materialize(screen_hs10(raw))
+        self.load_screened(screened, commits)
+        release(screened)
+
+    def load_screened(self, screened: DataFrame, commits: int = 1, from_files: bool = False) -> None:
         """Rewrite the months that a stored result of ``screen_hs10`` brings new, higher or corrected.
 
         A batch that is delivered is delivered whole, so a month that it no longer has falls back to a lower
