@@ -1,15 +1,25 @@
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import sample_dir
+from quayside.llm.corpus import REQUIRED_COLUMNS
 
 
 @pytest.fixture(scope="session")
-def odd_corpus() -> str:
-    """The sample corpus that has nulls in all its optional columns."""
-    return sample_dir("odd")
+def odd_corpus(sample: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The sample corpus with some nulls in every column but the ids."""
+    folder = tmp_path_factory.mktemp("corpus")
+    for name in REQUIRED_COLUMNS:
+        table = pq.read_table(f"{sample}/{name}.parquet")
+        for place in range(1, table.num_columns):
+            blanked = pc.if_else(np.arange(table.num_rows) % 61 == place, None, table[place])
+            table = table.set_column(place, table.field(place), blanked)
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
 
 
 @pytest.fixture

@@ -76,7 +76,7 @@ def test_odd_documents_and_items(spark):
 
 def test_the_job_finds_every_verbatim_item_and_nothing_else(spark, odd_corpus):
     docs = sample_rows(odd_corpus, "documents", "doc_id", "text")
-    items = sample_rows(odd_corpus, "benchmark", "item_id", "text")
+    items = [row for row in sample_rows(odd_corpus, "benchmark", "item_id", "text") if row[1]]
     verbatim = {(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in (text or "")}
     assert verbatim and set(bag(benchmark_leaks(spark, odd_corpus), "doc_id", "item_id")) == verbatim
 

@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, sample_rows
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, odd_corpus):
     rows = sample_rows(odd_corpus, "documents", "doc_id", "text", "source", "lang")
     labels = {doc_id: label for doc_id, *label in sample_rows(odd_corpus, "labels", "doc_id", "quality", "toxic")}
-    items = [text for (text,) in sample_rows(odd_corpus, "benchmark", "text")]
+    items = [text for (text,) in sample_rows(odd_corpus, "benchmark", "text") if text]
     docs = first = documents(spark, [*rows, *rows[:50], *ODD_DOCUMENTS])
     results = []
     for name, stage in corpus_pipeline.STAGES:

@@ -91,3 +91,9 @@ def test_the_job_matches_its_definition(spark, odd_corpus):
 
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
+
+
+def test_the_result_survives_lost_executors(spark, many_partitions, executors_keep_dying):
+    rows = [(n, f"{prose(n, 20)} {prose(n % 7, 10 + n)} {prose(-n, 20)}") for n in range(60)]
+    found = remove_repeats(documents(spark, rows), window=12)
+    assert bag(found, "doc_id", "text", "n_words", "n_removed") == Counter(brute_force(rows, 12))
