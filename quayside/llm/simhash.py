@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from quayside.llm.corpus import keep_once, row_key, utf8
 from quayside.operators.graphs import connected_components
 from quayside.operators.joins import lookup, salted_lookup, with_group_totals
-from quayside.session import ship_with_tasks
+from quayside.session import ship_with_tasks, shuffle_partitions
 from quayside.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -135,7 +135,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4, block_size: int
     """
     if not 0 <= max_distance <= _BITS:
         raise ValueError(f"the distance must be between 0 and {_BITS} bits")
-    tiles = _tiles(_variants(prints, max_distance), block_size)
+    # The table is small, but grows 64-fold in the tasks that read it.
+    spread = prints.select("fingerprint").repartition(shuffle_partitions(prints.sparkSession), "fingerprint")
+    tiles = _tiles(_variants(spread, max_distance), block_size)
     return tiles.mapInArrow(partial(_verified_links, max_distance=max_distance), "one bigint, other bigint")
 
 
