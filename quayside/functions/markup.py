@@ -62,6 +62,7 @@ def cell_texts(cells: ColumnOrName) -> Column:
 def table_cells(page: ColumnOrName, table_id: str) -> Column:
     """The text of each body cell of one table, in reading order; empty if there is no such table.
 
-    Tags are removed, entities decoded and white space squeezed. An empty cell keeps its place.
+    Tags are removed, entities decoded and white space squeezed. An empty cell keeps its place. On many
+    pages, add ``cell_markup`` and ``cell_texts`` as two columns instead, so that each is parsed only once.
     """
     return cell_texts(cell_markup(page, table_id))
