@@ -12,7 +12,7 @@ Each count asks only what occurs in one place. A passage in a million documents
 in each task, and is never joined back to its occurrences.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -32,7 +32,8 @@ from quayside.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 _TEXT = ["owner", "text_hash"]
-_PLACE = "owner bigint, text_hash bigint, start int, stop int"
+_ANCHOR = "symbol bigint, start int, stop int, owner bigint, text_hash bigint"
+_WINDOW = "high bigint, low bigint, start int, number bigint"
 _CUT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: int, stop: int>>"
 _BEYOND_ANY_TEXT = 2**31 - 1
 
@@ -42,11 +43,8 @@ def _window_starts(words: Words, window: int) -> np.ndarray:
     return np.arange(len(words)) + window <= words.bounds[words.owners + 1]
 
 
-def _places(texts: pa.RecordBatch, words: Words, starts: np.ndarray, stops: np.ndarray) -> dict[str, pa.Array]:
-    owners = words.owners[starts]
-    first = words.bounds[owners]
-    span = {"start": pa.array(starts - first, pa.int32()), "stop": pa.array(stops - first, pa.int32())}
-    return {name: texts[name].take(owners) for name in _TEXT} | span
+def _within_text(words: Words, starts: np.ndarray) -> np.ndarray:
+    return (starts - words.bounds[words.owners[starts]]).astype(np.int32)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,9 +60,10 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int, anchor_words: int)
             anchors[~_window_starts(words, window)] = -1
             changes = np.flatnonzero(np.diff(anchors, prepend=-1, append=-1))
             anchored = np.flatnonzero(anchors[changes[:-1]] >= 0)
-            starts, stops = changes[anchored], changes[anchored + 1]
-            symbols = pa.array(names[anchors[starts]].view(np.int64))
-            yield pa.record_batch(_places(texts, words, starts, stops) | {"symbol": symbols})
+            starts, lengths = changes[anchored], np.diff(changes)[anchored].astype(np.int32)
+            start, text = _within_text(words, starts), {name: texts[name].take(words.owners[starts]) for name in _TEXT}
+            symbols = names[anchors[starts]].view(np.int64)
+            yield pa.record_batch({"symbol": symbols, "start": start, "stop": start + lengths, **text})
 
 
 def _digests(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -78,21 +77,29 @@ def _digests(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         starts = np.flatnonzero(doubtful)
         spans = map(slice, words.starts[starts].tolist(), words.ends[starts + window - 1].tolist())
         halves = np.frombuffer(b"".join(xxh3_128_digest(words.data[span]) for span in spans), "<i8")
-        digest = {"high": pa.array(halves[::2]), "low": pa.array(halves[1::2])}
-        yield pa.record_batch(_places(texts, words, starts, starts + 1) | digest)
+        place = {"start": _within_text(words, starts), "number": texts["number"].take(words.owners[starts])}
+        yield pa.record_batch({"high": halves[::2], "low": halves[1::2], **place})
 
 
-def _found_in_one_place(places: DataFrame, name: Sequence[str], result: str) -> DataFrame:
-    """For each text, the stretches of windows whose name is found nowhere else but in copies of that text."""
+def _under_unshared_anchors(anchors: DataFrame) -> DataFrame:
+    """For each text, the stretches of windows whose anchor is found nowhere else but in copies of that text."""
     one_place = (F.min("text_hash") == F.max("text_hash")) & (F.min("start") == F.max("start"))
     first = (F.min(column).alias(column) for column in (*_TEXT, "start", "stop"))
-    alone = places.groupBy(*name).agg(one_place.alias("alone"), *first).where("alone")
-    return alone.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(result))
+    alone = anchors.groupBy("symbol").agg(one_place.alias("alone"), *first).where("alone")
+    return alone.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("unique"))
 
 
-def _between(*stretch_lists: str) -> Column:
-    """The stretches that lie before, between and after the listed ones."""
-    taken = F.sort_array(F.flatten(F.array_compact(F.array(*stretch_lists))))
+def _verified_unique(windows: DataFrame) -> DataFrame:
+    """For each numbered text, where the windows start whose digest occurs once."""
+    counted = windows.groupBy("high", "low").agg(F.count("*"), F.min("number"), F.min("start"))
+    alone = counted.toDF("high", "low", "places", "number", "start").where(F.col("places") == 1)
+    return alone.groupBy("number").agg(F.collect_list("start").alias("verified"))
+
+
+def _repeated_windows() -> Column:
+    """The stretches that lie before, between and after the ``unique`` stretches and the ``verified`` windows."""
+    verified = F.transform("verified", lambda start: F.struct(start.alias("start"), (start + 1).alias("stop")))
+    taken = F.sort_array(F.flatten(F.array_compact(F.array("unique", verified))))
     starts, stops = F.array_prepend(taken["stop"], 0), F.array_append(taken["start"], _BEYOND_ANY_TEXT)
     gaps = F.zip_with(starts, stops, lambda start, stop: F.array(start, stop))
     return F.filter(gaps, lambda gap: gap[0] < gap[1])
@@ -131,15 +138,14 @@ def remove_repeats(docs: DataFrame, window: int = 35, anchor_words: int = 6) ->
     originals = texts.groupBy(F.sha2("text", 256).alias("digest"))
     originals = originals.agg(*(F.min(name).alias(name) for name in _TEXT), F.count("*").alias("copies")).drop("digest")
 
-    anchors = texts.mapInArrow(partial(_anchors, window=window, anchor_words=anchor_words), f"{_PLACE}, symbol bigint")
-    by_symbol = _found_in_one_place(anchors, ["symbol"], "unique")
-    originals = materialize(originals.join(by_symbol.hint("merge"), _TEXT, "left"))
+    anchors = texts.mapInArrow(partial(_anchors, window=window, anchor_words=anchor_words), _ANCHOR)
+    originals = originals.join(_under_unshared_anchors(anchors).hint("merge"), _TEXT, "left")
+    originals = materialize(originals.withColumn("number", F.monotonically_increasing_id()))
 
-    # Both joins below take the texts in the same columns and by the same key, so they share one shuffle.
-    doubtful = texts.join(originals.hint("merge"), _TEXT)
-    digests = doubtful.mapInArrow(partial(_digests, window=window), f"{_PLACE}, high bigint, low bigint")
-    by_digest = _found_in_one_place(digests, ["high", "low"], "verified")
-    unique = originals.where(F.col("copies") == 1).join(by_digest.hint("merge"), _TEXT, "left")
+    # Both joins with the texts take them in the same columns and by the same key, so they share one shuffle.
+    windows = texts.join(originals.hint("merge"), _TEXT).mapInArrow(partial(_digests, window=window), _WINDOW)
+    verified = _verified_unique(windows).join(originals.select("number", *_TEXT).hint("merge"), "number")
+    unique = originals.where(F.col("copies") == 1).join(verified.hint("merge"), _TEXT, "left")
     cut_type = to_arrow_type(StructType.fromDDL(_CUT))
 
     @F.arrow_udf(_CUT)
@@ -147,4 +153,4 @@ def remove_repeats(docs: DataFrame, window: int = 35, anchor_words: int = 6) ->
         return pa.array((_cut(one.as_py(), gaps.as_py(), window) for one, gaps in zip(text, repeated)), cut_type)
 
     judged = texts.join(unique.hint("merge"), _TEXT, "left")
-    return judged.select("doc_id", cut("text", _between("unique", "verified")).alias("cut")).select("doc_id", "cut.*")
+    return judged.select("doc_id", cut("text", _repeated_windows()).alias("cut")).select("doc_id", "cut.*")
