@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.cgk import lsh_keys, tables_for_recall
 from quayside.llm.corpus import drop_rows, row_key, utf8
-from quayside.llm.words import FOLDED, Words, chunks, combine, ranges
+from quayside.llm.words import FOLDED, Words, chunks, combine, plain_spelling, ranges
 from quayside.operators.joins import salted_lookup
 from quayside.session import ship_with_tasks
 from quayside.sources.scratch import materialize, release
@@ -69,7 +69,7 @@ def _parts(benchmark: DataFrame, part_words: int) -> DataFrame:
             return [(b" ".join(words[start:stop]), stop - start) for start, stop in pairwise(bounds)]
 
         kind = pa.list_(pa.struct({"words": pa.binary(), "length": pa.int32()}))
-        return pa.array([parts(text.translate(FOLDED).split()) for text in texts.to_pylist()], kind)
+        return pa.array([parts(plain_spelling(text).translate(FOLDED).split()) for text in texts.to_pylist()], kind)
 
     parts = benchmark.select("item_id", F.inline(cut(utf8()))).distinct()
     return materialize(parts.withColumn("part", F.monotonically_increasing_id()))
@@ -118,7 +118,7 @@ def _embed_windows(
     screen = np.zeros(_SCREEN_SLOTS, np.uint64)
     screen[filled.value[0]] = filled.value[1].view(np.uint64)
     for docs in (batch[piece] for batch in batches for piece in chunks(batch["text"])):
-        words = Words(docs["text"].to_pylist(), FOLDED)
+        words = Words([plain_spelling(text) for text in docs["text"].to_pylist()], FOLDED)
         hashes, found = words.hashes(), []
         for gram_words in {search.gram_words for search in searches.values()}:
             bits = screen[_gram_slots(hashes, gram_words)]
@@ -165,10 +165,11 @@ def find_leaks(
 ) -> DataFrame:
     """Find the documents that hold a benchmark item with at most ``max_edit_share`` of its words edited.
 
-    Case of A to Z, ASCII punctuation and spacing are ignored. Every match is verified, exact copies are
-    always found, and at least the share ``recall`` of those with the most edits allowed. An item of more
-    than ``part_words`` words is searched for in equal parts, any of which is a leak. There is no lower
-    limit: an item of one word matches every document that uses it. Null and wordless texts match nothing.
+    Case, Unicode forms, punctuation and spacing are ignored, and each kana or Han character counts as a
+    word. Every match is verified, exact copies are always found, and at least the share ``recall`` of those
+    with the most edits allowed. An item of more than ``part_words`` words is searched for in equal parts,
+    any of which is a leak. There is no lower limit: an item of one word matches every document that uses
+    it. Null and wordless texts match nothing.
 
     Returns one row per document and item id: ``doc_id``, ``row_key``, ``item_id``, and for the closest and
     then earliest match its ``edits``, ``item_words`` and word span, ``start`` up to ``stop``. Repeated rows

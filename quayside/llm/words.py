@@ -1,6 +1,8 @@
 """The words of an Arrow batch of texts as flat NumPy arrays, for work inside a task."""
 
+import re
 import string
+import unicodedata
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -19,10 +21,30 @@ _SPACE = ord(" ")
 VERBATIM = bytes(_SPACE if chr(byte) in string.whitespace else byte for byte in range(256))
 FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
 
+# The punctuation and invisible marks beyond ASCII, and the scripts that are written without spaces: kana and Han.
+_PUNCTUATION = r"\x80-\xbf\u2000-\u206f\u3000-\u303f\ufeff"
+_UNSPACED_SCRIPTS = r"\u3040-\u30ff\u3400-\u9fff"
+_RESPACED = re.compile(f"[{_PUNCTUATION}{_UNSPACED_SCRIPTS}]")
+
 # Texts are processed this many bytes at a time, which keeps the arrays of a pass in the CPU's cache.
 _CHUNK_BYTES = 1 << 19
 
 
+def _respace(found: re.Match) -> str:
+    category = unicodedata.category(found[0])
+    return "" if category == "Cf" else f" {found[0]} " if category[0] in "LN" else " "
+
+
+def plain_spelling(text: bytes) -> bytes:
+    """Do beyond ASCII what ``FOLDED`` does within it: even out case, Unicode forms and typography.
+
+    Invisible marks such as soft hyphens go, and each kana or Han character becomes a word.
+    """
+    if text.isascii():
+        return text
+    return _RESPACED.sub(_respace, unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()).encode()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Hash 64-bit values one to one, with the constants of the SplitMix64 finaliser."""
     values = values.astype(np.uint64, copy=False)

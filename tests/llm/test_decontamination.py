@@ -1,4 +1,5 @@
 import random
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -74,6 +75,21 @@ def test_odd_documents_and_items(spark):
     assert bag(clean, "doc_id", "text") == Counter(row for row in [*halves, *ODD_DOCUMENTS] if "second" not in str(row))
 
 
+def test_case_unicode_forms_and_typography_hide_no_leak(spark):
+    # The questions are made up for this test.
+    items = [(1, "Où l'élève a-t-il été créé?"), (2, "Wie groß ist die Straße für Züge?"), (3, "哪条河流经三个城市？")]
+    rows = [
+        (1, f"Voilà: {items[0][1].upper()}"),
+        (2, unicodedata.normalize("NFD", items[0][1])),
+        (3, "«\u00a0Où l’élè\u00adve a‑t‑il été créé\u202f?\u00a0»"),
+        (4, items[1][1].upper()),
+        (5, "请问哪条河流经三个城市呢。"),
+        (6, "Ou l'eleve a-t-il ete cree? 三个城市"),
+    ]
+    found = bag(find_leaks(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_id", "edits", "start")
+    assert found == Counter([(1, 1, 0, 1), (2, 1, 0, 0), (3, 1, 0, 0), (4, 2, 0, 0), (5, 3, 0, 2)])
+
+
 def test_the_job_finds_every_verbatim_item_and_nothing_else(spark, odd_corpus):
     docs = sample_rows(odd_corpus, "documents", "doc_id", "text")
     items = [row for row in sample_rows(odd_corpus, "benchmark", "item_id", "text") if row[1]]
