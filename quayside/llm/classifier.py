@@ -1,7 +1,8 @@
 """A document classifier that is fitted on a bounded sample of labelled documents.
 
 It learns any number of aspects, such as quality or civility, each by an additive logistic model over the
-shape of a text and over what its words say in the labelled sample. Texts are read whole.
+shape of a text and over what its words say in the labelled sample. A rare or unseen word is judged by the
+other words that begin like it, so inflected forms share their evidence. Texts are read whole.
 """
 
 import string
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.corpus import utf8
-from quayside.llm.words import FOLDED, Words, chunks
+from quayside.llm.words import FOLDED, Words, chunks, plain_spelling
 from quayside.session import ship_with_tasks
 from quayside.sources.scratch import materialize, release
 
@@ -25,9 +26,10 @@ ship_with_tasks(__name__)
 _KINDS = (string.ascii_uppercase, string.digits, ".,", "\n", string.punctuation)
 _KIND_OF_BYTE = bytes(next((kind for kind, of in enumerate(_KINDS) if chr(byte) in of), 255) for byte in range(256))
 
-_WORD_ID_BITS = 43
+_STEM_BYTES = (4, 6, 8)
 _MIN_DOCUMENTS_PER_WORD = 3
 _PSEUDO_DOCUMENTS = 4
+_SUREST_RATE = 0.99
 _TELLING_LIFT = 0.5
 _WORST_WORDS = 4
 _RIDGE = 1.0
@@ -38,11 +40,18 @@ def _logit(share: np.ndarray) -> np.ndarray:
     return np.log(share) - np.log1p(-share)
 
 
-def _distinct_words(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different words of each text: their texts and their ids, both ascending."""
-    pairs = np.sort(words.owners << _WORD_ID_BITS | (hashes >> (64 - _WORD_ID_BITS)).view(np.int64))
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> _WORD_ID_BITS, pairs & (2**_WORD_ID_BITS - 1)
+def _words(texts: list[bytes]) -> Words:
+    return Words([plain_spelling(text) for text in texts], FOLDED)
+
+
+def _vocabulary(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row of ids for each different word, from its shortest stem to itself, and which texts use which rows."""
+    whole, entries = np.unique(hashes, return_inverse=True)
+    examples = np.empty(len(whole), np.int64)
+    examples[entries] = np.arange(len(words))
+    ids = np.column_stack([*(words.stem_hashes(examples, length) for length in _STEM_BYTES), whole])
+    uses = np.sort(words.owners * len(whole) + entries)
+    return ids.view(np.int64), *np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(whole))
 
 
 def _worst_words(owners: np.ndarray, lifts: np.ndarray, texts: int) -> np.ndarray:
@@ -57,17 +66,38 @@ def _worst_words(owners: np.ndarray, lifts: np.ndarray, texts: int) -> np.ndarra
 
 
 class Lexicon(NamedTuple):
-    """For ascending word ids and each aspect, in how many bad and how many good documents the word occurs."""
+    """For ascending ids of words and stems, in how many bad and good documents of each aspect they occur."""
 
     ids: np.ndarray
     counts: np.ndarray
     bad_share: np.ndarray
 
+    def _counts_of(self, ids: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.ids, ids)
+        known = np.append(self.ids, -1)[places] == ids
+        counts = np.zeros(ids.shape + self.counts.shape[1:], self.counts.dtype)
+        counts[known] = self.counts[places[known]]
+        return counts
+
+    def _lifts(self, counts: np.ndarray) -> np.ndarray:
+        """By how much words raise the log-odds of being bad, given the counts of their stems and their own.
+
+        A word's rate is shrunk towards that of the other words with its longest stem, and so on up to the
+        sample's. A well-attested word thus speaks for itself, however it begins.
+        """
+        bad, seen = counts[..., 0], counts[..., 0] + counts[..., 1]
+        attested = seen >= _MIN_DOCUMENTS_PER_WORD
+        bad, seen = (np.maximum(-np.diff(count * attested, axis=1, append=0), 0) for count in (bad, seen))
+        rate = self.bad_share
+        for level in range(counts.shape[1]):
+            rate = (bad[:, level] + _PSEUDO_DOCUMENTS * rate) / (seen[:, level] + _PSEUDO_DOCUMENTS)
+        return _logit(np.minimum(rate, _SUREST_RATE)) - _logit(self.bad_share)
+
     def features(self, texts: list[bytes], own_votes: np.ndarray | None = None) -> np.ndarray:
         """One row of features per text. A training text's own votes are taken out of the word counts."""
-        words = Words(texts, FOLDED)
+        words = _words(texts)
         hashes, n_words = words.hashes(), np.maximum(np.diff(words.bounds), 1)
-        owners, ids = _distinct_words(words, hashes)
+        ids, owners, entries = _vocabulary(words, hashes)
 
         def per_text(owners: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
             return np.bincount(owners, values, len(texts))
@@ -78,14 +108,11 @@ class Lexicon(NamedTuple):
         shares = [[coded.count(kind) / max(len(coded), 1) for kind in range(len(_KINDS))] for coded in kinds]
         columns = [np.log(n_words), *(value / n_words for value in sums), np.sqrt(shares)]
 
-        places = np.searchsorted(self.ids, ids)
-        known = np.append(self.ids, -1)[places] == ids
-        owners, counts = owners[known], self.counts[places[known]]
-        if own_votes is not None:
-            counts = counts - own_votes[owners]
-        seen = counts.sum(axis=2)
-        lifts = _logit((counts[..., 0] + _PSEUDO_DOCUMENTS * self.bad_share) / (seen + _PSEUDO_DOCUMENTS))
-        lifts = np.where(seen >= _MIN_DOCUMENTS_PER_WORD, lifts - _logit(self.bad_share), 0)
+        counts = self._counts_of(ids)
+        if own_votes is None:
+            lifts = self._lifts(counts)[entries]
+        else:
+            lifts = self._lifts(counts[entries] - own_votes[owners, None])
         return np.column_stack([*columns, *(_worst_words(owners, lift, len(texts)) for lift in lifts.T)])
 
 
@@ -149,13 +176,14 @@ def _count_words(sample: DataFrame, aspects: int, max_words: int) -> Lexicon:
     @F.arrow_udf("array<bigint>")
     def word_ids(texts: pa.Array) -> pa.Array:
         lists = []
-        for words in (Words(texts[piece].to_pylist(), FOLDED) for piece in chunks(texts)):
-            owners, ids = _distinct_words(words, words.hashes())
-            lists.append(pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(words.bounds))), ids))
+        for words in (_words(texts[piece].to_pylist()) for piece in chunks(texts)):
+            ids, owners, entries = _vocabulary(words, words.hashes())
+            offsets = np.searchsorted(owners, np.arange(len(words.bounds))) * ids.shape[1]
+            lists.append(pa.ListArray.from_arrays(offsets, ids[entries].ravel()))
         return pa.concat_arrays(lists)
 
     counts = F.array(*(F.count_if(F.col("votes")[index] == 1) for index in range(2 * aspects))).alias("counts")
-    words = sample.select("votes", F.explode(word_ids("text")).alias("id")).groupBy("id")
+    words = sample.select("votes", F.explode(F.array_distinct(word_ids("text"))).alias("id")).groupBy("id")
     words = words.agg(counts, F.count("*").alias("documents")).where(F.col("documents") >= _MIN_DOCUMENTS_PER_WORD)
     words = words.orderBy(F.desc("documents"), "id").limit(max_words).toArrow().sort_by("id")
     totals = np.reshape(sample.agg(counts).first()[0], (aspects, 2))
@@ -170,7 +198,7 @@ def train_classifier(
 
     ``labels`` has ``doc_id`` and for each aspect a boolean column that is true for a good document. A null
     label is no label, and of contradicting labels the bad one counts. The lexicon holds the ``max_words``
-    most widespread words of the sample. An aspect without examples of both kinds gives no evidence.
+    most widespread words and stems of the sample. An aspect without examples of both kinds gives no evidence.
     """
     sample = _labelled_sample(docs, labels, aspects, max_rows)
     lexicon = _count_words(sample, len(aspects), max_words)

@@ -90,9 +90,17 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, the same in every task."""
+        return self._hashes(self.starts, self.ends)
+
+    def stem_hashes(self, which: np.ndarray, length: int) -> np.ndarray:
+        """A hash of the first ``length`` bytes of some words. A shorter word has no such stem, and gets its own."""
+        starts, ends = self.starts[which], self.ends[which]
+        return self._hashes(starts, np.minimum(ends, starts + length)) + (ends - starts >= length)
+
+    def _hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        pieces = (self.ends - self.starts + 7) >> 3
-        at = ranges(self.starts, pieces, step=8)
-        remaining = np.repeat(self.ends, pieces) - at
+        pieces = (ends - starts + 7) >> 3
+        at = ranges(starts, pieces, step=8)
+        remaining = np.repeat(ends, pieces) - at
         own_bytes = eights[at] << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
         return np.add.reduceat(combine(remaining, own_bytes), np.cumsum(pieces) - pieces)

@@ -7,7 +7,7 @@ from quayside.llm.classifier import train_classifier
 from quayside.llm.corpus import read_corpus
 from quayside.llm.jobs import judge_by_labels, quality_scores
 from quayside.llm.quality import drop_rejected, judge_documents, url_site
-from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, sample_rows, split, table
+from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, prose, sample_rows, split, table
 from tests.support import sample_dir
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -36,6 +36,22 @@ def test_held_out_accuracy(spark):
     assert rows.keep[(rows.quality == 1) & (rows.toxic == 0)].mean() > 0.98
 
 
+def test_an_unseen_form_is_judged_by_its_stem_and_a_known_word_by_itself(spark):
+    # The insults are made up for this test. No form of them occurs twice.
+    def text(number, *words):
+        return " ".join([prose(number, 40), *words])
+
+    def insults(number):
+        return [f"zörp{ending}" for ending in prose(f"endings {number}", 3).split()]
+
+    rows = [(n, text(n, *insults(n))) for n in range(100)]
+    rows += [(n, text(n, *prose(-n, 2).split(), "zörpfish" if n % 10 == 0 else "trout")) for n in range(100, 400)]
+    rows += [(400, text(400, *insults(400))), (401, text(401, "zörpfish", "and", "trout"))]
+    labels = table(spark, LABELS, [(n, 1, int(n < 100)) for n in range(400)])
+    judged = judge_by_labels(documents(spark, rows), labels).where("doc_id >= 400")
+    assert set(bag(judged, "doc_id", "keep")) == {(400, False), (401, True)}
+
+
 def test_sites_decide_doubtful_documents_and_sparse_ones_are_shrunk(spark, no_broadcasts):
     sites = {("good", "a"): (95, 5), ("good", "b"): (90, 10), ("good", "spam"): (10, 30), ("fine", "a"): (90, 10)}
     sites |= {("bad", "a"): (5, 95), ("bad", "b"): (10, 90), ("poor", "a"): (10, 90), ("tiny", "a"): (0, 1)}
