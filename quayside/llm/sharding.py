@@ -4,6 +4,9 @@ Every row has a 63-bit key. Each pass over the keys and sizes counts the exact b
 and the next pass probes more finely wherever a splitter is still too far from its target (Kalé and
 Krishnan, "A comparison based parallel sorting algorithm", 1993). The rows themselves are exchanged once,
 at the end. What is collected grows with the numbers of shards and partitions, never with the rows.
+
+No probe can fall between repeats of one row, since they have one key. Where they are in a splitter's way
+or too many for a task, those rows alone are numbered first, and the number goes into their keys.
 """
 
 from bisect import bisect_right
@@ -15,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.corpus import text_or_empty, unused_name
+from quayside.operators.ordering import over_earlier_rows
 from quayside.session import shuffle_partitions
 from quayside.sources.scratch import materialize, release
 
@@ -47,6 +51,13 @@ class Piece(NamedTuple):
     first_slot: int
 
 
+class Plan(NamedTuple):
+    """The pieces of all shards, and the keys of repeated rows that should have been cut but could not be."""
+
+    pieces: list[Piece]
+    crowded_keys: set[int]
+
+
 def _entry(values: Sequence[int], index: Column) -> Column:
     """An element of a list of integers, which enters the plan as one constant."""
     return F.get(F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>"), index)
@@ -69,7 +80,7 @@ def _probe(sizes: DataFrame, cells: Sequence[Cell], bits: int) -> list[Cell]:
 
 
 def _unsettled(cells: Sequence[Cell], shards: int, tolerance: float, largest_row: int, piece_bytes: float) -> set[Cell]:
-    """The cells that hold a splitter's target too far from their edges, or more than a piece, and can be cut."""
+    """The cells that hold a splitter's target too far from their edges, or more than a piece."""
     below = [0, *accumulate(cell.size for cell in cells)]
     coarse = {cell for cell in cells if cell.size > piece_bytes}
     for target in (below[-1] * shard / shards for shard in range(1, shards)):
@@ -78,17 +89,20 @@ def _unsettled(cells: Sequence[Cell], shards: int, tolerance: float, largest_row
         one_group = cell.low >> _MEMBER_BITS == cell.high >> _MEMBER_BITS
         if 2 * miss > max(tolerance * below[-1] / shards, largest_row if one_group else 0):
             coarse.add(cell)
-    return {cell for cell in coarse if cell.low < cell.high}
+    return coarse
 
 
-def plan_pieces(sizes: DataFrame, shards: int, tolerance: float) -> list[Piece]:
+def plan_pieces(sizes: DataFrame, shards: int, tolerance: float) -> Plan:
     """Find the splitters for a table of non-negative ``key`` and positive ``size``, and the pieces between them."""
     total, largest_row = sizes.agg(F.sum("size"), F.max("size")).first()
     if total is None:
-        return [Piece(0, 0, 0)]
+        return Plan([Piece(0, 0, 0)], set())
     piece_bytes = max(total / shuffle_partitions(sizes.sparkSession) / _PIECES_PER_PARTITION, largest_row)
     cells = sorted(_probe(sizes, [Cell(0, 2**_KEY_BITS - 1, total, 0)], _FIRST_PROBE_BITS))
-    while coarse := _unsettled(cells, shards, tolerance, largest_row, piece_bytes):
+    while True:
+        unsettled = _unsettled(cells, shards, tolerance, largest_row, piece_bytes)
+        if not (coarse := {cell for cell in unsettled if cell.low < cell.high}):
+            break
         cells = sorted([*(set(cells) - coarse), *_probe(sizes, sorted(coarse), _PROBE_BITS)])
 
     pieces, below, slot, filled = [], 0, 0, 0
@@ -100,7 +114,18 @@ def plan_pieces(sizes: DataFrame, shards: int, tolerance: float) -> list[Piece]:
             pieces.append(Piece(cell.low, shard, slot))
             filled = 0
         below, slot, filled = below + cell.size, slot + cell.rows, filled + cell.size
-    return pieces
+    return Plan(pieces, {cell.low for cell in unsettled})
+
+
+def _tell_apart(keyed: DataFrame, key: str, crowded_keys: set[int]) -> DataFrame:
+    """Give the rows of each crowded key different keys within their group, the same set in every run."""
+    is_crowded = F.col(key).isin(sorted(crowded_keys))
+    repeats = keyed.where(is_crowded).select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    repeats = materialize(repeats.withColumn("number", F.monotonically_increasing_id()))
+    ranked = over_earlier_rows(repeats, ["key"], ["number"], sums={"rank": F.lit(1)})
+    own_key = F.col("key").bitwiseXOR(F.col("rank") % 2**_MEMBER_BITS)
+    moved = ranked.select(F.col("row").withField(key, own_key).alias("row")).select("row.*")
+    return keyed.where(~is_crowded).union(moved)
 
 
 def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, group: Column | None = None) -> DataFrame:
@@ -110,8 +135,8 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, group:
     if that is more; so a text larger than a shard can leave a neighbour empty. Rows come in the hash order
     of their ``group``, by default their text. A group is cut only if it outweighs the largest row.
 
-    A null text has 16 bytes, and a null id or group is a value like any other. Rows with the same id and
-    text stay together and get consecutive slots. Other columns pass through, unless named like a new one.
+    A null text has 16 bytes, and a null id or group is a value like any other. Repeated rows get a slot
+    each, and are cut like any other group. Other columns pass through, unless named like a new one.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -119,12 +144,20 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, group:
     member = F.xxhash64("doc_id", "text")
     group_hash = F.shiftrightunsigned(F.xxhash64(text_or_empty() if group is None else group), _MEMBER_BITS + 1)
     sort_key = F.shiftleft(group_hash, _MEMBER_BITS) + F.pmod(member, F.lit(2**_MEMBER_BITS))
-    sizes = materialize(docs.select(sort_key.alias("key"), size.alias("size")))
-    lows, shard_of, first_slots = zip(*plan_pieces(sizes, shards, tolerance))
-    release(sizes)
-
     key, tie, piece = (unused_name(docs, stem) for stem in ("sort_key", "tie_break", "piece"))
-    placed = docs.withColumns({key: sort_key, tie: member, "size": size}).withColumn(piece, _range_of(F.col(key), lows))
+    placed = keyed = docs.withColumns({key: sort_key, tie: member, "size": size})
+    told_apart: set[int] = set()
+    while True:
+        sizes = materialize(placed.select(F.col(key).alias("key"), "size"))
+        plan = plan_pieces(sizes, shards, tolerance)
+        release(sizes)
+        if plan.crowded_keys <= told_apart:
+            break
+        told_apart |= plan.crowded_keys
+        placed = _tell_apart(keyed, key, told_apart)
+
+    lows, shard_of, first_slots = zip(*plan.pieces)
+    placed = placed.withColumn(piece, _range_of(F.col(key), lows))
     placed = placed.withColumn("shard", _entry(shard_of, F.col(piece)).cast("int"))
     within_piece = F.row_number().over(Window.partitionBy("shard", piece).orderBy(key, tie)) - 1
     return placed.withColumn("slot", _entry(first_slots, F.col(piece)) + within_piece).drop(key, tie, piece)

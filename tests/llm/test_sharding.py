@@ -38,8 +38,17 @@ def test_only_a_heavy_group_is_cut_and_rows_are_exchanged_once(spark, many_parti
     assert Counter(assign_shards(docs.repartition(5), 7, tolerance=0).collect()) == Counter(placed)
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_shards_and_tasks(spark, many_partitions):
+    docs = documents(spark, [(None, "the same row") if n % 3 == 0 else (n, prose(n, 2)) for n in range(9000)])
+    placed = assign_shards(docs, 10).withColumn("task", F.spark_partition_id()).collect()
+    assert len(placed) == 9000 and {row["odd.name"] for row in placed} == {"extra"}
+    assert_balanced(placed, 10)
+    assert max(Counter(row.task for row in placed if row.doc_id is None).values()) < 1500
+    assert Counter(assign_shards(docs.repartition(5), 10).collect()) == Counter(row[:-1] for row in placed)
+
+
 def test_no_task_gets_a_whole_shard_even_if_keys_are_bunched(spark):
-    pieces = plan_pieces(spark.range(10_000).select(F.col("id").alias("key"), F.lit(20).alias("size")), 2, 0)
+    pieces, _ = plan_pieces(spark.range(10_000).select(F.col("id").alias("key"), F.lit(20).alias("size")), 2, 0)
     assert min(piece.low for piece in pieces if piece.shard == 1) == 5000
     assert len(pieces) >= 32 and all(piece.first_slot == piece.low % 5000 for piece in pieces)
 
