@@ -88,6 +88,8 @@ def salted_lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], h
 
     With n shuffle partitions, only the n most used keys can exceed a partition's share. Each of them gets
     salts in proportion to its rows, at most 2n in all, and the table's rows are repeated for every salt.
+    A fact's salt is a hash of its values and its partition, so even equal rows are spread, and a retried
+    task sends each row where it went before.
     """
     keys, partitions = _names(on), shuffle_partitions(facts.sparkSession)
     if fits_broadcast(table):
@@ -96,7 +98,8 @@ def salted_lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], h
     share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
     salts = F.broadcast(busiest.select(*keys, F.ceil(share * partitions).alias("_salts")))
     count = F.coalesce("_salts", F.lit(1))
-    salted = facts.join(salts, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, facts.columns)), count))
+    draw = F.xxhash64(F.spark_partition_id(), *map(quoted, facts.columns))
+    salted = facts.join(salts, keys, "left").withColumn("_salt", F.pmod(draw, count))
     repeated = table.join(salts, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
     return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

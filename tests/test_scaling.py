@@ -103,3 +103,10 @@ def test_a_salted_join_splits_a_hot_key_without_adaptive_execution(spark, skewed
     joined = joins.salted_lookup(skewed, table, "k", how)
     assert_same_table(joined, skewed.join(table, "k", how))
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 60_000 * 0.15
+
+
+def test_a_salted_join_also_splits_rows_that_are_equal_in_every_column(spark, skewed, configure):
+    configure({**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    joined = joins.salted_lookup(skewed.select("k"), spark.range(1000).toDF("k"), "k")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 5
