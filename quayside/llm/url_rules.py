@@ -108,7 +108,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     decided = candidates.where(F.regexp_like("address", "regex")).groupBy("page").agg(F.max(precedence).alias("best"))
 
     parsed = pages.select(page, _lower(host).alias("host"), path.alias("path"))
-    return parsed.join(decided.hint("merge"), "page", "left").select(
+    return salted_lookup(parsed, materialize(decided), "page", "left").select(
         "page.*",
         "host",
         "path",

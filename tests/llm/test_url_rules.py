@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from quayside.llm import jobs
 from quayside.llm.url_rules import index_rules, judge_urls, pattern_rules, site_rules
@@ -73,6 +74,14 @@ def test_the_index_loses_no_match_of_many_rules(spark, no_broadcasts):
     assert len({row[3] for row in expected}) > 5 and len({row[5] for row in expected}) > 20
 
 
+def test_a_page_that_makes_up_a_third_of_the_table_goes_to_several_tasks(spark, no_broadcasts):
+    page_id = F.when(F.col("id") % 3 > 0, F.col("id")).alias("page_id")
+    crawl = spark.range(0, 3000, 1, 16).select(page_id, F.lit("http://example.com/de/").alias("url"))
+    judged = judge_urls(crawl, compiled(spark, jobs.SITE_RULES)).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.verdict for row in judged) == {"block": 3000}
+    assert max(Counter(row.task for row in judged if row.page_id is None).values()) < 600
+
+
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     tokens = table(spark, "token string", zip(["org"] * 5 + ["example"] * 9 + ["en"] * 2))
     index = index_rules(compiled(spark, [("block", "example.org", "/en/1")], [("block", "ad*s")]), tokens)
