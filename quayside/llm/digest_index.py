@@ -25,8 +25,9 @@ class DigestIndex:
     """The digests of all texts seen so far, each with the document that stays for it.
 
     The number of ``buckets`` is fixed when the index is created, by default at the session's number of
-    shuffle partitions. Allow one for every few million texts that it will ever hold. Only one job may add
-    to an index at a time.
+    shuffle partitions. Allow one for every few million texts. Each batch adds a file to every bucket; to
+    compact an index, or to give it more buckets, let a new one ``absorb`` it. Only one job may add to an
+    index at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
@@ -64,6 +65,13 @@ class DigestIndex:
     def _merge(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)
 
+    def absorb(self, other: "DigestIndex") -> None:
+        """Append the entries of another index that this one lacks, as one sorted file for each bucket.
+
+        The other index is left as it is. Where both know a text, this one's keeper stays.
+        """
+        self.unseen(other.entries()).write.insertInto(self._name)
+
     def add(self, docs: DataFrame) -> DataFrame:
         """Append the texts that are new to the index, and say for every row which document stays for it.
 

@@ -49,6 +49,17 @@ def test_later_batches_are_merged_against_the_stored_buckets(spark, tmp_path):
         DigestIndex(spark, str(path), buckets=8)
 
 
+def test_absorbing_compacts_an_index_into_other_buckets(spark, tmp_path):
+    old, new = DigestIndex(spark, str(tmp_path / "old"), buckets=2), DigestIndex(spark, str(tmp_path / "new"), 3)
+    for first in (0, 30):
+        old.add(documents(spark, [(n, f"text {n}") for n in range(first, first + 40)]))
+    for _ in range(2):
+        new.absorb(old)
+    assert_same_table(new.entries(), old.entries())
+    assert [len(data_files(tmp_path / name)) for name in ("old", "new")] == [4, 3]
+    assert set(bag(new.add(documents(spark, [(99, "text35")])), *VERDICT)) == {(99, 35, 1, False)}
+
+
 def test_a_folder_in_other_use_is_refused(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
