@@ -7,7 +7,9 @@ rate chosen by a backtest, and it moves on with the growth that the series share
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate, chain
+from itertools import chain
+from math import sqrt
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -141,26 +143,37 @@ def _typical(errors: str) -> Column:
     return F.sqrt(F.aggregate(errors, F.lit(0.0), lambda so_far, error: so_far + error * error) / HORIZON)
 
 
-def _reach(nodes: DataFrame) -> Column:
+def _widening(half_life: float) -> list[float]:
+    """The size of each month's error against the whole year's, as the level drifts from its estimate.
+
+    In exponential smoothing, every month ahead adds the squared smoothing rate to the variance (Hyndman
+    et al., "Forecasting with Exponential Smoothing", 2008). One backtest year could not show this, since
+    there each distance ahead falls on one month of the calendar.
+    """
+    rate = 1 - 0.5 ** (1 / half_life)
+    variances = [1 + step * rate**2 for step in range(HORIZON)]
+    return [sqrt(variance / fmean(variances)) for variance in variances]
+
+
+def _reach(nodes: DataFrame, half_life: float) -> Column:
     """Half the width of a node's range at a ``step``: its typical error of last year, times two factors.
 
-    They say by how much last year's errors exceeded the typical error of the year before, four times out of
-    five: one by how far ahead the month lies, the other by the ``tier`` of the node. One good year may be luck,
-    so no node counts as more predictable, for its size, than the median node of its tier.
+    One grows with the months ahead. The other says by how much last year's errors in the node's ``tier``
+    exceeded the typical error of the year before, four times out of five. One good year may be luck, so no
+    node counts as more predictable, for its size, than the median node of its tier.
     """
     excess = nodes.select("tier", _typical("earlier").alias("typical"), F.posexplode("recent").alias("step", "error"))
-    times, tiers = ratio(F.abs("error"), "typical"), 2 * _LEVELS
 
-    def quantiles(rows: DataFrame, value: Column, share: float, key: str, keys: int, least: float) -> list[float]:
+    def tier_quantile(rows: DataFrame, value: Column, share: float, least: float) -> Column:
         # Rounding bounds the number of different values that the exact percentile has to hold.
         rounded = F.round(F.when(value > 100, 100.0).otherwise(value), 2)
-        found = dict(rows.groupBy(key).agg(F.percentile(rounded, share)).collect())
-        return [max(found.get(number) or 0.0, least) for number in range(keys)]
+        found = dict(rows.groupBy("tier").agg(F.percentile(rounded, share)).collect())
+        return F.get(F.lit([max(found.get(tier) or 0.0, least) for tier in range(2 * _LEVELS)]), "tier")
 
-    ahead = F.get(F.lit(list(accumulate(quantiles(excess, times, 0.8, "step", HORIZON, _Z_80), max))), "step")
-    by_tier = F.get(F.lit(quantiles(excess, times / ahead, 0.8, "tier", tiers, 1.0)), "tier")
-    relative = quantiles(nodes, ratio(_typical("recent"), _typical("ahead")), 0.5, "tier", tiers, 0.0)
-    return F.greatest(_typical("recent"), F.get(F.lit(relative), "tier") * _typical("ahead")) * ahead * by_tier
+    ahead = F.get(F.lit(_widening(half_life)), "step")
+    by_tier = tier_quantile(excess, ratio(F.abs("error"), "typical") / ahead, 0.8, _Z_80)
+    relative = tier_quantile(nodes, ratio(_typical("recent"), _typical("ahead")), 0.5, 0.0)
+    return F.greatest(_typical("recent"), relative * _typical("ahead")) * ahead * by_tier
 
 
 def forecast_hierarchy(by_partner: DataFrame, concordance: DataFrame) -> DataFrame:
@@ -193,8 +206,8 @@ def forecast_hierarchy(by_partner: DataFrame, concordance: DataFrame) -> DataFra
     sums = (F.array(*map(F.sum, names)).alias(year) for year, names in years.items())
     nodes = materialize(placed.fillna(UNMAPPED, CATEGORIES).groupingSets(sets, *node).agg(*sums))
     nodes = nodes.withColumn("tier", level + F.when(F.col("country").isNull(), 0).otherwise(_LEVELS))
-    months = nodes.select("*", F.posexplode("ahead").alias("step", "forecast_kusd")).withColumn("reach", _reach(nodes))
-    return months.select(
+    months = nodes.select("*", F.posexplode("ahead").alias("step", "forecast_kusd"))
+    return months.withColumn("reach", _reach(nodes, half_life)).select(
         month_at(F.col("step") + origin + 1).alias("month"),
         *node[:2],
         level.alias("level"),
