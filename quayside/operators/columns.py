@@ -1,5 +1,6 @@
 """Choosing, renaming and converting columns."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,19 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def hashable_columns(df: DataFrame) -> list[Column]:
+    """The columns that Spark can hash: all but those that hold a map or a variant."""
+    return [quoted(name) for name, kind in df.dtypes if not re.search(r"\bmap<|\bvariant\b(?!:)", kind)]
+
+
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename all mapped columns at once, so two names can be swapped. Other columns keep theirs."""
     return df.toDF(*(mapping.get(name, name) for name in df.columns))

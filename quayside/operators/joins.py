@@ -15,7 +15,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from quayside.functions.codes import code_level, code_prefix
 from quayside.functions.numbers import or_zero, total
 from quayside.functions.text import unwrap_label
-from quayside.operators.columns import drop_columns, quoted, strip_name_suffix
+from quayside.operators.columns import drop_columns, hashable_columns, quoted, strip_name_suffix, unused_name
 from quayside.operators.filters import filter_code_level
 from quayside.session import shuffle_partitions
 
@@ -94,14 +94,15 @@ def salted_lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], h
     keys, partitions = _names(on), shuffle_partitions(facts.sparkSession)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    busiest = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), *keys).limit(partitions)
-    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
-    salts = F.broadcast(busiest.select(*keys, F.ceil(share * partitions).alias("_salts")))
-    count = F.coalesce("_salts", F.lit(1))
-    draw = F.xxhash64(F.spark_partition_id(), *map(quoted, facts.columns))
-    salted = facts.join(salts, keys, "left").withColumn("_salt", F.pmod(draw, count))
-    repeated = table.join(salts, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    rows, salt, salts = (unused_name(stem, facts, table) for stem in ("_rows", "_salt", "_salts"))
+    busiest = facts.groupBy(*keys).agg(F.count("*").alias(rows)).orderBy(F.desc(rows), *keys).limit(partitions)
+    share = F.col(rows) / F.sum(rows).over(Window.partitionBy())
+    hot = F.broadcast(busiest.select(*keys, F.ceil(share * partitions).alias(salts)))
+    count = F.coalesce(salts, F.lit(1))
+    draw = F.xxhash64(F.spark_partition_id(), *hashable_columns(facts))
+    salted = facts.join(hot, keys, "left").withColumn(salt, F.pmod(draw, count))
+    repeated = table.join(hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted.drop(salts).join(repeated.drop(salts).hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def lookup_null_safe(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

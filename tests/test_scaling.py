@@ -110,3 +110,12 @@ def test_a_salted_join_also_splits_rows_that_are_equal_in_every_column(spark, sk
     joined = joins.salted_lookup(skewed.select("k"), spark.range(1000).toDF("k"), "k")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 5
+
+
+def test_a_salted_join_passes_on_columns_of_any_name_and_type(spark, skewed, configure):
+    configure(AS_IF_HUGE)
+    extras = {"_salt": F.lit("a"), "_SALTS": F.lit("b"), "tags": F.array(F.create_map(F.lit("id"), "id"))}
+    rows = skewed.where(F.col("id") < 300).withColumns({**extras, "notes": F.parse_json(F.lit("{}"))})
+    table = spark.range(200).select(F.col("id").alias("k"), F.lit("c").alias("_salt_"))
+    salted, plain = joins.salted_lookup(rows, table, "k", "left"), rows.join(table, "k", "left")
+    assert sorted(salted.toJSON().collect()) == sorted(plain.toJSON().collect())
