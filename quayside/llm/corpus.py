@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.columns import quoted
+from quayside.operators.columns import quoted, unused_name
 from quayside.operators.joins import lookup
+from quayside.operators.ordering import over_earlier_rows
+from quayside.sources.scratch import materialize
 from quayside.sources.tables import input_path, read_table
 
 REQUIRED_COLUMNS = {
@@ -43,17 +45,16 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
-def unused_name(df: DataFrame, stem: str) -> str:
-    """A name for a helper column that no column of ``df`` has."""
-    taken = {name.lower() for name in df.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
+def number_repeats(rows: DataFrame, group: Column, name: str) -> DataFrame:
+    """Add a column that numbers the rows of each ``group`` from 0, in any order. No task gets a whole group."""
+    numbered = rows.select(group.alias("key"), F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id"))
+    ranked = over_earlier_rows(materialize(numbered), ["key"], ["id"], sums={"rank": F.lit(1)})
+    return ranked.select("row.*", F.col("rank").alias(name))
 
 
 def drop_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not listed in ``unwanted``."""
-    key = unused_name(docs, "row_key")
+    key = unused_name("row_key", docs)
     return lookup(docs.withColumn(key, row_key()), unwanted.select("row_key").toDF(key), key, "left_anti").drop(key)
 
 
@@ -62,7 +63,7 @@ def keep_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Repeated rows are reduced in each task before the one shuffle, which the join then reuses.
     """
-    key, number = unused_name(docs, "row_key"), unused_name(docs, "number")
+    key, number = unused_name("row_key", docs), unused_name("number", docs)
     others = F.struct(*map(quoted, docs.drop("text").columns)).cast("string")
     place = F.row_number().over(Window.partitionBy(key).orderBy(others))
     single = docs.withColumn(key, row_key()).withColumn(number, place).where(F.col(number) == 1)

@@ -4,6 +4,9 @@ Every document has a fixed pseudo-random draw. A source's target is met by some
 the documents whose draw lies below a threshold. The threshold comes from a histogram of words by source and
 hash bucket, in which only the bucket that holds the boundary is refined. Draws do not depend on the budget,
 so the mix of a smaller budget is contained in that of a larger one.
+
+No threshold can fall between repeats of one row, since they have one draw. If a target ends among them,
+those rows alone are numbered, which does shuffle them, and as many are taken as the target needs.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import or_zero, total
-from quayside.llm.corpus import unused_name, word_count
+from quayside.llm.corpus import number_repeats, word_count
+from quayside.operators.columns import unused_name
 from quayside.operators.joins import salted_lookup
 from quayside.operators.ordering import over_earlier_rows
 from quayside.sources.scratch import materialize, release
@@ -65,22 +69,24 @@ def _targets(sources: DataFrame, shares: Sequence[float], max_passes: int) -> Da
 def _refine(sizes: DataFrame, plan: DataFrame, shift: int) -> DataFrame:
     """Move each open boundary from its bucket into the sub-bucket in which the needed words run out.
 
-    A sub-bucket with a single draw settles it: that document is taken if this comes nearer to the target.
+    A sub-bucket with a single draw settles it: of its rows, as many are taken as come nearest to the target.
     """
     open_buckets = plan.where(F.col("threshold").isNull()).select("key", "bucket")
     placed = sizes.withColumn("bucket", F.shiftright("draw", shift + _BUCKET_BITS))
     histogram = (
         salted_lookup(placed, open_buckets, ["key", "bucket"], "left_semi")
         .groupBy("key", "bucket", F.shiftright("draw", shift).alias("finer"))
-        .agg(F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+        .agg(F.sum("size"), F.count("*"), F.min("draw"), F.max("draw"))
+        .toDF("key", "bucket", "finer", "words", "rows", "low", "high")
         .withColumn("through", F.sum("words").over(Window.partitionBy("key", "bucket").orderBy("finer")))
     )
     needed = F.col("needed") - F.col("through") + F.col("words")
-    threshold = F.when(F.col("low") == F.col("high"), F.col("low") + (2 * needed >= F.col("words")).cast("int"))
+    taken = F.round(F.try_divide(needed, "words") * F.col("rows")).cast("bigint")
+    threshold = F.when(F.col("low") == F.col("high"), F.col("low") + (taken == F.col("rows")).cast("int"))
     boundaries = plan.where(F.col("threshold").isNull()).join(histogram.hint("merge"), ["key", "bucket"])
     boundaries = boundaries.where((needed >= 0) & (needed < F.col("words")))
-    moved = boundaries.withColumns({"bucket": F.col("finer"), "needed": needed, "threshold": threshold})
-    return plan.where(F.col("threshold").isNotNull()).union(moved.select(*plan.columns))
+    moved = {"bucket": F.col("finer"), "needed": needed, "threshold": threshold, "ties": taken % F.col("rows")}
+    return plan.where(F.col("threshold").isNotNull()).union(boundaries.withColumns(moved).select(*plan.columns))
 
 
 def plan_mix(
@@ -93,8 +99,8 @@ def plan_mix(
     weights for one source add up. Null is a source of its own, and a null text has no words.
 
     Returns one row per source and share: ``source``, ``share``, ``source_size``, ``target``, ``passes``,
-    ``threshold`` and ``seed``. Documents are taken whole, so a source misses its target by at most half a
-    document; rows with the same id and text count as one document there, since they share their draw.
+    ``threshold``, ``ties`` (how many rows are taken whose draw equals the threshold) and ``seed``. Rows are
+    taken whole, so a source misses its target by at most half a row, however often rows are repeated.
     """
     key = _source_key().alias("key")
     sizes = materialize(docs.select(key, _draw(F.lit(seed)).alias("draw"), word_count().alias("size")))
@@ -102,31 +108,39 @@ def plan_mix(
     sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size")).join(positive.hint("merge"), "key", "left")
     sources = materialize(sources.withColumn("weight", or_zero("weight")))
 
-    start = {"bucket": F.lit(0).cast("bigint"), "threshold": F.when(F.col("needed") == 0, 0).cast("bigint")}
+    zero = F.lit(0).cast("bigint")
+    start = {"bucket": zero, "threshold": F.when(F.col("needed") == 0, zero), "ties": zero, "seed": F.lit(seed)}
     plan, shift = materialize(_targets(sources, shares, max_passes).withColumns(start)), _DRAW_BITS
     while plan.where(F.col("threshold").isNull()).count():
         shift -= _BUCKET_BITS
         coarser, plan = plan, materialize(_refine(sizes, plan, shift))
         release(coarser)
     release(sizes, sources)
-    return plan.select("key.source", "share", "source_size", "target", "passes", "threshold", F.lit(seed).alias("seed"))
+    return plan.select("key.source", "share", "source_size", "target", "passes", "threshold", "ties", "seed")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, column: str = "mix") -> DataFrame:
     """Add a struct of ``share``, ``source_size``, ``target`` and ``copies``: how often the mix takes the row.
 
-    A row comes once for each share in the plan, and not at all if the plan lacks its source.
+    A row comes once for each share in the plan, and not at all if the plan lacks its source. Rows with the
+    same source, id and text are interchangeable: every run takes equally many of them.
     """
-    key, planned = unused_name(docs, f"{column}_key"), unused_name(docs, f"{column}_plan")
+    key, planned, rank = (unused_name(f"{column}_{role}", docs) for role in ("key", "plan", "rank"))
     by_source = plan.select(_source_key().alias(key), F.struct("*").alias(planned))
     joined, own = salted_lookup(docs.withColumn(key, _source_key()), by_source, key), F.col(planned)
-    copies = (own["passes"] + (_draw(own["seed"]) < own["threshold"]).cast("int")).cast("int").alias("copies")
+    is_drawn = _draw(own["seed"]) < own["threshold"]
+    if not plan.where(F.col("ties") > 0).isEmpty():
+        is_tied = (own["ties"] > 0) & (_draw(own["seed"]) == own["threshold"])
+        tied = number_repeats(joined.where(is_tied), F.struct(key, own["share"].alias("share")), rank)
+        joined = joined.where(~is_tied).withColumn(rank, own["ties"]).union(tied)
+        is_drawn |= F.col(rank) < own["ties"]
+    copies = (own["passes"] + is_drawn.cast("int")).cast("int").alias("copies")
     facts = (own[name].alias(name) for name in ("share", "source_size", "target"))
-    return joined.withColumn(column, F.struct(*facts, copies)).drop(key, planned)
+    return joined.withColumn(column, F.struct(*facts, copies)).drop(key, planned, rank)
 
 
 def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix that a plan for one share describes: each row as often as it is taken, with all its columns."""
-    mix = unused_name(docs, "mix")
+    mix = unused_name("mix", docs)
     repeats = F.explode(F.array_repeat(F.lit(0), F.col(mix)["copies"]))
     return with_copies(docs, plan, mix).withColumn(mix, repeats).drop(mix)

@@ -17,8 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import text_or_empty, unused_name
-from quayside.operators.ordering import over_earlier_rows
+from quayside.llm.corpus import number_repeats, text_or_empty
+from quayside.operators.columns import unused_name
 from quayside.session import shuffle_partitions
 from quayside.sources.scratch import materialize, release
 
@@ -119,12 +119,9 @@ def plan_pieces(sizes: DataFrame, shards: int, tolerance: float) -> Plan:
 
 def _tell_apart(keyed: DataFrame, key: str, crowded_keys: set[int]) -> DataFrame:
     """Give the rows of each crowded key different keys within their group, the same set in every run."""
-    is_crowded = F.col(key).isin(sorted(crowded_keys))
-    repeats = keyed.where(is_crowded).select(F.col(key).alias("key"), F.struct("*").alias("row"))
-    repeats = materialize(repeats.withColumn("number", F.monotonically_increasing_id()))
-    ranked = over_earlier_rows(repeats, ["key"], ["number"], sums={"rank": F.lit(1)})
-    own_key = F.col("key").bitwiseXOR(F.col("rank") % 2**_MEMBER_BITS)
-    moved = ranked.select(F.col("row").withField(key, own_key).alias("row")).select("row.*")
+    is_crowded, rank = F.col(key).isin(sorted(crowded_keys)), unused_name("rank", keyed)
+    repeats = number_repeats(keyed.where(is_crowded), F.col(key), rank)
+    moved = repeats.withColumn(key, F.col(key).bitwiseXOR(F.col(rank) % 2**_MEMBER_BITS)).drop(rank)
     return keyed.where(~is_crowded).union(moved)
 
 
@@ -144,7 +141,7 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, group:
     member = F.xxhash64("doc_id", "text")
     group_hash = F.shiftrightunsigned(F.xxhash64(text_or_empty() if group is None else group), _MEMBER_BITS + 1)
     sort_key = F.shiftleft(group_hash, _MEMBER_BITS) + F.pmod(member, F.lit(2**_MEMBER_BITS))
-    key, tie, piece = (unused_name(docs, stem) for stem in ("sort_key", "tie_break", "piece"))
+    key, tie, piece = (unused_name(stem, docs) for stem in ("sort_key", "tie_break", "piece"))
     placed = keyed = docs.withColumns({key: sort_key, tie: member, "size": size})
     told_apart: set[int] = set()
     while True:

@@ -42,6 +42,22 @@ def test_budgets_are_nested_and_exact_on_a_hot_source(spark, no_broadcasts):
     assert all(own[0.1] <= own[0.3] <= own[1.2] for own in copies.values())
 
 
+def test_a_row_that_makes_up_most_of_its_source_is_taken_in_part(spark, no_broadcasts):
+    rows = [(None, "two words", "hot") if n % 10 else (n, "two words", "hot") for n in range(3000)]
+    docs = documents(spark, [*rows, *[(7, "word", None)] * 6000])
+    weights = table(spark, "source string, weight double", [("hot", 1.0), (None, 1.0)])
+    plan = plan_mix(docs, weights, [0.25, 0.5, 1.5], max_passes=2)
+    mixed, taken = bag(with_copies(docs, plan), "doc_id", "text", "source", "mix.share", "mix.copies"), Counter()
+    for (_, text, source, share, copies), repeats in mixed.items():
+        taken[source, share] += len(split(text)) * copies * repeats
+    assert taken == {(source, share): 6000 * share for source in ("hot", None) for share in (0.25, 0.5, 1.5)}
+    assert mixed.total() == 3 * 9000
+
+    half = plan.where("share = 0.5")
+    mix, again = take_mix(docs, half), take_mix(docs.repartition(5), half)
+    assert mix.columns == docs.columns and Counter(mix.collect()) == Counter(again.collect())
+
+
 def test_odd_rows_are_repeated_and_unweighted_sources_give_nothing(spark):
     docs = documents(spark, [*ODD_DOCUMENTS, (1, prose(1, 9), "unweighted"), (2, "", "wordless"), (3, "a", "null")])
     weights = table(spark, "source string, weight double", [(None, 1.0), ("wordless", 3.0), ("null", None)])
