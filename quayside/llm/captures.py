@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import salted_lookup
+from quayside.operators.joins import salted_lookup, shuffled_lookup
 from quayside.sources.scratch import materialize
 
 _CAPTURE_TYPES = ("response", "resource", "revisit")
@@ -16,13 +16,14 @@ def _key(identifier: Column) -> Column:
 
 
 def _links(records: DataFrame, own: str, named: str) -> DataFrame:
-    return records.select(F.col("key").alias(own), F.explode(F.transform("record.concurrent_to", _key)).alias(named))
+    """Each record's key with each that it names. A repeated record is reduced before the shuffle."""
+    return records.select("key", F.explode(F.transform("record.concurrent_to", _key))).toDF(own, named).distinct()
 
 
 def _memberships(captures: DataFrame, companions: DataFrame) -> DataFrame:
     """Which companion ``key`` belongs to which ``capture``: either names the other, or it names one that does."""
     pointers = _links(companions, "key", "named")
-    to_capture = pointers.join(captures.select(F.col("key").alias("named")).hint("merge"), "named", "left_semi")
+    to_capture = shuffled_lookup(pointers, captures.select("key").toDF("named").distinct(), "named", "left_semi")
     direct = to_capture.select(F.col("named").alias("capture"), "key").union(_links(captures, "capture", "key"))
     relayed = pointers.join(direct.withColumnRenamed("key", "named").hint("merge"), "named")
     return direct.union(relayed.select("capture", "key")).distinct()
@@ -48,17 +49,21 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     ``original`` that a revisit refers to if it is at hand, and the arrays ``requests`` and ``metadata``, in
     which a repeated record stands once. A request or metadata record that belongs to no capture gets a row
     of its own, with a null response. Records of other or null types are left out.
+
+    Repeats of one record are spread over tasks. The different companions of one capture form one row, so
+    they have to fit in a task.
     """
     identifier = F.coalesce("record_id", F.struct("*").cast("string"))
     stored = materialize(records.select(_key(identifier).alias("key"), F.struct("*").alias("record")))
     kind = F.col("record.record_type")
     captures, companions = stored.where(kind.isin(*_CAPTURE_TYPES)), stored.where(kind.isin(*_COMPANIONS.values()))
 
-    attached = companions.join(_memberships(captures, companions).hint("merge"), "key", "left")
-    attached = attached.dropDuplicates(["key", "capture"])
+    attached = companions.dropDuplicates(["key"]).join(_memberships(captures, companions).hint("merge"), "key", "left")
     lists = (F.collect_list(F.when(kind == own, F.col("record"))).alias(name) for name, own in _COMPANIONS.items())
-    nested = attached.groupBy(F.coalesce("capture", "key").alias("key")).agg(*lists)
-    return _with_originals(captures).join(nested.hint("merge"), "key", "full").select(
+    owner = F.coalesce("capture", "key").alias("key"), F.col("capture").isNull().alias("stray")
+    nested = materialize(attached.groupBy(*owner).agg(*lists))
+    assembled = salted_lookup(_with_originals(captures), nested.where(~F.col("stray")), "key", "left")
+    return assembled.unionByName(nested.where("stray"), allowMissingColumns=True).select(
         F.col("record.record_id").alias("capture_id"),
         F.col("record").alias("response"),
         "original",

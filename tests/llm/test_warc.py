@@ -7,11 +7,12 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from quayside.llm.captures import assemble_captures
 from quayside.llm.jobs import archived_pages
 from quayside.llm.warc import read_records, write_archives
-from tests.llm.corpora import pages, sample_rows
+from tests.llm.corpora import pages, sample_rows, table
 
 # Made-up pages, some of which try to pass for archive syntax.
 ODD_PAGES = [
@@ -88,6 +89,17 @@ def test_records_are_assembled_across_archives_whichever_way_they_point(spark, t
     }
 
 
+def test_a_transaction_that_makes_up_a_third_of_the_records_is_spread_over_tasks(spark, no_broadcasts, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    numbers = [number if number % 3 else 0 for number in range(6000)]
+    rows = [row for n in numbers for row in (("response", f"r{n}", []), ("request", f"q{n}", [f"r{n}"]))]
+    records = table(spark, "record_type string, record_id string, concurrent_to array<string>, refers_to string", rows)
+    captures = assemble_captures(records.repartition(16)).withColumn("task", F.spark_partition_id()).collect()
+    found = Counter((row.capture_id, *(request.record_id for request in row.requests)) for row in captures)
+    assert found == Counter((f"r{n}", f"q{n}") for n in numbers)
+    assert max(Counter(row.task for row in captures if row.capture_id == "r0").values()) <= 1000
+
+
 @pytest.mark.parametrize("content", [record("resource", "r", block=b"0123456789")[:-8], b"<html>\n"])
 def test_a_damaged_archive_is_named(spark, tmp_path, content):
     (tmp_path / "damaged.warc").write_bytes(content)
