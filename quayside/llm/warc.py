@@ -50,14 +50,19 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(digits, _SPARK_DIGITS, _BASE32_DIGITS)
 
 
+def _field_search(headers: Column, name: str) -> tuple[Column, Column]:
+    """The text and pattern that find a field. A leading line feed is found far faster than the start of a line."""
+    return F.concat(F.lit("\n"), headers), F.lit(rf"\n(?i){re.escape(name)}:[ \t]*(?:\r?\n[ \t]+)?<?+([^\s>]+)")
+
+
 def header_values(headers: Column, name: str) -> Column:
-    """All values of a field in a block of headers, without the angle brackets around identifiers."""
-    return F.regexp_extract_all(headers, F.lit(rf"(?i)(?<![^\n]){name}:[ \t]*(?:\r?\n[ \t]+)?<?([^\s>]*)"))
+    """All non-empty values of a field in a block of headers, without the angle brackets around identifiers."""
+    return F.regexp_extract_all(*_field_search(headers, name))
 
 
 def header_value(headers: Column, name: str) -> Column:
-    """The first value of a field, or null."""
-    return F.get(header_values(headers, name), 0)
+    """The first non-empty value of a field, or null."""
+    return F.nullif(F.call_function("regexp_extract", *_field_search(headers, name)), F.lit(""))
 
 
 def _record_id(capture: str, kind: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.captures import assemble_captures
 from quayside.llm.jobs import archived_pages
-from quayside.llm.warc import read_records, write_archives
+from quayside.llm.warc import header_value, header_values, read_records, write_archives
 from tests.llm.corpora import pages, sample_rows, table
 
 # Made-up pages, some of which try to pass for archive syntax.
@@ -89,6 +89,19 @@ def test_records_are_assembled_across_archives_whichever_way_they_point(spark, t
     }
 
 
+def test_a_field_is_found_only_at_the_start_of_a_line(spark):
+    cases = {
+        "Link: <a>\r\nX-Link: b\r\nNote: link: c\r\nLINK:\r\n\t<d>\r\n": ["a", "d"],
+        "Link:\r\nLink: <>\nlink:e": ["e"],
+        "Other: f": [],
+        None: None,
+    }
+    blocks, headers = table(spark, "headers string", zip(cases)), F.col("headers")
+    found = blocks.select(headers, header_values(headers, "Link"), header_value(headers, "Link"))
+    for block, values, first in found.collect():
+        assert values == cases[block] and first == (values[0] if values else None)
+
+
 def test_a_transaction_that_makes_up_a_third_of_the_records_is_spread_over_tasks(spark, no_broadcasts, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
     numbers = [number if number % 3 else 0 for number in range(6000)]
