@@ -25,6 +25,14 @@ ship_with_tasks(__name__)
 # The names of the three commonest software licences, with their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+# The ways in which the conditions of a Creative Commons licence are written, with what they add to its label.
+_ON_COMMERCE = {"": "", " nc": "-nc", " noncommercial": "-nc", " non commercial": "-nc"}
+_ON_CHANGES = {
+    "": "",
+    **dict.fromkeys([" sa", " sharealike", " share alike"], "-sa"),
+    **dict.fromkeys([" nd", " noderivatives", " noderivs", " no derivatives", " no derivative works"], "-nd"),
+}
+
 # Further names and standard wordings of licences, with their labels.
 NOTICE_PHRASES = {
     "mit licence": "mit",
@@ -41,16 +49,13 @@ NOTICE_PHRASES = {
     "bsd license": "bsd",
     "redistribution and use in source and binary forms": "bsd",
     "cc0": "cc0",
-    "cc by": "cc-by",
-    "cc by sa": "cc-by-sa",
-    "cc by nd": "cc-by-nd",
-    "cc by nc": "cc-by-nc",
-    "cc by nc sa": "cc-by-nc-sa",
-    "cc by nc nd": "cc-by-nc-nd",
-    "creative commons attribution": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "creative commons attribution noncommercial": "cc-by-nc",
+    "creativecommons org publicdomain zero": "cc0",
+    **{
+        name + commerce + changes: "cc-by" + _ON_COMMERCE[commerce] + _ON_CHANGES[changes]
+        for name in ("cc by", "creative commons attribution", "creativecommons org licenses by")
+        for commerce in _ON_COMMERCE
+        for changes in _ON_CHANGES
+    },
     "released into the public domain": "public-domain",
     "all rights reserved": "proprietary",
 }

@@ -61,6 +61,19 @@ def test_findings_by_hand(spark):
         assert (row.license.labels, row.license.restriction, spans) == cases[row.text] and row.start == "extra"
 
 
+def test_the_conditions_of_creative_commons_count_however_they_are_written(spark):
+    cases = {
+        "Creative Commons Attribution 4.0": ("cc-by", 0.2),
+        "Creative Commons Attribution-Share Alike 3.0": ("cc-by-sa", 0.5),
+        "Creative Commons Attribution-NoDerivs 3.0": ("cc-by-nd", 0.8),
+        "Creative Commons Attribution Non-Commercial": ("cc-by-nc", 0.8),
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": ("cc-by-nc-nd", 0.9),
+        "See https://creativecommons.org/licenses/by-nc-sa/4.0/": ("cc-by-nc-sa", 0.8),
+    }
+    for row in scan_licenses(documents(spark, enumerate(cases))).collect():
+        assert (max(row.license.labels, key=len), row.license.restriction) == cases[row.text]
+
+
 def test_the_job_matches_a_sliding_comparison(spark, odd_corpus, tmp_path):
     rows = [*sample_rows(odd_corpus, "documents", "doc_id", "text"), *ODD_DOCUMENTS]
     rows += [(-1, "mit license_MIT-LICENSE apache license"), (-2, f"{prose(1, 100_000)} general public license")]
