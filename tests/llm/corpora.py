@@ -20,6 +20,7 @@ from quayside.sources.scratch import materialize
 CLASHING = (
     *("row_key", "number", "owner", "text_hash", "fingerprint", "digest", "kept", "keep", "site", "start", "votes"),
     *("size", "slot", "piece", "sort_key", "mix", "copies", "key", "host", "rule", "payload", "_salt", "odd.name"),
+    *("_salts", "_rows", "rank", "row", "id", "mix_key", "mix_plan", "mix_rank"),
 )
 
 ODD_DOCUMENTS = [

@@ -1,5 +1,8 @@
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from quayside.catalog import jobs_of
 from quayside.cli import build_parser
@@ -35,6 +38,15 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert kept == Counter({row for row in ODD_DOCUMENTS if row[0] not in (9002, 9003)})
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_that_shuffles_its_rows_passes_on_their_other_columns(spark, odd_corpus, no_broadcasts, name):
+    rows = sample_rows(odd_corpus, "documents", "doc_id", "text", "source", "lang")[:60]
+    docs = documents(spark, rows).withColumn("metadata", F.create_map(F.lit("crawl"), F.lit("extra")))
+    others = docs.drop("doc_id", "text", "source", "lang", "size", "slot").first().asDict()
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_corpus).collect()
+    assert kept and all(row[column] == value for row in kept for column, value in others.items())
+
+
 def test_an_empty_corpus(spark, odd_corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{odd_corpus}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
