@@ -1,7 +1,9 @@
 """Finding benchmark items inside documents, also where some of their words were changed.
 
 1. Every item, and the item-sized windows of every document, get keys in a number of hash tables (``cgk``).
-   The number of tables is chosen per item length so as to reach a target recall.
+   The number of tables is chosen per item length so as to reach a target recall on scattered edits. As they
+   often miss a run of dropped or added words, an item that allows k edits is also keyed by k + 1 separate
+   pieces. However the edits lie, they leave one piece intact, so every match shares a key with its item.
 2. An equi-join of the keys proposes items for each stretch of windows.
 3. The exact edit distance between the item and that stretch of text decides.
 
@@ -43,20 +45,34 @@ class Search(NamedTuple):
     edits: int
     tables: int
 
+    @property
+    def piece_words(self) -> int:
+        return self.length // (self.edits + 1)
+
     @property
     def gram_words(self) -> int:
-        return min(3, self.length // (self.edits + 1))
+        return min(3, self.piece_words)
 
     @property
     def screen_bit(self) -> np.uint64:
         return np.uint64(1 << self.length % 64)
 
 
-def _gram_slots(hashes: np.ndarray, gram_words: int) -> np.ndarray:
+def _grams(hashes: np.ndarray, gram_words: int) -> np.ndarray:
     grams = hashes
     for offset in range(1, gram_words):
         grams = combine(grams[:-1], hashes[offset:])
-    return (grams & (_SCREEN_SLOTS - 1)).view(np.int64)
+    return grams
+
+
+def _gram_slots(hashes: np.ndarray, gram_words: int) -> np.ndarray:
+    return (_grams(hashes, gram_words) & (_SCREEN_SLOTS - 1)).view(np.int64)
+
+
+def _piece_keys(hashes: np.ndarray, search: Search) -> np.ndarray:
+    """The key of the piece that starts at each word. Items of different lengths share no keys."""
+    pieces = _grams(hashes, search.piece_words)
+    return combine(pieces, np.full(len(pieces), search.length)).view(np.int64)
 
 
 def _parts(benchmark: DataFrame, part_words: int) -> DataFrame:
@@ -83,7 +99,9 @@ def _index_parts(batches: Iterator[pa.RecordBatch], searches: Mapping[int, Searc
         for search in map(searches.get, np.unique(lengths).tolist()):
             which = np.flatnonzero(lengths == search.length)
             rows = hashes[words.bounds[which, None] + np.arange(search.length)]
-            keys, slots = list(lsh_keys(rows, search.tables)), [_gram_slots(row, search.gram_words) for row in rows]
+            pieces = [_piece_keys(row, search)[:: search.piece_words][: search.edits + 1] for row in rows]
+            keys = list(np.hstack([lsh_keys(rows, search.tables), pieces]))
+            slots = [_gram_slots(row, search.gram_words) for row in rows]
             bits = np.full(len(which), search.screen_bit).view(np.int64)
             yield pa.record_batch({"part": parts["part"].take(which), "keys": keys, "slots": slots, "bit": bits})
 
@@ -109,7 +127,8 @@ def _stretches(words: Words, hashes: np.ndarray, starts: np.ndarray, search: Sea
             places = run[:, None] + np.arange(search.length)
             keys = lsh_keys(np.where(places < text_stop, hashes.take(places, mode="clip"), 0), search.tables)
             start, stop = max(run[0] - search.edits, text_start), min(places[-1, -1] + 1 + search.edits, text_stop)
-            yield owner, start - text_start, words.data[words.starts[start] : words.ends[stop - 1]], np.unique(keys)
+            keys = np.union1d(keys, _piece_keys(hashes[start:stop], search))
+            yield owner, start - text_start, words.data[words.starts[start] : words.ends[stop - 1]], keys
 
 
 def _embed_windows(
@@ -166,10 +185,10 @@ def find_leaks(
     """Find the documents that hold a benchmark item with at most ``max_edit_share`` of its words edited.
 
     Case, Unicode forms, punctuation and spacing are ignored, and each kana or Han character counts as a
-    word. Every match is verified, exact copies are always found, and at least the share ``recall`` of those
-    with the most edits allowed. An item of more than ``part_words`` words is searched for in equal parts,
-    any of which is a leak. There is no lower limit: an item of one word matches every document that uses
-    it. Null and wordless texts match nothing.
+    word. Every match is found and verified, however its edits lie: ``recall`` only sizes the hash tables,
+    and the keys of the pieces find what those miss. An item of more than ``part_words`` words is searched for
+    in equal parts, any of which is a leak. There is no lower limit: an item of one word matches every document
+    that uses it. Null and wordless texts match nothing.
 
     Returns one row per document and item id: ``doc_id``, ``row_key``, ``item_id``, and for the closest and
     then earliest match its ``edits``, ``item_words`` and word span, ``start`` up to ``stop``. Repeated rows

@@ -1,6 +1,7 @@
 import random
 import unicodedata
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -57,6 +58,23 @@ def test_recall_at_the_most_edits_allowed_and_no_false_match(spark, no_broadcast
         assert row.edits == edit_distance(item, passage) <= len(item) // 5
 
 
+@pytest.mark.parametrize("share", [0.2, 0.5])
+def test_every_leak_is_found_however_its_edits_lie(spark, share):
+    items = [(length, prose(f"item {length}", length)) for length in (5, 9, 10, 23, 40, 77, 128)]
+    rows, leaked = [], set()
+    for length, item in items:
+        allowed = int(length * share)
+        one_run = [(length - allowed) // 2 + n for n in range(allowed)]
+        two_runs = [length // 5 + n % 2 * (length // 2) + n // 2 for n in range(allowed)]
+        spread = [(n + 1) * length // (allowed + 1) for n in range(allowed)]
+        for places, edit, margin in product([one_run, two_runs, spread], ["", "0", "0 {}"], [0, 300]):
+            passage = " ".join(edit.format(word) if n in places else word for n, word in enumerate(item.split()))
+            leaked.add((doc_id := len(rows), length))
+            rows.append((doc_id, f"{prose(doc_id, margin)} {passage} {prose(-doc_id, margin)}"))
+    found = find_leaks(documents(spark, rows), benchmark(spark, items), share)
+    assert set(bag(found, "doc_id", "item_id")) == leaked
+
+
 def test_odd_documents_and_items(spark):
     question, essay = prose("question", 20), prose("essay", 1000)
     items = [(1, question), (1, question), (2, essay), (None, "Second!"), (3, None), (4, "..."), (5, "no " * 30)]
