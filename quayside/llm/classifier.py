@@ -172,7 +172,16 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, *row_shape: int) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), *row_shape)
 
 
-def _count_words(sample: DataFrame, aspects: int, max_words: int) -> Lexicon:
+def _chi_square(counts: Column, bad_share: np.ndarray) -> Column:
+    """How much a word tells about the labels: how far its bad documents are from their expected number."""
+    terms = []
+    for aspect, share in enumerate(bad_share.tolist()):
+        bad, seen = counts[2 * aspect], counts[2 * aspect] + counts[2 * aspect + 1]
+        terms.append((bad - seen * share) ** 2 / (F.greatest(seen, F.lit(1)) * share * (1 - share)))
+    return sum(terms)
+
+
+def _count_words(sample: DataFrame, aspects: int, max_words: int | None) -> Lexicon:
     @F.arrow_udf("array<bigint>")
     def word_ids(texts: pa.Array) -> pa.Array:
         lists = []
@@ -185,20 +194,24 @@ def _count_words(sample: DataFrame, aspects: int, max_words: int) -> Lexicon:
     counts = F.array(*(F.count_if(F.col("votes")[index] == 1) for index in range(2 * aspects))).alias("counts")
     words = sample.select("votes", F.explode(F.array_distinct(word_ids("text"))).alias("id")).groupBy("id")
     words = words.agg(counts, F.count("*").alias("documents")).where(F.col("documents") >= _MIN_DOCUMENTS_PER_WORD)
-    words = words.orderBy(F.desc("documents"), "id").limit(max_words).toArrow().sort_by("id")
     totals = np.reshape(sample.agg(counts).first()[0], (aspects, 2))
     bad_share = (totals[:, 0] + 0.5) / (totals.sum(axis=1) + 1)
+    if max_words is not None:
+        telling = _chi_square(F.col("counts"), bad_share)
+        words = words.orderBy(telling.desc(), F.desc("documents"), "id").limit(max_words)
+    words = words.select("id", "counts").toArrow().sort_by("id")
     return Lexicon(words["id"].to_numpy(), _matrix(words["counts"], aspects, 2).astype(np.int32), bad_share)
 
 
 def train_classifier(
-    docs: DataFrame, labels: DataFrame, aspects: Sequence[str], max_rows: int = 20_000, max_words: int = 200_000
+    docs: DataFrame, labels: DataFrame, aspects: Sequence[str], max_rows: int = 20_000, max_words: int | None = None
 ) -> Classifier:
     """Fit a classifier on at most ``max_rows`` labelled documents, chosen by the hash of their id.
 
     ``labels`` has ``doc_id`` and for each aspect a boolean column that is true for a good document. A null
-    label is no label, and of contradicting labels the bad one counts. The lexicon holds the ``max_words``
-    most widespread words and stems of the sample. An aspect without examples of both kinds gives no evidence.
+    label is no label, and of contradicting labels the bad one counts. The lexicon holds every word and stem
+    that occurs in at least three documents of the sample, or, if ``max_words`` is given, that many of them that
+    tell most about the labels. An aspect without examples of both kinds gives no evidence.
     """
     sample = _labelled_sample(docs, labels, aspects, max_rows)
     lexicon = _count_words(sample, len(aspects), max_words)

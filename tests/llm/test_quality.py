@@ -1,4 +1,6 @@
 from collections import Counter
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +90,18 @@ def test_the_sample_and_the_lexicon_are_bounded(spark):
     assert lexicon.counts.sum(axis=(1, 2)).tolist() == [10] * 4
 
 
+@pytest.mark.parametrize("bound, entries", [({}, 210_002), ({"max_words": 5}, 5)])
+def test_common_neutral_words_do_not_crowd_out_a_rare_telling_one(spark, bound, entries):
+    # The insult and the neutral words are made up for this test. With their stems, the latter give 210,001 entries.
+    neutral = " ".join(f"word{a}{b}{c}{d}" for a, b, c, d in islice(product(ascii_lowercase, repeat=4), 104_922))
+    docs = documents(spark, [(n, f"{neutral} {'zrp' if n < 3 else ''}") for n in range(6)])
+    labels = table(spark, "doc_id bigint, civility boolean", [(n, n >= 3) for n in range(6)])
+    lexicon = train_classifier(docs, labels, ["civility"], **bound).lexicon
+    insult, unseen = lexicon.features([b"zrp", b"zrq"])
+    assert (insult > unseen).any()
+    assert len(lexicon.ids) == entries
+
+
 def test_the_job_scores_every_document(spark, odd_corpus):
     rows = quality_scores(spark, odd_corpus).collect()
     assert sorted(row[:1] for row in rows) == sorted(sample_rows(odd_corpus, "documents", "doc_id"))
