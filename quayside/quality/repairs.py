@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from quayside.functions.months import month_at, month_index, month_of
 from quayside.functions.numbers import or_zero
-from quayside.functions.text import spelling_key
+from quayside.functions.text import spelling_key, unwrap_label
 from quayside.operators.aggregates import content_digest, distinct_values
 from quayside.operators.columns import as_doubles
-from quayside.operators.filters import drop_null_codes, filter_code_level
-from quayside.operators.joins import SEARCH_LEVELS, lookup, prefix_join, with_group_totals
-from quayside.operators.ordering import over_earlier_rows
+from quayside.operators.filters import drop_null_codes, drop_totals, filter_code_level
+from quayside.operators.joins import SEARCH_LEVELS, lookup, prefix_join, shuffled_lookup, with_group_totals
+from quayside.operators.partitioning import spread
 from quayside.operators.reshape import union_all, union_tagged
 from quayside.plans.flows import read_code_flows
 from quayside.plans.history import checked_requests
@@ -81,14 +81,26 @@ def watchlist_download_plan(spark: SparkSession, input_dir: str, as_of: str | No
     return plan_downloads(read_input(spark, input_dir, "hs_watchlist"), read_code_flows(spark, input_dir), latest)
 
 
-def _revising_files(report: DataFrame, files: DataFrame) -> DataFrame:
-    """The files that state some figure otherwise than the last file before them that had it."""
+def _overlapping_files(report: DataFrame, suspects: DataFrame) -> DataFrame:
+    """At least the files that have a row on the same subject as a suspect. Only hashes are shuffled."""
+    names = [name for name in cells_of(report) if name == "period" or name not in bad_cells(report)]
+    subject = F.xxhash64(*(unwrap_label(name) if name == "label" else name for name in names))
+    mentions = drop_totals(report).select("file_id", subject.alias("subject"))
+    in_doubt = lookup(mentions, suspects, "file_id", "left_semi").select("subject")
+    return distinct_values(shuffled_lookup(mentions, in_doubt, "subject", "left_semi"), "file_id")
+
+
+def _revising_files(report: DataFrame, files: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The suspects that state some figure otherwise than the last file before them that had it."""
+    involved = files.select("file_id", "arrival").join(_overlapping_files(report, suspects), "file_id", "left_semi")
     rows, figures = valid_rows(report), [name for name in bad_cells(report) if name != "period"]
     subject = rows.drop("src_order", "file_id", "saved_at", "label", *figures).columns
-    stated = rows.groupBy("file_id", *subject).agg(content_digest(figures).alias("figures"))
-    stated = lookup(stated, files.select("file_id", "arrival"), "file_id")
-    compared = over_earlier_rows(stated, subject, ["arrival"], maxima={"last": F.struct("arrival", "figures")})
-    return distinct_values(compared.where(F.col("last.figures") != F.col("figures")), "file_id")
+    rows = spread(lookup(rows, materialize(involved), "file_id"), *subject)
+    stated = rows.groupBy("file_id", "arrival", *subject).agg(content_digest(figures).alias("figures"))
+    # This window sees one row per file that has the subject.
+    compared = stated.withColumn("last", F.lag("figures").over(Window.partitionBy(*subject).orderBy("arrival")))
+    revising = distinct_values(compared.where(F.col("last") != F.col("figures")), "file_id")
+    return revising.join(suspects, "file_id", "left_semi")
 
 
 def find_duplicate_files(report: DataFrame) -> DataFrame:
@@ -101,8 +113,9 @@ def find_duplicate_files(report: DataFrame) -> DataFrame:
     arrival = F.min(F.struct("saved_at", "src_order")).alias("arrival")
     files = report.groupBy("file_id").agg(F.count("*").alias("row_count"), content.alias("content"), arrival)
     files = materialize(files)
-    matched = with_group_totals(files, ["content"], original_file_id=F.min_by("file_id", "arrival"))
-    needed = _revising_files(report, files).withColumn("revises", F.lit(True))
+    matched = materialize(with_group_totals(files, ["content"], original_file_id=F.min_by("file_id", "arrival")))
+    suspects = materialize(matched.where(F.col("file_id") != F.col("original_file_id")).select("file_id"))
+    needed = _revising_files(report, files, suspects).withColumn("revises", F.lit(True))
     repeats = F.when(F.col("revises").isNull(), F.nullif("original_file_id", "file_id")).alias("duplicate_of")
     return matched.join(needed, "file_id", "left").select("file_id", "row_count", repeats)
 
