@@ -10,6 +10,7 @@ from quayside.operators.columns import as_doubles
 from quayside.operators.filters import filter_code_level
 from quayside.operators.joins import lookup, lookup_null_safe, prefix_join, with_group_totals
 from quayside.operators.measures import add_balance, add_per_ton, add_volume
+from quayside.operators.partitioning import spread
 from quayside.plans.classifications import UNMAPPED, home_paths, industry_ksic, industry_links
 from quayside.plans.flows import read_code_flows, read_leaf_flows, read_partner_flows, with_year
 from quayside.schemas import AMOUNTS, CATEGORIES, FLOW_MEASURES
@@ -48,7 +49,8 @@ def category_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _per_subheading(by_code: DataFrame, period: str, measures: list[str]) -> DataFrame:
     """Sums and distinct codes per period and HS6. A code has one HS6, so from here on counts add up."""
-    return by_code.groupBy(period, "hs6").agg(F.countDistinct("hs10").alias("codes"), *_sums(*measures))
+    subheadings = spread(by_code, period, "hs6").groupBy(period, "hs6")
+    return subheadings.agg(F.countDistinct("hs10").alias("codes"), *_sums(*measures))
 
 
 def roll_up_codes(by_code: DataFrame) -> DataFrame:
@@ -103,7 +105,8 @@ def sum_industries(
     by_code: DataFrame, concordance: DataFrame, industry_source: DataFrame, industry_hs: DataFrame
 ) -> DataFrame:
     """Monthly sums per industry. A classified code counts in full, once, in each industry it belongs to."""
-    classified = lookup(by_code, distinct_values(concordance, "hs10"), "hs10", "left_semi")
+    # Spark would move a semi-join below the removal of repeats, and one task would hold the rows for both.
+    classified = lookup(by_code, distinct_values(concordance, "hs10"), "hs10")
     links = industry_links(industry_source, industry_hs)
     totals = (
         lookup(_per_subheading(classified, "month", FLOW_MEASURES), links, "hs6")

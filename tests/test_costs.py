@@ -64,3 +64,12 @@ def test_only_files_that_overlap_a_repeated_one_are_compared_figure_by_figure(sp
     assert rows_of(marked) == [(4, 1)]
     compared = first_argument(monkeypatch, repairs, "spread", lambda: repairs.find_duplicate_files(raw))
     assert rows_of(compared.select("file_id")) == [(1,), (2,), (3,), (4,)]
+
+
+def test_more_codes_are_counted_by_more_tasks(spark, awkward, monkeypatch):
+    def tasks(task_bytes):
+        monkeypatch.setattr(partitioning, "TASK_BYTES", task_bytes)
+        plan = physical_plan(rollups.flows_by_industry(spark, awkward))
+        return int(re.search(r"hashpartitioning\(month#\d+, hs6#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    assert tasks(10) == pytest.approx(2 * tasks(20), abs=1)
