@@ -22,6 +22,10 @@ from quayside.session import shuffle_partitions
 SEARCH_LEVELS = (4, 6)
 INDUSTRY_LEVELS = (2, 3, 4)
 
+# Facts that are partitioned by leaf are also dealt over a few lanes, so that a very large leaf has several tasks.
+LANE = "_lane"
+_LANES = 8
+
 # What a row and each of its fields take in memory, besides the content of texts and nested values.
 _SLOT_BYTES = 16
 # A nested value takes at most about this many bytes for each byte of its printed form.
@@ -117,10 +121,24 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], **aggregates: Column)
     return shuffled_lookup(df, totals, keys)
 
 
+def lane_of(column: str) -> Column:
+    """The ``LANE`` that a value of this column falls in."""
+    return F.pmod(F.hash(column), F.lit(_LANES))
+
+
 def attach_category(facts: DataFrame, category_short: DataFrame) -> DataFrame:
-    """Replace each fact's label by its category path and description. Unknown leaves are dropped."""
-    by_leaf = facts.withColumn("cat5", unwrap_label("label")).drop("label")
-    return lookup(by_leaf, strip_name_suffix(category_short), "cat5")
+    """Replace each fact's label by its category path and description. Unknown leaves are dropped.
+
+    Facts that are partitioned by ``leaf`` and ``LANE`` stay where they are, and the paths are sent to each lane.
+    """
+    paths = strip_name_suffix(category_short)
+    if LANE not in facts.columns:
+        return lookup(facts.withColumn("cat5", unwrap_label("label")).drop("label"), paths, "cat5")
+    by_leaf = facts.withColumnRenamed("leaf", "cat5").drop("label")
+    if fits_broadcast(paths):
+        return by_leaf.join(F.broadcast(paths), "cat5").drop(LANE)
+    in_every_lane = paths.withColumn(LANE, F.explode(F.lit(list(range(_LANES)))))
+    return by_leaf.join(in_every_lane.hint("merge"), ["cat5", LANE]).drop(LANE)
 
 
 def attach_hs(facts: DataFrame, hs_bridge: DataFrame) -> DataFrame:

@@ -4,25 +4,29 @@ from pyspark.sql import DataFrame
 
 from quayside.operators.aggregates import pivot_direction
 from quayside.operators.columns import project_view, rename_columns
-from quayside.operators.joins import attach_category, attach_hs
+from quayside.operators.joins import LANE, attach_category, attach_hs
 from quayside.operators.measures import add_measures, add_per_ton, scale_amounts
 from quayside.operators.reshape import union_tagged
 from quayside.plans.reports import FIGURE_NAMES, clean_rows
 from quayside.vocabulary import CATEGORY_DATASET, COUNTRY_DATASET, PRODUCT_DATASET
 
+# One shuffle by these keys serves the removal of repeats, the sums and the join to the categories.
+_BY_LEAF = ["leaf", LANE]
+
 
 def by_category(raw: DataFrame, category_short: DataFrame) -> DataFrame:
     """Exports and imports per month and leaf label, with the leaf's category path.
 
     Labels are grouped as written, so two paddings of one leaf stay two rows. Revised figures add up.
     """
-    flows = pivot_direction(clean_rows(raw, "period"), ["month", "label"])
+    flows = pivot_direction(clean_rows(raw, "period", together=_BY_LEAF), ["month", "label", *_BY_LEAF])
     return project_view(add_measures(attach_category(flows, category_short)), "category")
 
 
 def by_country_category(raw: DataFrame, category_short: DataFrame) -> DataFrame:
     """``by_category`` per partner. A group with only re-exports or re-imports gets a row of zeros."""
-    flows = pivot_direction(clean_rows(raw, "period"), ["month", "country", "label"], keep_other_directions=True)
+    rows = clean_rows(raw, "period", together=_BY_LEAF)
+    flows = pivot_direction(rows, ["month", "country", "label", *_BY_LEAF], keep_other_directions=True)
     return project_view(add_measures(attach_category(flows, category_short)), "country_category")
 
 

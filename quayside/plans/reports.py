@@ -5,6 +5,7 @@ A report row is a *total* (the file's grand total), a *subtotal* (a heading abov
 kinds of report and go by the cells it has.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
 
@@ -17,6 +18,8 @@ from quayside.functions.text import is_leaf_label, unwrap_label
 from quayside.operators.aggregates import dedupe, spread_direction
 from quayside.operators.columns import map_matching, matching_columns
 from quayside.operators.filters import drop_null_codes, drop_totals, filter_direction, keep_leaves
+from quayside.operators.joins import LANE, lane_of
+from quayside.operators.partitioning import spread
 from quayside.schemas import FLOW_MEASURES, REPORT_CELLS
 from quayside.vocabulary import EXPORT, GRAND_TOTAL, IMPORT, REPORT_HEADERS
 
@@ -107,23 +110,32 @@ def valid_rows(report: DataFrame, *required: str) -> DataFrame:
     return typed(readable_rows(report, *required))
 
 
-def clean_rows(report: DataFrame, *required: str, keep_order: bool = False) -> DataFrame:
+def _brought_together(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread text rows by these keys. Those that derive from a cell are added after the shuffle, to keep it narrow."""
+    derived = {"leaf": unwrap_label("label"), LANE: lane_of("period")}
+    added = {key: derived[key] for key in keys if key in derived}
+    return spread(rows, *(derived.get(key, key) for key in keys)).withColumns(added)
+
+
+def clean_rows(report: DataFrame, *required: str, keep_order: bool = False, together: Sequence[str] = ()) -> DataFrame:
     """``valid_rows`` with repeated downloads counted once.
 
     Rows are compared as raw text, so a figure and its revision both stay. With ``keep_order`` each row
-    has the ``src_order`` of its first copy.
+    has the ``src_order`` of its first copy. ``together`` names cells, ``leaf`` or the ``LANE`` of the period:
+    the shuffle that finds the repeats goes by these, and so also serves every later grouping that includes them.
     """
     order = ["src_order"] if keep_order else []
     rows = readable_rows(report, *required).select(*cells_of(report), *order)
-    return typed(dedupe(rows, *order))
+    return typed(dedupe(_brought_together(rows, together) if together else rows, *order))
 
 
-def leaf_entries(report: DataFrame, *directions: str) -> DataFrame:
+def leaf_entries(report: DataFrame, *directions: str, together: Sequence[str] = ()) -> DataFrame:
     """The clean export and import rows of a category report as additive entries of the four flow measures.
 
     They are not summed yet, so an analysis can go straight to the grain it needs in one shuffle. One that
     looks at a single direction names it, and the other is then skipped at the scan.
     """
     partner = ["country"] if "country" in report.columns else []
-    rows = clean_rows(filter_direction(report, *(directions or (EXPORT, IMPORT))), "period", *partner)
+    wanted = filter_direction(report, *(directions or (EXPORT, IMPORT)))
+    rows = clean_rows(wanted, "period", *partner, together=together)
     return spread_direction(rows).select("month", *partner, "leaf", *FLOW_MEASURES)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.aggregates import content_digest, dedupe
+from quayside.operators.partitioning import task_count
 from quayside.plans.history import accepted_rows, latest_batches, screen_hs10
 from quayside.sources.scratch import materialize, release
 from quayside.sources.tables import empty_partitions, list_files, read_months, write_months
@@ -90,7 +91,9 @@ class MonthStore:
     def _write(self, rows: DataFrame, versions: dict[str, Version]) -> None:
         wanted = [f"{month} {version.batch}" for month, version in versions.items()]
         origin = F.concat_ws(" ", F.col("month").cast("string"), F.col("batch_id").cast("string"))
-        write_months(dedupe(rows.where(origin.isin(wanted))), self.path)
+        # One shuffle brings repeats together and gives each month few files. Sorted codes compress better.
+        ranges = rows.where(origin.isin(wanted)).repartitionByRange(task_count(rows), "month", "hs10", "product_name")
+        write_months(dedupe(ranges).sortWithinPartitions("month", "hs10"), self.path, rebalance=False)
 
     def load(self, raw: DataFrame, commits: int = 1) -> None:
         """``load_screened`` for raw rows. Those that cannot be loaded are passed over."""

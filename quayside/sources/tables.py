@@ -38,21 +38,28 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     return df.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
 
 
+def _replacing_parquet(df: DataFrame, path: str) -> DataFrameWriter:
+    """``replacing`` by Parquet files, compressed with Zstandard unless the session names a codec."""
+    codec = df.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return replacing(df, path).format("parquet").option("compression", codec)
+
+
 def write_table(df: DataFrame, location: str) -> None:
     """Save a table in place of its previous version."""
     if location.startswith(CATALOG):
         df.write.saveAsTable(location.removeprefix(CATALOG), "parquet", "overwrite")
     else:
-        replacing(df, location).format("parquet").save()
+        _replacing_parquet(df, location).save()
 
 
-def write_partitions(df: DataFrame, path: str, column: str) -> None:
+def write_partitions(df: DataFrame, path: str, column: str, rebalance: bool = True) -> None:
     """Wholly replace the partitions for which ``df`` has rows, and leave all others untouched.
 
-    Rebalancing gives each partition few files, and still splits a very large one over many tasks.
+    Rebalancing gives each partition few files, and still splits a very large one over many tasks. Rows that
+    already lie in ranges of ``column`` can do without.
     """
-    writer = replacing(df.hint("rebalance", column), path).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).format("parquet").save()
+    writer = _replacing_parquet(df.hint("rebalance", column) if rebalance else df, path)
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(column).save()
 
 
 def empty_partitions(like: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
@@ -69,9 +76,9 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def write_months(df: DataFrame, path: str) -> None:
+def write_months(df: DataFrame, path: str, rebalance: bool = True) -> None:
     """Replace the months that ``df`` brings, even if it brings fewer rows for them than are stored."""
-    write_partitions(df, path, "month")
+    write_partitions(df, path, "month", rebalance)
 
 
 def read_months(spark: SparkSession, path: str, schema: StructType = MONTH_STORE_SCHEMA) -> DataFrame:

@@ -73,3 +73,11 @@ def test_more_codes_are_counted_by_more_tasks(spark, awkward, monkeypatch):
         return int(re.search(r"hashpartitioning\(month#\d+, hs6#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1])
 
     assert tasks(10) == pytest.approx(2 * tasks(20), abs=1)
+
+
+def test_the_month_store_is_written_after_one_shuffle_and_compactly(spark, awkward, warehouse, tmp_path, monkeypatch):
+    store, raw = month_store.MonthStore(warehouse), read_input(spark, awkward, "raw_hs10")
+    assert shuffles(first_argument(monkeypatch, tables, "replacing", lambda: store.load(raw))) == 1
+    store.load(raw)
+    files = (tmp_path / "out" / month_store.MONTH_STORE).rglob("part-*")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}

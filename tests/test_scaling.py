@@ -63,7 +63,7 @@ def test_categories_are_broadcast_only_while_they_are_small(spark, sample, confi
     raw, concordance = read_inputs(spark, sample, "raw_country_category", "concordance")
     paths = materialize(category_short(concordance))
     small = final_plan(facts.by_country_category(raw, paths))
-    assert "BroadcastHashJoin" in small and small.count("Exchange hashpartitioning") == 2 and "Python" not in small
+    assert "BroadcastHashJoin" in small and small.count("Exchange hashpartitioning") == 1 and "Python" not in small
     configure(AS_IF_HUGE)
     assert "Broadcast" not in final_plan(facts.by_country_category(raw, paths))
 
