@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import cast_number, or_zero, parse_number, total
@@ -10,8 +10,9 @@ from quayside.jobs.quarantine import quarantine
 from quayside.operators.columns import as_doubles
 from quayside.operators.filters import drop_null_codes
 from quayside.operators.ordering import over_earlier_rows
+from quayside.operators.partitioning import spread
 from quayside.operators.reshape import union_tagged
-from quayside.plans.reports import bad_cells, cells_of, clean_rows, readable_rows, row_kind
+from quayside.plans.reports import bad_cells, cells_of, clean_rows, row_kind
 from quayside.schemas import REPORT_TABLES
 from quayside.session import concurrently
 from quayside.sources.tables import read_input
@@ -51,30 +52,27 @@ def audit_files(report: DataFrame) -> DataFrame:
         return total(F.when(kind == name, F.col("copies"))).alias(f"{name}_rows")
 
     first_total = F.min_by(F.when(kind == "total", parse_number(figure)), F.when(kind == "total", F.col("src_order")))
+    # This window sees one row per file that has these cells. Leading with their hash makes its sort cheap.
+    first_file = F.min_by("file_id", "src_order").over(Window.partitionBy(F.xxhash64(*cells), *cells))
     accounts = (
-        report.groupBy("file_id", *cells)
+        spread(report, *cells)
+        .groupBy("file_id", *cells)
         .agg(F.count("*").alias("copies"), F.min("src_order").alias("src_order"))
+        .withColumn("first_file", first_file)
         .withColumn("kind", row_kind(report))
         .groupBy("file_id")
         .agg(
             F.sum("copies").alias("rows_read"),
             *map(rows_of, ("total", "subtotal", "malformed", "valid")),
+            F.count_if((kind == "valid") & (F.col("file_id") == F.col("first_file"))).alias("clean_rows"),
             first_total.alias("reported_kusd"),
             total(F.when(kind == "valid", cast_number(figure))).alias("summed_kusd"),
         )
     )
-    first_seen = (
-        readable_rows(report)
-        .groupBy(*cells)
-        .agg(F.min_by("file_id", "src_order").alias("file_id"))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("first_seen"))
-    )
     return as_doubles(
-        accounts.join(first_seen, "file_id", "left").select(
-            *("file_id", "rows_read", "total_rows", "subtotal_rows", "malformed_rows"),
-            or_zero("first_seen").alias("clean_rows"),
-            (F.col("valid_rows") - or_zero("first_seen")).alias("repeat_rows"),
+        accounts.select(
+            *("file_id", "rows_read", "total_rows", "subtotal_rows", "malformed_rows", "clean_rows"),
+            (F.col("valid_rows") - F.col("clean_rows")).alias("repeat_rows"),
             *("reported_kusd", "summed_kusd", _gap()),
         )
     )

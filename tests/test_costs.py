@@ -81,3 +81,8 @@ def test_the_month_store_is_written_after_one_shuffle_and_compactly(spark, awkwa
     store.load(raw)
     files = (tmp_path / "out" / month_store.MONTH_STORE).rglob("part-*")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_the_file_audit_shuffles_the_cells_once(spark, awkward):
+    plan = physical_plan(audits.audit_files(read_input(spark, awkward, "raw_country_category")))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*period", plan)) == 1 and plan.count("FileScan") == 1
