@@ -4,8 +4,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup_null_safe
+from quayside.operators.joins import fits_broadcast, lookup_null_safe
 from quayside.sources.warehouse import Warehouse, in_partitions
 
 APPENDS_PER_COMPACTION = 16
@@ -22,11 +23,22 @@ class Journal:
     name: str
     compact: Callable[[DataFrame], DataFrame]
 
+    def _stored(self, like: DataFrame, months: Sequence[str]) -> DataFrame:
+        self.warehouse.finish_merge(self.name)
+        return self.warehouse.read_partitions(self.name, like.schema).where(in_partitions("month", months))
+
     def matching(self, batch: DataFrame, keys: Sequence[str], months: Sequence[str]) -> DataFrame:
         """The rows of these months that share their keys with a row of the batch. Null matches null."""
-        self.warehouse.finish_merge(self.name)
-        stored = self.warehouse.read_partitions(self.name, batch.schema).where(in_partitions("month", months))
-        return lookup_null_safe(stored, batch.select(*keys), keys, "left_semi")
+        return lookup_null_safe(self._stored(batch, months), batch.select(*keys), keys, "left_semi")
+
+    def unseen(self, batch: DataFrame, months: Sequence[str]) -> DataFrame:
+        """The distinct rows of a batch of these months that are not in the journal, found in one shuffle.
+
+        A small batch first picks its matches at the scan, so that the rest of the journal does not move.
+        """
+        known = self.matching(batch, batch.columns, months) if fits_broadcast(batch) else self._stored(batch, months)
+        both = batch.withColumn("_known", F.lit(False)).unionByName(known.withColumn("_known", F.lit(True)))
+        return both.groupBy(*batch.columns).agg(F.max("_known").alias("_known")).where(~F.col("_known")).drop("_known")
 
     def append(self, rows: DataFrame, months: Sequence[str]) -> None:
         """Add rows of these months, and compact the months whose turn has come."""

@@ -64,7 +64,8 @@ def start_country_totals(
     staged_rows, staged_totals = (f"staging/{COUNTRY_TOTALS}/{name}" for name in ("rows", "totals"))
 
     def stage(batch: DataFrame, months: list[str]) -> None:
-        new = warehouse.replace(staged_rows, batch.distinct().subtract(counted.matching(batch, batch.columns, months)))
+        # Sorted rows take less room here, in the journal and in the shuffles on the way there.
+        new = warehouse.replace(staged_rows, counted.unseen(batch, months).sortWithinPartitions(*batch.columns))
         totals = warehouse.read_partitions(COUNTRY_TOTALS, _TOTALS_SCHEMA).where(in_partitions("month", months))
         warehouse.replace(staged_totals, _added_to_totals(totals, new, top_categories))
 

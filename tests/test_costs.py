@@ -86,3 +86,15 @@ def test_the_month_store_is_written_after_one_shuffle_and_compactly(spark, awkwa
 def test_the_file_audit_shuffles_the_cells_once(spark, awkward):
     plan = physical_plan(audits.audit_files(read_input(spark, awkward, "raw_country_category")))
     assert len(re.findall(r"Exchange hashpartitioning\(.*period", plan)) == 1 and plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_new_rows_are_told_from_remembered_ones_in_one_shuffle(spark, warehouse, configure, settings):
+    def batch(*names):
+        return materialize(spark.createDataFrame([(name, month(0)) for name in names], "name string, month date"))
+
+    configure(settings)
+    journal, months = Journal(warehouse, "seen", lambda rows: rows), [str(month(0))]
+    journal.append(batch("a", "a", "b", None), months)
+    new = journal.unseen(batch("a", "c", "c", None), months)
+    assert shuffles(new) == 1 and rows_of(new) == [("c", month(0))]
