@@ -19,6 +19,7 @@ from quayside.functions.numbers import or_zero, ratio, stable_sum, total
 from quayside.operators.aggregates import sum_by
 from quayside.operators.columns import as_doubles
 from quayside.operators.joins import lookup, with_group_totals
+from quayside.operators.partitioning import task_count
 from quayside.operators.reshape import union_all, unpivot_direction
 from quayside.plans.classifications import UNMAPPED, home_paths
 from quayside.plans.flows import read_leaf_flows, read_partner_flows
@@ -198,13 +199,19 @@ def forecast_hierarchy(by_partner: DataFrame, concordance: DataFrame) -> DataFra
     for year, start in (("recent", origin - HORIZON), ("earlier", origin - 2 * HORIZON)):
         parts.append(_partner_forecasts(cells, leaves, start, former_half_life, years[year]))
         parts.append(cells.groupBy(*_SERIES, "country").agg(*_by_step(-F.col("kusd"), start, years[year])))
-    bottom = sum_by(union_all(parts), [*_SERIES, "country"], list(chain(*years.values())))
+    # A leaf has only a few rows per partner here, so one shuffle by leaf serves both the sums and the join.
+    by_leaf = union_all(parts).repartition(task_count(by_partner), "leaf")
+    steps = list(chain(*years.values()))
+    bottom = sum_by(by_leaf, [*_SERIES, "country"], steps)
     placed = lookup(bottom, home_paths(concordance), "leaf", "left").withColumn("cat5", F.col("leaf"))
 
     node, level = ["direction", "country", *CATEGORIES], F.size(F.array_compact(F.array(*CATEGORIES)))
+    # Most nodes are a single partner's leaf. Those are finished, and only the ones above them need sums.
+    lowest = materialize(placed.fillna(UNMAPPED, CATEGORIES).select(*node, *steps))
     sets = [[*top, *CATEGORIES[:depth]] for top in (node[:2], node[:1]) for depth in range(_LEVELS)]
-    sums = (F.array(*map(F.sum, names)).alias(year) for year, names in years.items())
-    nodes = materialize(placed.fillna(UNMAPPED, CATEGORIES).groupingSets(sets, *node).agg(*sums))
+    above = lowest.groupingSets([keys for keys in sets if keys != node], *node)
+    nodes = lowest.unionByName(materialize(above.agg(*(F.sum(name).alias(name) for name in steps))))
+    nodes = nodes.select(*node, *(F.array(*names).alias(year) for year, names in years.items()))
     nodes = nodes.withColumn("tier", level + F.when(F.col("country").isNull(), 0).otherwise(_LEVELS))
     months = nodes.select("*", F.posexplode("ahead").alias("step", "forecast_kusd"))
     return months.withColumn("reach", _reach(nodes, half_life)).select(
@@ -220,4 +227,6 @@ def forecast_hierarchy(by_partner: DataFrame, concordance: DataFrame) -> DataFra
 
 def coherent_category_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast next year's exports and imports with ranges, consistently across partners and categories."""
-    return forecast_hierarchy(read_partner_flows(spark, input_dir), read_input(spark, input_dir, "concordance"))
+    # With each series in one task, the monthly sums need no shuffle and later ones move a row per series.
+    by_partner = read_partner_flows(spark, input_dir, together=["leaf", "country"])
+    return forecast_hierarchy(by_partner, read_input(spark, input_dir, "concordance"))

@@ -5,6 +5,8 @@ a missing figure counts as 0. No classification is joined, so unknown leaves and
 The readers here return additive entries; each analysis sums them to its own grain.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,11 @@ def read_leaf_flows(spark: SparkSession, input_dir: str, *directions: str) -> Da
     return leaf_entries(read_input(spark, input_dir, "raw_category"), *directions)
 
 
-def read_partner_flows(spark: SparkSession, input_dir: str, *directions: str) -> DataFrame:
+def read_partner_flows(
+    spark: SparkSession, input_dir: str, *directions: str, together: Sequence[str] = ()
+) -> DataFrame:
     """Entries by ``month``, ``country`` and ``leaf`` from the country-by-category reports."""
-    return leaf_entries(read_input(spark, input_dir, "raw_country_category"), *directions)
+    return leaf_entries(read_input(spark, input_dir, "raw_country_category"), *directions, together=together)
 
 
 def read_code_flows(spark: SparkSession, input_dir: str) -> DataFrame:

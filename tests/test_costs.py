@@ -98,3 +98,8 @@ def test_new_rows_are_told_from_remembered_ones_in_one_shuffle(spark, warehouse,
     journal.append(batch("a", "a", "b", None), months)
     new = journal.unseen(batch("a", "c", "c", None), months)
     assert shuffles(new) == 1 and rows_of(new) == [("c", month(0))]
+
+
+def test_the_series_to_forecast_are_cleaned_and_summed_in_one_shuffle(spark, awkward, monkeypatch):
+    job = partial(forecasting.coherent_category_forecast, spark, awkward)
+    assert shuffles(first_argument(monkeypatch, forecasting, "materialize", job)) == 1
