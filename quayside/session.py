@@ -1,12 +1,13 @@
 """Session settings and the few helpers that concern how a job uses its session."""
 
 import sys
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Jobs give the same results under any settings. These make them fast on skewed data.
 RECOMMENDED_SETTINGS = {
@@ -30,6 +31,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like this one but for some settings. Jobs that share the original are not affected."""
+    own = spark.newSession()
+    for name, value in [*(spark.conf.getAll.items() - own.conf.getAll.items()), *settings.items()]:
+        own.conf.set(name, value)
+    return own
+
+
+def moved_to(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A table or stream of another session of the same application, as one of this session."""
+    view = f"moved_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

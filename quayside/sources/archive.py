@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from quayside.session import ship_with_tasks
+from quayside.session import moved_to, session_with, ship_with_tasks
 from quayside.sources.filesystem import Location, arrow_uri
 
 ship_with_tasks(__name__)
@@ -18,6 +18,8 @@ _UNSAFE = re.compile(r"[\x00-\x1f/\\:%*?\[\]{}]")
 _NOT_ASCII = re.compile(r"[^\x00-\x7f]")
 _MAX_NAME_BYTES = 200
 _MARKER = "_restored"
+# Python holds a whole batch of files while it writes them, and by default that is thousands.
+_FEW_FILES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 64, "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def _safe_name(name: str, ascii_only: bool) -> str:
@@ -55,4 +57,5 @@ def restore_files(archive: DataFrame, root: Location, folders: list[str]) -> Non
             yield batch.select(["file_id"])
 
     wanted = archive.where(archive.folder.isin(folders)).select("file_id", "folder", "file_name", "content")
+    wanted = moved_to(session_with(archive.sparkSession, _FEW_FILES), wanted)
     wanted.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()

@@ -38,7 +38,7 @@ _DECODED = pa.schema(
     ]
 )
 DECODED_SCHEMA = "file_id bigint, folder string, file_name string, reason string, row_no bigint, cells array<string>"
-_ROWS_PER_BATCH = 20_000
+_ROWS_PER_BATCH = 5_000
 _BYTES_PER_TASK = 16 << 20
 
 # What restoring an archived file puts before its name.
@@ -75,26 +75,20 @@ def list_downloads(root: Location, folders: Iterable[str], endings: Iterable[str
         for folder in (folders[number] for batch in batches for number in batch["id"].to_pylist()):
             entries = storage.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True))
             files = (entry for entry in entries if entry.is_file and entry.base_name.endswith(suffixes))
-            if rows := [{"folder": folder, "name": file.base_name, "size": file.size} for file in files]:
+            found = ({"folder": folder, "name": file.base_name, "size": file.size} for file in files)
+            while rows := list(islice(found, _ROWS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(rows)
 
     tasks = root.spark.range(len(folders), numPartitions=len(folders))
     return identified(tasks.mapInArrow(look, "folder string, name string, size bigint"), root)
 
 
-def with_content(listed: DataFrame, root: Location) -> DataFrame:
-    """Share listed files out over as many tasks as their bytes call for, and add the ``content`` of each."""
-    listed, uri = materialize(listed), arrow_uri(root.qualified())
+def _shared_out(listed: DataFrame) -> DataFrame:
+    """Share listed files out over as many tasks as their bytes call for."""
+    listed = materialize(listed)
     size = listed.agg(F.sum("size")).first()[0] or 0
-    tasks = max(root.spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = FileSystem.from_uri(uri)
-        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            with storage.open_input_file(f"{base}/{file['folder'][0]}/{file['name'][0]}") as stream:
-                yield file.append_column("content", pa.array([stream.read()], pa.binary()))
-
-    return listed.repartition(tasks, "file_id").mapInArrow(read, f"{listed.schema.toDDL()}, content binary")
+    tasks = max(listed.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    return listed.repartition(tasks, "file_id")
 
 
 def watch_downloads(root: Location, folders: Iterable[str], endings: Iterable[str], files_per_batch: int) -> DataFrame:
@@ -110,38 +104,64 @@ def watch_downloads(root: Location, folders: Iterable[str], endings: Iterable[st
     return identified(files.select(folder, name, "content"), root)
 
 
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (tuple(value.as_py() for value in values) for batch in batches for values in zip(*batch.columns))
+
+
+def _decoded(
+    files: Iterator[tuple], layouts: Mapping[str, Layout], decoders: Mapping[str, Decoder]
+) -> Iterator[pa.RecordBatch]:
+    def records() -> Iterator[tuple]:
+        for file_id, folder, name, content in files:
+            decoder = decoders[max((ending for ending in decoders if name.endswith(f".{ending}")), key=len)]
+            try:
+                rows, reason = aligned_rows(decoder(content) if content else [], layouts[folder]), None
+            except ValueError as error:
+                rows, reason = [], str(error) if content else "the file is empty"
+            yield file_id, folder, name, reason, None, None
+            yield from ((file_id, folder, None, None, row_no, cells) for row_no, cells in rows)
+
+    stream = records()
+    while chunk := list(islice(stream, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*chunk)), schema=_DECODED)
+
+
 def decode_files(files: DataFrame, layouts: Mapping[str, Layout], decoders: Mapping[str, Decoder]) -> DataFrame:
     """Decode ``identified`` files by their longest known ending and the layout of their folder.
 
     A file gives all its rows or none.
     """
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for values in zip(*batch.columns):
-                file_id, folder, name, content = (value.as_py() for value in values)
-                decoder = decoders[max((ending for ending in decoders if name.endswith(f".{ending}")), key=len)]
-                try:
-                    rows, reason = aligned_rows(decoder(content) if content else [], layouts[folder]), None
-                except ValueError as error:
-                    rows, reason = [], str(error) if content else "the file is empty"
-                yield file_id, folder, name, reason, None, None
-                yield from ((file_id, folder, None, None, row_no, cells) for row_no, cells in rows)
-
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = records(batches)
-        while chunk := list(islice(stream, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=_DECODED)
+        return _decoded(_one_by_one(batches), layouts, decoders)
 
     return files.select("file_id", "folder", "file_name", "content").mapInArrow(decode, DECODED_SCHEMA)
 
 
+def decode_listed(
+    listed: DataFrame, root: Location, layouts: Mapping[str, Layout], decoders: Mapping[str, Decoder]
+) -> DataFrame:
+    """``decode_files`` for files listed under ``root``. A task's one Python worker holds one file at a time."""
+    uri = arrow_uri(root.qualified())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        storage, base = FileSystem.from_uri(uri)
+        for file_id, folder, file_name, name in _one_by_one(batches):
+            with storage.open_input_file(f"{base}/{folder}/{name}") as stream:
+                yield file_id, folder, file_name, stream.read()
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decoded(read(batches), layouts, decoders)
+
+    return _shared_out(listed).select("file_id", "folder", "file_name", "name").mapInArrow(decode, DECODED_SCHEMA)
+
+
 def decode_folders(
     spark: SparkSession, root: str, layouts: Mapping[str, Layout], decoders: Mapping[str, Decoder] = DECODERS
 ) -> DataFrame:
     """Decode every file with a known ending in the folders of ``root`` that have a layout."""
     decoders, location = {"xls": refuse_xls, **decoders}, Location(spark, root)
-    return decode_files(with_content(list_downloads(location, layouts, decoders), location), layouts, decoders)
+    return decode_listed(list_downloads(location, layouts, decoders), location, layouts, decoders)
 
 
 def file_log(decoded: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ def land_overlooked(warehouse: Warehouse, downloads_dir: str, decoders: Mapping[
     landed = warehouse.read_partitions(LANDED_FILES, "file_id bigint, epoch bigint").where(F.col("epoch") != epoch)
     hidden = F.col("name").rlike(r"\A(\.|_[^=]*\z)")
     overlooked = downloads.list_downloads(root, layouts, decoders).where(hidden | (F.col("size") == 0))
-    due = downloads.with_content(overlooked.join(landed, "file_id", "left_anti"), root)
-    decoded = materialize(downloads.decode_files(due, layouts, decoders))
+    due = overlooked.join(landed, "file_id", "left_anti")
+    decoded = materialize(downloads.decode_listed(due, root, layouts, decoders))
     if not decoded.isEmpty():
         _land(warehouse, decoded, epoch)
         warehouse.remember("watched_files", {"swept": epoch})

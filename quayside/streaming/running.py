@@ -1,6 +1,5 @@
 """Starting a stream, and feeding one from a stored table to backfill it."""
 
-import uuid
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.joins import lookup
-from quayside.session import shuffle_partitions
+from quayside.session import moved_to, shuffle_partitions
 from quayside.sources.tables import fingerprint, input_path, read_input, replacing
 from quayside.sources.warehouse import Warehouse
 
@@ -22,14 +21,10 @@ REPLAY_STEPS = 3
 
 def with_state_stores(stream: DataFrame, count: int) -> DataFrame:
     """The stream in a session of its own with at most so many state stores. Other jobs keep their settings."""
-    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    shared = stream.sparkSession
     own = shared.newSession()
     own.conf.set("spark.sql.shuffle.partitions", min(count, shuffle_partitions(shared)))
-    stream.createGlobalTempView(view)
-    try:
-        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        shared.catalog.dropGlobalTempView(view)
+    return moved_to(own, stream)
 
 
 def start_stream(

@@ -103,3 +103,10 @@ def test_new_rows_are_told_from_remembered_ones_in_one_shuffle(spark, warehouse,
 def test_the_series_to_forecast_are_cleaned_and_summed_in_one_shuffle(spark, awkward, monkeypatch):
     job = partial(forecasting.coherent_category_forecast, spark, awkward)
     assert shuffles(first_argument(monkeypatch, forecasting, "materialize", job)) == 1
+
+
+def test_python_holds_few_files_at_a_time(spark, awkward, monkeypatch):
+    job, limit = partial(storing.downloaded_rows, spark, awkward), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    restored = first_argument(monkeypatch, type(spark.range(0)), "mapInArrow", job)
+    assert int(restored.sparkSession.conf.get(limit)) < 100 < int(spark.conf.get(limit))
+    assert physical_plan(job()).count("MapInArrow") == 1
