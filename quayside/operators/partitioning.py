@@ -4,12 +4,13 @@ Report rows take about twenty times as much room in a hash table or a sort as in
 compressed bytes, so by itself it would put many millions of them in one.
 """
 
+from collections.abc import Callable
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions import ColumnOrName
-from quayside.session import shuffle_partitions
+from quayside.session import moved_to, session_with, shuffle_partitions
 
 # Bytes of input files for a task that scans them, and for one that runs several groupings on end.
 SPLIT_BYTES = 8 << 20
@@ -34,3 +35,14 @@ def task_count(df: DataFrame) -> int:
 def spread(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Shuffle into ``task_count`` partitions. Later groupings that include the keys need no further shuffle."""
     return df.repartition(task_count(df), *keys)
+
+
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The table that ``read`` gives, scanned ``SPLIT_BYTES`` at a time. Other tables keep the session's splits."""
+    table = read(spark)
+    few_bytes = (_source_bytes(table) or 0) <= SPLIT_BYTES * spark.sparkContext.defaultParallelism
+    if few_bytes or spark._jconf.filesMaxPartitionBytes() <= SPLIT_BYTES:
+        return table
+    # A scan is split by the settings of the session that opened its files, whichever session runs it.
+    splits = {"spark.sql.files.maxPartitionBytes": SPLIT_BYTES, "spark.sql.files.openCostInBytes": SPLIT_BYTES // 16}
+    return moved_to(spark, read(session_with(spark, splits)))

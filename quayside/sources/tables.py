@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, LongType, StructType, TimestampNTZType, TimestampType
 
 from quayside.errors import SchemaError
-from quayside.schemas import INPUT_SCHEMAS, MONTH_STORE_SCHEMA, require_columns
+from quayside.operators.partitioning import in_small_splits
+from quayside.schemas import INPUT_SCHEMAS, MONTH_STORE_SCHEMA, REPORT_TABLES, require_columns
 from quayside.session import concurrently
 from quayside.sources.filesystem import Location
 
@@ -27,6 +28,11 @@ def read_table(
     return require_columns(table, required, location)
 
 
+def read_in_small_splits(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``read_table`` for a table of many short rows that are going to be grouped or sorted."""
+    return in_small_splits(spark, partial(read_table, location=path, schema=schema))
+
+
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that puts ``df`` in place of the table at ``path``.
 
@@ -73,7 +79,7 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType | str) ->
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not Location(spark, path).exists():
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return read_in_small_splits(spark, path, schema).select(*schema.names)
 
 
 def write_months(df: DataFrame, path: str, rebalance: bool = True) -> None:
@@ -109,7 +115,8 @@ def read_input(spark: SparkSession, input_dir: str, name: str, keep_other_column
             stored, wanted = found[field.name].dataType.simpleString(), field.dataType.simpleString()
             raise SchemaError(f"{path} holds {field.name} as {stored}, not as {wanted}")
     others = [field for field in found if field.name not in declared.names] if keep_other_columns else []
-    return read_table(spark, path, StructType([*declared, *others]))
+    read = read_in_small_splits if name in REPORT_TABLES else read_table
+    return read(spark, path, StructType([*declared, *others]))
 
 
 def read_inputs(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:

@@ -110,3 +110,24 @@ def test_python_holds_few_files_at_a_time(spark, awkward, monkeypatch):
     restored = first_argument(monkeypatch, type(spark.range(0)), "mapInArrow", job)
     assert int(restored.sparkSession.conf.get(limit)) < 100 < int(spark.conf.get(limit))
     assert physical_plan(job()).count("MapInArrow") == 1
+
+
+@pytest.fixture
+def long_report(tmp_path, monkeypatch, configure):
+    """A report that is many splits long, though Spark by itself would give it to one task."""
+    cells = [("2020.01", f"c{n % 7}", "수출", f"(leaf {n})", str(n), str(3 * n)) for n in range(3000)]
+    table = arrow_table("raw_country_category", report("country_category", cells * 2))
+    pq.write_table(table, tmp_path / "raw_country_category.parquet", row_group_size=200)
+    monkeypatch.setattr(partitioning, "SPLIT_BYTES", 1024)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    return str(tmp_path)
+
+
+def scan_tasks(df):
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().inputRDD().getNumPartitions()
+
+
+def test_a_long_report_is_pivoted_from_small_splits(spark, long_report, monkeypatch):
+    job, settings = partial(cleaning.direction_columns, spark, long_report), spark.conf.getAll
+    assert scan_tasks(first_argument(monkeypatch, cleaning, "materialize", job)) > 30
+    assert spark.conf.getAll == settings
