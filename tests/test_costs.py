@@ -131,3 +131,8 @@ def test_a_long_report_is_pivoted_from_small_splits(spark, long_report, monkeypa
     job, settings = partial(cleaning.direction_columns, spark, long_report), spark.conf.getAll
     assert scan_tasks(first_argument(monkeypatch, cleaning, "materialize", job)) > 30
     assert spark.conf.getAll == settings
+
+
+def test_directions_are_totalled_from_small_splits(spark, long_report, monkeypatch):
+    job = partial(extracts.flows_by_any_direction, spark, long_report)
+    assert scan_tasks(first_argument(monkeypatch, extracts, "materialize", job)) > 30
