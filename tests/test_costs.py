@@ -136,3 +136,8 @@ def test_a_long_report_is_pivoted_from_small_splits(spark, long_report, monkeypa
 def test_directions_are_totalled_from_small_splits(spark, long_report, monkeypatch):
     job = partial(extracts.flows_by_any_direction, spark, long_report)
     assert scan_tasks(first_argument(monkeypatch, extracts, "materialize", job)) > 30
+
+
+def test_small_splits_give_the_same_sums(spark, long_report):
+    sums = cleaning.direction_sums(spark, long_report)
+    assert scan_tasks(sums) > 30 and sum(row.weight for row in sums.collect()) == sum(range(3000))
