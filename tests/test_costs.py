@@ -141,3 +141,11 @@ def test_directions_are_totalled_from_small_splits(spark, long_report, monkeypat
 def test_small_splits_give_the_same_sums(spark, long_report):
     sums = cleaning.direction_sums(spark, long_report)
     assert scan_tasks(sums) > 30 and sum(row.weight for row in sums.collect()) == sum(range(3000))
+
+
+def test_facts_are_shuffled_once_even_if_the_categories_are_too_large_to_broadcast(spark, awkward, configure):
+    configure(NO_BROADCAST)
+    raw, concordance = read_inputs(spark, awkward, "raw_country_category", "concordance")
+    table = facts.by_country_category(raw, materialize(category_short(concordance)))
+    assert shuffles(table) == 2, "one of the facts and one of the categories"
+    assert_same_table(table, by_definition("flows_by_country_category", awkward))
