@@ -149,3 +149,8 @@ def test_facts_are_shuffled_once_even_if_the_categories_are_too_large_to_broadca
     table = facts.by_country_category(raw, materialize(category_short(concordance)))
     assert shuffles(table) == 2, "one of the facts and one of the categories"
     assert_same_table(table, by_definition("flows_by_country_category", awkward))
+
+
+def test_margins_are_summed_from_small_splits(spark, long_report, monkeypatch):
+    job = partial(trends.export_margins, spark, long_report)
+    assert scan_tasks(first_argument(monkeypatch, trends, "materialize", job)) > 30
