@@ -154,3 +154,8 @@ def test_facts_are_shuffled_once_even_if_the_categories_are_too_large_to_broadca
 def test_margins_are_summed_from_small_splits(spark, long_report, monkeypatch):
     job = partial(trends.export_margins, spark, long_report)
     assert scan_tasks(first_argument(monkeypatch, trends, "materialize", job)) > 30
+
+
+def test_contributions_are_summed_from_small_splits(spark, long_report, monkeypatch):
+    job = partial(trends.growth_contributions, spark, long_report)
+    assert scan_tasks(first_argument(monkeypatch, trends, "materialize", job)) > 30
