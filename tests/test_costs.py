@@ -159,3 +159,8 @@ def test_margins_are_summed_from_small_splits(spark, long_report, monkeypatch):
 def test_contributions_are_summed_from_small_splits(spark, long_report, monkeypatch):
     job = partial(trends.growth_contributions, spark, long_report)
     assert scan_tasks(first_argument(monkeypatch, trends, "materialize", job)) > 30
+
+
+def test_copies_are_found_across_small_splits(spark, long_report):
+    firsts = cleaning.first_copies(spark, long_report)
+    assert scan_tasks(firsts) > 30 and sorted(row.src_order for row in firsts.collect()) == list(range(1, 3001))
