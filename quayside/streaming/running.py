@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.joins import lookup
 from quayside.session import moved_to, shuffle_partitions
-from quayside.sources.tables import fingerprint, input_path, read_input, replacing
+from quayside.sources.tables import fingerprint, input_path, read_in_small_splits, read_input, replacing
 from quayside.sources.warehouse import Warehouse
 
 Trigger = Mapping[str, Any]
@@ -42,7 +42,9 @@ def start_stream(
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        sink(warehouse.replace(f"staging/{name}/batch", batch), epoch)
+        staged = f"staging/{name}/batch"
+        stored = warehouse.replace(staged, batch)
+        sink(read_in_small_splits(warehouse.spark, warehouse.path(staged), stored.schema), epoch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}")).start()

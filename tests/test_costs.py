@@ -164,3 +164,8 @@ def test_contributions_are_summed_from_small_splits(spark, long_report, monkeypa
 def test_copies_are_found_across_small_splits(spark, long_report):
     firsts = cleaning.first_copies(spark, long_report)
     assert scan_tasks(firsts) > 30 and sorted(row.src_order for row in firsts.collect()) == list(range(1, 3001))
+
+
+def test_a_replay_is_sorted_into_steps_from_small_splits(spark, long_report, monkeypatch):
+    job = partial(monitors.stream_arrival_lags, spark, long_report)
+    assert scan_tasks(first_argument(monkeypatch, running, "replacing", job)) > 30
