@@ -143,7 +143,7 @@ def reported_balance_check(spark: SparkSession, input_dir: str) -> DataFrame:
 def find_revisions(report: DataFrame) -> DataFrame:
     """The figures that exist in several versions, and by how much summing all versions overcounts."""
     versions = (
-        clean_rows(report, "period", "country", "direction", keep_order=True)
+        clean_rows(report, "period", "country", "direction", keep_order=True, together=["leaf", "country"])
         .groupBy("month", "country", "direction", "leaf")
         .agg(
             F.count("*").alias("versions"),

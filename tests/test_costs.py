@@ -169,3 +169,8 @@ def test_copies_are_found_across_small_splits(spark, long_report):
 def test_a_replay_is_sorted_into_steps_from_small_splits(spark, long_report, monkeypatch):
     job = partial(monitors.stream_arrival_lags, spark, long_report)
     assert scan_tasks(first_argument(monkeypatch, running, "replacing", job)) > 30
+
+
+def test_revisions_are_found_in_one_shuffle_that_is_sized_by_the_report(spark, awkward):
+    revised = audits.revised_figures(spark, awkward)
+    assert shuffles(revised) == 1 and "REPARTITION_BY_NUM" in physical_plan(revised)
