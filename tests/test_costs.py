@@ -174,3 +174,8 @@ def test_a_replay_is_sorted_into_steps_from_small_splits(spark, long_report, mon
 def test_revisions_are_found_in_one_shuffle_that_is_sized_by_the_report(spark, awkward):
     revised = audits.revised_figures(spark, awkward)
     assert shuffles(revised) == 1 and "REPARTITION_BY_NUM" in physical_plan(revised)
+
+
+def test_a_load_reads_and_decodes_its_files_in_one_python_step(spark, awkward, monkeypatch):
+    job = partial(download_jobs.hs10_load_from_files, spark, awkward)
+    assert physical_plan(first_argument(monkeypatch, download_jobs, "materialize", job)).count("MapInArrow") == 1
