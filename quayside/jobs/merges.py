@@ -56,7 +56,7 @@ def merge_figures(warehouse: Warehouse, raw: DataFrame) -> None:
     order, and a row that comes again corrected takes the place of what it said before, even under another key.
     """
     warehouse.finish_merge(CURRENT_FIGURES)
-    versions, merged = materialize(figure_versions(raw)), warehouse.recall(CURRENT_FIGURES)
+    versions, merged = materialize(figure_versions(raw), small_splits=True), warehouse.recall(CURRENT_FIGURES)
     delivered = dict(versions.groupBy(F.col("month").cast("string")).agg(content_digest(versions.columns)).collect())
 
     def corrected(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import ScratchSpaceError
 from quayside.sources.filesystem import Location
+from quayside.sources.tables import read_in_small_splits, read_table
 
 _FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
@@ -27,15 +28,16 @@ def scratch_folder(spark: SparkSession) -> Location:
     return (Location(spark, shared_folder(spark)) / f"quayside-{uuid.uuid4().hex}").make_temporary_folder()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, small_splits: bool = False) -> DataFrame:
     """Write a table to scratch space and read it back.
 
     This cuts lineage, computes a shared result once, and tells the planner the table's true size.
+    Ask for ``small_splits`` if it has many short rows that are going to be grouped or sorted.
     """
     folder = scratch_folder(df.sparkSession)
     path = str(folder / "table")
     df.write.parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = (read_in_small_splits if small_splits else read_table)(df.sparkSession, path, df.schema)
     _FOLDERS[stored] = folder
     return stored
 

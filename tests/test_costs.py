@@ -179,3 +179,8 @@ def test_revisions_are_found_in_one_shuffle_that_is_sized_by_the_report(spark, a
 def test_a_load_reads_and_decodes_its_files_in_one_python_step(spark, awkward, monkeypatch):
     job = partial(download_jobs.hs10_load_from_files, spark, awkward)
     assert physical_plan(first_argument(monkeypatch, download_jobs, "materialize", job)).count("MapInArrow") == 1
+
+
+def test_the_newest_figures_are_picked_from_small_splits(spark, long_report, monkeypatch):
+    job = partial(merges.country_category_upsert, spark, long_report)
+    assert scan_tasks(first_argument(monkeypatch, merges, "newest_figures", job)) > 30
