@@ -12,7 +12,7 @@ from quayside.operators.filters import filter_direction, filter_months
 from quayside.operators.joins import filter_hs_codes
 from quayside.operators.reshape import union_tagged
 from quayside.plans.history import checked_requests, stored_rows
-from quayside.plans.reports import FIGURE_NAMES, clean_rows
+from quayside.plans.reports import BY_SERIES, FIGURE_NAMES, clean_rows
 from quayside.session import concurrently
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_input, read_inputs
@@ -55,7 +55,7 @@ def flows_by_any_direction(spark: SparkSession, input_dir: str, output_dir: str
     The wide table's columns depend on the data, so it is returned in long form.
     """
     keys = ["month", "country"]
-    rows = clean_rows(read_input(spark, input_dir, "raw_country_category"), "period")
+    rows = clean_rows(read_input(spark, input_dir, "raw_country_category"), "period", together=BY_SERIES)
     totals = materialize(as_doubles(sum_by(rows, [*keys, "direction"], ["weight", "amount"])))
     directions = pivot_values(totals, "direction")
     wide = pivot_dynamic(totals, keys, "direction", directions)

@@ -37,6 +37,9 @@ FIGURE_NAMES = {
     "balance": "balance_kusd",
 }
 
+# One partner's trade in one leaf has a few rows a month however large the report, so these keys share it out evenly.
+BY_SERIES = ("leaf", "country")
+
 
 def report_of(landed: DataFrame, kind: str) -> DataFrame:
     """The landed rows of one kind of report, with that report's cells and each row's origin."""

@@ -3,6 +3,7 @@
 import re
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -184,3 +185,23 @@ def test_a_load_reads_and_decodes_its_files_in_one_python_step(spark, awkward, m
 def test_the_newest_figures_are_picked_from_small_splits(spark, long_report, monkeypatch):
     job = partial(merges.country_category_upsert, spark, long_report)
     assert scan_tasks(first_argument(monkeypatch, merges, "newest_figures", job)) > 30
+
+
+@pytest.fixture
+def many_tasks(spark, awkward, monkeypatch):
+    """Make the awkward partner report count as this many tasks large, which is more than the session would use."""
+    tasks = 3 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = Path(awkward, "raw_country_category.parquet").stat().st_size
+    monkeypatch.setattr(partitioning, "TASK_BYTES", size // tasks)
+    return tasks
+
+
+def tasks_after_shuffles(df):
+    """Into how many partitions each shuffle goes, from the scan onwards."""
+    return [int(count) for count in re.findall(r", (\d+)\), [A-Z_]+, \[plan_id", physical_plan(df))][::-1]
+
+
+def test_a_larger_report_is_totalled_by_direction_in_more_tasks(spark, awkward, many_tasks, monkeypatch):
+    job = partial(extracts.flows_by_any_direction, spark, awkward)
+    assert tasks_after_shuffles(first_argument(monkeypatch, extracts, "materialize", job))[0] >= many_tasks
+    assert_same_table(job(), by_definition("flows_by_any_direction", awkward))
