@@ -1,4 +1,4 @@
-"""Grouping operators. Each combines rows before the shuffle, so a hot key costs one row per task."""
+"""Grouping operators. By default each combines rows before the shuffle, so a hot key costs one row per task."""
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions import ColumnOrName
 from quayside.functions.numbers import or_zero, total
+from quayside.operators.columns import quoted
 from quayside.operators.filters import drop_null_codes, filter_direction
+from quayside.operators.partitioning import spread
 from quayside.schemas import FLOW_MEASURES
 from quayside.vocabulary import DIRECTION_SUFFIXES, EXPORT, IMPORT
 
@@ -18,14 +20,18 @@ LIST_SEPARATOR = ", "
 _PIECE_BITS = 14
 
 
-def dedupe(df: DataFrame, order: str | None = None) -> DataFrame:
+def dedupe(df: DataFrame, order: str | None = None, few_repeats: bool = False) -> DataFrame:
     """Keep one of each set of equal rows.
 
     ``order`` names a position column: it is left out of the comparison, and its lowest value is kept.
+    A table with ``few_repeats`` hardly shrinks, so the tasks that compare its rows have to hold nearly all of them.
+    It is shuffled uncombined into as many tasks as its size calls for, whatever the session's number of partitions.
     """
+    compared = [quoted(name) for name in df.columns if name != order]
+    rows = spread(df, *compared) if few_repeats else df
     if order is None:
-        return df.distinct()
-    return df.groupBy(*(name for name in df.columns if name != order)).agg(F.min(order).alias(order))
+        return rows.distinct()
+    return rows.groupBy(*compared).agg(F.min(order).alias(order))
 
 
 def distinct_values(df: DataFrame, column: ColumnOrName) -> DataFrame:

@@ -126,10 +126,11 @@ def clean_rows(report: DataFrame, *required: str, keep_order: bool = False, toge
     Rows are compared as raw text, so a figure and its revision both stay. With ``keep_order`` each row
     has the ``src_order`` of its first copy. ``together`` names cells, ``leaf`` or the ``LANE`` of the period:
     the shuffle that finds the repeats goes by these, and so also serves every later grouping that includes them.
+    With or without them, a larger report is shared among more tasks.
     """
     order = ["src_order"] if keep_order else []
     rows = readable_rows(report, *required).select(*cells_of(report), *order)
-    return typed(dedupe(_brought_together(rows, together) if together else rows, *order))
+    return typed(dedupe(_brought_together(rows, together) if together else rows, *order, few_repeats=not together))
 
 
 def leaf_entries(report: DataFrame, *directions: str, together: Sequence[str] = ()) -> DataFrame:

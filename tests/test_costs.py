@@ -205,3 +205,9 @@ def test_a_larger_report_is_totalled_by_direction_in_more_tasks(spark, awkward,
     job = partial(extracts.flows_by_any_direction, spark, awkward)
     assert tasks_after_shuffles(first_argument(monkeypatch, extracts, "materialize", job))[0] >= many_tasks
     assert_same_table(job(), by_definition("flows_by_any_direction", awkward))
+
+
+def test_a_larger_report_is_cleaned_and_summed_by_more_tasks(spark, awkward, many_tasks):
+    sums = cleaning.direction_sums(spark, awkward)
+    assert shuffles(sums) == 2 and tasks_after_shuffles(sums)[0] >= many_tasks
+    assert_same_table(sums, by_definition("direction_sums", awkward))
