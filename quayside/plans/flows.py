@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.aggregates import sum_by
 from quayside.plans.history import code_entries, stored_rows
-from quayside.plans.reports import leaf_entries
+from quayside.plans.reports import BY_SERIES, leaf_entries
 from quayside.sources.filesystem import Location
 from quayside.sources.month_store import MonthStore
 from quayside.sources.tables import input_path, read_input
@@ -25,9 +25,12 @@ def read_leaf_flows(spark: SparkSession, input_dir: str, *directions: str) -> Da
 
 
 def read_partner_flows(
-    spark: SparkSession, input_dir: str, *directions: str, together: Sequence[str] = ()
+    spark: SparkSession, input_dir: str, *directions: str, together: Sequence[str] = BY_SERIES
 ) -> DataFrame:
-    """Entries by ``month``, ``country`` and ``leaf`` from the country-by-category reports."""
+    """Entries by ``month``, ``country`` and ``leaf`` from the country-by-category reports.
+
+    They are shuffled by the keys in ``together``, so groupings that include those keep to the same small tasks.
+    """
     return leaf_entries(read_input(spark, input_dir, "raw_country_category"), *directions, together=together)
 
 

@@ -211,3 +211,11 @@ def test_a_larger_report_is_cleaned_and_summed_by_more_tasks(spark, awkward, man
     sums = cleaning.direction_sums(spark, awkward)
     assert shuffles(sums) == 2 and tasks_after_shuffles(sums)[0] >= many_tasks
     assert_same_table(sums, by_definition("direction_sums", awkward))
+
+
+def test_years_are_summed_and_compared_in_the_tasks_that_clean_them(spark, awkward, many_tasks, monkeypatch):
+    job = partial(trends.export_margins, spark, awkward)
+    markets = first_argument(monkeypatch, trends, "materialize", job)
+    assert shuffles(markets) == 2, "one of the report and one of the totals per year and market"
+    assert tasks_after_shuffles(markets)[0] >= many_tasks
+    assert_same_table(job(), by_definition("export_margins", awkward))
