@@ -76,7 +76,8 @@ def contributions_to_growth(by_partner: DataFrame) -> DataFrame:
 
 def growth_contributions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Explain each month's export growth by partner and by leaf; each set adds up to the growth rate."""
-    return contributions_to_growth(read_partner_flows(spark, input_dir))
+    # With a leaf's month in one task, its partners are summed there and only that sum is shuffled again.
+    return contributions_to_growth(read_partner_flows(spark, input_dir, together=["leaf", "period"]))
 
 
 def split_margins(by_partner: DataFrame) -> DataFrame:

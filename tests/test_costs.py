@@ -219,3 +219,12 @@ def test_years_are_summed_and_compared_in_the_tasks_that_clean_them(spark, awkwa
     assert shuffles(markets) == 2, "one of the report and one of the totals per year and market"
     assert tasks_after_shuffles(markets)[0] >= many_tasks
     assert_same_table(job(), by_definition("export_margins", awkward))
+
+
+def test_each_month_of_a_leaf_is_summed_in_one_of_many_tasks(spark, awkward, many_tasks, monkeypatch):
+    job = partial(trends.growth_contributions, spark, awkward)
+    entries = first_argument(monkeypatch, trends, "contributions_to_growth", job)
+    assert tasks_after_shuffles(entries)[0] >= many_tasks
+    places = set(rows_of(entries.selectExpr("string(month)", "leaf", "spark_partition_id()")))
+    assert len(places) == len({place[:2] for place in places})
+    assert_same_table(job(), by_definition("growth_contributions", awkward))
