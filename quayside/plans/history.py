@@ -39,7 +39,8 @@ def latest_batches(rows: DataFrame) -> DataFrame:
     """Of prepared rows, those in each month's highest batch, with equal values counted once."""
     latest = rows.groupBy("month").agg(F.max("batch_id").alias("batch_id"))
     # One row per calendar month, so the broadcast does not grow with the data.
-    return dedupe(rows.join(F.broadcast(latest), ["month", "batch_id"], "left_semi").select(*rows.columns))
+    newest = rows.join(F.broadcast(latest), ["month", "batch_id"], "left_semi")
+    return dedupe(newest.select(*rows.columns), few_repeats=True)
 
 
 def stored_rows(raw: DataFrame) -> DataFrame:

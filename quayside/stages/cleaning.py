@@ -30,7 +30,8 @@ def tagged_reports(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def first_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each distinct country-by-category row, with the position at which it was first downloaded."""
-    return aggregates.dedupe(read_input(spark, input_dir, "raw_country_category").drop(*_DOWNLOAD), "src_order")
+    rows = read_input(spark, input_dir, "raw_country_category").drop(*_DOWNLOAD)
+    return aggregates.dedupe(rows, "src_order", few_repeats=True)
 
 
 def rows_without_totals(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -228,3 +228,10 @@ def test_each_month_of_a_leaf_is_summed_in_one_of_many_tasks(spark, awkward, man
     places = set(rows_of(entries.selectExpr("string(month)", "leaf", "spark_partition_id()")))
     assert len(places) == len({place[:2] for place in places})
     assert_same_table(job(), by_definition("growth_contributions", awkward))
+
+
+@pytest.mark.parametrize("job", [cleaning.first_copies, cleaning.history_in_range])
+def test_the_copies_in_a_larger_report_are_found_by_more_tasks(spark, awkward, many_tasks, job):
+    firsts = job(spark, awkward)
+    assert tasks_after_shuffles(firsts)[-1] >= many_tasks
+    assert_same_table(firsts, by_definition(job.__name__, awkward))
